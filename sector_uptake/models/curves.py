@@ -15,8 +15,9 @@ MIN_MONTHS = 6
 MAX_CEILING_FACTOR = 10
 RATE_RANGE = (0.01, 3.0)
 MIDPOINT_RANGE = (-24.0, 72.0)
-_ZOOMS = 7
+_MAX_ZOOMS = 20
 _POINTS_PER_ZOOM = 11
+_TOLERANCE = 1e-3
 
 
 def fit_curves(counts: DataFrame) -> DataFrame:
@@ -52,10 +53,12 @@ def fit_logistic(cumulative: np.ndarray) -> tuple[float, float, float, float]:
     found on ever finer grids, each rate being judged with its own best midpoint and ceiling.
     """
     rates = np.geomspace(*RATE_RANGE, 40)
-    for _ in range(_ZOOMS):
+    for _ in range(_MAX_ZOOMS):
         midpoints, ceilings, errors = _best_per_rate(cumulative, rates)
         best = errors.argmin()
         found = ceilings[best], rates[best], midpoints[best], errors[best]
+        if _is_level(errors):
+            break
         rates = _zoom(rates[None, :], errors[None, :])[0]
     return found
 
@@ -63,17 +66,24 @@ def fit_logistic(cumulative: np.ndarray) -> tuple[float, float, float, float]:
 def _best_per_rate(cumulative: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     months, total = np.arange(len(cumulative)), cumulative[-1]
     midpoints = np.tile(np.linspace(*MIDPOINT_RANGE, 97), (len(rates), 1))
-    for _ in range(_ZOOMS):
+    for _ in range(_MAX_ZOOMS):
         shapes = 0.5 + 0.5 * np.tanh(0.5 * rates[:, None, None] * (months - midpoints[:, :, None]))
         unbounded = shapes @ cumulative / np.maximum((shapes**2).sum(axis=2), 1e-100)
         ceilings = unbounded.clip(total, MAX_CEILING_FACTOR * total)
         errors = np.sqrt(((ceilings[:, :, None] * shapes - cumulative) ** 2).mean(axis=2))
         best = np.arange(len(rates)), errors.argmin(axis=1)
         found = midpoints[best], ceilings[best], errors[best]
+        if _is_level(errors):
+            break
         midpoints = _zoom(midpoints, errors)
     return found
 
 
+def _is_level(errors: np.ndarray) -> bool:
+    """Whether the errors along each grid are so alike that a finer one would gain nothing."""
+    return bool((np.ptp(errors, axis=-1) < _TOLERANCE * (1 + errors.min(axis=-1))).all())
+
+
 def _zoom(grids: np.ndarray, errors: np.ndarray) -> np.ndarray:
     """For each row, a finer grid between the neighbours of its best point."""
     rows, best = np.arange(len(grids)), errors.argmin(axis=1)

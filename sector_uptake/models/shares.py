@@ -58,23 +58,20 @@ def corrected_shares(predictions: DataFrame, labels: DataFrame, sectors: Sequenc
         .groupBy("agent", "predicted_naics", "true_naics")
         .agg(F.sum("count").alias("rows"))
     )
-    observed = tallies.groupBy("agent", "predicted_naics").agg(F.sum("rows").alias("predicted"))
-    mistakes = tallies.dropna().groupBy("predicted_naics", "true_naics").agg(F.sum("rows").alias("labelled"))
+    confusion = np.eye(len(sectors))
+    cells = tallies.dropna().groupBy("true_naics", "predicted_naics").sum("rows")
+    for true, predicted, labelled in cells.take(confusion.size):
+        confusion[sectors.index(true), sectors.index(predicted)] += labelled
 
     def correct(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = rows.groupby("predicted_naics")["predicted"].first().reindex(sectors, fill_value=0).to_numpy()
-        confusion = np.eye(len(sectors))
-        for cell in rows.dropna().itertuples():
-            confusion[sectors.index(cell.true_naics), sectors.index(cell.predicted_naics)] += cell.labelled
+        counts = rows.groupby("predicted_naics")["rows"].sum().reindex(sectors, fill_value=0).to_numpy()
         share = counts / counts.sum()
         columns = {"observed_share": share, "corrected_share": _unmix(share, confusion)}
         return pd.DataFrame({"agent": rows["agent"].iloc[0], "code": sectors, **columns})
 
     ship_with_tasks()
-    return (
-        observed.join(mistakes, "predicted_naics", "left")
-        .groupBy("agent")
-        .applyInPandas(correct, "agent string, code string, observed_share double, corrected_share double")
+    return tallies.groupBy("agent").applyInPandas(
+        correct, "agent string, code string, observed_share double, corrected_share double"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.functions.text import ascii_lower, ascii_lower_constant, words
-from sector_uptake.models.cross_fitting import cross_fitted_chance
+from sector_uptake.models.cross_fitting import HASHED_FEATURES, cross_fitted_chance
 from sector_uptake.operators.events import unify
 from sector_uptake.operators.groups import latest_per_key, sum_if
 from sector_uptake.operators.matching import EVENT_KEY, Events, with_matched_agents
@@ -24,6 +24,8 @@ from sector_uptake.session import materialize
 from sector_uptake.sources.rules import Rule
 
 MOST_ALIKE_SHARE = 0.02
+# A thousand imagined words in all. One for each hash slot, most of them unused, would drown the real ones.
+SMOOTHING = 1000 / HASHED_FEATURES
 _BANDS_PER_LOG_ODDS = 10
 _MAX_LOG_ODDS = 20
 
@@ -34,7 +36,7 @@ def estimate(events: Events, rules: Sequence[Rule]) -> DataFrame:
     described = fetches.withColumns({"tokens": _words_without_signatures(rules), "month_start": utc_month("ts")})
     once = latest_per_key(described, EVENT_KEY, ["tokens", "month_start"], F.expr("bool_or(size(agents) > 0) as signed"))
     # Naive Bayes learns in a single pass, which matters when every event is a training row.
-    scored = cross_fitted_chance(once.drop("nwo"), "signed", "event_id", NaiveBayes(), folds=2)
+    scored = cross_fitted_chance(once.drop("nwo"), "signed", "event_id", NaiveBayes(smoothing=SMOOTHING), folds=2)
     bands = materialize(
         scored.groupBy("kind", "month_start", _band("chance").alias("band")).agg(
             F.count_if("signed").alias("signed"), F.expr("count_if(not signed) as unsigned")

@@ -12,6 +12,7 @@ from sector_uptake.functions.dates import month_label
 from sector_uptake.operators.groups import group_total, leading_code, rank_by, running_total, share_of, top_per_group
 from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.operators.taxonomy import look_up
+from sector_uptake.sources.frames import with_row
 
 DATED_AND_CODED = "month_start is not null and code is not null"
 
@@ -95,15 +96,17 @@ def overview(counts: DataFrame, sizes: DataFrame, agents: DataFrame, sector_code
 
 
 def totals_with_subtotals(counts: DataFrame) -> DataFrame:
-    """Dated, coded adoptions per agent and code, per agent, per code and overall, in one pass."""
-    by_agent, by_code = F.grouping("agent") == 0, F.grouping("code") == 0
-    level = F.when(by_agent & by_code, "agent_code").when(by_agent, "agent").when(by_code, "code").otherwise("total")
+    """Dated, coded adoptions per agent and code, per agent, per code and overall; the last is there even if 0."""
+    levels = counts.where(DATED_AND_CODED).selectExpr(
+        "stack(4, 'agent_code', agent, code, 'agent', agent, null, 'code', null, code, 'total', null, null)"
+        " as (level, agent, code)",
+        "repo_count",
+    )
     return (
-        counts.where(DATED_AND_CODED)
-        .cube("agent", "code")
-        .agg(level.alias("level"), F.sum("repo_count").alias("repo_count"))
-        .select("level", "agent", "code", "repo_count")
-        .fillna(formats.ALL, ["agent", "code"])
+        with_row(levels, "total", None, None, 0)
+        .groupBy("level", "agent", "code")
+        .agg(F.sum("repo_count").alias("repo_count"))
+        .fillna(formats.ALL)
     )
 
 

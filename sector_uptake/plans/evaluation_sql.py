@@ -62,10 +62,10 @@ AMBIGUOUS_SECTOR_PAIRS = f"""
     from likeliest a join chances b on a.nwo = b.nwo and b.place = 2 group by 1, 2
 """
 
-CONFIDENCE_HISTOGRAM = """
+CONFIDENCE_HISTOGRAM = f"""
     select agent, code, bin, count(*) as row_count, count(*) / sum(count(*)) over (partition by agent, code) as share
     from (select agent, predicted_naics as code, least(floor(confidence * 10), 9)::int as bin from predictions
-          where predicted_naics is not null and confidence between 0 and 1)
+          where predicted_naics is not null and {terms.VALID_CONFIDENCE})
     group by agent, code, bin
 """
 

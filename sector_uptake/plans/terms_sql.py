@@ -79,10 +79,13 @@ VERDICTS = """
         from detection_audits group by all
     )"""
 
-BEST_PREDICTIONS = """
+# DuckDB skips a range test that Parquet's statistics seem to settle, and these overlook NaN.
+VALID_CONFIDENCE = "confidence between 0 and 1 and not isnan(confidence)"
+
+BEST_PREDICTIONS = f"""
     best as (
         select nwo, predicted_naics, confidence from predictions
-        where nwo is not null and predicted_naics is not null and confidence between 0 and 1
+        where nwo is not null and predicted_naics is not null and {VALID_CONFIDENCE}
         qualify row_number() over (partition by nwo order by confidence desc, predicted_naics) = 1
     )"""
 

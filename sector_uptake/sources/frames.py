@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -21,6 +22,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_row(table: DataFrame, *values: Any) -> DataFrame:
+    """The table with one constant row more, so that a grand total exists even without input."""
+    return table.union(table.sparkSession.range(1, numPartitions=1).select(*map(F.lit, values)))
+
+
 def settings_rows(table: DataFrame, what: str) -> list[Row]:
     """All rows of a hand-kept table that shapes the plan, such as the rules or the taxonomy."""
     rows = table.take(MAX_SETTINGS_ROWS + 1)

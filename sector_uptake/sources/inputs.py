@@ -7,13 +7,14 @@ import os
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.session import materialize, session_settings
 from sector_uptake.sources import deliveries, files, schemas
-from sector_uptake.sources.frames import settings_rows
+from sector_uptake.sources.frames import local_table, settings_rows
 from sector_uptake.sources.naics import standard_sector_codes
 from sector_uptake.sources.rules import COMMIT, PULL, Rule, load_rules
 
@@ -40,19 +41,18 @@ class Inputs:
     def read(self, table: schemas.Table) -> DataFrame:
         """The table with its declared columns. A missing required column fails by name."""
         path = self._require(table)
-        return table.conform(self._open(path), path)
+        return table.conform(self._open(table, path), path)
 
     def read_stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now and gains later."""
         path = self._require(table)
-        is_folder = files.is_folder(self.spark, path)
-        is_empty = is_folder and all(name.startswith(("_", ".")) for name in files.list_names(self.spark, path))
-        reader = self.spark.readStream.schema(table.schema if is_empty else self._open(path).schema)
+        reader = self.spark.readStream.schema(self._open(table, path).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern, but not a single file.
         parent, name = files.literal_glob(path).rsplit("/", 1)
-        return table.conform(reader.parquet(files.join(parent, name if is_folder else f"{{{name}}}")), path)
+        pattern = name if files.is_folder(self.spark, path) else f"{{{name}}}"
+        return table.conform(reader.parquet(files.join(parent, pattern)), path)
 
     def fingerprint(self, tables: Sequence[schemas.Table], *settings: object) -> str:
         """A short text that changes when one of the tables or settings does."""
@@ -146,9 +146,15 @@ class Inputs:
             raise FileNotFoundError(f"No {table.name}.parquet in {', '.join(self.folders)}")
         return path
 
-    def _open(self, path: str) -> DataFrame:
-        with session_settings(self.spark, schemas.NANOSECONDS_AS_LONG):
-            rows = self.spark.read.parquet(files.literal_glob(path))
+    def _open(self, table: schemas.Table, path: str) -> DataFrame:
+        try:
+            with session_settings(self.spark, schemas.NANOSECONDS_AS_LONG):
+                rows = self.spark.read.parquet(files.literal_glob(path))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder without files: a partitioned table with no rows, or a stream yet to start.
+            return local_table(self.spark, [], table.schema)
         if dict(rows.dtypes).get("agent", "string") == "string":
             return rows
         # Spark guesses the type of a folder name, which would turn agent=007 into 7.

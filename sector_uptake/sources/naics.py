@@ -36,13 +36,17 @@ WITHOUT_CHART_LABEL = {"55"}
 
 
 def standard_sector_codes(spark: SparkSession) -> DataFrame:
+    return local_table(spark, standard_code_rows(), SECTOR_CODES.schema)
+
+
+def standard_code_rows() -> list[tuple]:
     """All 27 codes: the 20 sectors, and the two-digit members of the three that are ranges."""
     rows = []
     for index, (sector, title, label, color) in enumerate(SECTORS):
         chart_label = None if sector in WITHOUT_CHART_LABEL else label
         rows.append((sector, sector, title, REPORT_LABELS.get(sector, title), label, chart_label, color, index))
         rows.extend((member, sector, title, None, None, None, None, None) for member in _members(sector))
-    return local_table(spark, rows, SECTOR_CODES.schema)
+    return rows
 
 
 def _members(sector: str) -> list[str]:
