@@ -100,6 +100,10 @@ class Period:
     def last_month(self) -> date:
         return (self.end - timedelta(days=1)).replace(day=1)
 
+    @property
+    def month_count(self) -> int:
+        return (self.last_month.year - self.start.year) * 12 + self.last_month.month - self.start.month + 1
+
     def is_ahead(self, instant: str) -> Column:
         """True if the period has yet to start at this instant."""
         return F.col(instant) < utc_midnight(self.start)

@@ -25,16 +25,22 @@ def has_text(text: Column | str) -> Column:
     return F.coalesce(F.rlike(text, F.lit(r"\P{IsWhite_Space}")), F.lit(False))
 
 
+def is_ascii(text: Column | str) -> Column:
+    return F.length(text) == F.octet_length(text)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower A to Z and nothing else.
 
     ``lower`` would also turn the Kelvin sign into ``k``, so it serves only pure ASCII text, where
-    it is about three times as fast as ``translate``.
+    it is many times as fast as ``translate``.
     """
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    return F.when(is_ascii(text), F.lower(text)).otherwise(translate_to_lower(text))
+
+
+def translate_to_lower(text: Column | str) -> Column:
+    """``ascii_lower`` for text that is known not to be pure ASCII."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def ascii_lower_constant(text: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.session import materialize, run_together
 
-HASHED_FEATURES = 2**16
+HASHED_FEATURES = 2**14
 NO_OPINION = 0.5
 
 

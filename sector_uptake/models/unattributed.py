@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
-from sector_uptake.functions.text import ascii_lower, ascii_lower_constant, words
+from sector_uptake.functions.text import words
 from sector_uptake.models.cross_fitting import HASHED_FEATURES, cross_fitted_chance
 from sector_uptake.operators.events import unify
 from sector_uptake.operators.groups import latest_per_key, sum_if
@@ -54,10 +54,10 @@ def estimate(events: Events, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _words_without_signatures(rules: Sequence[Rule]) -> Column:
-    text = ascii_lower(F.concat_ws(" ", "title", "body"))
+    text = F.lower(F.concat_ws(" ", "title", "body"))
     for rule in rules:
         if rule.field in ("message", "title", "description"):
-            text = F.replace(text, F.lit(ascii_lower_constant(rule.pattern)), F.lit(" "))
+            text = F.replace(text, F.lit(rule.pattern.lower()), F.lit(" "))
     return words(text)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.text import ascii_lower, ascii_lower_constant
+from sector_uptake.operators.groups import distinct_among
 from sector_uptake.operators.matching import DETECTION_KEY
+from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.rules import Rule
 
 TRAILER_PREFIX = "co-authored-by:"
@@ -37,11 +39,11 @@ def precision(audits: DataFrame) -> DataFrame:
     )
 
 
-def yield_per_rule(matches: DataFrame, audits: DataFrame, detection_rules: DataFrame) -> DataFrame:
+def yield_per_rule(matches: DataFrame, rules: Sequence[Rule], audits: DataFrame) -> DataFrame:
     """Per rule, also one that never matches: what it finds, what only it finds, and its precision."""
     found = (
         matches.groupBy(*DETECTION_KEY)
-        .agg(F.collect_set("rule_id").alias("rules"))
+        .agg(distinct_among("rule_id", [rule.rule_id for rule in rules], "bigint").alias("rules"))
         .join(verdicts(audits), list(DETECTION_KEY), "left")
         .selectExpr("nwo", "verdict", "size(rules) = 1 as alone", "explode(rules) as rule_id")
         .groupBy("rule_id")
@@ -53,8 +55,9 @@ def yield_per_rule(matches: DataFrame, audits: DataFrame, detection_rules: DataF
             F.expr("avg(double(verdict)) as precision"),
         )
     )
-    every_rule = detection_rules.select("rule_id", "agent").join(found, "rule_id", "left")
-    return every_rule.fillna(0, ["detections", "repo_count", "sole_detections", "judged"])
+    listed = [(rule.rule_id, rule.agent) for rule in rules]
+    every_rule = local_table(matches.sparkSession, listed, "rule_id bigint, agent string")
+    return every_rule.join(found, "rule_id", "left").fillna(0, ["detections", "repo_count", "sole_detections", "judged"])
 
 
 def unknown_trailers(commits: DataFrame, rules: Sequence[Rule]) -> DataFrame:

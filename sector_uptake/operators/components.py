@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_uptake.operators.joins import HotKeys, skew_safe_join
-from sector_uptake.session import materialize, ship_with_tasks
+from sector_uptake.session import materialize_step, ship_with_tasks
 
 # Once this few edges remain, one task finishes them sooner than further passes could be scheduled.
 MAX_EDGES_PER_TASK = 100_000
@@ -25,19 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are undirected and may repeat. A node linked only to itself has no row.
     """
-    remaining = materialize(_distinct_edges(edges))
+    remaining = materialize_step(_distinct_edges(edges))
     renamings = []
     while remaining.count() > MAX_EDGES_PER_TASK:
-        renaming = materialize(_pick_representatives(remaining, seed=len(renamings)))
-        remaining = materialize(_contract(remaining, renaming))
+        renaming = materialize_step(_pick_representatives(remaining, seed=len(renamings)))
+        remaining = materialize_step(_contract(remaining, renaming))
         renamings.append(renaming)
 
     ship_with_tasks()
-    components = materialize(remaining.coalesce(1).mapInPandas(_union_find, "node string, component string"))
+    components = materialize_step(remaining.coalesce(1).mapInPandas(_union_find, "node string, component string"))
     for renaming in reversed(renamings):
         known = components.withColumnRenamed("node", "representative")
         resolved = skew_safe_join(renaming, known, ["representative"], "left")
-        components = materialize(resolved.select("node", F.coalesce("component", "representative").alias("component")))
+        components = materialize_step(resolved.select("node", F.coalesce("component", "representative").alias("component")))
     return components
 
 

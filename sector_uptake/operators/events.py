@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import Period, month_label, utc_month
+from sector_uptake.operators import repos as repo_rows
 from sector_uptake.operators.groups import latest_per_key
-from sector_uptake.operators.joins import skew_safe_join
+from sector_uptake.operators.joins import filter_by_keys
 from sector_uptake.operators.matching import DETECTION_KEY, EVENT_KEY, Events, with_matches
 from sector_uptake.sources.frames import stack
 from sector_uptake.sources.rules import COMMIT, PULL, Rule
@@ -51,26 +52,37 @@ def detection_texts(events: Events, rules: Sequence[Rule]) -> DataFrame:
     return latest_per_key(fetches, DETECTION_KEY, TEXT_COLUMNS, F.collect_set("rule_id").alias("rules"))
 
 
-def in_scope(rows: DataFrame, visibility: DataFrame, period: Period) -> DataFrame:
-    """The rows of public repositories inside the period. ``visibility`` has each one's ``is_public``."""
-    public = visibility.where("is_public").select("nwo")
-    return skew_safe_join(rows.where(period.contains("ts")), public, ["nwo"], "left_semi").select(rows.columns)
-
-
-def scope_account(events: Events, visibility: DataFrame, period: Period) -> DataFrame:
-    """Rows and repositories per kind and ``outcome``: kept, or the first reason to leave a row out."""
+def scope_outcomes(events: Events, repos: DataFrame, period: Period) -> DataFrame:
+    """``rows`` per kind, repository and ``outcome``: kept, or the first reason to leave them out."""
     timing = (
         F.when(F.col("ts").isNull(), "undated")
         .when(period.is_ahead("ts"), "before")
         .when(period.is_past("ts"), "after")
         .otherwise("kept")
     )
+    visibility = repo_rows.current(repos, "is_public").selectExpr("nwo", "is_public is true as visible")
     outcome = F.when(F.col("visible"), F.col("timing")).when(~F.col("visible"), "not_public").otherwise("unknown_repo")
     return (
         unify(events)
         .groupBy("kind", "nwo", timing.alias("timing"))
-        .count()
-        .join(visibility.selectExpr("nwo", "is_public is true as visible"), "nwo", "left")
-        .groupBy("kind", outcome.alias("outcome"))
-        .agg(F.sum("count").alias("row_count"), F.count_distinct("nwo").alias("repo_count"))
+        .agg(F.count("*").alias("rows"))
+        .join(visibility, "nwo", "left")
+        .select("kind", "nwo", "timing", outcome.alias("outcome"), "rows")
+    )
+
+
+def in_scope(rows: DataFrame, kind: str, outcomes: DataFrame, period: Period) -> DataFrame:
+    """The rows that ``scope_outcomes`` counts as kept.
+
+    Few repositories are private or unknown. Going by their names, rather than the public ones, lets
+    the list be broadcast up to a much larger size, so that the texts need no shuffle.
+    """
+    hidden = outcomes.where((F.col("kind") == kind) & F.expr("timing = 'kept' and outcome != 'kept'"))
+    return filter_by_keys(rows.where(period.contains("ts")), hidden, ["nwo"], "left_anti").select(rows.columns)
+
+
+def scope_account(outcomes: DataFrame) -> DataFrame:
+    """Rows and repositories per kind and outcome."""
+    return outcomes.groupBy("kind", "outcome").agg(
+        F.sum("rows").alias("row_count"), F.count_distinct("nwo").alias("repo_count")
     )

@@ -12,6 +12,8 @@ from sector_uptake.operators import repos as repo_rows
 from sector_uptake.operators.adoptions import REPO_KEY
 from sector_uptake.operators.groups import running_total
 
+IS_CHANGE = "previous_date is null or first_use_date < previous_date"
+
 
 def earliest_or_null(first_use: DataFrame) -> DataFrame:
     """One row per agent and named repository with its earliest date, null if it has none."""
@@ -122,13 +124,12 @@ def changes_by_batch(stored: DataFrame, offers: DataFrame) -> DataFrame:
         offers.unionByName(stored.select(*REPO_KEY, "first_use_date"), allowMissingColumns=True)
         .withColumn("previous_date", previous)
         .where("batch is not null")
-        .withColumn("changed", F.expr("previous_date is null or first_use_date < previous_date"))
     )
 
 
 def monthly_adjustments(changes: DataFrame) -> DataFrame:
     """What each batch adds to the monthly counts: one in a repository's new month, minus one in its old."""
-    moves = changes.where("changed").select(
+    moves = changes.where(IS_CHANGE).select(
         "batch", "agent", utc_month("previous_date").alias("old"), utc_month("first_use_date").alias("new")
     )
     return (
@@ -147,5 +148,8 @@ def batch_summaries(changes: DataFrame) -> DataFrame:
     )
 
 
-def with_total_repos(summaries: DataFrame) -> DataFrame:
-    return summaries.withColumn("total_repos", running_total("inserted", "batch", "agent"))
+def refresh_history(summaries: DataFrame) -> DataFrame:
+    """The summaries added up per agent and batch, with the agent's ``total_repos`` after each."""
+    sums = [F.sum(name).alias(name) for name in ("inserted", "moved_earlier", "changed_month")]
+    history = summaries.groupBy("agent", "batch").agg(*sums)
+    return history.withColumn("total_repos", running_total("inserted", "batch", "agent"))

@@ -85,9 +85,11 @@ def skew_safe_join(
     return HotKeys.find(rows, keys).join(rows, lookup, how, match_nulls)
 
 
-def only_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, which is counted to see whether it can be broadcast."""
-    lookup = wanted.select(*keys)
+def filter_by_keys(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str = "left_semi", match_nulls: bool = False
+) -> DataFrame:
+    """A semi or anti join. ``listed`` is counted, and broadcast if that shows it to be short."""
+    lookup = listed.select(*keys)
     if has_few_rows(lookup):
-        return equi_join(rows, F.broadcast(lookup), keys, "left_semi", match_nulls)
-    return skew_safe_join(rows, lookup.distinct(), keys, "left_semi", match_nulls)
+        return equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
+    return skew_safe_join(rows, lookup.distinct(), keys, how, match_nulls)

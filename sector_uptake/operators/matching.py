@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.literals import literal_array
-from sector_uptake.functions.text import ascii_lower, ascii_lower_constant
+from sector_uptake.functions.text import ascii_lower_constant, is_ascii, translate_to_lower
 from sector_uptake.sources.frames import stack
 from sector_uptake.sources.rules import Rule
 
 Events = Mapping[str, DataFrame]
 EVENT_KEY = ("kind", "nwo", "event_id")
 DETECTION_KEY = ("agent", *EVENT_KEY)
+_COMPARISONS = {"contains": F.contains, "prefix": F.startswith, "equals": F.equal_null}
 _RULE_FIELDS = "struct<rule_id: bigint, agent: string, signal: string, sets_first_use: boolean>"
 
 
@@ -56,16 +57,21 @@ def with_matched_agents(rows: DataFrame, kind: str, rules: Sequence[Rule]) -> Da
 
 
 def _prepare(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, list[Column]]:
-    fields = sorted({rule.field for rule in rules})
-    lowered = {field: F.col(f"_lower_{field}") for field in fields}
-    tests = [_test(lowered[rule.field], rule) for rule in rules]
-    return rows.withColumns({f"_lower_{field}": ascii_lower(field) for field in fields}), tests
-
-
-def _test(lowered: Column, rule: Rule) -> Column:
-    pattern = ascii_lower_constant(rule.pattern)
-    if rule.match_type == "contains":
-        return lowered.contains(pattern)
-    if rule.match_type == "prefix":
-        return lowered.startswith(pattern)
-    return lowered == pattern
+    fields = {name: _Field(name) for name in sorted({rule.field for rule in rules})}
+    lowered = rows.withColumns({f"_lower_{name}": F.lower(name) for name in fields})
+    return lowered, [fields[rule.field].test(rule) for rule in rules]
+
+
+class _Field:
+    """``lower`` is fast but also folds letters beyond ASCII, so its hits in such text are checked again."""
+
+    def __init__(self, name: str) -> None:
+        self._quick = F.col(f"_lower_{name}")
+        self._exact = translate_to_lower(name)
+        self._is_ascii = is_ascii(name)
+
+    def test(self, rule: Rule) -> Column:
+        compare, pattern = _COMPARISONS[rule.match_type], F.lit(ascii_lower_constant(rule.pattern))
+        if rule.pattern.isascii():
+            return compare(self._quick, pattern) & (self._is_ascii | compare(self._exact, pattern))
+        return ~self._is_ascii & compare(self._exact, pattern)

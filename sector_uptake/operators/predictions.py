@@ -109,23 +109,28 @@ def consolidated_breakdown(first_use: DataFrame, predictions: DataFrame, sector_
 
 def needing_scores(first_use: DataFrame, predictions: DataFrame, repos: DataFrame) -> DataFrame:
     """Adopters that are ``unscored``, or ``stale`` as no prediction saw their current metadata."""
-    # Digests keep the texts out of the shuffles, and matching on them spreads a much predicted repository.
-    seen = predictions.where("predicted_naics is not null").select(*REPO_KEY, _metadata_digest()).distinct()
-    scored = seen.select(*REPO_KEY, F.lit("stale").alias("reason")).distinct()
-    metadata = repo_rows.current(repos.select("nwo", "collected_at", _metadata_digest()), "digest")
-    return (
-        first_use.select(*REPO_KEY)
+    # Hashes keep the texts out of the shuffles, and joining on them spreads a much predicted repository.
+    current = repo_rows.current(repos.select("nwo", "collected_at", _metadata_hash()), "hash")
+    predicted = (
+        predictions.where("predicted_naics is not null")
+        .select(*REPO_KEY, _metadata_hash())
         .distinct()
-        .join(scored, list(REPO_KEY), "left")
-        .join(metadata, "nwo")
-        .join(seen, [*REPO_KEY, "digest"], "left_anti")
-        .select(*REPO_KEY, F.coalesce("reason", F.lit("unscored")).alias("reason"))
+        .join(current.withColumn("is_current", F.lit(True)), ["nwo", "hash"], "left")
+        .selectExpr(*REPO_KEY, "false as adopts", "is_current is true as is_current")
+    )
+    return (
+        predicted.union(first_use.selectExpr(*REPO_KEY, "true", "null"))
+        .where("nwo is not null")
+        .groupBy(*REPO_KEY)
+        .agg(F.bool_or("adopts").alias("adopts"), F.bool_or("is_current").alias("is_current"))
+        .where("adopts and is_current is not true")
+        .selectExpr(*REPO_KEY, "if(is_current is null, 'unscored', 'stale') as reason")
     )
 
 
-def _metadata_digest() -> Column:
-    topics = F.sort_array(F.array_except(F.coalesce("repo_topics", F.array()), literal_array([None])))
-    return F.unhex(F.sha2(F.to_json(F.struct(F.coalesce("repo_description", F.lit("")), topics)), 256)).alias("digest")
+def _metadata_hash() -> Column:
+    topics = F.sort_array(F.array_except("repo_topics", literal_array([None])))
+    return F.xxhash64(F.coalesce("repo_description", F.lit("")), topics).alias("hash")
 
 
 def top_topics(predictions: DataFrame, sector_codes: DataFrame, limit: int) -> DataFrame:

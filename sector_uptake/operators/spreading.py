@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.text import is_bot
 from sector_uptake.operators.joins import HotKeys
-from sector_uptake.session import materialize
+from sector_uptake.session import materialize_step
 from sector_uptake.sources.frames import stack
 
 
@@ -24,15 +24,15 @@ def spread_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
     repositories at once. So only the newest labels can reach further, and each step needs just their
     links and those of unlabelled repositories: a table that keeps shrinking.
     """
-    all_links = materialize(links)
+    all_links = materialize_step(links)
     by_repo, by_author = HotKeys.find(all_links, ["nwo"]), HotKeys.find(all_links, ["author"])
     labelled = [seeds.withColumn("round", F.lit(0))]
-    live = materialize(by_repo.join(all_links, seeds, "left"))
+    live = materialize_step(by_repo.join(all_links, seeds, "left"))
     while True:
         waiting = live.where("code is null").drop("code")
         voters = live.where("code is not null").groupBy("author").agg(_commonest_code())
         reached = by_author.join(waiting, voters).groupBy("nwo").agg(_commonest_code())
-        live = materialize(by_repo.join(waiting, reached, "left"))
+        live = materialize_step(by_repo.join(waiting, reached, "left"))
         newest = live.where("code is not null")
         if newest.isEmpty():
             return stack(labelled).distinct()

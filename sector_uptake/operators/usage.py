@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,15 @@ from sector_uptake.functions.dates import (
     utc_day,
     utc_month,
 )
+from sector_uptake.operators.detections import agents_matched
 from sector_uptake.operators.first_use import earliest
-from sector_uptake.operators.groups import zero_fill
+from sector_uptake.operators.groups import distinct_among, zero_fill
 from sector_uptake.operators.joins import HotKeys
+from sector_uptake.operators.matching import with_matched_agents
+from sector_uptake.sources.rules import COMMIT, Rule
 
 COMMIT_KEY = ["nwo", "event_id"]
-_DATED_COMMIT = "nwo is not null and event_id is not null and ts is not null"
+_DATED_COMMIT = "nwo is not null and ts is not null"
 
 
 def commit_times(commits: DataFrame) -> DataFrame:
@@ -27,46 +32,50 @@ def commit_times(commits: DataFrame) -> DataFrame:
     return commits.where(_DATED_COMMIT).groupBy(*COMMIT_KEY).agg(F.min("ts").alias("ts"))
 
 
-def intensity(commits: DataFrame, matches: DataFrame) -> DataFrame:
+def intensity(commits: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per agent and repository: attributed commits, their span, and their share of commits since the first."""
-    times = commit_times(commits)
-    # Grouped by the commit's key alone, so that it meets the times without another shuffle.
-    attributed = matches.where("ts is not null").groupBy(*COMMIT_KEY).agg(F.collect_set("agent").alias("agents"))
-    use = (
-        times.join(attributed, COMMIT_KEY)
-        .select(F.explode("agents").alias("agent"), "nwo", "ts")
+    once = (
+        with_matched_agents(commits.where(_DATED_COMMIT), COMMIT, rules)
+        .withColumn("agent", F.explode_outer("agents"))
+        .groupBy(*COMMIT_KEY)
+        .agg(F.min("ts").alias("ts"), agents_matched(rules).alias("agents"))
+        .drop("event_id")
+    )
+    spans = (
+        once.withColumn("agent", F.explode("agents"))
         .groupBy("agent", "nwo")
-        .agg(
-            F.count("*").alias("agent_commits"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_distinct(utc_day("ts")).alias("active_days"),
-        )
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count_distinct(utc_day("ts")).alias("days"))
     )
+    # Both uses of the commits need the same columns, so Spark scans and shuffles them only once.
     return (
         HotKeys.find(commits, ["nwo"])
-        .join(times.select("nwo", "ts"), use)
-        .groupBy(use.columns)
-        .agg(F.expr("count_if(ts >= first_ts) as commits_since"))
+        .join(once, spans)
+        .groupBy(spans.columns)
+        .agg(
+            F.expr("count_if(array_contains(agents, agent)) as agent_commits"),
+            F.expr("count_if(ts >= first_ts) as commits_since"),
+        )
+        .selectExpr("agent", "nwo", "agent_commits", "first_ts", "last_ts", "days as active_days", "commits_since")
         .withColumn("agent_share", F.col("agent_commits") / F.col("commits_since"))
     )
 
 
 def retention(matches: DataFrame, period: Period) -> DataFrame:
     """Per agent and month of first activity, how many of those repositories are active each month after."""
+    first_month, last = F.lit(period.first_month), period.month_count - 1
     cells = (
         matches.where(period.contains("ts"))
         .groupBy("agent", "nwo")
-        .agg(F.collect_set(utc_month("ts")).alias("months"))
-        .select("agent", F.array_min("months").alias("start"), F.explode("months").alias("active"))
-        .groupBy("agent", "start", months_apart("start", "active").alias("month_offset"))
+        .agg(distinct_among(months_apart(first_month, utc_month("ts")), range(last + 1), "int").alias("months"))
+        .select("agent", F.array_min("months").alias("start"), F.explode_outer("months").alias("active"))
+        .groupBy("agent", "start", (F.col("active") - F.col("start")).alias("month_offset"))
         .agg(F.count("*").alias("active_repos"))
     )
-    offsets = F.sequence(F.lit(0), months_apart("start", F.lit(period.last_month)))
+    offsets = F.sequence(F.lit(0), last - F.col("start"))
     cohort_size = F.max("active_repos").over(Window.partitionBy("agent", "start"))
     return zero_fill(cells, ["agent", "start"], "month_offset", offsets, ["active_repos"]).select(
         "agent",
-        month_label("start").alias("cohort"),
+        month_label(F.add_months(first_month, F.col("start"))).alias("cohort"),
         "month_offset",
         cohort_size.alias("cohort_size"),
         "active_repos",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.models import false_detections, unattributed
 from sector_uptake.operators import audits, detections, events
-from sector_uptake.operators.joins import only_keys_in
+from sector_uptake.operators.joins import filter_by_keys
 from sector_uptake.operators.matching import DETECTION_KEY, EVENT_KEY, match_rules
 from sector_uptake.operators.sampling import SAMPLE_SIZE, sample_per_agent
 from sector_uptake.session import materialize
@@ -23,11 +23,11 @@ def detection_audit_sample(
     candidates = detections.distinct_detections(match_rules(data.events, data.rules))
     sample = materialize(sample_per_agent(candidates, EVENT_KEY, size, seed))
     # The sample is drawn on keys alone; texts are then fetched for the few events in it.
-    drawn = {kind: only_keys_in(rows, sample, ["nwo", "event_id"]) for kind, rows in data.events.items()}
+    drawn = {kind: filter_by_keys(rows, sample, ["nwo", "event_id"]) for kind, rows in data.events.items()}
     sheet = sample.join(events.detection_texts(drawn, data.rules), list(DETECTION_KEY))
     headers = {name: name for name in (*EVENT_KEY, *events.TEXT_COLUMNS, "verdict")}
-    Outputs(spark, output_dir).write_report(
-        "audit_sample", sheet.withColumn("verdict", F.lit("")), headers, ["draw"], quote_all=True
+    Outputs(spark, output_dir).write_agent_reports(
+        "audit_sample", sheet.withColumn("verdict", F.lit("")), headers, ["draw"], quoteAll=True
     )
     return sample.drop("draw")
 
@@ -40,7 +40,7 @@ def detection_precision(spark: SparkSession, input_dir: Folders) -> DataFrame:
 def rule_yield(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Show for each rule how much it finds, how much only it finds, and how its finds fare in audits."""
     data = Inputs(spark, input_dir)
-    return audits.yield_per_rule(match_rules(data.events, data.rules), data.detection_audits, data.detection_rules)
+    return audits.yield_per_rule(match_rules(data.events, data.rules), data.rules, data.detection_audits)
 
 
 def unknown_coauthor_trailers(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import STUDY_PERIOD, Period
-from sector_uptake.operators import detections, events, first_use, repos
+from sector_uptake.operators import detections, events, first_use
 from sector_uptake.operators.matching import match_rules, with_matched_agents
 from sector_uptake.session import materialize, run_together
 from sector_uptake.sources import schemas
@@ -45,38 +45,39 @@ def collection_scope(
 ) -> DataFrame:
     """Store the events of public repositories inside the period, and account for every row left out."""
     data, outputs, period = Inputs(spark, input_dir), Outputs(spark, output_dir), Period(start, end)
-    visibility = materialize(repos.current(data.repos, "is_public"))
+    outcomes = materialize(events.scope_outcomes(data.events, data.repos, period))
 
     def keep(kind: str, rows: DataFrame) -> None:
-        outputs.write_table(f"{kind}s_in_scope", events.in_scope(rows, visibility, period))
+        outputs.write_table(f"{kind}s_in_scope", events.in_scope(rows, kind, outcomes, period))
 
     run_together(spark, *[partial(keep, kind, rows) for kind, rows in data.events.items()])
-    return events.scope_account(data.events, visibility, period)
+    return events.scope_account(outcomes)
 
 
 def detect_commits(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Attribute commits to agents by co-author trailer, message pattern or bot author."""
     data = Inputs(spark, input_dir)
-    return detections.describe_detections(match_rules({COMMIT: data.commits}, data.rules)).select(*DETECTION_COLUMNS)
+    found = detections.describe_detections(match_rules({COMMIT: data.commits}, data.rules), data.rules)
+    return found.select(*DETECTION_COLUMNS)
 
 
 def detect_pull_requests(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Attribute pull requests to agents, and say whether an edit has since removed the signature."""
     data = Inputs(spark, input_dir)
-    found = detections.describe_detections(match_rules({PULL: data.pulls}, data.rules))
+    found = detections.describe_detections(match_rules({PULL: data.pulls}, data.rules), data.rules)
     return detections.with_still_present(found, data.pulls).select(*DETECTION_COLUMNS, "still_present")
 
 
 def adopting_repos(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Select the study's repositories: the public ones with any event attributed to an agent."""
     data = Inputs(spark, input_dir)
-    return detections.public_adopters(match_rules(data.events, data.rules), data.repos)
+    return detections.public_adopters(match_rules(data.events, data.rules), data.rules, data.repos)
 
 
 def detection_volume(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Count attributed commits, pull requests and repositories per agent, and overall without doubles."""
     data = Inputs(spark, input_dir)
-    return detections.volume(match_rules(data.events, data.rules))
+    return detections.volume(match_rules(data.events, data.rules), data.rules)
 
 
 def approx_unique_repos(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:

@@ -91,5 +91,5 @@ def borderline_review_sample(
     sample = materialize(sample_per_agent(candidates, ["nwo"], size, seed))
     headers = {name: name for name in ("nwo", "predicted_naics", "confidence", "repo_description", "repo_topics")}
     sheet = sample.withColumn("repo_topics", F.to_json("repo_topics"))
-    Outputs(spark, output_dir).write_report("borderline_sample", sheet, headers, ["draw"], quote_all=True)
+    Outputs(spark, output_dir).write_agent_reports("borderline_sample", sheet, headers, ["draw"], quoteAll=True)
     return sample.select("agent", "nwo", "predicted_naics", "confidence", "population")

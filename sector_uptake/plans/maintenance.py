@@ -5,21 +5,21 @@ Give these jobs the same output folder each time: the stored tables live there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sector_uptake.functions.dates import month_label, month_periods, utc_month
 from sector_uptake.operators import first_use, predictions, repos
+from sector_uptake.operators.crawl_months import CrawlMonths, month_of_batch
 from sector_uptake.operators.matching import match_rules
 from sector_uptake.session import materialize, run_together
 from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import dating_rules
-from sector_uptake.sources.stored import StoredTable
+from sector_uptake.sources.stored import StoredTable, Transform
 
 FIRST_USE_SCHEMA = "agent string, nwo string, first_use_date timestamp"
 
@@ -48,11 +48,15 @@ def repo_snapshot_upsert(
 ) -> DataFrame:
     """Merge each new month of crawling into the stored repository metadata, and return the current rows.
 
-    A month is applied once, so leave out one that is still being crawled with ``through`` (``YYYY-MM``).
+    It can run at any time of the month. ``through`` (``YYYY-MM``) leaves later months for another run.
     """
     store = current_repos(Outputs(spark, output_dir))
-    crawled = _unapplied(Inputs(spark, input_dir).repos, store.batches, through)
-    store.apply_all(repos.merge_crawls(_with_batch(crawled).withColumn("first_seen", F.col("collected_at")), "batch"))
+    months = CrawlMonths(store.batches, through)
+    crawled = months.with_batch(months.pending(Inputs(spark, input_dir).repos))
+    batches = repos.merge_crawls(crawled.withColumn("first_seen", F.col("collected_at")), "batch")
+    if months.open_batches:
+        batches = batches.join(store.read_batches(*months.open_batches), ["nwo", "collected_at", "first_seen"], "left_anti")
+    store.apply_all(batches)
     return store.read().drop("created_at", "readme")
 
 
@@ -62,17 +66,32 @@ def current_repos(outputs: Outputs) -> StoredTable:
 
 
 class RefreshTables:
-    """The three tables that ``incremental_first_use_refresh`` keeps in step."""
+    """The tables of ``incremental_first_use_refresh``. The other three follow from ``changes``."""
 
     def __init__(self, outputs: Outputs) -> None:
+        self.changes = outputs.stored("refresh_changes", f"{FIRST_USE_SCHEMA}, previous_date timestamp, source string")
         self.first_use = outputs.stored("refreshed_first_use", FIRST_USE_SCHEMA, first_use.earliest)
         self.monthly_counts = outputs.stored(
             "refreshed_monthly_counts", "agent string, month string, new_repos bigint", self._add_up
         )
         self.log = outputs.stored(
-            "refresh_log", "agent string, crawl_month string, inserted bigint, moved_earlier bigint, changed_month bigint"
+            "refresh_log", "agent string, source string, inserted bigint, moved_earlier bigint, changed_month bigint"
         )
 
+    def catch_up(self) -> None:
+        """Give each table the batches of ``changes`` that it lacks, such as those left over from a stop."""
+        derivations = {
+            self.first_use: lambda changes: changes.where(first_use.IS_CHANGE),
+            self.monthly_counts: first_use.monthly_adjustments,
+            self.log: lambda changes: first_use.batch_summaries(changes).withColumn("source", F.col("batch")),
+        }
+        run_together(self.changes.spark, *[partial(self._derive, *entry) for entry in derivations.items()])
+
+    def _derive(self, table: StoredTable, derive: Transform) -> None:
+        if lacking := sorted(set(self.changes.batches) - set(table.batches)):
+            changes = self.changes.read_batches(*lacking).withColumnRenamed("source", "batch")
+            table.apply_all(derive(changes), even_if_empty=lacking)
+
     @staticmethod
     def _add_up(adjustments: DataFrame) -> DataFrame:
         return adjustments.groupBy("agent", "month").agg(F.sum("new_repos").alias("new_repos")).where("new_repos != 0")
@@ -83,38 +102,22 @@ def incremental_first_use_refresh(
 ) -> DataFrame:
     """Update stored first uses and monthly counts from new months of crawling only, and log what changed.
 
-    A month is applied once, so leave out one that is still being crawled with ``through`` (``YYYY-MM``).
+    It can run at any time of the month. ``through`` (``YYYY-MM``) leaves later months for another run.
     """
     data, tables = Inputs(spark, input_dir), RefreshTables(Outputs(spark, output_dir))
-    fresh = {kind: _unapplied(rows, tables.first_use.batches, through) for kind, rows in data.events.items()}
+    tables.catch_up()
+    months = CrawlMonths(tables.changes.batches, through)
+    matches = match_rules({kind: months.pending(rows) for kind, rows in data.events.items()}, dating_rules(data.rules))
     offers = (
-        _with_batch(match_rules(fresh, dating_rules(data.rules)).where("ts is not null"))
+        months.with_batch(matches.where("ts is not null"))
         .groupBy("agent", "nwo", "batch")
         .agg(F.min("ts").alias("first_use_date"))
     )
-    changes = materialize(first_use.changes_by_batch(tables.first_use.read(), offers))
-    # The first uses commit last. After a stop the same changes are worked out again, and a table
-    # that already has a batch skips it.
-    run_together(
-        spark,
-        lambda: tables.monthly_counts.apply_all(first_use.monthly_adjustments(changes)),
-        lambda: tables.log.apply_all(first_use.batch_summaries(changes).withColumn("crawl_month", F.col("batch"))),
-    )
-    tables.first_use.apply_all(changes)
-    return first_use.with_total_repos(tables.log.read().withColumnRenamed("crawl_month", "batch"))
-
-
-def _with_batch(crawled: DataFrame) -> DataFrame:
-    return crawled.withColumn("batch", month_label(utc_month("collected_at")))
-
-
-def _unapplied(crawled: DataFrame, applied: Sequence[str], through: str | None) -> DataFrame:
-    """Rows of months not yet applied, picked by time ranges so that the scan skips old row groups."""
-    for period in month_periods(applied):
-        crawled = crawled.where(~period.contains("collected_at"))
-    for period in month_periods([through] if through else []):
-        crawled = crawled.where(~period.is_past("collected_at"))
-    return crawled
+    changes = first_use.changes_by_batch(tables.first_use.read(), offers)
+    news = changes.where(F.expr(first_use.IS_CHANGE) | ~months.is_follow_up())
+    tables.changes.apply_all(news.withColumn("source", F.col("batch")))
+    tables.catch_up()
+    return first_use.refresh_history(tables.log.read().withColumn("batch", month_of_batch("source")))
 
 
 def snapshot_restatement(spark: SparkSession, input_dir: Folders, *, cutoff: date = date(2026, 1, 1)) -> DataFrame:
@@ -134,5 +137,4 @@ def rescore_queue(spark: SparkSession, input_dir: Folders, output_dir: OutputDir
     data = Inputs(spark, input_dir)
     due = materialize(predictions.needing_scores(data.first_use, data.predictions, data.repos))
     queue = due.join(repos.current_of(data.repos, due, *repos.TEXT_COLUMNS), "nwo")
-    Outputs(spark, output_dir).write_table("rescore_queue", queue)
-    return due
+    return Outputs(spark, output_dir).write_table("rescore_queue", queue).select(due.columns)

@@ -90,7 +90,7 @@ def write_summary(outputs: Outputs, data: Inputs, counts: DataFrame, sizes: Data
     run_together(
         data.spark,
         lambda: _write_confidence(outputs, data.predictions.where(F.col("agent").isin(data.agent_names))),
-        lambda: outputs.write_report("overview", overview, OVERVIEW_HEADERS, per_agent=False),
+        lambda: outputs.write_report("overview", overview, OVERVIEW_HEADERS),
         lambda: _write_breakdown(outputs, reports.industry_breakdown(counts, data.sector_codes)),
         lambda: _write_monthly(outputs, reports.monthly_adoption(counts)),
     )
@@ -98,17 +98,17 @@ def write_summary(outputs: Outputs, data: Inputs, counts: DataFrame, sizes: Data
 
 
 def _write_breakdown(outputs: Outputs, table: DataFrame) -> None:
-    outputs.write_report("industry_breakdown", table, BREAKDOWN_HEADERS, ["rank"])
+    outputs.write_agent_reports("industry_breakdown", table, BREAKDOWN_HEADERS, ["rank"])
 
 
 def _write_monthly(outputs: Outputs, table: DataFrame) -> None:
-    outputs.write_report("monthly_adoption", table, MONTHLY_HEADERS, ["month"])
+    outputs.write_agent_reports("monthly_adoption", table, MONTHLY_HEADERS, ["month"])
 
 
 def _write_confidence(outputs: Outputs, predictions: DataFrame) -> DataFrame:
     def write() -> DataFrame:
         table = materialize(confidence.exact_statistics(predictions))
-        outputs.write_report("confidence_stats", table, CONFIDENCE_HEADERS)
+        outputs.write_agent_reports("confidence_stats", table, CONFIDENCE_HEADERS)
         return table
 
     table, lacking = run_together(

@@ -16,7 +16,7 @@ from sector_uptake.sources.rules import COMMIT, dating_rules
 def usage_intensity(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Show how much of each repository's committing since its first use is attributed to the agent."""
     data = Inputs(spark, input_dir)
-    return usage.intensity(data.commits, match_rules({COMMIT: data.commits}, data.rules))
+    return usage.intensity(data.commits, data.rules)
 
 
 def retention_cohorts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 import sector_uptake
+from sector_uptake.sources import files
 
 # These affect speed and file formats only. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
@@ -20,7 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
@@ -75,6 +79,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_step(table: DataFrame) -> DataFrame:
+    """``materialize`` for loops: the table is written as Parquet, so that its size is measured afresh.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so after some twenty
+    steps these have millions of digits and planning takes longer than the work.
+    """
+    path = files.join(shared_folder(table.sparkSession), f"sector-uptake-step-{uuid.uuid4().hex}")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(files.literal_glob(path))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

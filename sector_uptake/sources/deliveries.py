@@ -14,13 +14,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sector_uptake.session import run_together, session_settings
 from sector_uptake.sources import files, schemas
 from sector_uptake.sources.frames import local_table, stack
 
@@ -49,7 +47,7 @@ class DeliverySource:
 
     def path(self, folder: str, agent: str) -> str:
         """Where to put an agent's delivery."""
-        return files.join(folder, self.subfolder, quote(agent, safe="") + self.suffix)
+        return files.join(folder, self.subfolder, files.safe_name(agent) + self.suffix)
 
     def find(self, spark: SparkSession, folders: Sequence[str]) -> dict[str, str]:
         """The path of every agent's delivery, from the first folder that has one."""
@@ -67,14 +65,12 @@ class DeliverySource:
             for agent in sorted(set(agents) - set(paths)):
                 logger.warning("No %s delivery for %s; skipped", self.name, agent)
             paths = {agent: paths[agent] for agent in agents if agent in paths}
-        with session_settings(spark, schemas.NANOSECONDS_AS_LONG):
-            opened = run_together(spark, *[partial(self._open, spark, *entry) for entry in paths.items()])
-        tables = [rows for rows, _ in opened] or [local_table(spark, [], self.table.schema)]
-        return Delivered(stack(tables), {agent: columns for agent, (_, columns) in zip(paths, opened)})
-
-    def _open(self, spark: SparkSession, agent: str, path: str) -> tuple[DataFrame, list[str]]:
-        raw = spark.read.parquet(files.literal_glob(path))
-        return self.table.conform(raw.withColumn("agent", F.lit(agent)), path), raw.columns
+        tables, columns = [], {}
+        for agent, path in paths.items():
+            rows = spark.read.schema(self.table.schema_at(spark, path)).parquet(files.literal_glob(path))
+            tables.append(self.table.conform(rows.withColumn("agent", F.lit(agent)), path))
+            columns[agent] = rows.columns
+        return Delivered(stack(tables) if tables else local_table(spark, [], self.table.schema), columns)
 
 
 FIRST_USE = DeliverySource("first_use", "adoption_timing", schemas.FIRST_USE)

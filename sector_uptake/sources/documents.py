@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.sources import files
-from sector_uptake.sources.frames import local_table, settings_rows
+from sector_uptake.sources.frames import local_table, settings_rows, stack
 from sector_uptake.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
@@ -25,14 +26,13 @@ DOCUMENT_SCHEMA = (
 
 
 def write_documents(outputs: Outputs, documents: DataFrame) -> str:
-    """Write each agent's document to ``web/agent=<agent>/`` and return the ``web`` folder."""
-    folder = outputs.vacant_path(FOLDER)
-    documents.select("agent", "months", "industries", "total_repos").write.partitionBy("agent").json(folder)
-    return folder
+    """Write each agent's document to ``web/<agent>_cumulative.json`` and return the ``web`` folder."""
+    writer = documents.select("agent", "months", "industries", "total_repos").write.format("json")
+    return outputs.write_agent_files(FOLDER, writer, "{agent}" + FILE_SUFFIX)
 
 
 def read_documents(spark: SparkSession, folder: str, expected_agents: Sequence[str] = ()) -> DataFrame:
-    """The sound documents in a folder of ``agent=<agent>/`` folders or ``<agent>_cumulative.json`` files.
+    """The sound documents in a folder of ``<agent>_cumulative.json`` files, indented or not.
 
     A document that is missing, unreadable or has series out of step with its months is reported
     and left out: pairing values with months by position would give wrong figures without an error.
@@ -48,14 +48,15 @@ def read_documents(spark: SparkSession, folder: str, expected_agents: Sequence[s
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    names = files.list_names(spark, folder)
-    reader = spark.read.option("multiLine", True)
-    if any(name.startswith("agent=") for name in names):
-        return reader.schema(f"{DOCUMENT_SCHEMA}, agent string").json(files.literal_glob(folder))
-    if any(name.endswith(FILE_SUFFIX) for name in names):
-        named = reader.schema(DOCUMENT_SCHEMA).json(files.literal_glob(folder), pathGlobFilter=f"*{FILE_SUFFIX}")
-        return named.withColumn("agent", F.substring_index("_metadata.file_name", FILE_SUFFIX, 1))
-    return local_table(spark, [], f"{DOCUMENT_SCHEMA}, agent string")
+    reader = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True)
+    documents = [
+        reader.json(files.literal_glob(files.join(folder, name))).withColumn(
+            "agent", F.lit(unquote(name.removesuffix(FILE_SUFFIX)))
+        )
+        for name in files.list_names(spark, folder)
+        if name.endswith(FILE_SUFFIX)
+    ]
+    return stack(documents) if documents else local_table(spark, [], f"{DOCUMENT_SCHEMA}, agent string")
 
 
 def _problem() -> Column:

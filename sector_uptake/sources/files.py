@@ -6,7 +6,9 @@ There is deliberately no way to delete here.
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def safe_name(text: str) -> str:
+    """Percent-encode text for use in a file name, also a leading ``_`` or ``.`` that would hide the file."""
+    return re.sub(r"^[_.]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(text, safe=""))
+
+
 def literal_glob(path: str) -> str:
     """A path in the form Spark's readers need, since they treat ``*``, ``[`` and ``{`` as patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -39,6 +46,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """``path`` if it is a file, else some file below it that Spark would read."""
+    system, location = _locate(spark, path)
+    if not system.isDirectory(location):
+        return path
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")) and (found := first_data_file(spark, join(path, name))):
+            return found
+    return None
+
+
+def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last ``size`` bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        stream.seek(max(0, system.getFileStatus(location).getLen() - size))
+        return bytes(stream.readAllBytes())
+
+
 def describe(spark: SparkSession, path: str) -> str:
     """File count, size and time of change: enough to notice that a table was replaced or extended."""
     system, location = _locate(spark, path)

@@ -1,0 +1,43 @@
+"""What columns a Parquet table really has, so that it can be checked against its declared schema.
+
+Spark would read a missing column as nulls if it were simply given the declared schema. Its own
+inference costs a job per table and refuses the nanosecond timestamps that pandas writes.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
+
+from sector_uptake.sources import files
+
+_TRAILER_BYTES = 8
+
+
+def stored_schema(spark: SparkSession, path: str, wanted: Collection[str]) -> T.StructType | None:
+    """The ``wanted`` columns that the table's first file and its folder names hold; none without a file."""
+    first = files.first_data_file(spark, path)
+    if first is None:
+        return None
+    trailer = files.read_tail(spark, first, _TRAILER_BYTES)
+    if not trailer.endswith(b"PAR1"):
+        raise ValueError(f"{first} is not a Parquet file")
+    footer = files.read_tail(spark, first, int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES)
+    stored = pq.read_metadata(pa.BufferReader(footer)).schema
+
+    types = {field.name: _spark_type(field.type) for field in stored.to_arrow_schema() if field.name in wanted}
+    types |= {column.path: T.TimestampType() for column in stored if column.physical_type == "INT96"}
+    types |= {name: T.StringType() for name in re.findall(r"/(\w+)=", first.removeprefix(path))}
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items() if name in wanted])
+
+
+def _spark_type(stored: pa.DataType) -> T.DataType:
+    if pa.types.is_timestamp(stored) and stored.unit == "ns":
+        return T.LongType()
+    return from_arrow_type(stored, prefer_timestamp_ntz=True)

@@ -7,14 +7,12 @@ import os
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sector_uptake.session import materialize, session_settings
+from sector_uptake.session import materialize
 from sector_uptake.sources import deliveries, files, schemas
-from sector_uptake.sources.frames import local_table, settings_rows
+from sector_uptake.sources.frames import settings_rows
 from sector_uptake.sources.naics import standard_sector_codes
 from sector_uptake.sources.rules import COMMIT, PULL, Rule, load_rules
 
@@ -41,12 +39,13 @@ class Inputs:
     def read(self, table: schemas.Table) -> DataFrame:
         """The table with its declared columns. A missing required column fails by name."""
         path = self._require(table)
-        return table.conform(self._open(table, path), path)
+        reader = self.spark.read.schema(table.schema_at(self.spark, path))
+        return table.conform(reader.parquet(files.literal_glob(path)), path)
 
     def read_stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now and gains later."""
         path = self._require(table)
-        reader = self.spark.readStream.schema(self._open(table, path).schema)
+        reader = self.spark.readStream.schema(table.schema_at(self.spark, path))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern, but not a single file.
@@ -88,11 +87,7 @@ class Inputs:
 
     @cached_property
     def rules(self) -> list[Rule]:
-        return load_rules(self.detection_rules)
-
-    @cached_property
-    def detection_rules(self) -> DataFrame:
-        return self.read(schemas.DETECTION_RULES)
+        return load_rules(self.read(schemas.DETECTION_RULES))
 
     @cached_property
     def first_use(self) -> DataFrame:
@@ -145,18 +140,3 @@ class Inputs:
         if path is None:
             raise FileNotFoundError(f"No {table.name}.parquet in {', '.join(self.folders)}")
         return path
-
-    def _open(self, table: schemas.Table, path: str) -> DataFrame:
-        try:
-            with session_settings(self.spark, schemas.NANOSECONDS_AS_LONG):
-                rows = self.spark.read.parquet(files.literal_glob(path))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            # A folder without files: a partitioned table with no rows, or a stream yet to start.
-            return local_table(self.spark, [], table.schema)
-        if dict(rows.dtypes).get("agent", "string") == "string":
-            return rows
-        # Spark guesses the type of a folder name, which would turn agent=007 into 7.
-        stored = T.StructType([column for column in rows.schema if column.name != "agent"])
-        return self.spark.read.schema(stored.add("agent", schemas.TEXT)).parquet(files.literal_glob(path))

@@ -7,8 +7,9 @@ import os
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from sector_uptake.session import shared_folder
@@ -70,21 +71,36 @@ class Outputs:
         """A table in this folder that is kept from run to run and changed in batches."""
         return StoredTable(self.spark, self.path(name), schema, merge)
 
-    def write_report(
-        self,
-        name: str,
-        rows: DataFrame,
-        headers: Mapping[str, str],
-        order_by: Sequence[str] = (),
-        per_agent: bool = True,
-        quote_all: bool = False,
+    def write_report(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
+        """Write a table with one line per agent as ``<name>.csv``, under the display ``headers``."""
+        shown = rows.repartition(1).sortWithinPartitions("agent").select(*headers).toDF(*headers.values())
+        parts = self._staging(name)
+        shown.write.options(**CSV_OPTIONS).csv(parts)
+        files.move(self.spark, files.first_data_file(self.spark, parts), self.vacant_path(f"{name}.csv"))
+
+    def write_agent_reports(
+        self, name: str, rows: DataFrame, headers: Mapping[str, str], order_by: Sequence[str] = (), **options: bool
     ) -> None:
-        """Write an aggregated table for people to read: one sorted CSV file, or one per agent.
+        """Write an aggregated table or a sample as ``<name>/<name>_<agent>.csv``, one sorted file per agent."""
+        shown = rows.repartition("agent").sortWithinPartitions("agent", *order_by).select("agent", *headers)
+        writer = shown.toDF("agent", *headers.values()).write.format("csv").options(**CSV_OPTIONS, **options)
+        self.write_agent_files(name, writer, f"{name}_{{agent}}.csv")
+
+    def write_agent_files(self, name: str, writer: DataFrameWriter, file_name: str) -> str:
+        """Write a folder of files with fixed names that people and browsers can ask for, and return it.
 
-        ``headers`` maps the columns to show to their display names.
+        Each agent's rows must be in one partition. The folder appears only once it is complete.
         """
-        folders = ["agent"] if per_agent else []
-        gathered = rows.repartition("agent") if per_agent else rows.repartition(1)
-        shown = gathered.sortWithinPartitions("agent", *order_by).select(*folders, *headers)
-        writer = shown.toDF(*folders, *headers.values()).write.partitionBy(*folders)
-        writer.options(**CSV_OPTIONS, quoteAll=quote_all).csv(self.vacant_path(name))
+        parts, named = self._staging(name, "parts"), self._staging(name, "named")
+        writer.partitionBy("agent").save(parts)
+        files.create_marker(self.spark, files.join(named, "_SUCCESS"))
+        for folder in files.list_names(self.spark, parts):
+            if folder.startswith("agent="):
+                target = file_name.format(agent=files.safe_name(unquote(folder.removeprefix("agent="))))
+                part = files.first_data_file(self.spark, files.join(parts, folder))
+                files.move(self.spark, part, files.join(named, target))
+        files.move(self.spark, named, self.vacant_path(name))
+        return self.path(name)
+
+    def _staging(self, *names: str) -> str:
+        return files.join(self.folder, "_staging", self._run, *names)

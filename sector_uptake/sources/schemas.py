@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.functions.dates import to_instant
+from sector_uptake.sources.footers import stored_schema
 
 TEXT = T.StringType()
 TEXT_LIST = T.ArrayType(TEXT)
@@ -18,9 +19,6 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 FLAG = T.BooleanType()
 
-# pandas writes nanosecond timestamps, which Spark refuses to open without this.
-NANOSECONDS_AS_LONG = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
-
 
 class SchemaError(ValueError):
     """An input lacks a column that the data dictionary requires."""
@@ -39,6 +37,14 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
+    def schema_at(self, spark: SparkSession, path: str) -> T.StructType:
+        """The schema to read ``path`` with: the declared columns that it has, as it names and stores them.
+
+        A folder without files is a table with no rows, or a stream that is yet to start.
+        """
+        stored = stored_schema(spark, path, {*self.columns, *self.old_names.values()})
+        return self.schema if stored is None else stored
+
     def conform(self, rows: DataFrame, origin: str = "") -> DataFrame:
         """Give ``rows`` exactly the declared columns and types; absent optional ones become null."""
         found = {column.name: column.dataType for column in rows.schema}
@@ -57,7 +63,7 @@ class Table:
 
 
 def _convert(name: str | None, found: T.DataType | None, wanted: T.DataType) -> Column:
-    if found is None:
+    if found in (None, T.NullType()):
         return F.lit(None).cast(wanted)
     column = F.col(name)
     if found == wanted:

@@ -62,12 +62,12 @@ class StoredTable:
         return self._merged(self._snapshot + list(self._batches.values())[self._in_snapshot :], narrow)
 
     def read_through(self, last: str) -> DataFrame:
-        """An earlier version: the table made of the batches whose names sort up to ``last``."""
-        return self._merged([path for batch, path in self._batches.items() if batch <= last])
+        """An earlier version: the batches whose names sort before ``last`` or start with it."""
+        return self.read_batches(*[batch for batch in self._batches if batch[: len(last)] <= last])
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._merged([self._batches[batch]])
+    def read_batches(self, *batches: str) -> DataFrame:
+        """What these batches alone amount to."""
+        return self._merged([self._batches[batch] for batch in batches])
 
     def apply(self, batch: str, rows: DataFrame) -> bool:
         """Add one batch with at most one row per key. Returns false if it had been applied before."""
@@ -78,13 +78,17 @@ class StoredTable:
         self._commit(write, [batch])
         return True
 
-    def apply_all(self, rows: DataFrame) -> None:
+    def apply_all(self, rows: DataFrame, even_if_empty: Sequence[str] = ()) -> None:
         """Add the batches named in the column ``batch``: written in one pass, committed in order."""
         write = uuid.uuid4().hex
         pending = rows.where(~F.col("batch").isin(self.batches)).select("batch", *self.schema.names)
         pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(self._data(write))
         names = files.list_names(self.spark, self._data(write))
-        self._commit(write, [name.removeprefix("batch=") for name in names if name.startswith("batch=")])
+        written = {name.removeprefix("batch=") for name in names if name.startswith("batch=")}
+        empty = set(even_if_empty) - written - set(self._batches)
+        for batch in empty:
+            files.create_marker(self.spark, self._data(write, f"batch={batch}", "_EMPTY"))
+        self._commit(write, sorted(written | empty))
 
     def _commit(self, write: str, batches: Sequence[str]) -> None:
         for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label
 from sector_uptake.operators.adoptions import REPO_KEY, monthly_counts, pair_copies
-from sector_uptake.operators.joins import only_keys_in
+from sector_uptake.operators.joins import filter_by_keys
 from sector_uptake.operators.reports import DATED_AND_CODED
 from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
@@ -69,11 +69,11 @@ def stream_adoption_match(
 
     def pair(batch: str, rows: DataFrame) -> bool:
         was_read = arrivals.apply(batch, _count_copies(rows))
-        new = arrivals.read_batch(batch)
+        new = arrivals.read_batches(batch)
         if len(arrivals.batches) == 1:
             table.apply(batch, _pairs(new, new))
         else:
-            known = arrivals.read(lambda stored: only_keys_in(stored, new, REPO_KEY, match_nulls=True))
+            known = arrivals.read(lambda stored: filter_by_keys(stored, new, REPO_KEY, match_nulls=True))
             old = _count_copies(known.union(new.withColumn("copies", -F.col("copies")))).where("copies > 0")
             table.apply(batch, _pairs(new, known).union(_pairs(old, new)))
         return was_read

@@ -130,7 +130,7 @@ def stream_usage_spells(
 
     def update(batch: str, changes: DataFrame) -> bool:
         was_read = tallies.apply(batch, spells.merge_tallies(changes))
-        touched = tallies.read_batch(batch).select(*REPO_KEY)
+        touched = tallies.read_batches(batch).select(*REPO_KEY)
         known = tallies.read(lambda rows: rows.join(touched, list(REPO_KEY), "left_semi"))
         table.apply(batch, spells.from_tallies(known, pause_hours).withColumn("revision", F.lit(batch)))
         return was_read

@@ -101,16 +101,22 @@ def assert_same_rows(actual, expected):
     assert rows(actual) == near
 
 
-def read_csv(folder):
-    """The lines of the one CSV file in a folder, as a standard reader sees them."""
-    [path] = Path(folder).glob("*.csv")
+def read_csv(path):
+    """The lines of a CSV file, as a standard reader sees them."""
     with path.open(newline="", encoding="utf-8") as lines:
         return list(csv.reader(lines))
 
 
-def read_json(folder):
-    [path] = Path(folder).glob("*.json")
-    return json.loads(path.read_text(encoding="utf-8"))
+def read_report(folder, name, agent):
+    return read_csv(folder / name / f"{name}_{agent}.csv")
+
+
+def read_document(folder, agent):
+    return json.loads((folder / "web" / f"{agent}_cumulative.json").read_text(encoding="utf-8"))
+
+
+def visible_names(folder):
+    return sorted(path.name for path in folder.iterdir() if not path.name.startswith(("_", ".")))
 
 
 def partitions(folder):

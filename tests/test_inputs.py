@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,24 @@ def test_a_missing_required_column_fails_by_name(spark, input_dir, name):
         Inputs(spark, input_dir).predictions.count()
 
 
+def test_files_as_pandas_and_older_spark_write_them_are_read(spark, input_dir):
+    input_dir.mkdir()
+    predictions = pd.DataFrame({"nwo": ["o/a"], "agent": "alfa", "predicted_naics": "54", "repo_topics": None}, index=[7])
+    predictions.astype({"predicted_naics": "category"}).to_parquet(input_dir / "predictions.parquet")
+    first_use = pa.table({"nwo": ["o/a"], "agent": ["alfa"], "first_use_date": [at("2025-03-09T02:30")]})
+    pq.write_table(first_use, input_dir / "first_use.parquet", use_deprecated_int96_timestamps=True)
+    data = Inputs(spark, input_dir)
+    assert rows(data.predictions) == [("o/a", "alfa", "54", None, None, None)]
+    assert rows(data.first_use) == [("o/a", "alfa", at("2025-03-09T02:30"))]
+
+
+def test_a_file_that_is_not_parquet_fails_by_name(spark, input_dir):
+    input_dir.mkdir()
+    (input_dir / "repos.parquet").write_text("nwo")
+    with pytest.raises(ValueError, match="repos.parquet is not a Parquet file"):
+        Inputs(spark, input_dir).repos.count()
+
+
 def test_a_missing_table_fails_by_name(spark, input_dir):
     with pytest.raises(FileNotFoundError, match="repos.parquet"):
         Inputs(spark, input_dir).repos.count()

@@ -10,7 +10,7 @@ from sector_uptake import cli
 from sector_uptake.operators import series
 from sector_uptake.plans import publishing, reports
 from sector_uptake.sources.documents import read_documents
-from tests.support import AGENTS, at, partitions, read_csv, read_json, rows, write_tables
+from tests.support import AGENTS, at, partitions, read_csv, read_document, read_report, rows, visible_names, write_tables
 
 FIRST_USE = [
     ("o/a", "alfa", at("2025-01-31T23:30:00-02:00")),
@@ -47,31 +47,31 @@ def study(input_dir):
 def test_summary_writes_all_four_reports(spark, study, output_dir, caplog):
     overview = reports.summary_reports_job(spark, study, output_dir)
 
-    header, *lines = read_csv(output_dir / "overview")
+    header, *lines = read_csv(output_dir / "overview.csv")
     assert header == list(reports.OVERVIEW_HEADERS.values())
     assert lines == [
         ['Alfa, the "First"', "8", "7", "7", "2025-01 to 2025-04", "31-33 (Manufacturing...)", "33.3%"],
         ["Brio Éditeur", "16", "1", "16", "2025-06 to 2025-06", "55 (Management of Compan...)", "93.8%"],
     ]
     assert [list(map(str, row[1:])) for row in rows(overview)] == lines
-    assert read_csv(output_dir / "industry_breakdown/agent=alfa") == [
+    assert read_report(output_dir, "industry_breakdown", "alfa") == [
         ["NAICS Code", "Industry", "Repo Count", "Percentage"],
         ["31-33", "Manufacturing", "2", "33.3%"],
         ["51", "Information", "2", "33.3%"],
         ["54", "Professional, Scientific, and Technical Services", "2", "33.3%"],
     ]
-    assert read_csv(output_dir / "industry_breakdown/agent=brio")[2] == [" 51", "Unknown", "1", "6.2%"]
-    assert read_csv(output_dir / "monthly_adoption/agent=alfa") == [
+    assert read_report(output_dir, "industry_breakdown", "brio")[2] == [" 51", "Unknown", "1", "6.2%"]
+    assert read_report(output_dir, "monthly_adoption", "alfa") == [
         ["month", "new_repos", "cumulative_repos"],
         ["2025-01", "1", "1"],
         ["2025-02", "3", "4"],
         ["2025-04", "2", "6"],
     ]
-    header, figures = read_csv(output_dir / "confidence_stats/agent=alfa")
+    header, figures = read_report(output_dir, "confidence_stats", "alfa")
     assert header == list(reports.CONFIDENCE_HEADERS.values())
     assert list(map(float, figures)) == pytest.approx([0.757143, 0.75, 0.161835, 0.45, 0.95, 1, 2, 5], abs=1e-6)
-    assert partitions(output_dir / "industry_breakdown") == ["alfa", "brio"]
-    assert partitions(output_dir / "confidence_stats") == ["alfa"]
+    assert visible_names(output_dir / "monthly_adoption") == ["monthly_adoption_alfa.csv", "monthly_adoption_brio.csv"]
+    assert visible_names(output_dir / "confidence_stats") == ["confidence_stats_alfa.csv"]
     assert "No predictions for cato" in caplog.text
     assert "No confidences for brio" in caplog.text
 
@@ -90,7 +90,9 @@ def test_a_run_replaces_what_an_earlier_one_left(spark, input_dir, output_dir, j
     for leftover in ("agent=gone", "_temporary"):
         (output_dir / folder / leftover).mkdir(parents=True)
     job(spark, write_tables(input_dir, first_use=FIRST_USE[:1], predictions=PREDICTIONS[:1]), output_dir)
-    assert [path.name for path in (output_dir / folder).iterdir() if path.is_dir()] == ["agent=alfa"]
+    [name] = visible_names(output_dir / folder)
+    assert "alfa" in name
+    assert not (output_dir / folder / "_temporary").exists()
 
 
 @pytest.mark.parametrize(("top", "last_layer"), [(2, "Other"), (3, "51: Information")])
@@ -111,7 +113,7 @@ def test_documents_nest_aligned_series_in_rank_order(spark, study, output_dir, c
     def line(code, label, color, values, monthly):
         return {"code": code, "name": f"{code}: {label}", "color": color, "values": values, "monthly": monthly}
 
-    assert read_json(output_dir / "web/agent=alfa") == {
+    assert read_document(output_dir, "alfa") == {
         "months": ["2025-01", "2025-02", "2025-04"],
         "industries": [
             line("31-33", "Manufacturing", "#8B4513", [0, 2, 2], [0, 2, 0]),
@@ -120,15 +122,21 @@ def test_documents_nest_aligned_series_in_rank_order(spark, study, output_dir, c
         ],
         "total_repos": 5,
     }
-    assert read_json(output_dir / "web/agent=brio")["industries"] == [
+    assert read_document(output_dir, "brio")["industries"] == [
         line("55", "Management", "#666666", [15], [15]),
         line(" 51", " 51", "#666666", [1], [1]),
     ]
     assert "No adoptions for cato" in caplog.text
 
 
-@pytest.mark.parametrize("layout", ["agent={}/document.json", "{}_cumulative.json"])
-def test_indented_documents_are_read_and_unsound_ones_reported(spark, tmp_path, caplog, layout):
+def test_any_agent_name_survives_being_a_file_name(spark, input_dir, output_dir):
+    agents = sorted(["_hidden", "a/b: 100% [é]+*", "007"])
+    first_use = [("o/a", agent, at("2025-01-01")) for agent in agents]
+    write_tables(input_dir, first_use=first_use, predictions=[("o/a", agent, "54") for agent in agents])
+    assert rows(publishing.dashboard_headline(spark, input_dir, output_dir), "agent") == [(agent,) for agent in agents]
+
+
+def test_indented_documents_are_read_and_unsound_ones_reported(spark, tmp_path, caplog):
     def document(values):
         industries = [{"code": "51", "values": [1, 250]}, {"code": "54", "values": values}]
         return json.dumps({"months": ["2025-01", "2025-03"], "industries": industries, "total_repos": 1250}, indent=2)
@@ -136,9 +144,7 @@ def test_indented_documents_are_read_and_unsound_ones_reported(spark, tmp_path,
     # The damaged documents are made up for the test.
     texts = {"sound": document([0, 1000]), "ragged": document([1000]), "cut": document([0, 1000])[:90], "blank": ""}
     for agent, content in texts.items():
-        path = tmp_path / layout.format(agent)
-        path.parent.mkdir(exist_ok=True)
-        path.write_text(content)
+        (tmp_path / f"{agent}_cumulative.json").write_text(content)
 
     documents = read_documents(spark, tmp_path, [*texts, "absent"])
 

@@ -7,7 +7,7 @@ import pytest
 from sector_uptake.plans import maintenance, maintenance_sql, study, study_sql, terms_sql
 from sector_uptake.sources import files
 from sector_uptake.sources.outputs import Outputs
-from tests.support import Stopped, assert_same_rows, at, partitions, rows, run_sql, stop_at, write_tables
+from tests.support import RULES, Stopped, assert_same_rows, at, commit, partitions, rows, run_sql, stop_at, write_tables
 
 
 def run_until_stopped(job, spark, input_dir, output_dir, *marker_parts):
@@ -56,11 +56,25 @@ def test_an_older_crawl_that_comes_later_overwrites_nothing(spark, input_dir, ou
     assert rows(result, "stars", "collected_at", "first_seen") == [(None, at("2025-05-01"), at("2025-02-01"))]
 
 
+def test_a_month_that_was_applied_while_open_still_takes_its_later_rows(spark, input_dir, output_dir):
+    write_tables(input_dir, pull_requests=[], detection_rules=RULES)
+    for day, nwo, ts in (("10", "o/a", "2025-05-09"), ("20", "o/b", "2025-05-19"), ("30", "o/a", "2025-01-05")):
+        crawl = {"nwo": nwo, "stars": int(day), "collected_at": at(f"2025-05-{day}")}
+        write_tables(input_dir, repos=[crawl], repo_commits=[commit(day, nwo, ts, collected=f"2025-05-{day}")])
+        current = maintenance.repo_snapshot_upsert(spark, input_dir, output_dir)
+        log = maintenance.incremental_first_use_refresh(spark, input_dir, output_dir)
+    assert rows(current, "nwo", "stars") == [("o/a", 30), ("o/b", 20)]
+    assert rows(log) == [("alfa", "2025-05", 2, 1, 1, 2)]
+    counts = maintenance.RefreshTables(Outputs(spark, output_dir)).monthly_counts
+    assert rows(counts.read()) == [("alfa", "2025-01", 1), ("alfa", "2025-05", 1)]
+
+
 def test_refreshing_in_steps_and_after_a_stop_equals_a_full_recomputation(spark, awkward_dir, output_dir):
     refresh = maintenance.incremental_first_use_refresh
     for month in ("2025-01", "2025-02"):
         assert max(rows(refresh(spark, awkward_dir, output_dir, through=month), "batch")) == (month,)
-    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refreshed_first_use", "_2025-04")
+    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refresh_changes", "_2025-04")
+    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refreshed_monthly_counts", "_2025-10")
     log = refresh(spark, awkward_dir, output_dir)
 
     assert_same_rows(log, run_sql(awkward_dir, maintenance_sql.INCREMENTAL_FIRST_USE_REFRESH))
@@ -89,7 +103,7 @@ def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, out
         "detections.parquet",
         "first_use.parquet",
         "predictions.parquet",
-        "overview",
+        "overview.csv",
         "industry_breakdown",
         "monthly_adoption",
         "confidence_stats",

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from sector_uptake.plans import audits, audits_sql, detection, detection_sql, evaluation, evaluation_sql
-from tests.support import ALFA_TRAILER, RULES, at, commit, read_csv, rows, run_sql, write_tables
+from tests.support import ALFA_TRAILER, RULES, at, commit, read_report, rows, run_sql, write_tables
 
 
 def test_audit_samples_are_exact_in_size_fair_and_independent_of_row_order(spark, tmp_path):
@@ -25,11 +25,11 @@ def test_audit_samples_are_exact_in_size_fair_and_independent_of_row_order(spark
     assert draw("reseeded", commits, seed=1) != sample
     assert Counter((row[0], row[-1]) for row in set(sample)) == {("alfa", 2400): 1000, ("brio", 1): 1}
     assert abs(sum(row[2] == "o/big" for row in sample) / 1000 - 1 / 3) < 0.05
-    assert read_csv(tmp_path / "once/out/audit_sample/agent=brio") == [
+    assert read_report(tmp_path / "once/out", "audit_sample", "brio") == [
         ["kind", "nwo", "event_id", "author", "title", "body", "head_branch", "verdict"],
         ["pull", "o/a", "p1", "", 'A "title",\r\nbroken', "", "brio/x", ""],
     ]
-    sheet = read_csv(tmp_path / "refetched/out/audit_sample/agent=alfa")[1:]
+    sheet = read_report(tmp_path / "refetched/out", "audit_sample", "alfa")[1:]
     assert [line[5] for line in sheet] == [ALFA_TRAILER] * 1000
 
 
@@ -49,7 +49,7 @@ def test_the_borderline_sample_is_unbiased_and_its_sheet_reads_back_unchanged(sp
     drawn = [confidence for (confidence,) in rows(sample, "confidence")]
     assert (len(set(drawn)), set(rows(sample, "population"))) == (1000, {(3000,)})
     assert abs(statistics.mean(drawn) - statistics.mean(confidences)) < 0.005
-    sheet = read_csv(output_dir / "borderline_sample/agent=alfa")[1:]
+    sheet = read_report(output_dir, "borderline_sample", "alfa")[1:]
     assert [line[3:] for line in sheet] == [[description, '["a,\\"b\\"",null]']] * 1000
 
 
