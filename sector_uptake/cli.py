@@ -20,6 +20,7 @@ from sector_uptake.plans import (
     evaluation,
     intake,
     maintenance,
+    monitoring,
     publishing,
     reports,
     sensitivity,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     adoption,
     intake,
     maintenance,
+    monitoring,
     taxonomy,
     detection,
     audits,

@@ -15,6 +15,9 @@ MIN_MONTHS = 6
 MAX_CEILING_FACTOR = 10
 RATE_RANGE = (0.01, 3.0)
 MIDPOINT_RANGE = (-24.0, 72.0)
+_CURVE_SCHEMA = (
+    "agent string, code string, repo_count bigint, ceiling double, rate double, midpoint double, rmse double"
+)
 _MAX_ZOOMS = 20
 _POINTS_PER_ZOOM = 11
 _TOLERANCE = 1e-3
@@ -32,13 +35,7 @@ def fit_curves(counts: DataFrame) -> DataFrame:
         }
     )
     ship_with_tasks()
-    return (
-        cells.where("enough")
-        .groupBy("agent", "code")
-        .applyInPandas(
-            _fit_line, "agent string, code string, repo_count bigint, ceiling double, rate double, midpoint double, rmse double"
-        )
-    )
+    return cells.where("enough").groupBy("agent", "code").applyInPandas(_fit_line, _CURVE_SCHEMA)
 
 
 def _fit_line(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:

@@ -37,7 +37,9 @@ def bootstrap_intervals(sector_counts: DataFrame, resamples: int = RESAMPLES, se
         ranks = 1 + (draws[:, None, :] > draws[:, :, None]).sum(axis=2)
         share_low, share_high = np.quantile(draws / total, _INTERVAL, axis=0)
         rank_low, rank_high = np.quantile(ranks, _INTERVAL, axis=0, method="inverted_cdf")
-        return rows.assign(share=share, share_low=share_low, share_high=share_high, rank_low=rank_low, rank_high=rank_high)
+        return rows.assign(
+            share=share, share_low=share_low, share_high=share_high, rank_low=rank_low, rank_high=rank_high
+        )
 
     ship_with_tasks()
     return sector_counts.groupBy("agent").applyInPandas(

@@ -34,7 +34,9 @@ def estimate(events: Events, rules: Sequence[Rule]) -> DataFrame:
     """Per kind and month: events, those attributed, unsigned ``lookalikes``, and the estimate of hidden use."""
     fetches = unify({kind: with_matched_agents(rows, kind, rules) for kind, rows in events.items()}, "agents")
     described = fetches.withColumns({"tokens": _words_without_signatures(rules), "month_start": utc_month("ts")})
-    once = latest_per_key(described, EVENT_KEY, ["tokens", "month_start"], F.expr("bool_or(size(agents) > 0) as signed"))
+    once = latest_per_key(
+        described, EVENT_KEY, ["tokens", "month_start"], F.expr("bool_or(size(agents) > 0) as signed")
+    )
     # Naive Bayes learns in a single pass, which matters when every event is a training row.
     scored = cross_fitted_chance(once.drop("nwo"), "signed", "event_id", NaiveBayes(smoothing=SMOOTHING), folds=2)
     bands = materialize(
@@ -72,15 +74,12 @@ def _model_summary(bands: DataFrame) -> DataFrame:
     kind = Window.partitionBy("kind")
     higher = kind.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     size = F.col("signed") + F.col("unsigned")
+    share_above = F.coalesce(F.sum(size).over(higher), F.lit(0)) / F.sum(size).over(kind)
     placed = (
         bands.groupBy("kind", "band")
         .agg(F.sum("signed").alias("signed"), F.sum("unsigned").alias("unsigned"))
-        .withColumns(
-            {
-                "signed_above": F.coalesce(F.sum("signed").over(higher), F.lit(0)),
-                "most_alike": F.coalesce(F.sum(size).over(higher), F.lit(0)) < F.sum(size).over(kind) * MOST_ALIKE_SHARE,
-            }
-        )
+        .withColumn("signed_above", F.coalesce(F.sum("signed").over(higher), F.lit(0)))
+        .withColumn("most_alike", share_above < MOST_ALIKE_SHARE)
     )
     return placed.groupBy("kind").agg(
         F.expr("sum(if(most_alike, signed, 0)) / sum(if(most_alike, signed + unsigned, 0)) as signature_rate"),

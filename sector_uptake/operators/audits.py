@@ -39,6 +39,30 @@ def precision(audits: DataFrame) -> DataFrame:
     )
 
 
+def agreement(audits: DataFrame) -> DataFrame:
+    """Per agent, how the first and last verdicts of detections judged repeatedly agree, with Cohen's kappa."""
+    return (
+        audits.where("confirmed is not null")
+        .groupBy(*DETECTION_KEY)
+        .agg(
+            F.min_by("confirmed", "audit_id").alias("earlier"),
+            F.max_by("confirmed", "audit_id").alias("later"),
+            F.count("*").alias("verdicts"),
+        )
+        .where("verdicts > 1")
+        .groupBy("agent")
+        .agg(
+            F.count("*").alias("judged_twice"),
+            F.expr("count_if(earlier and not later) as withdrawn"),
+            F.expr("count_if(later and not earlier) as reinstated"),
+            F.expr("avg(double(earlier = later)) as agreement"),
+            F.expr("avg(double(earlier)) as p"),
+            F.expr("avg(double(later)) as q"),
+        )
+        .selectExpr("* except (p, q)", "1 - try_divide(1 - agreement, p * (1 - q) + q * (1 - p)) as kappa")
+    )
+
+
 def yield_per_rule(matches: DataFrame, rules: Sequence[Rule], audits: DataFrame) -> DataFrame:
     """Per rule, also one that never matches: what it finds, what only it finds, and its precision."""
     found = (
@@ -57,7 +81,9 @@ def yield_per_rule(matches: DataFrame, rules: Sequence[Rule], audits: DataFrame)
     )
     listed = [(rule.rule_id, rule.agent) for rule in rules]
     every_rule = local_table(matches.sparkSession, listed, "rule_id bigint, agent string")
-    return every_rule.join(found, "rule_id", "left").fillna(0, ["detections", "repo_count", "sole_detections", "judged"])
+    return every_rule.join(found, "rule_id", "left").fillna(
+        0, ["detections", "repo_count", "sole_detections", "judged"]
+    )
 
 
 def unknown_trailers(commits: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -66,7 +66,7 @@ def overlap(first_use: DataFrame) -> DataFrame:
         .groupBy("members")
         .count()
     )
-    sizes = mixes.select(F.explode("members").alias("agent"), "count").groupBy("agent").agg(F.sum("count").alias("repos"))
+    sizes = mixes.withColumn("agent", F.explode("members")).groupBy("agent").agg(F.sum("count").alias("repos"))
     shared = _pairs_of_members(mixes).groupBy("a", "b").sum("count").toDF("agent_a", "agent_b", "shared")
     return (
         _agent_pairs(sizes)
@@ -94,7 +94,9 @@ def succession(first_use: DataFrame) -> DataFrame:
     steps = earliest(first_use).select(
         F.col("agent").alias("from_agent"), F.lead("agent").over(in_order).alias("to_agent"), wait.alias("days")
     )
-    medians = aggregate_with_median(materialize(steps.where("to_agent is not null")), ["from_agent", "to_agent"], "days")
+    medians = aggregate_with_median(
+        materialize(steps.where("to_agent is not null")), ["from_agent", "to_agent"], "days"
+    )
     return medians.withColumnsRenamed({"value_count": "repo_count", "median": "median_gap_days"})
 
 

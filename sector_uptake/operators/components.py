@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for renaming in reversed(renamings):
         known = components.withColumnRenamed("node", "representative")
         resolved = skew_safe_join(renaming, known, ["representative"], "left")
-        components = materialize_step(resolved.select("node", F.coalesce("component", "representative").alias("component")))
+        components = materialize_step(
+            resolved.select("node", F.coalesce("component", "representative").alias("component"))
+        )
     return components
 
 

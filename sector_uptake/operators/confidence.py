@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.functions.codes import confidence_bin
 from sector_uptake.operators.groups import share_of
 from sector_uptake.operators.median import aggregate_with_median
 
@@ -34,15 +35,15 @@ def exact_statistics(predictions: DataFrame) -> DataFrame:
 
 def agents_without_any(predictions: DataFrame) -> DataFrame:
     """The agents whose predictions came without confidences."""
-    return predictions.groupBy("agent").agg(F.expr(f"bool_or({HAS_CONFIDENCE}) as scored")).where("not scored").select("agent")
+    agents = predictions.groupBy("agent").agg(F.expr(f"bool_or({HAS_CONFIDENCE}) as scored"))
+    return agents.where("not scored").select("agent")
 
 
 def histogram(predictions: DataFrame, bins: int = 10) -> DataFrame:
-    """Rows per agent, code and equal-width bin of confidence; 1.0 falls in the last bin."""
-    place = F.least(F.floor(F.col("confidence") * bins), F.lit(bins - 1)).cast("int")
+    """Rows per agent, code and equal-width bin of confidence, and their share of the agent and code's."""
     return (
         predictions.where("predicted_naics is not null and confidence between 0 and 1")
-        .groupBy("agent", F.col("predicted_naics").alias("code"), place.alias("bin"))
+        .groupBy("agent", F.col("predicted_naics").alias("code"), confidence_bin(bins).alias("bin"))
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", share_of("row_count", "agent", "code"))
     )

@@ -49,7 +49,9 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
         parse_instant("first_claude_commit").alias("first_use_date"),
     )
     status = F.when(F.col("first_use_date").isNotNull(), "ok").when(F.trim("raw_date") != "", "unreadable")
-    return parsed.withColumns({"month": month_label(utc_month("first_use_date")), "status": status.otherwise("missing")})
+    return parsed.withColumns(
+        {"month": month_label(utc_month("first_use_date")), "status": status.otherwise("missing")}
+    )
 
 
 def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def reconcile(delivered: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _side_by_side(**sides: DataFrame) -> DataFrame:
     """A full outer join of two sides' earliest dates, done as one aggregation over their union."""
-    first, second = (rows.select(*REPO_KEY, "first_use_date", F.lit(name).alias("side")) for name, rows in sides.items())
+    first, second = (
+        rows.select(*REPO_KEY, "first_use_date", F.lit(name).alias("side")) for name, rows in sides.items()
+    )
     on_side = {name: F.col("side") == name for name in sides}
     dates = [F.min(F.when(here, F.col("first_use_date"))).alias(f"{name}_date") for name, here in on_side.items()]
     present = [F.bool_or(here).alias(f"in_{name}") for name, here in on_side.items()]

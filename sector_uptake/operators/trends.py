@@ -80,3 +80,31 @@ def penetration(first_use: DataFrame, repos: DataFrame, scored: DataFrame, perio
         .withColumns({"month": month_label("month_start"), "adopters": running_total("count", "month_start", "code")})
         .selectExpr("code", "month", "population", "adopters", "adopters / population as penetration")
     )
+
+
+def by_repo_age(first_use: DataFrame, repos: DataFrame, scored: DataFrame, period: Period) -> DataFrame:
+    """Kaplan-Meier curves per sector: the share of new public repositories using any agent by each age.
+
+    It follows those created in the period. One without a first use by the period's end is at risk
+    only for the months in which it was observed, so young repositories don't pass for refusers.
+    """
+    by_the_end = first_use.where(~period.is_past("first_use_date"))
+    adopters = by_the_end.groupBy("nwo").agg(F.min("first_use_date").alias("since"))
+    observed_until = F.coalesce(utc_month("since"), F.lit(period.last_month))
+    last_age = F.greatest(months_apart(utc_month("created_at"), observed_until), F.lit(0))
+    exits = (
+        repo_rows.public(repos, "created_at")
+        .where(period.contains("created_at"))
+        .join(scored.select("nwo", F.col("predicted_naics").alias("code")), "nwo")
+        .join(adopters, "nwo", "left")
+        .groupBy("code", last_age.alias("age_months"))
+        .agg(F.count("*").alias("leaving"), F.count("since").alias("adopted"))
+    )
+    sector = Window.partitionBy("code")
+    ages = F.sequence(F.lit(0), F.max("age_months").over(sector))
+    still_without = F.product(F.expr("1 - adopted / at_risk")).over(sector.orderBy("age_months"))
+    return (
+        zero_fill(exits, ["code"], "age_months", ages, ["leaving", "adopted"])
+        .withColumn("at_risk", F.sum("leaving").over(sector.orderBy(F.desc("age_months"))))
+        .select("code", "age_months", "at_risk", "adopted", (1 - still_without).alias("adopted_share"))
+    )

@@ -12,9 +12,11 @@ JOIN_COVERAGE = f"""
            (select count(*) from predictions p where p.agent = a.agent) as prediction_rows,
            (select count(*) from adoptions m where m.agent = a.agent) as merged_rows,
            (select count(*) from first_use f anti join predictions p
-                on f.agent = p.agent and f.nwo is not distinct from p.nwo where f.agent = a.agent) as unmatched_first_use,
+                on f.agent = p.agent
+                and f.nwo is not distinct from p.nwo where f.agent = a.agent) as unmatched_first_use,
            (select count(*) from predictions p anti join first_use f
-                on f.agent = p.agent and f.nwo is not distinct from p.nwo where p.agent = a.agent) as unmatched_predictions,
+                on f.agent = p.agent
+                and f.nwo is not distinct from p.nwo where p.agent = a.agent) as unmatched_predictions,
            (select min(month) from adoptions m where m.agent = a.agent) as first_month,
            (select max(month) from adoptions m where m.agent = a.agent) as last_month
     from (select agent from first_use union select agent from predictions) a

@@ -37,6 +37,11 @@ def detection_precision(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return audits.precision(Inputs(spark, input_dir).detection_audits)
 
 
+def audit_agreement(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """Show how often a second audit overturns the first, which limits how exact any precision can be."""
+    return audits.agreement(Inputs(spark, input_dir).detection_audits)
+
+
 def rule_yield(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Show for each rule how much it finds, how much only it finds, and how its finds fare in audits."""
     data = Inputs(spark, input_dir)

@@ -9,6 +9,22 @@ DETECTION_PRECISION = f"""
     from verdicts group by agent
 """
 
+AUDIT_AGREEMENT = """
+    with judged as (
+        select agent, list(confirmed order by audit_id) as said from detection_audits where confirmed is not null
+        group by agent, kind, nwo, event_id having count(*) > 1
+    ),
+    cells as (
+        select agent, count(*) as n, count(*) filter (said[1] and said[-1]) as yy,
+               count(*) filter (said[1] > said[-1]) as yn,
+               count(*) filter (said[1] < said[-1]) as ny, n - yy - yn - ny as nn
+        from judged group by agent
+    )
+    select agent, n as judged_twice, yn as withdrawn, ny as reinstated, (yy + nn) / n as agreement,
+           2 * (yy * nn - yn * ny) / nullif((yy + yn) * (yn + nn) + (yy + ny) * (ny + nn), 0) as kappa
+    from cells
+"""
+
 RULE_YIELD = f"""
     with {terms.MATCHES}, {terms.VERDICTS},
     finds as (

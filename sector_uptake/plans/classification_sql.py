@@ -15,4 +15,7 @@ CLASSIFIER_TEXT = f"""
     from split
 """
 
-SCORES_TO_PREDICTIONS = f"with {terms.CLASS_CHANCES} select nwo, code as predicted_naics, chance as confidence from likeliest"
+SCORES_TO_PREDICTIONS = f"""
+    with {terms.CLASS_CHANCES}
+    select nwo, code as predicted_naics, chance as confidence from likeliest
+"""

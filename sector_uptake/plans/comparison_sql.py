@@ -4,7 +4,8 @@ from sector_uptake.plans import terms_sql as terms
 
 _SECTOR_COUNTS = f"""{terms.ADOPTIONS},
     counts as (
-        select agent, code, count(*) as repo_count from adoptions where code in (select sector from sector_codes) group by all
+        select agent, code, count(*) as repo_count
+        from adoptions where code in (select sector from sector_codes) group by all
     )"""
 
 SECTOR_SPECIALIZATION = f"""
@@ -18,12 +19,14 @@ SECTOR_SPECIALIZATION = f"""
 SECTOR_RANK_AGREEMENT = f"""
     with {_SECTOR_COUNTS},
     placed as (
-        select agent, code, coalesce(repo_count, 0) as n, row_number() over (partition by agent order by n desc, code) as place
+        select agent, code, coalesce(repo_count, 0) as n,
+               row_number() over (partition by agent order by n desc, code) as place
         from (select distinct agent, unnest((select list(sector) from sector_codes)) as code from counts)
         left join counts using (agent, code)
     ),
     ranked as (select *, avg(place) over (partition by agent, n) as mean_rank from placed)
-    select a.agent as agent_a, b.agent as agent_b, nullif(corr(a.mean_rank, b.mean_rank), 'nan'::double) as rank_correlation,
+    select a.agent as agent_a, b.agent as agent_b,
+           nullif(corr(a.mean_rank, b.mean_rank), 'nan'::double) as rank_correlation,
            bool_or(a.place = 1 and b.place = 1) as same_leader
     from ranked a join ranked b on a.code = b.code and a.agent < b.agent group by 1, 2
 """

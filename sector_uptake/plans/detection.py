@@ -6,7 +6,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import STUDY_PERIOD, Period
 from sector_uptake.operators import detections, events, first_use
@@ -90,5 +89,4 @@ def approx_unique_repos(spark: SparkSession, input_dir: Folders, output_dir: Out
 def approx_heavy_repos(spark: SparkSession, input_dir: Folders, *, share: float = 0.01) -> DataFrame:
     """Find the few repositories that supply so many of an agent's commits that they could distort usage."""
     data = Inputs(spark, input_dir)
-    attributed = with_matched_agents(data.commits, COMMIT, data.rules).select(F.explode_outer("agents").alias("agent"), "nwo")
-    return detections.heavy_repos(attributed.where("agent is not null"), share)
+    return detections.heavy_repos(with_matched_agents(data.commits, COMMIT, data.rules), share)

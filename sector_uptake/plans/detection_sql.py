@@ -22,7 +22,8 @@ DETECT_COMMITS = f"with {terms.MATCHES} select {_DESCRIBED} from matches where k
 DETECT_PULL_REQUESTS = f"""
     with {terms.MATCHES}
     select {_DESCRIBED}, bool_or(collected_at = latest) as still_present
-    from matches join (select nwo, event_id, max(collected_at) as latest from pull_requests group by all) using (nwo, event_id)
+    from matches join (select nwo, event_id, max(collected_at) as latest from pull_requests group by all)
+    using (nwo, event_id)
     where kind = 'pull' group by 1, 2, 3
 """
 
@@ -54,6 +55,7 @@ EXACT_UNIQUE_REPOS = f"""
 
 EXACT_ROWS_PER_REPO = f"""
     with {terms.MATCHES}
-    select agent, nwo, count(distinct row_id) as repo_rows, sum(repo_rows) over (partition by agent)::bigint as agent_rows
+    select agent, nwo, count(distinct row_id) as repo_rows,
+           sum(repo_rows) over (partition by agent)::bigint as agent_rows
     from matches where kind = 'commit' group by agent, nwo
 """

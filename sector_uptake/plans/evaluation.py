@@ -36,6 +36,11 @@ def threshold_tradeoff(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return evaluation.tradeoff(_verified(spark, input_dir, evaluation.VALIDATION))
 
 
+def confidence_reliability(spark: SparkSession, input_dir: Folders, *, bins: int = 10) -> DataFrame:
+    """Compare claimed confidence with accuracy on the test labels, to see whether calibration is needed."""
+    return evaluation.reliability(_verified(spark, input_dir, evaluation.TEST), bins)
+
+
 def _verified(spark: SparkSession, input_dir: Folders, label_set: str) -> DataFrame:
     data = Inputs(spark, input_dir)
     return evaluation.verified(data.predictions, evaluation.labels_in(data.sector_labels, label_set))

@@ -11,7 +11,8 @@ _TEST_PAIRS = f"""{terms.BEST_PREDICTIONS},
         from (select true_naics as code from pairs union select predicted_naics from pairs)
     ),
     metrics as (
-        select *, if(predicted = 0, 0, correct / predicted) as "precision", if(support = 0, 0, correct / support) as recall,
+        select *, if(predicted = 0, 0, correct / predicted) as "precision",
+               if(support = 0, 0, correct / support) as recall,
                2 * correct / (support + predicted) as f1
         from classes
     )"""
@@ -44,6 +45,20 @@ THRESHOLD_TRADEOFF = f"""
     group by threshold_pct
 """
 
+CONFIDENCE_RELIABILITY = f"""
+    with {_TEST_PAIRS},
+    binned as (
+        select least(floor(confidence * 10), 9)::int as bin, count(*) as n, avg(confidence) as mean_confidence,
+               count(*) filter (true_naics = predicted_naics) as hits,
+               1.96 * sqrt(hits * (n - hits) / n + 0.9604) as reach
+        from pairs group by bin
+    )
+    select bin, n as repo_count, mean_confidence, hits / n as accuracy,
+           (hits + 1.9208 - reach) / (n + 3.8416) as accuracy_low,
+           (hits + 1.9208 + reach) / (n + 3.8416) as accuracy_high
+    from binned
+"""
+
 METADATA_QUALITY_EFFECT = f"""
     with {terms.BEST_PREDICTIONS}, {terms.CURRENT_REPOS}
     select coalesce({terms.strip("repo_description")} != '', false) as has_description,

@@ -37,10 +37,9 @@ def _load_report(spark: SparkSession, loaded: dict[str, deliveries.Delivered], a
             columns = delivered.columns_by_agent.get(agent, [])
             has_confidence = source == deliveries.PREDICTIONS.name and "confidence" in columns
             lines.append((agent, source, "loaded" if columns else "missing", has_confidence))
-    sizes = (
-        stack(delivered.rows.select("agent", F.lit(source).alias("source"), "nwo") for source, delivered in loaded.items())
-        .groupBy("agent", "source")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("nwo").alias("repo_count"))
+    names = stack(found.rows.select("agent", F.lit(source).alias("source"), "nwo") for source, found in loaded.items())
+    sizes = names.groupBy("agent", "source").agg(
+        F.count("*").alias("row_count"), F.count_distinct("nwo").alias("repo_count")
     )
     return (
         local_table(spark, lines, "agent string, source string, status string, has_confidence boolean")

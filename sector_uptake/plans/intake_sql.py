@@ -21,7 +21,8 @@ VALIDATE_PREDICTIONS = """
 
 LAND_EVENTS = f"""
     with {terms.EVENT_ROWS}
-    select kind, nwo, event_id, ts, strftime(ts, '%Y-%m') as month, author, title, coalesce(message, description) as body,
+    select kind, nwo, event_id, ts, strftime(ts, '%Y-%m') as month, author, title,
+           coalesce(message, description) as body,
            count(distinct collected_at) over event as fetches, min(collected_at) over event as first_collected_at
     from event_rows window event as (partition by kind, nwo, event_id)
     qualify row_number() over (event order by collected_at desc) = 1

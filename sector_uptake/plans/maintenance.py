@@ -55,7 +55,9 @@ def repo_snapshot_upsert(
     crawled = months.with_batch(months.pending(Inputs(spark, input_dir).repos))
     batches = repos.merge_crawls(crawled.withColumn("first_seen", F.col("collected_at")), "batch")
     if months.open_batches:
-        batches = batches.join(store.read_batches(*months.open_batches), ["nwo", "collected_at", "first_seen"], "left_anti")
+        batches = batches.join(
+            store.read_batches(*months.open_batches), ["nwo", "collected_at", "first_seen"], "left_anti"
+        )
     store.apply_all(batches)
     return store.read().drop("created_at", "readme")
 

@@ -4,7 +4,9 @@ from sector_uptake.plans import terms_sql as terms
 
 MERGE_FIRST_USE = f"""
     with {terms.LEGACY},
-    held as (select agent, nwo, min(first_use_date) as day, true as known from first_use where nwo is not null group by all),
+    held as (
+        select agent, nwo, min(first_use_date) as day, true as known from first_use where nwo is not null group by all
+    ),
     incoming as (
         select agent, nwo, min(first_use_date) as day from legacy
         where nwo is not null and first_use_date is not null group by all
@@ -29,7 +31,8 @@ INCREMENTAL_FIRST_USE_REFRESH = f"""
         where sets_first_use and ts is not null group by all
     ),
     compared as (
-        select *, (select min(ts) from offers o where o.agent = n.agent and o.nwo = n.nwo and o.batch < n.batch) as known
+        select *, (select min(ts)
+            from offers o where o.agent = n.agent and o.nwo = n.nwo and o.batch < n.batch) as known
         from offers n
     )
     select agent, batch, count(*) filter (known is null) as inserted, count(*) filter (ts < known) as moved_earlier,
@@ -46,7 +49,8 @@ SNAPSHOT_RESTATEMENT = f"""
         from matches where sets_first_use and ts is not null group by agent, nwo
     ),
     months as (select agent, later as month from versions union select agent, earlier from versions)
-    select agent, month, count(*) filter (earlier = month) as repos_before, count(*) filter (later = month) as repos_now,
+    select agent, month, count(*) filter (earlier = month) as repos_before,
+           count(*) filter (later = month) as repos_now,
            count(*) filter (later = month and earlier is null) as found,
            count(*) filter (later = month and earlier != month) as moved_in,
            count(*) filter (earlier = month and later != month) as moved_out
@@ -55,7 +59,9 @@ SNAPSHOT_RESTATEMENT = f"""
 
 FIRST_USE_RECONCILIATION = f"""
     with {terms.MATCHES}, {terms.EARLIEST},
-    derived as (select agent, nwo, min(ts) as derived_date from matches where sets_first_use and ts is not null group by all)
+    derived as (
+        select agent, nwo, min(ts) as derived_date from matches where sets_first_use and ts is not null group by all
+    )
     select agent, nwo, first_use_date as delivered_date, derived_date,
            case when derived_date is null then 'only_delivered' when first_use_date is null then 'only_derived'
                 when strftime(first_use_date, '%Y-%m') = strftime(derived_date, '%Y-%m') then 'same_month'
@@ -71,6 +77,7 @@ RESCORE_QUEUE = f"""
     group by agent, nwo
     having not bool_or(
         p.predicted_naics is not null and coalesce(p.repo_description, '') = coalesce(r.repo_description, '')
-        and list_sort(list_distinct(coalesce(p.repo_topics, []))) = list_sort(list_distinct(coalesce(r.repo_topics, [])))
+        and list_sort(list_distinct(coalesce(p.repo_topics, []))) = list_sort(list_distinct(coalesce(r.repo_topics,
+            [])))
     )
 """

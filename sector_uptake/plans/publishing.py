@@ -13,7 +13,7 @@ from sector_uptake.operators import reports, series
 from sector_uptake.operators.adoptions import monthly_counts
 from sector_uptake.plans.reports import count_listed_agents
 from sector_uptake.session import materialize, run_together
-from sector_uptake.sources import documents
+from sector_uptake.sources import documents, schemas
 from sector_uptake.sources.frames import settings_rows
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
@@ -25,34 +25,50 @@ LOGGED_INDUSTRIES = 5
 
 
 def adoption_chart_job(
-    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, top: int = CHARTED_INDUSTRIES
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: OutputDir = None,
+    *,
+    top: int = CHARTED_INDUSTRIES,
+    confidence_above: float | None = None,
 ) -> DataFrame:
     """Write each listed agent's stacked-area chart as a table: its largest industries, then Other."""
     data = Inputs(spark, input_dir)
-    counts, _ = count_listed_agents(data)
+    counts, _ = count_listed_agents(data, confidence_above)
     return write_charts(Outputs(spark, output_dir), counts, data.sector_codes, top)
 
 
-def web_series_export(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
+def web_series_export(
+    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, confidence_above: float | None = None
+) -> DataFrame:
     """Write each listed agent's JSON document of cumulative adoption, and return them as read back."""
     data = Inputs(spark, input_dir)
-    counts, _ = count_listed_agents(data)
+    counts, _ = count_listed_agents(data, confidence_above)
     return series.document_lines(export_series(Outputs(spark, output_dir), counts, data.sector_codes, data.agent_names))
 
 
-def dashboard_headline(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Export the series documents and give the headline figures that the dashboard will show for them."""
-    return series.headline(_export_all_agents(spark, input_dir, output_dir))
+def dashboard_headline(
+    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, documents_dir: str | None = None
+) -> DataFrame:
+    """Give the dashboard's headline figures, from published series documents or a fresh export."""
+    return series.headline(_documents(spark, input_dir, output_dir, documents_dir))
 
 
 def series_as_of(
-    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, month: str = "2025-09"
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: OutputDir = None,
+    *,
+    month: str = "2025-09",
+    documents_dir: str | None = None,
 ) -> DataFrame:
-    """Export the series documents and cut them at a month, as the dashboard's slider does."""
-    return series.cut_at(_export_all_agents(spark, input_dir, output_dir), month)
+    """Cut published or freshly exported series documents at a month, as the dashboard's slider does."""
+    return series.cut_at(_documents(spark, input_dir, output_dir, documents_dir), month)
 
 
-def write_charts(outputs: Outputs, counts: DataFrame, sector_codes: DataFrame, top: int = CHARTED_INDUSTRIES) -> DataFrame:
+def write_charts(
+    outputs: Outputs, counts: DataFrame, sector_codes: DataFrame, top: int = CHARTED_INDUSTRIES
+) -> DataFrame:
     """Write the chart tables from counted adoptions, log what each will show, and return them."""
     spans = (
         counts.where(reports.DATED_AND_CODED)
@@ -66,12 +82,16 @@ def write_charts(outputs: Outputs, counts: DataFrame, sector_codes: DataFrame, t
         lambda: settings_rows(reports.largest_industries(counts, sector_codes, LOGGED_INDUSTRIES), "top industries"),
     )
     for agent, span, total in sorted(span_rows):
-        largest = ", ".join(f"{row.code} ({row.label}) {row.repo_count}" for row in sorted(leaders) if row.agent == agent)
+        largest = ", ".join(
+            f"{row.code} ({row.label}) {row.repo_count}" for row in sorted(leaders) if row.agent == agent
+        )
         logger.info("%s: %d repositories, %s; largest industries: %s", agent, total, span, largest)
     return layers
 
 
-def export_series(outputs: Outputs, counts: DataFrame, sector_codes: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+def export_series(
+    outputs: Outputs, counts: DataFrame, sector_codes: DataFrame, listed: Sequence[str] = ()
+) -> DataFrame:
     """Write the series documents from counted adoptions, and return them as a reader finds them."""
     adopted = counts.where(reports.DATED_AND_CODED).select("agent").distinct()
     folder, agent_rows = run_together(
@@ -85,7 +105,9 @@ def export_series(outputs: Outputs, counts: DataFrame, sector_codes: DataFrame,
     return documents.read_documents(outputs.spark, folder, expected)
 
 
-def _export_all_agents(spark: SparkSession, input_dir: Folders, output_dir: OutputDir) -> DataFrame:
+def _documents(spark: SparkSession, input_dir: Folders, output_dir: OutputDir, published: str | None) -> DataFrame:
     data = Inputs(spark, input_dir)
+    if published:
+        return documents.read_documents(spark, published, data.agent_names if data.find(schemas.AGENTS) else ())
     counts = materialize(monthly_counts(data.first_use, data.predictions))
     return export_series(Outputs(spark, output_dir), counts, data.sector_codes)

@@ -23,7 +23,8 @@ WEB_SERIES_EXPORT = f"""
 DASHBOARD_HEADLINE = f"""
     with {terms.ADOPTIONS}, {terms.SERIES},
     totals as (
-        select agent, count(*) as total_repos, count(distinct month) as month_count, count(distinct code) as sector_count,
+        select agent, count(*) as total_repos, count(distinct month) as month_count,
+               count(distinct code) as sector_count,
                if(count(*) >= 1000000, 1000000, 1000) as unit
         from kept group by agent
     )

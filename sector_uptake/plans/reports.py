@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sector_uptake.functions.codes import without_nan
 from sector_uptake.operators import confidence, reports
 from sector_uptake.operators.adoptions import industry_counts, monthly_counts
 from sector_uptake.session import materialize, run_together
@@ -26,7 +27,12 @@ OVERVIEW_HEADERS = {
     "top_industry": "Top Industry",
     "top_industry_pct": "Top Industry %",
 }
-BREAKDOWN_HEADERS = {"code": "NAICS Code", "industry": "Industry", "repo_count": "Repo Count", "percentage": "Percentage"}
+BREAKDOWN_HEADERS = {
+    "code": "NAICS Code",
+    "industry": "Industry",
+    "repo_count": "Repo Count",
+    "percentage": "Percentage",
+}
 MONTHLY_HEADERS = {"month": "month", "new_repos": "new_repos", "cumulative_repos": "cumulative_repos"}
 CONFIDENCE_HEADERS = {
     "mean_confidence": "Mean Confidence",
@@ -40,16 +46,20 @@ CONFIDENCE_HEADERS = {
 }
 
 
-def summary_reports_job(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
+def summary_reports_job(
+    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, confidence_above: float | None = None
+) -> DataFrame:
     """Write all four kinds of report for the listed agents, and return the overview."""
     data = Inputs(spark, input_dir)
-    return write_summary(Outputs(spark, output_dir), data, *count_listed_agents(data))
+    return write_summary(Outputs(spark, output_dir), data, *count_listed_agents(data, confidence_above))
 
 
 def industry_breakdown_report(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
     """Report the count, share and label of each industry among an agent's adopters, largest first."""
     data = Inputs(spark, input_dir)
-    table = materialize(reports.industry_breakdown(industry_counts(data.first_use, data.predictions), data.sector_codes))
+    table = materialize(
+        reports.industry_breakdown(industry_counts(data.first_use, data.predictions), data.sector_codes)
+    )
     _write_breakdown(Outputs(spark, output_dir), table)
     return table
 
@@ -67,14 +77,17 @@ def confidence_stats_report(spark: SparkSession, input_dir: Folders, output_dir:
     return _write_confidence(Outputs(spark, output_dir), Inputs(spark, input_dir).predictions)
 
 
-def count_listed_agents(data: Inputs) -> tuple[DataFrame, DataFrame]:
+def count_listed_agents(data: Inputs, confidence_above: float | None = None) -> tuple[DataFrame, DataFrame]:
     """The listed agents' monthly counts and input sizes, computed once for everything that is published.
 
     An agent that lacks either input is reported. It has no adoptions, so it drops out of the counts.
+    With ``confidence_above``, only predictions strictly above it make adoptions.
     """
     listed = F.col("agent").isin(data.agent_names)
     first_use, predictions = data.first_use.where(listed), data.predictions.where(listed)
     sizes = reports.input_sizes(first_use, predictions)
+    if confidence_above is not None:
+        predictions = predictions.where(without_nan("confidence") > confidence_above)
     counts, size_rows = run_together(
         data.spark, lambda: materialize(monthly_counts(first_use, predictions)), lambda: settings_rows(sizes, "agents")
     )

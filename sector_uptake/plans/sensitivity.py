@@ -57,4 +57,5 @@ def sector_share_intervals(
 def corrected_sector_shares(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Correct each agent's sector shares for the mistakes that the model is known to make."""
     data = Inputs(spark, input_dir)
-    return shares.corrected_shares(data.predictions, evaluation.labels_outside_training(data.sector_labels), data.sectors)
+    labels = evaluation.labels_outside_training(data.sector_labels)
+    return shares.corrected_shares(data.predictions, labels, data.sectors)

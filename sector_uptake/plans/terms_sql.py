@@ -15,7 +15,8 @@ ADOPTIONS = """
 # Needs a table `kept` of agent, month and code.
 SERIES = """
     ranks as (
-        select agent, code, count(*) as total, row_number() over (partition by agent order by count(*) desc, code)::int as rank
+        select agent, code, count(*) as total,
+               row_number() over (partition by agent order by count(*) desc, code)::int as rank
         from kept group by agent, code
     ),
     series as (
@@ -32,7 +33,9 @@ EARLIEST = """
     )"""
 
 CURRENT_REPOS = """
-    current_repos as (select * from repos qualify row_number() over (partition by nwo order by collected_at desc) = 1)"""
+    current_repos as (
+        select * from repos qualify row_number() over (partition by nwo order by collected_at desc) = 1
+    )"""
 
 IN_PERIOD = "ts >= timestamptz '2025-01-01 00:00:00+00' and ts < timestamptz '2026-03-01 00:00:00+00'"
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"

@@ -35,6 +35,15 @@ def sector_penetration(
     return trends.penetration(data.first_use, data.repos, scored, Period(start, end))
 
 
+def time_to_adoption(
+    spark: SparkSession, input_dir: Folders, *, start: date = STUDY_PERIOD.start, end: date = STUDY_PERIOD.end
+) -> DataFrame:
+    """Show how soon after their creation each industry's new repositories take up any agent."""
+    data = Inputs(spark, input_dir)
+    scored = predictions.from_scores(data.sector_scores, data.sectors)
+    return trends.by_repo_age(data.first_use, data.repos, scored, Period(start, end))
+
+
 def adoption_curve_fit(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Fit an S-curve to each sector's cumulative adoption, giving its speed, turning point and ceiling."""
     data = Inputs(spark, input_dir)

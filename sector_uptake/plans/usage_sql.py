@@ -20,7 +20,8 @@ USAGE_INTENSITY = f"""
         join commits using (nwo, event_id) group by agent, nwo
     )
     select *, agent_commits / commits_since as agent_share
-    from (select *, (select count(*) from commits c where c.nwo = u.nwo and c.ts >= u.first_ts) as commits_since from used u)
+    from (select *, (select count(*) from commits c where c.nwo = u.nwo and c.ts >= u.first_ts) as commits_since
+        from used u)
 """
 
 RETENTION_COHORTS = f"""
@@ -54,7 +55,9 @@ FORK_FAMILIES = f"with recursive {_FAMILIES} select * from families"
 
 FORK_ADJUSTED_ADOPTION = f"""
     with recursive {terms.MATCHES}, {_FAMILIES},
-    dated as (select * from matches join families using (nwo) where kind = 'commit' and sets_first_use and ts is not null),
+    dated as (
+        select * from matches join families using (nwo) where kind = 'commit' and sets_first_use and ts is not null
+    ),
     by_repo as (select agent, strftime(min(ts), '%Y-%m') as month from dated group by agent, nwo),
     by_family as (select agent, strftime(min(ts), '%Y-%m') as month from dated group by agent, family)
     select agent, month, count(*) as new_repos,

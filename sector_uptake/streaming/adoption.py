@@ -34,7 +34,8 @@ def stream_sector_counts(
 
     def add(batch: str, first_use: DataFrame) -> bool:
         counts = monthly_counts(first_use, predictions).where(DATED_AND_CODED)
-        return table.apply(batch, counts.withColumns({"month": month_label("month_start"), "new_repos": F.col("repo_count")}))
+        added = counts.withColumns({"month": month_label("month_start"), "new_repos": F.col("repo_count")})
+        return table.apply(batch, added)
 
     arriving = data.read_stream(schemas.FIRST_USE, files_per_batch)
     running.run(spark, [running.in_batches(arriving, outputs, "sector_counts", add)], poll_seconds)
@@ -59,7 +60,9 @@ def stream_adoption_match(
     arrivals are counted and stored, and each batch appends the pairs that involve one of its rows.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    uses = data.read_stream(schemas.FIRST_USE, files_per_batch).selectExpr(*REPO_KEY, "true as is_use", "first_use_date")
+    uses = data.read_stream(schemas.FIRST_USE, files_per_batch).selectExpr(
+        *REPO_KEY, "true as is_use", "first_use_date"
+    )
     codes = data.read_stream(schemas.PREDICTIONS, files_per_batch).selectExpr(
         *REPO_KEY, "false as is_use", "predicted_naics as code"
     )

@@ -22,7 +22,9 @@ STREAM_USAGE_SPELLS = f"""
         select *, ts > lag(ts) over (partition by agent, nwo order by ts) + interval 336 hours as after_pause
         from matches where kind = 'commit' and ts is not null
     ),
-    numbered as (select *, count(*) filter (after_pause) over (partition by agent, nwo order by ts) as spell from paused)
+    numbered as (
+        select *, count(*) filter (after_pause) over (partition by agent, nwo order by ts) as spell from paused
+    )
     select agent, nwo, min(ts) as spell_start, max(ts) as spell_end, count(distinct event_id) as commit_count
     from numbered group by agent, nwo, spell
 """

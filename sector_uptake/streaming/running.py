@@ -23,7 +23,9 @@ STATE_SETTINGS = {
 }
 
 
-def in_batches(rows: DataFrame, outputs: Outputs, name: str, apply: Callable[[str, DataFrame], bool]) -> DataStreamWriter:
+def in_batches(
+    rows: DataFrame, outputs: Outputs, name: str, apply: Callable[[str, DataFrame], bool]
+) -> DataStreamWriter:
     """A sink that hands each micro-batch to ``apply`` under a name that a replay repeats.
 
     ``apply`` returns false if it left the rows unread because it had stored that batch before.

@@ -53,7 +53,8 @@ MESSAGES = [
     "Made with A 100 percent",
     "IT'S \\AUTO.* again",
     "it's \\automatic",
-    "x\rCo-authored-by: Not A Line\n co-authored-BY:\tÉva K <e@x.example>\r\nCo-authored-by: \nCo-authored-by: ÉVA k <e@x.example>",
+    "x\rCo-authored-by: Not A Line\n co-authored-BY:\tÉva K <e@x.example>\r\n"
+    "Co-authored-by: \nCo-authored-by: ÉVA k <e@x.example>",
     "",
     None,
 ]
@@ -117,7 +118,9 @@ def tables(seed=0):
     def logits():
         level = pick([0, 800, -800])
         usable = [level + pick([0.0, 0.1, 1.0, 3.0]) for _ in range(20)]
-        broken = [None, [], usable[:19], [*usable, 0.0]] + [[bad, *usable[1:]] for bad in (None, math.nan, math.inf, -math.inf)]
+        broken = [None, [], usable[:19], [*usable, 0.0]] + [
+            [bad, *usable[1:]] for bad in (None, math.nan, math.inf, -math.inf)
+        ]
         return pick(broken) if chance.random() < 0.3 else usable
 
     def with_copies(table, key):
@@ -126,7 +129,9 @@ def tables(seed=0):
 
     commits = with_copies([fetch(pick(MESSAGES)) for _ in range(400)], lambda row: (row[0], row[1], row[-1]))
     pulls = with_copies([pull() for _ in range(150)], lambda row: (row[0], row[1], row[-1]))
-    audited = [("alfa", "commit", row[1], row[0]) for row in commits[:40]] + [("brio", "pull", row[1], row[0]) for row in pulls[:20]]
+    audited = [
+        ("alfa", "commit", row[1], row[0]) for row in commits[:40]
+    ] + [("brio", "pull", row[1], row[0]) for row in pulls[:20]]
     return {
         **SETTINGS,
         "repos": with_copies([crawl() for _ in range(70)], lambda row: (row[0], row[-1])),
@@ -139,6 +144,8 @@ def tables(seed=0):
             for _ in range(220)
         ],
         "sector_scores": [(nwo, logits()) for nwo in NAMES],
-        "sector_labels": [(nwo, pick(["54", "51", "52", None]), pick(["train", "validation", "test"])) for nwo in NAMES],
+        "sector_labels": [
+            (nwo, pick(["54", "51", "52", None]), pick(["train", "validation", "test"])) for nwo in NAMES
+        ],
         "detection_audits": [(number, *pick(audited), pick([True, False, None])) for number in range(90)],
     }

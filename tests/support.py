@@ -57,7 +57,9 @@ def write_tables(folder, files=1, **tables):
         target = Path(folder, f"{name}.parquet")
         target.mkdir(parents=True, exist_ok=True)
         for part in range(files):
-            pq.write_table(pa.Table.from_pylist(records[part::files], schema), target / f"{uuid.uuid4().hex}.parquet")
+            # Written under a hidden name first, so that a running stream never sees half a file.
+            pq.write_table(pa.Table.from_pylist(records[part::files], schema), target / ".part")
+            (target / ".part").rename(target / f"{uuid.uuid4().hex}.parquet")
     return folder
 
 

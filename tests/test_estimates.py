@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from sector_uptake.models.curves import fit_logistic
-from sector_uptake.plans import sensitivity, trends
-from tests.support import AGENTS, SECTORS, at, records, rows, run_sql, write_tables
+from sector_uptake.plans import monitoring, sensitivity, trends
+from tests.support import AGENTS, ALFA_TRAILER, RULES, SECTORS, at, commit, records, rows, run_sql, write_tables
 
 
 def write_adoptions(folder, monthly_by_line):
@@ -42,7 +42,10 @@ def test_bootstrap_intervals_match_theory_and_show_which_ranks_are_open(spark, i
 
 
 def test_corrected_shares_equal_the_iteration_written_out(spark, awkward_dir):
-    labelled = "select agent, predicted_naics, if(label_set != 'train', true_naics, null) from predictions left join sector_labels using (nwo)"
+    labelled = """
+        select agent, predicted_naics, if(label_set != 'train', true_naics, null)
+        from predictions left join sector_labels using (nwo)
+    """
     usable = [row for row in rows(run_sql(awkward_dir, labelled)) if row[1] in SECTORS]
     cells = Counter([(true, predicted) for _, predicted, true in usable] + [(code, code) for code in SECTORS])
     chance = {(t, p): cells[t, p] / sum(cells[t, other] for other in SECTORS) for t in SECTORS for p in SECTORS}
@@ -52,8 +55,12 @@ def test_corrected_shares_equal_the_iteration_written_out(spark, awkward_dir):
         shares = dict.fromkeys(SECTORS, 1 / 20)
         for _ in range(50):
             explained = {p: sum(shares[t] * chance[t, p] for t in SECTORS) for p in seen}
-            shares = {t: sum(seen[p] / seen.total() * shares[t] * chance[t, p] / explained[p] for p in seen) for t in SECTORS}
-        expected += [(agent, code, pytest.approx(seen[code] / seen.total()), pytest.approx(shares[code])) for code in SECTORS]
+            shares = {
+                t: sum(seen[p] / seen.total() * shares[t] * chance[t, p] / explained[p] for p in seen) for t in SECTORS
+            }
+        expected += [
+            (agent, code, pytest.approx(seen[code] / seen.total()), pytest.approx(shares[code])) for code in SECTORS
+        ]
 
     assert rows(sensitivity.corrected_sector_shares(spark, awkward_dir)) == expected
 
@@ -66,7 +73,12 @@ def logistic(months, ceiling, rate, midpoint):
 def test_no_curve_on_a_dense_grid_beats_the_fit(seed):
     generator = np.random.default_rng(seed)
     months = np.arange(generator.integers(6, 30))
-    shapes = [np.exp(0.3 * months), np.full(len(months), 9), 500 * 0.6**months, 900 * (generator.random(len(months)) < 0.2)]
+    shapes = [
+        np.exp(0.3 * months),
+        np.full(len(months), 9),
+        500 * 0.6**months,
+        900 * (generator.random(len(months)) < 0.2),
+    ]
     cumulative = (1 + generator.poisson(shapes[seed % 4])).cumsum().astype(float)
     total = cumulative[-1]
 
@@ -91,7 +103,9 @@ def test_curves_are_fitted_to_sectors_with_enough_data_on_the_agents_calendar(sp
     [(agent, code, repo_count, *curve, error)] = rows(trends.adoption_curve_fit(spark, input_dir))
     assert (agent, code, repo_count) == ("alfa", "54", growing.sum())
     assert curve == pytest.approx([400, 0.9, 10], rel=0.02)
-    assert error == pytest.approx(np.sqrt(np.mean((logistic(np.arange(18), *curve) - np.append(growing, [0, 0]).cumsum()) ** 2)))
+    assert error == pytest.approx(
+        np.sqrt(np.mean((logistic(np.arange(18), *curve) - np.append(growing, [0, 0]).cumsum()) ** 2))
+    )
 
 
 def test_forecasts_follow_the_trend_and_report_their_backtest(spark, input_dir):
@@ -107,7 +121,9 @@ def test_forecasts_follow_the_trend_and_report_their_backtest(spark, input_dir):
     assert lines["54", 1]["backtest_mae"] < lines["54", 1]["naive_mae"] / 2
     assert lines["51", 3]["low"] < lines["51", 3]["forecast"] == pytest.approx(7)
     just_launched = lines["11", 1]
-    assert (just_launched["month"], just_launched["forecast"], just_launched["high"]) == ("2025-07", pytest.approx(2), None)
+    assert (
+        just_launched["month"], just_launched["forecast"], just_launched["high"]
+    ) == ("2025-07", pytest.approx(2), None)
 
 
 def test_forecast_intervals_cover_about_their_share_of_held_out_months(spark, input_dir):
@@ -116,3 +132,48 @@ def test_forecast_intervals_cover_about_their_share_of_held_out_months(spark, in
     write_adoptions(input_dir, {line: monthly[:-1] for line, monthly in lines.items()})
     forecasts = rows(trends.adoption_forecast(spark, input_dir, months=1), "code", "low", "high")
     assert 0.68 <= np.mean([low <= lines["alfa", code][-1] <= high for code, low, high in forecasts]) <= 0.92
+
+
+def test_young_repositories_are_not_counted_as_refusers(spark, input_dir):
+    created = {"o/quick": "2025-11-05", "o/slow": "2025-11-05", "o/never": "2025-11-05", "o/young": "2026-02-05"}
+    write_tables(
+        input_dir,
+        repos=[
+            {"nwo": nwo, "created_at": at(day), "is_public": True, "collected_at": at(day)}
+            for nwo, day in created.items()
+        ],
+        sector_scores=[(nwo, [0.0] * 20) for nwo in created],
+        first_use=[("o/quick", "alfa", at("2025-11-30")), ("o/slow", "brio", at("2026-01-01"))],
+    )
+    assert rows(trends.time_to_adoption(spark, input_dir).drop("code")) == [
+        (0, 4, 1, 0.25),
+        (1, 2, 0, 0.25),
+        (2, 2, 1, 0.625),
+        (3, 1, 0, 0.625),
+    ]
+
+
+def test_the_nowcast_restores_a_month_that_is_still_being_crawled(spark, input_dir):
+    commits = [
+        commit("c", f"o/{month}-{number}", f"2025-0{month}-15", collected=f"2025-0{month + number // 3}-20")
+        for month in (1, 2, 3)
+        for number in range(4)
+    ]
+    write_tables(input_dir, repo_commits=commits[:-1], pull_requests=[], detection_rules=RULES)
+    assert rows(monitoring.adoption_nowcast(spark, input_dir).drop("agent")) == [
+        ("2025-01", 4, 1.0, 4.0),
+        ("2025-02", 4, 1.0, 4.0),
+        ("2025-03", 3, 0.75, 4.0),
+    ]
+
+
+def test_a_changed_signature_shows_as_a_drop(spark, input_dir):
+    messages = {1: ALFA_TRAILER, 2: ALFA_TRAILER, 3: "Made with [Alfa] 100%_"}
+    commits = [
+        commit(f"{month}-{n}", "o/a", f"2025-0{month}-15", messages[month]) for month in messages for n in range(20)
+    ]
+    write_tables(input_dir, repo_commits=commits, pull_requests=[], detection_rules=RULES)
+    assert rows(monitoring.signature_drift(spark, input_dir).where("month > '2025-01' and status != 'steady'")) == [
+        (1, "alfa", "2025-03", 20, 0, 20.0, "dropped"),
+        (2, "alfa", "2025-03", 20, 20, 0.0, "surged"),
+    ]

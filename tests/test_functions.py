@@ -38,7 +38,15 @@ def test_dates_are_read_and_bucketed_in_utc(spark, apply, zone):
 
 def test_anything_but_a_real_iso_date_is_unreadable(apply):
     unreadable = ["2025", "2025-1-1", "2025-02-29", "0000-01-01", "2025-01-01T10:00", "2025-01-01T23:59:60"]
-    unreadable += ["2025-01-01Z", "2025-01-01T10:00:00+0100", "2025-01-01T10:00:00+01:60", "\t2025-01-01", "now", "", None]
+    unreadable += [
+        "2025-01-01Z",
+        "2025-01-01T10:00:00+0100",
+        "2025-01-01T10:00:00+01:60",
+        "\t2025-01-01",
+        "now",
+        "",
+        None,
+    ]
     assert apply(dates.parse_instant, unreadable) == [None] * len(unreadable)
 
 
@@ -81,7 +89,8 @@ def test_percentages_print_as_python_does(apply):
 def test_compact_counts_send_exact_ties_up(apply):
     def compact(count):
         unit, letter = (10**6, "M") if count >= 10**6 else (1000, "K")
-        return f"{Decimal(count / unit).quantize(Decimal('0.1'), ROUND_HALF_UP)}{letter}" if count >= 1000 else str(count)
+        rounded = Decimal(count / unit).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        return f"{rounded}{letter}" if count >= 1000 else str(count)
 
     counts = [0, 999, *range(1000, 12_000, 25), 999_950, 999_999, 10**6, 1_250_000, 1_150_000, 2_345_250_000]
     assert apply(formats.compact_count, counts, "bigint") == [compact(count) for count in counts]

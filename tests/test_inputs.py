@@ -23,9 +23,15 @@ def deliver(folder, name, **columns):
 def deliveries(input_dir):
     """Files that differ in column names, date types and the width of their confidences."""
     nanoseconds = pa.array([1_738_367_999_999_999_999, -1], pa.timestamp("ns", "UTC"))
-    deliver(input_dir, "adoption_timing/alfa_first_use.parquet", repo_nwo=["o/a", "o/b"], first_claude_commit=nanoseconds)
-    deliver(input_dir, "adoption_timing/brio_first_use.parquet", nwo=["o/a"], first_use_date=[datetime(2025, 3, 9, 2, 30)])
-    deliver(input_dir, "adoption_timing/cato_first_use.parquet", nwo=["o/c"], first_use_date=[date(2025, 7, 1)], extra=[1])
+    deliver(
+        input_dir, "adoption_timing/alfa_first_use.parquet", repo_nwo=["o/a", "o/b"], first_claude_commit=nanoseconds
+    )
+    deliver(
+        input_dir, "adoption_timing/brio_first_use.parquet", nwo=["o/a"], first_use_date=[datetime(2025, 3, 9, 2, 30)]
+    )
+    deliver(
+        input_dir, "adoption_timing/cato_first_use.parquet", nwo=["o/c"], first_use_date=[date(2025, 7, 1)], extra=[1]
+    )
     deliver(
         input_dir,
         "legacy_timing/alfa_first_use.parquet",
@@ -68,7 +74,9 @@ def test_deliveries_are_conformed_stacked_and_accounted_for(spark, deliveries, o
         ("brio", "o/a", at("2025-03-09T02:30")),
         ("cato", "o/c", at("2025-07-01")),
     ]
-    assert rows(stacked.predictions, "agent", "predicted_naics", "confidence") == [("alfa", "54", 0.8), ("brio", "51", None)]
+    assert rows(
+        stacked.predictions, "agent", "predicted_naics", "confidence"
+    ) == [("alfa", "54", 0.8), ("brio", "51", None)]
     assert partitions(output_dir / "predictions.parquet") == ["alfa", "brio"]
 
 
@@ -88,7 +96,9 @@ def test_a_missing_required_column_fails_by_name(spark, input_dir, name):
 
 def test_files_as_pandas_and_older_spark_write_them_are_read(spark, input_dir):
     input_dir.mkdir()
-    predictions = pd.DataFrame({"nwo": ["o/a"], "agent": "alfa", "predicted_naics": "54", "repo_topics": None}, index=[7])
+    predictions = pd.DataFrame(
+        {"nwo": ["o/a"], "agent": "alfa", "predicted_naics": "54", "repo_topics": None}, index=[7]
+    )
     predictions.astype({"predicted_naics": "category"}).to_parquet(input_dir / "predictions.parquet")
     first_use = pa.table({"nwo": ["o/a"], "agent": ["alfa"], "first_use_date": [at("2025-03-09T02:30")]})
     pq.write_table(first_use, input_dir / "first_use.parquet", use_deprecated_int96_timestamps=True)

@@ -38,7 +38,9 @@ def test_landing_twice_leaves_every_event_once_including_undated_ones(spark, awk
     first = rows(intake.land_events(spark, awkward_dir, output_dir))
     assert rows(intake.land_events(spark, awkward_dir, output_dir)) == first
     assert partitions(output_dir / "landed_events.parquet") == ["commit", "pull"]
-    assert {"1969-12", "2037-06", "__HIVE_DEFAULT_PARTITION__"} < set(partitions(output_dir / "landed_events.parquet/kind=commit"))
+    assert {"1969-12", "2037-06", "__HIVE_DEFAULT_PARTITION__"} < set(
+        partitions(output_dir / "landed_events.parquet/kind=commit")
+    )
 
 
 def test_rows_in_scope_are_written_whole(spark, awkward_dir, output_dir, everything_is_large):
@@ -60,7 +62,9 @@ def test_first_uses_are_written_in_the_form_that_reports_read(spark, awkward_dir
 def test_every_score_row_is_either_predicted_or_quarantined(spark, awkward_dir, output_dir):
     predicted = classification.scores_to_predictions(spark, awkward_dir, output_dir)
     quarantined = written(spark, output_dir, "quarantined_scores")
-    assert sorted(rows(predicted, "nwo") + rows(quarantined, "nwo")) == rows(Inputs(spark, awkward_dir).sector_scores, "nwo")
+    assert sorted(
+        rows(predicted, "nwo") + rows(quarantined, "nwo")
+    ) == rows(Inputs(spark, awkward_dir).sector_scores, "nwo")
     assert {"wrong_length", "not_finite"} <= {problem for (problem,) in rows(quarantined, "problem")}
 
 

@@ -10,7 +10,17 @@ from sector_uptake import cli
 from sector_uptake.operators import series
 from sector_uptake.plans import publishing, reports
 from sector_uptake.sources.documents import read_documents
-from tests.support import AGENTS, at, partitions, read_csv, read_document, read_report, rows, visible_names, write_tables
+from tests.support import (
+    AGENTS,
+    at,
+    partitions,
+    read_csv,
+    read_document,
+    read_report,
+    rows,
+    visible_names,
+    write_tables,
+)
 
 FIRST_USE = [
     ("o/a", "alfa", at("2025-01-31T23:30:00-02:00")),
@@ -129,6 +139,13 @@ def test_documents_nest_aligned_series_in_rank_order(spark, study, output_dir, c
     assert "No adoptions for cato" in caplog.text
 
 
+def test_published_documents_can_be_limited_to_confident_predictions_and_read_later(spark, study, output_dir, caplog):
+    publishing.web_series_export(spark, study, output_dir, confidence_above=0.8)
+    headline = publishing.dashboard_headline(spark, study, documents_dir=output_dir / "web")
+    assert rows(headline) == [("alfa", 2, "2", 2, 2, "51")]
+    assert "The series document of brio is missing" in caplog.text
+
+
 def test_any_agent_name_survives_being_a_file_name(spark, input_dir, output_dir):
     agents = sorted(["_hidden", "a/b: 100% [é]+*", "007"])
     first_use = [("o/a", agent, at("2025-01-01")) for agent in agents]
@@ -149,7 +166,10 @@ def test_indented_documents_are_read_and_unsound_ones_reported(spark, tmp_path,
     documents = read_documents(spark, tmp_path, [*texts, "absent"])
 
     assert rows(series.headline(documents)) == [("sound", 1250, "1.3K", 2, 2, "54")]
-    assert rows(series.cut_at(documents, "2025-02")) == [("sound", "51", "2025-01", 0, 1), ("sound", "54", "2025-01", 0, 0)]
+    assert rows(series.cut_at(documents, "2025-02")) == [
+        ("sound", "51", "2025-01", 0, 1),
+        ("sound", "54", "2025-01", 0, 0),
+    ]
     assert "of ragged is rejected: its series and months differ in length" in caplog.text
     assert "of cut is rejected: it is unreadable" in caplog.text
     assert "of absent is missing" in caplog.text
@@ -177,5 +197,7 @@ def test_the_command_line_stores_the_result_of_any_other_job(spark, run_command,
 def test_every_job_is_a_command():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.jobs())
-    options = cli.build_parser().parse_args(["first_use_job", "--input", "a", "b", "--output", "c", "--end", "2025-06-01"])
+    options = cli.build_parser().parse_args(
+        ["first_use_job", "--input", "a", "b", "--output", "c", "--end", "2025-06-01"]
+    )
     assert (options.input, options.end.month) == (["a", "b"], 6)

@@ -52,7 +52,9 @@ def test_repository_snapshots_resume_replay_and_keep_their_versions(spark, awkwa
 
 def test_an_older_crawl_that_comes_later_overwrites_nothing(spark, input_dir, output_dir):
     for crawl in ({"stars": None, "collected_at": at("2025-05-01")}, {"stars": 3, "collected_at": at("2025-02-01")}):
-        result = maintenance.repo_snapshot_upsert(spark, write_tables(input_dir, repos=[{"nwo": "o/a", **crawl}]), output_dir)
+        result = maintenance.repo_snapshot_upsert(
+            spark, write_tables(input_dir, repos=[{"nwo": "o/a", **crawl}]), output_dir
+        )
     assert rows(result, "stars", "collected_at", "first_seen") == [(None, at("2025-05-01"), at("2025-02-01"))]
 
 
@@ -94,7 +96,9 @@ def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, out
     caplog.set_level(logging.INFO, "sector_uptake")
     caplog.clear()
 
-    assert_same_rows(study.full_study_run(spark, awkward_dir, output_dir), run_sql(awkward_dir, study_sql.FULL_STUDY_RUN))
+    assert_same_rows(
+        study.full_study_run(spark, awkward_dir, output_dir), run_sql(awkward_dir, study_sql.FULL_STUDY_RUN)
+    )
 
     skipped = [record.args[0] for record in caplog.records if "already finished" in record.msg]
     assert skipped == ["detections", "first_use"]

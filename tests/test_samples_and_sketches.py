@@ -10,7 +10,9 @@ from tests.support import ALFA_TRAILER, RULES, at, commit, read_report, rows, ru
 
 
 def test_audit_samples_are_exact_in_size_fair_and_independent_of_row_order(spark, tmp_path):
-    commits = [commit(f"c{number}", "o/big" if number < 800 else f"o/r{number}", "2025-02-01") for number in range(2400)]
+    commits = [
+        commit(f"c{number}", "o/big" if number < 800 else f"o/r{number}", "2025-02-01") for number in range(2400)
+    ]
     # The big repository's commits are fetched five times, which must not raise their chances.
     refetched = commits + [row[:-1] + (at(f"2025-03-0{day}"),) for row in commits[:800] for day in range(1, 5)]
     random.Random(0).shuffle(refetched)
@@ -37,7 +39,9 @@ def test_a_small_population_is_sampled_whole(spark, awkward_dir, output_dir):
     detections = run_sql(awkward_dir, audits_sql.DETECTIONS_WITH_VERDICTS).drop("verdict")
     assert rows(audits.detection_audit_sample(spark, awkward_dir, output_dir).drop("population")) == rows(detections)
     candidates = run_sql(awkward_dir, evaluation_sql.BORDERLINE_CANDIDATES)
-    assert rows(evaluation.borderline_review_sample(spark, awkward_dir, output_dir).drop("population")) == rows(candidates)
+    assert rows(
+        evaluation.borderline_review_sample(spark, awkward_dir, output_dir).drop("population")
+    ) == rows(candidates)
 
 
 def test_the_borderline_sample_is_unbiased_and_its_sheet_reads_back_unchanged(spark, input_dir, output_dir):
@@ -84,7 +88,10 @@ def test_heavy_repositories_are_all_found_and_light_ones_left_out(spark, data_ro
 
 
 def test_approximate_quantiles_stand_near_their_ranks(spark, data_root, awkward_dir):
-    usable = "select agent, predicted_naics, confidence from predictions where predicted_naics is not null and not isnan(confidence)"
+    usable = """
+        select agent, predicted_naics, confidence from predictions
+        where predicted_naics is not null and not isnan(confidence)
+    """
     for folder in (data_root / "sf0.1", awkward_dir):
         groups = defaultdict(list)
         for agent, code, confidence in rows(run_sql(folder, usable)):

@@ -39,14 +39,20 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
     facts = spark.range(90_000, numPartitions=32).select(F.expr("if(id % 3 = 0, -1, id) as key"))
     lookup = spark.range(-1, 90_000).toDF("key")
     with session_settings(spark, {**ONLY_SHUFFLES, "spark.sql.shuffle.partitions": "32"}):
-        sizes = [size for _, size in rows(joins.skew_safe_join(facts, lookup, ["key"]).groupBy(F.spark_partition_id()).count())]
+        sizes = [
+            size
+            for _, size in rows(joins.skew_safe_join(facts, lookup, ["key"]).groupBy(F.spark_partition_id()).count())
+        ]
     assert sum(sizes) == 90_000
     assert max(sizes) < 9_000
 
 
 def test_only_checked_small_tables_are_broadcast(spark):
     with session_settings(spark, ONLY_SHUFFLES):
-        plans = [plan_of(spark, spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id")) for size in (9, 10**9)]
+        plans = [
+            plan_of(spark, spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id"))
+            for size in (9, 10**9)
+        ]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
@@ -58,9 +64,13 @@ def test_a_name_repeated_on_both_sides_is_multiplied_not_paired(spark):
 
 
 def test_copies_expand_exactly_across_blocks(spark):
-    uses = local_table(spark, [("alfa", "o/a", None, 7)], "agent string, nwo string, first_use_date timestamp, copies bigint")
+    uses = local_table(
+        spark, [("alfa", "o/a", None, 7)], "agent string, nwo string, first_use_date timestamp, copies bigint"
+    )
     sizes = [1, 2857, 10_000]
-    codes = local_table(spark, [("alfa", "o/a", size, size) for size in sizes], "agent string, nwo string, code int, copies bigint")
+    codes = local_table(
+        spark, [("alfa", "o/a", size, size) for size in sizes], "agent string, nwo string, code int, copies bigint"
+    )
     assert rows(pair_copies(uses, codes).groupBy("code").count()) == [(size, 7 * size) for size in sizes]
 
 
@@ -76,7 +86,9 @@ def test_the_median_is_exact(spark, monkeypatch, values_per_task):
         "even": [chance.lognormvariate(0, 5) for _ in range(60_000)],
         "odd": [-float("inf"), float("inf")] + [chance.gauss(0, 1e-9) for _ in range(25_001)],
     }
-    table = local_table(spark, [(name, value) for name in groups for value in groups[name]], "name string, value double")
+    table = local_table(
+        spark, [(name, value) for name in groups for value in groups[name]], "name string, value double"
+    )
     assert rows(median.aggregate_with_median(table, ["name"], "value"), "name", "value_count", "median") == sorted(
         (name, len(values), statistics.median(values)) for name, values in groups.items()
     )
@@ -85,7 +97,9 @@ def test_the_median_is_exact(spark, monkeypatch, values_per_task):
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows_per_group(spark, limit):
     table = spark.range(4000).withColumn("kind", F.col("id") % 2)
-    assert rows(top_per_group(table, ["kind"], ["id"], limit), "id", "rank") == [(n, n // 2 + 1) for n in range(2 * limit)]
+    assert rows(
+        top_per_group(table, ["kind"], ["id"], limit), "id", "rank"
+    ) == [(n, n // 2 + 1) for n in range(2 * limit)]
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 10**6])
@@ -93,7 +107,14 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark, monkeypatch,
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 50)
     chain, star = [f"chain{number:04d}" for number in range(1000)], [f"star{number}" for number in range(300)]
-    edges = [*zip(chain, chain[1:]), *[(leaf, star[7]) for leaf in star], ("a", "b"), ("b", "a"), ("", "é"), ("loop", "loop")]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(leaf, star[7]) for leaf in star],
+        ("a", "b"),
+        ("b", "a"),
+        ("", "é"),
+        ("loop", "loop"),
+    ]
     found = components.connected_components(local_table(spark, edges, "left string, right string"))
     members = rows(found.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
     assert all(name in nodes for name, nodes in members)

@@ -86,7 +86,9 @@ def test_a_late_commit_merges_two_spells_and_a_redated_one_then_counts_once(spar
 
     write_tables(input_dir, detection_rules=RULES)
     first, last = at("2025-03-01"), at("2025-03-29")
-    apart = spells_after(commit("a", "o/a", "2025-03-01"), commit("a", "o/a", "2025-03-29"), commit("b", "o/a", "2025-03-29"))
+    apart = spells_after(
+        commit("a", "o/a", "2025-03-01"), commit("a", "o/a", "2025-03-29"), commit("b", "o/a", "2025-03-29")
+    )
     assert apart == [(first, first, 1), (last, last, 2)]
     assert spells_after(commit("c", "o/a", "2025-03-15", collected="2026-01-01")) == [(first, last, 3)]
 
@@ -99,6 +101,23 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, input_dir, output
     assert rows(adoption.stream_sector_counts(spark, input_dir, output_dir)) == [("alfa", "2025-01", "54", 1)]
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, input_dir, output_dir):
+    session = spark.newSession()
+    write_tables(input_dir, predictions=[("o/a", "alfa", "54")], first_use=[("o/a", "alfa", at("2025-01-01"))])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(adoption.stream_sector_counts, session, input_dir, output_dir, poll_seconds=1)
+        while not (session.streams.active or job.done()):
+            wait([job], timeout=0.1)
+        for query in session.streams.active:
+            try:
+                query.processAllAvailable()
+                write_tables(input_dir, first_use=[("o/a", "alfa", at("2025-01-31"))])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        assert rows(job.result()) == [("alfa", "2025-01", "54", 2)]
+
+
 def test_a_stream_reads_a_table_that_is_divided_by_agent(spark, input_dir, output_dir):
     write_tables(input_dir, predictions=[("o/a", "alfa", "54")])
     folder = input_dir / "first_use.parquet/agent=alfa"
