@@ -1,7 +1,11 @@
-"""Short forecasts of monthly new adopters: a damped trend on the log scale, written as windows.
+"""Short forecasts of monthly new adopters, written as windows over the monthly counts.
 
-The same expression forecasts from every past month too. Its misses there are the backtest, and
-they set the width of the intervals.
+Two damped trends are combined. An industry's own suits a large one that goes its own way; its usual
+share of the agent's trend suits a small, noisy one. Each is weighted by how well it has predicted
+that industry so far (Bates and Granger, 1969).
+
+The same expressions forecast from every past month, using only what was known by then. Their misses
+are the backtest, and they set the width of the intervals.
 """
 
 from __future__ import annotations
@@ -12,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label
+from sector_uptake.operators.groups import group_total
 from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.operators.trends import calendar_grid
 
-TREND_MONTHS = 4
+TREND_MONTHS = 2
+SHARE_MONTHS = 6
+MONTHS_BEFORE_BACKTEST = 4
 DAMPING = 0.7
 # A short series' own misses say little, so its agent's count as this many months more.
 POOLED_MONTHS = 3
@@ -63,24 +70,44 @@ def forecast(counts: DataFrame, agents: DataFrame, months_ahead: int, coverage:
 def _forecasts_from_every_month(grid: DataFrame, months_ahead: int) -> DataFrame:
     """``expected`` log count per origin and horizon, and the ``actual`` count where it makes a fair test."""
     in_order = Window.partitionBy("agent", "code").orderBy("month_start")
-    recent = in_order.rowsBetween(1 - TREND_MONTHS, Window.currentRow)
-    slope = F.coalesce(F.regr_slope("size", "step").over(recent), F.lit(0))
-    level = F.avg("size").over(recent) + slope * (F.col("step") - F.avg("step").over(recent))
-    horizons = [
-        F.struct(
-            F.lit(ahead).alias("horizon"),
-            (F.col("level") + F.col("slope") * sum(DAMPING**month for month in range(1, ahead + 1))).alias("expected"),
-            F.when(F.col("step") >= TREND_MONTHS, F.lead("new_repos", ahead).over(in_order)).alias("actual"),
-        )
-        for ahead in range(1, months_ahead + 1)
-    ]
+    recent = in_order.rowsBetween(1 - SHARE_MONTHS, Window.currentRow)
+
+    def slope(count: str) -> Column:
+        earlier = F.lag(count, TREND_MONTHS).over(in_order)
+        return F.coalesce((F.log1p(count) - F.log1p(earlier)) / TREND_MONTHS, F.lit(0))
+
+    def past_error(next_month: Column) -> Column:
+        return F.sum((F.log1p("new_repos") - F.lag(next_month).over(in_order)) ** 2).over(in_order)
+
+    def horizon(ahead: int) -> Column:
+        own, shared = _candidates(ahead)
+        actual = F.when(F.col("step") >= MONTHS_BEFORE_BACKTEST, F.lead("new_repos", ahead).over(in_order))
+        expected = shared + F.col("own_weight") * (own - shared)
+        return F.struct(F.lit(ahead).alias("horizon"), expected.alias("expected"), actual.alias("actual"))
+
+    trends = {
+        "step": F.row_number().over(in_order),
+        "own_slope": slope("new_repos"),
+        "agent_slope": slope("agent_repos"),
+        "share": F.sum("new_repos").over(recent) / F.greatest(F.sum("agent_repos").over(recent), F.lit(1)),
+    }
+    own_error, shared_error = map(past_error, _candidates(1))
     return (
-        grid.withColumns({"size": F.log1p("new_repos"), "step": F.row_number().over(in_order)})
-        .withColumns({"level": level, "slope": slope})
-        .withColumn("horizons", F.array(*horizons))
+        grid.withColumn("agent_repos", group_total("new_repos", "agent", "month_start"))
+        .withColumns(trends)
+        .withColumn("own_weight", F.coalesce(F.try_divide(shared_error, own_error + shared_error), F.lit(0.5)))
+        .withColumn("horizons", F.array(*map(horizon, range(1, months_ahead + 1))))
         .select("agent", "code", "month_start", "new_repos", F.inline("horizons"))
     )
 
 
+def _candidates(ahead: int) -> tuple[Column, Column]:
+    """The log counts that the industry's own trend and the agent's trend lead to."""
+    reach = sum(DAMPING**month for month in range(1, ahead + 1))
+    own = F.log1p("new_repos") + F.col("own_slope") * reach
+    whole_agent = _as_count(F.log1p("agent_repos") + F.col("agent_slope") * reach)
+    return F.greatest(own, F.lit(0)), F.log1p(F.col("share") * whole_agent)
+
+
 def _as_count(size: Column) -> Column:
     return F.when(size < 0, 0).otherwise(F.expm1(size))

@@ -4,10 +4,12 @@ If agents sign a fraction c of their work whatever it looks like, each signed ev
 (1 - c) / c unsigned ones. A model learns what signed events look like with the signature taken out,
 and c is the signed share of the events that look most like them. Any human work among these lowers
 c, so the estimate is an upper bound, and a loose one when the model's ``auc`` is near one half.
+It is no bound if the likeness comes from false detections, such as commits that quote a signature.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
@@ -26,6 +28,7 @@ from sector_uptake.sources.rules import Rule
 MOST_ALIKE_SHARE = 0.02
 # A thousand imagined words in all. One for each hash slot, most of them unused, would drown the real ones.
 SMOOTHING = 1000 / HASHED_FEATURES
+_TEXT_FIELDS = ("message", "title", "description")
 _BANDS_PER_LOG_ODDS = 10
 _MAX_LOG_ODDS = 20
 
@@ -56,11 +59,14 @@ def estimate(events: Events, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _words_without_signatures(rules: Sequence[Rule]) -> Column:
-    text = F.lower(F.concat_ws(" ", "title", "body"))
-    for rule in rules:
-        if rule.field in ("message", "title", "description"):
-            text = F.replace(text, F.lit(rule.pattern.lower()), F.lit(" "))
-    return words(text)
+    """Below the first line a signature takes its whole line with it, since the rest would give it away."""
+    text = F.lower(F.concat_ws("\n", "title", "body"))
+    patterns = [re.escape(rule.pattern.lower()) for rule in rules if rule.field in _TEXT_FIELDS and rule.pattern]
+    if not patterns:
+        return words(text)
+    signature = "|".join(patterns)
+    cleaned = F.regexp_replace(text, rf"(?d)\n.*(?:{signature}).*|{signature}", " ")
+    return words(F.when(F.size("agents") > 0, cleaned).otherwise(text))
 
 
 def _band(chance: str) -> Column:
