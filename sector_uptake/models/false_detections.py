@@ -12,7 +12,7 @@ from sector_uptake.functions.text import is_bot, words
 from sector_uptake.models.cross_fitting import cross_fitted_chance
 from sector_uptake.operators.audits import verdicts
 from sector_uptake.operators.events import detection_texts
-from sector_uptake.operators.matching import DETECTION_KEY, Events
+from sector_uptake.operators.matching import DETECTION_COLUMNS, DETECTION_KEY, Events
 from sector_uptake.sources.rules import Rule
 
 FOLDS = 3
@@ -25,7 +25,7 @@ def score_detections(events: Events, rules: Sequence[Rule], audits: DataFrame) -
     judged = described.join(verdicts(audits), list(DETECTION_KEY), "left")
     # Folding by hash keeps a commit and its copies in forks together; they would give each other away.
     scored = cross_fitted_chance(judged, "verdict", "event_id", LogisticRegression(**SOLVER_SETTINGS), FOLDS)
-    return scored.withColumnRenamed("chance", "p_true")
+    return scored.select(*DETECTION_COLUMNS, "verdict", F.col("chance").alias("p_true"))
 
 
 def _evidence() -> Column:

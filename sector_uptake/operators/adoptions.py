@@ -14,7 +14,8 @@ from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.operators.groups import sum_if
 from sector_uptake.operators.joins import HotKeys, equi_join
 
-REPO_KEY = ("agent", "nwo")
+# The most varied column leads, because Spark's sorts are fast only where the first key decides.
+REPO_KEY = ("nwo", "agent")
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -55,7 +56,8 @@ def adoption_rows(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per adoption: ``agent``, ``nwo``, ``first_use_date``, ``month`` and ``code``."""
     codes = _tally(predictions.withColumnRenamed("predicted_naics", "code"), ["code"], "copies")
     pairs = pair_copies(first_use.withColumn("copies", F.lit(1)), codes)
-    return pairs.select(*REPO_KEY, "first_use_date", month_label(utc_month("first_use_date")).alias("month"), "code")
+    month = month_label(utc_month("first_use_date")).alias("month")
+    return pairs.select("agent", "nwo", "first_use_date", month, "code")
 
 
 def pair_copies(uses: DataFrame, codes: DataFrame) -> DataFrame:

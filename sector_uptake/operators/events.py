@@ -41,7 +41,7 @@ def latest_fetches(events: Events) -> DataFrame:
     return (
         latest_per_key(fetches, EVENT_KEY, ["ts", "author", "title", "body"])
         .join(history, list(EVENT_KEY))
-        .select(*EVENT_KEY, "ts", month, "author", "title", "body", "fetches", "first_collected_at")
+        .select("kind", "nwo", "event_id", "ts", month, "author", "title", "body", "fetches", "first_collected_at")
     )
 
 

@@ -37,7 +37,7 @@ def from_matches_in_scope(matches: DataFrame, repos: DataFrame, period: Period)
     Visibility is checked last, when even the busiest repository is down to one row per agent.
     """
     dated = from_matches(matches.where(period.contains("ts")))
-    return dated.join(repo_rows.public(repos), "nwo", "left_semi").select(dated.columns)
+    return dated.join(repo_rows.public(repos), "nwo", "left_semi").select("agent", "nwo", "first_use_date")
 
 
 def conform_legacy(legacy: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     sides = _side_by_side(stored=stored, incoming=incoming.where("first_use_date is not null"))
     merged = F.least("stored_date", "incoming_date")
     action = F.when(~F.col("in_stored"), "inserted").when(merged.eqNullSafe(F.col("stored_date")), "kept")
-    return sides.select(*REPO_KEY, merged.alias("first_use_date"), action.otherwise("updated").alias("action"))
+    return sides.select("agent", "nwo", merged.alias("first_use_date"), action.otherwise("updated").alias("action"))
 
 
 def reconcile(delivered: DataFrame, matches: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def reconcile(delivered: DataFrame, matches: DataFrame) -> DataFrame:
         .otherwise("other_month")
     )
     sides = _side_by_side(delivered=delivered.where(dated), derived=derived.where(dated))
-    return sides.select(*REPO_KEY, "delivered_date", "derived_date", status.alias("status"))
+    return sides.select("agent", "nwo", "delivered_date", "derived_date", status.alias("status"))
 
 
 def _side_by_side(**sides: DataFrame) -> DataFrame:

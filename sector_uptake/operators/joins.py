@@ -18,10 +18,14 @@ SAMPLED_PER_SLICE = 100
 MAX_HOT_KEYS = 50_000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's statistics, which go back to file sizes, show a table to be small."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast only if its files are small; otherwise it is shuffled like any other."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    """Mark a table for broadcast only if it is small; otherwise it is shuffled like any other."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def has_few_rows(keys: DataFrame) -> bool:
@@ -54,6 +58,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate key sizes from a sample of the key columns. This only steers rows to tasks."""
+        if is_small(rows):
+            return cls(keys, None)
         sample = rows.select(*keys).sample(min(1.0, SAMPLED_PER_SLICE / ROWS_PER_SLICE), seed=0)
         per_slice = min(SAMPLED_PER_SLICE, ROWS_PER_SLICE)
         sizes = sample.groupBy(*keys).count()

@@ -18,8 +18,10 @@ from sector_uptake.sources.frames import stack
 from sector_uptake.sources.rules import Rule
 
 Events = Mapping[str, DataFrame]
-EVENT_KEY = ("kind", "nwo", "event_id")
-DETECTION_KEY = ("agent", *EVENT_KEY)
+# The most varied column leads, because Spark's sorts are fast only where the first key decides.
+EVENT_KEY = ("event_id", "nwo", "kind")
+DETECTION_KEY = (*EVENT_KEY, "agent")
+DETECTION_COLUMNS = ("agent", "kind", "nwo", "event_id")
 _COMPARISONS = {"contains": F.contains, "prefix": F.startswith, "equals": F.equal_null}
 _RULE_FIELDS = "struct<rule_id: bigint, agent: string, signal: string, sets_first_use: boolean>"
 

@@ -124,7 +124,7 @@ def needing_scores(first_use: DataFrame, predictions: DataFrame, repos: DataFram
         .groupBy(*REPO_KEY)
         .agg(F.bool_or("adopts").alias("adopts"), F.bool_or("is_current").alias("is_current"))
         .where("adopts and is_current is not true")
-        .selectExpr(*REPO_KEY, "if(is_current is null, 'unscored', 'stale') as reason")
+        .selectExpr("agent", "nwo", "if(is_current is null, 'unscored', 'stale') as reason")
     )
 
 

@@ -23,7 +23,7 @@ from sector_uptake.operators.joins import HotKeys
 from sector_uptake.operators.matching import with_matched_agents
 from sector_uptake.sources.rules import COMMIT, Rule
 
-COMMIT_KEY = ["nwo", "event_id"]
+COMMIT_KEY = ("event_id", "nwo")
 _DATED_COMMIT = "nwo is not null and ts is not null"
 
 

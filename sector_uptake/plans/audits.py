@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sector_uptake.models import false_detections, unattributed
 from sector_uptake.operators import audits, detections, events
 from sector_uptake.operators.joins import filter_by_keys
-from sector_uptake.operators.matching import DETECTION_KEY, EVENT_KEY, match_rules
+from sector_uptake.operators.matching import DETECTION_COLUMNS, DETECTION_KEY, EVENT_KEY, match_rules
 from sector_uptake.operators.sampling import SAMPLE_SIZE, sample_per_agent
 from sector_uptake.session import materialize
 from sector_uptake.sources.inputs import Folders, Inputs
@@ -25,11 +25,11 @@ def detection_audit_sample(
     # The sample is drawn on keys alone; texts are then fetched for the few events in it.
     drawn = {kind: filter_by_keys(rows, sample, ["nwo", "event_id"]) for kind, rows in data.events.items()}
     sheet = sample.join(events.detection_texts(drawn, data.rules), list(DETECTION_KEY))
-    headers = {name: name for name in (*EVENT_KEY, *events.TEXT_COLUMNS, "verdict")}
+    headers = {name: name for name in ("kind", "nwo", "event_id", *events.TEXT_COLUMNS, "verdict")}
     Outputs(spark, output_dir).write_agent_reports(
         "audit_sample", sheet.withColumn("verdict", F.lit("")), headers, ["draw"], quoteAll=True
     )
-    return sample.drop("draw")
+    return sample.select(*DETECTION_COLUMNS, "population")
 
 
 def detection_precision(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -16,7 +16,7 @@ from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import COMMIT, PULL, dating_rules
 
-DETECTION_COLUMNS = ("agent", "nwo", "event_id", "ts", "signals", "sets_first_use")
+ATTRIBUTION_COLUMNS = ("agent", "nwo", "event_id", "ts", "signals", "sets_first_use")
 
 
 def first_use_job(
@@ -57,14 +57,14 @@ def detect_commits(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Attribute commits to agents by co-author trailer, message pattern or bot author."""
     data = Inputs(spark, input_dir)
     found = detections.describe_detections(match_rules({COMMIT: data.commits}, data.rules), data.rules)
-    return found.select(*DETECTION_COLUMNS)
+    return found.select(*ATTRIBUTION_COLUMNS)
 
 
 def detect_pull_requests(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Attribute pull requests to agents, and say whether an edit has since removed the signature."""
     data = Inputs(spark, input_dir)
     found = detections.describe_detections(match_rules({PULL: data.pulls}, data.rules), data.rules)
-    return detections.with_still_present(found, data.pulls).select(*DETECTION_COLUMNS, "still_present")
+    return detections.with_still_present(found, data.pulls).select(*ATTRIBUTION_COLUMNS, "still_present")
 
 
 def adopting_repos(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -92,7 +92,7 @@ def borderline_review_sample(
 ) -> DataFrame:
     """Draw predictions of middling confidence, where a human check tells most, and write them as CSV."""
     in_band = Inputs(spark, input_dir).predictions.where(F.col("confidence").between(low, high))
-    candidates = predictions.most_confident(in_band, ["agent", "nwo"], "repo_description", "repo_topics")
+    candidates = predictions.most_confident(in_band, ["nwo", "agent"], "repo_description", "repo_topics")
     sample = materialize(sample_per_agent(candidates, ["nwo"], size, seed))
     headers = {name: name for name in ("nwo", "predicted_naics", "confidence", "repo_description", "repo_topics")}
     sheet = sample.withColumn("repo_topics", F.to_json("repo_topics"))

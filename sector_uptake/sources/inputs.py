@@ -79,11 +79,13 @@ class Inputs:
 
     @cached_property
     def sectors(self) -> list[str]:
-        """The sector codes, in the order of a model's class scores."""
-        rows = settings_rows(self.sector_codes.where("code = sector"), "sectors")
-        if {row.class_index for row in rows} != set(range(len(rows))):
-            raise ValueError("sector_codes.class_index must number the sectors from 0, without gaps")
-        return [row.code for row in sorted(rows, key=lambda row: row.class_index)]
+        """The sector codes in the order of a model's class scores: by ``class_index``, else by code."""
+        places = dict(settings_rows(self.sector_codes.where("code = sector").select("code", "class_index"), "sectors"))
+        free = (place for place in range(len(places)) if place not in places.values())
+        placed = {next(free) if place is None else place: code for code, place in sorted(places.items())}
+        if sorted(placed) != list(range(len(places))):
+            raise ValueError("sector_codes.class_index must number the sectors from 0, each once")
+        return [placed[place] for place in sorted(placed)]
 
     @cached_property
     def rules(self) -> list[Rule]:

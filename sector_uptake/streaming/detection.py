@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sector_uptake.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from sector_uptake.operators import spells
 from sector_uptake.operators.adoptions import REPO_KEY
-from sector_uptake.operators.matching import DETECTION_KEY, match_rules, with_matched_agents
+from sector_uptake.operators.matching import DETECTION_COLUMNS, match_rules, with_matched_agents
 from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
@@ -30,7 +30,7 @@ def stream_detections(
 ) -> DataFrame:
     """Attribute events to agents as they are crawled, appending each detection exactly once."""
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    found = running.first_sightings(match_rules(_events(data, files_per_batch), data.rules).select(*DETECTION_KEY))
+    found = running.first_sightings(match_rules(_events(data, files_per_batch), data.rules).select(*DETECTION_COLUMNS))
     table = outputs.stored("live_detections", found.schema)
     running.run(spark, [running.in_batches(found, outputs, "detections", table.apply)], poll_seconds)
     return table.read()
@@ -62,7 +62,7 @@ def _events(data: Inputs, files_per_batch: int | None) -> dict[str, DataFrame]:
 
 def _earliest_event(rows: DataFrame) -> DataFrame:
     first = F.min(F.struct("first_use_date", "kind", "event_id")).alias("first")
-    return rows.groupBy(*REPO_KEY).agg(first).select(*REPO_KEY, "first.*")
+    return rows.groupBy(*REPO_KEY).agg(first).select("agent", "nwo", "first.*")
 
 
 def stream_daily_activity(
@@ -149,7 +149,7 @@ def _tally_changes(matches: DataFrame, pause_hours: int) -> DataFrame:
     state = (
         matches.withColumns({"slot": spells.slot_of("ts", pause_hours), "batch": F.current_timestamp()})
         .selectExpr("*", "stack(2, event_id, null, null, slot) as (of_commit, of_slot)")
-        .groupBy(*REPO_KEY, "of_commit", "of_slot")
+        .groupBy("of_commit", *REPO_KEY, "of_slot")
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -174,4 +174,4 @@ def _tally_changes(matches: DataFrame, pause_hours: int) -> DataFrame:
 
 def _latest_revision(rows: DataFrame) -> DataFrame:
     """All of a repository's spells are replaced together, so those that were merged disappear."""
-    return rows.withColumn("latest", F.expr("max(revision) over (partition by agent, nwo)")).where("revision = latest")
+    return rows.withColumn("latest", F.expr("max(revision) over (partition by nwo, agent)")).where("revision = latest")

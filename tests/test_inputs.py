@@ -140,6 +140,16 @@ def test_the_standard_taxonomy_has_27_codes_in_20_sectors(spark, input_dir):
     assert [sector_of[code] for code in ("32", "45", "48")] == ["31-33", "44-45", "48-49"]
 
 
+def test_sectors_follow_their_class_index_and_fill_its_gaps_by_code(spark, tmp_path):
+    def sectors(**indexes):
+        table = [{"code": code, "sector": code, "class_index": index} for code, index in indexes.items()]
+        return Inputs(spark, write_tables(tmp_path / "".join(indexes), sector_codes=table)).sectors
+
+    assert sectors(a=2, d=None, b=None, c=0) == ["c", "b", "a", "d"]
+    with pytest.raises(ValueError, match="class_index"):
+        sectors(a=0, b=0)
+
+
 @pytest.mark.parametrize(
     ("kind", "field", "match_type", "complaint"),
     [

@@ -34,7 +34,7 @@ def test_salting_changes_no_result(spark, everything_is_large, how, match_nulls)
     assert rows(salted) == rows(joins.equi_join(facts, lookup, ["key"], how, match_nulls))
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
+def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, everything_is_large, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 1000)
     facts = spark.range(90_000, numPartitions=32).select(F.expr("if(id % 3 = 0, -1, id) as key"))
     lookup = spark.range(-1, 90_000).toDF("key")
@@ -103,7 +103,7 @@ def test_top_rows_per_group(spark, limit):
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 10**6])
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark, monkeypatch, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, everything_is_large, monkeypatch, edges_per_task):
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 50)
     chain, star = [f"chain{number:04d}" for number in range(1000)], [f"star{number}" for number in range(300)]
