@@ -31,6 +31,8 @@ from sector_uptake.plans import (
 )
 from sector_uptake.session import build_session
 from sector_uptake.sources.outputs import Outputs
+from sector_uptake.sources.rules import RuleError
+from sector_uptake.sources.schemas import SchemaError
 from sector_uptake.streaming import adoption as adoption_streams
 from sector_uptake.streaming import detection as detection_streams
 
@@ -106,9 +108,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("sector_uptake").setLevel(logging.INFO)
     spark, job = build_session(master), jobs()[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, input_dirs, output_dir, **options)
-    else:
-        result = Outputs(spark, output_dir).write_table(name, job(spark, input_dirs, **options))
+    try:
+        if "output_dir" in inspect.signature(job).parameters:
+            result = job(spark, input_dirs, output_dir, **options)
+        else:
+            result = Outputs(spark, output_dir).write_table(name, job(spark, input_dirs, **options))
+    except (FileNotFoundError, RuleError, SchemaError) as problem:
+        raise SystemExit(f"{name}: {problem}") from problem
     if show:
         result.show(show, truncate=60)

@@ -23,8 +23,11 @@ def cross_fitted_chance(rows: DataFrame, label: str, fold_key: str, learner: Est
     labelled rows of the others. Where these don't have both labels, the chance is one half.
     """
     folded = materialize(rows.withColumn("_fold", F.pmod(F.xxhash64(fold_key), folds)))
-    labelled = folded.where(F.col(label).isNotNull())
-    present = labelled.select("_fold", label).distinct().take(2 * folds)
+    combinations = folded.select("_fold", label).distinct().take(3 * folds)
+    present = [(fold, value) for fold, value in combinations if value is not None]
+    # Where only some rows have labels, they are gathered once, or every fit would sift through all.
+    gathered = folded.where(F.col(label).isNotNull()).hint("rebalance")
+    labelled = folded if len(present) == len(combinations) else materialize(gathered)
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     examples = hasher.transform(labelled).select("_fold", "features", F.col(label).cast("double").alias("label"))
 

@@ -143,6 +143,11 @@ def monthly_adjustments(changes: DataFrame) -> DataFrame:
     )
 
 
+def add_adjustments(adjustments: DataFrame) -> DataFrame:
+    """Monthly counts from their adjustments. A month that all its repositories have left disappears."""
+    return adjustments.groupBy("agent", "month").agg(F.sum("new_repos").alias("new_repos")).where("new_repos != 0")
+
+
 def batch_summaries(changes: DataFrame) -> DataFrame:
     """Per agent and batch: repositories inserted, moved earlier, and moved into another month."""
     return changes.groupBy("agent", "batch").agg(

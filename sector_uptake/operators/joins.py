@@ -28,11 +28,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def has_few_rows(keys: DataFrame) -> bool:
-    """Whether a narrow, computed table is fit for broadcast. No file size tells, so it is counted."""
-    return keys.count() <= MAX_BROADCAST_ROWS
-
-
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
@@ -96,6 +91,22 @@ def filter_by_keys(
 ) -> DataFrame:
     """A semi or anti join. ``listed`` is counted, and broadcast if that shows it to be short."""
     lookup = listed.select(*keys)
-    if has_few_rows(lookup):
+    if _has_few_rows(lookup):
         return equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
     return skew_safe_join(rows, lookup.distinct(), keys, how, match_nulls)
+
+
+def thin_out(rows: DataFrame, listed: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
+    """Ahead of an aggregation and an inner join to ``listed``, drop at the scan the rows that can't match.
+
+    This only saves work, so it is skipped if ``rows`` is small or ``listed`` too long to broadcast.
+    """
+    lookup = listed.select(*keys)
+    if is_small(rows) or not _has_few_rows(lookup):
+        return rows
+    return equi_join(rows, F.broadcast(lookup), keys, "left_semi", match_nulls)
+
+
+def _has_few_rows(keys: DataFrame) -> bool:
+    """Whether a narrow, computed table is fit for broadcast. No file size tells, so it is counted."""
+    return keys.count() <= MAX_BROADCAST_ROWS

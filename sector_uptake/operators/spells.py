@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sector_uptake.functions.dates import MICROS_PER_HOUR, micros_between
 from sector_uptake.operators.adoptions import REPO_KEY
 
+PAUSE_HOURS = 14 * 24
 TALLY_SCHEMA = "agent string, nwo string, slots array<bigint>, commits bigint, first_ts timestamp, last_ts timestamp"
 
 

@@ -6,7 +6,6 @@ Give these jobs the same output folder each time: the stored tables live there.
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,19 @@ from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import dating_rules
-from sector_uptake.sources.stored import StoredTable, Transform
+from sector_uptake.sources.stored import Stored, StoredTable, Transform
 
-FIRST_USE_SCHEMA = "agent string, nwo string, first_use_date timestamp"
+_DATED = "agent string, nwo string, first_use_date timestamp"
+MERGED_FIRST_USE = Stored("merged_first_use", _DATED, first_use.earliest_or_null)
+CURRENT_REPOS = Stored("current_repos", schemas.REPOS.schema.add("first_seen", schemas.INSTANT), repos.merge_crawls)
+REFRESH_CHANGES = Stored("refresh_changes", f"{_DATED}, previous_date timestamp, source string")
+REFRESHED_FIRST_USE = Stored("refreshed_first_use", _DATED, first_use.earliest)
+REFRESHED_COUNTS = Stored(
+    "refreshed_monthly_counts", "agent string, month string, new_repos bigint", first_use.add_adjustments
+)
+REFRESH_LOG = Stored(
+    "refresh_log", "agent string, source string, inserted bigint, moved_earlier bigint, changed_month bigint"
+)
 
 
 def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
@@ -30,7 +39,7 @@ def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputD
     The store starts as the delivered first uses. Only changed rows are written, in one commit.
     """
     data = Inputs(spark, input_dir)
-    store = merged_first_uses(Outputs(spark, output_dir))
+    store = Outputs(spark, output_dir).stored(MERGED_FIRST_USE)
     if not store.batches:
         store.apply("delivered", first_use.earliest_or_null(data.first_use))
     merged = materialize(first_use.merge_actions(store.read(), first_use.conform_legacy(data.legacy_first_use)))
@@ -38,19 +47,15 @@ def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputD
     return merged
 
 
-def merged_first_uses(outputs: Outputs) -> StoredTable:
-    """The table that ``merge_first_use`` keeps."""
-    return outputs.stored("merged_first_use", FIRST_USE_SCHEMA, first_use.earliest_or_null)
-
-
 def repo_snapshot_upsert(
     spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, through: str | None = None
 ) -> DataFrame:
     """Merge each new month of crawling into the stored repository metadata, and return the current rows.
 
     It can run at any time of the month. ``through`` (``YYYY-MM``) leaves later months for another run.
+    ``read_through(month)`` on the stored table gives its earlier versions.
     """
-    store = current_repos(Outputs(spark, output_dir))
+    store = Outputs(spark, output_dir).stored(CURRENT_REPOS)
     months = CrawlMonths(store.batches, through)
     crawled = months.with_batch(months.pending(Inputs(spark, input_dir).repos))
     batches = repos.merge_crawls(crawled.withColumn("first_seen", F.col("collected_at")), "batch")
@@ -62,43 +67,6 @@ def repo_snapshot_upsert(
     return store.read().drop("created_at", "readme")
 
 
-def current_repos(outputs: Outputs) -> StoredTable:
-    """The table that ``repo_snapshot_upsert`` keeps. ``read_through(month)`` gives its earlier versions."""
-    return outputs.stored("current_repos", schemas.REPOS.schema.add("first_seen", schemas.INSTANT), repos.merge_crawls)
-
-
-class RefreshTables:
-    """The tables of ``incremental_first_use_refresh``. The other three follow from ``changes``."""
-
-    def __init__(self, outputs: Outputs) -> None:
-        self.changes = outputs.stored("refresh_changes", f"{FIRST_USE_SCHEMA}, previous_date timestamp, source string")
-        self.first_use = outputs.stored("refreshed_first_use", FIRST_USE_SCHEMA, first_use.earliest)
-        self.monthly_counts = outputs.stored(
-            "refreshed_monthly_counts", "agent string, month string, new_repos bigint", self._add_up
-        )
-        self.log = outputs.stored(
-            "refresh_log", "agent string, source string, inserted bigint, moved_earlier bigint, changed_month bigint"
-        )
-
-    def catch_up(self) -> None:
-        """Give each table the batches of ``changes`` that it lacks, such as those left over from a stop."""
-        derivations = {
-            self.first_use: lambda changes: changes.where(first_use.IS_CHANGE),
-            self.monthly_counts: first_use.monthly_adjustments,
-            self.log: lambda changes: first_use.batch_summaries(changes).withColumn("source", F.col("batch")),
-        }
-        run_together(self.changes.spark, *[partial(self._derive, *entry) for entry in derivations.items()])
-
-    def _derive(self, table: StoredTable, derive: Transform) -> None:
-        if lacking := sorted(set(self.changes.batches) - set(table.batches)):
-            changes = self.changes.read_batches(*lacking).withColumnRenamed("source", "batch")
-            table.apply_all(derive(changes), even_if_empty=lacking)
-
-    @staticmethod
-    def _add_up(adjustments: DataFrame) -> DataFrame:
-        return adjustments.groupBy("agent", "month").agg(F.sum("new_repos").alias("new_repos")).where("new_repos != 0")
-
-
 def incremental_first_use_refresh(
     spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, through: str | None = None
 ) -> DataFrame:
@@ -106,20 +74,42 @@ def incremental_first_use_refresh(
 
     It can run at any time of the month. ``through`` (``YYYY-MM``) leaves later months for another run.
     """
-    data, tables = Inputs(spark, input_dir), RefreshTables(Outputs(spark, output_dir))
-    tables.catch_up()
-    months = CrawlMonths(tables.changes.batches, through)
+    data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    recorded = outputs.stored(REFRESH_CHANGES)
+    _pass_on(recorded, outputs)
+    months = CrawlMonths(recorded.batches, through)
     matches = match_rules({kind: months.pending(rows) for kind, rows in data.events.items()}, dating_rules(data.rules))
     offers = (
         months.with_batch(matches.where("ts is not null"))
         .groupBy("agent", "nwo", "batch")
         .agg(F.min("ts").alias("first_use_date"))
     )
-    changes = first_use.changes_by_batch(tables.first_use.read(), offers)
+    changes = first_use.changes_by_batch(outputs.stored(REFRESHED_FIRST_USE).read(), offers)
     news = changes.where(F.expr(first_use.IS_CHANGE) | ~months.is_follow_up())
-    tables.changes.apply_all(news.withColumn("source", F.col("batch")))
-    tables.catch_up()
-    return first_use.refresh_history(tables.log.read().withColumn("batch", month_of_batch("source")))
+    recorded.apply_all(news.withColumn("source", F.col("batch")))
+    _pass_on(recorded, outputs)
+    return first_use.refresh_history(outputs.stored(REFRESH_LOG).read().withColumn("batch", month_of_batch("source")))
+
+
+def _pass_on(recorded: StoredTable, outputs: Outputs) -> None:
+    """Upsert recorded changes into the first uses, the monthly counts and the log.
+
+    A batch is decided by its one commit to ``recorded``. Each table then takes the batches that it
+    lacks, so a stop between the three can't leave them out of step for longer than the next run.
+    """
+
+    def catch_up(definition: Stored, derive: Transform) -> None:
+        table = outputs.stored(definition)
+        if lacking := sorted(set(recorded.batches) - set(table.batches)):
+            changes = recorded.read_batches(*lacking).withColumnRenamed("source", "batch")
+            table.apply_all(derive(changes).withColumn("source", F.col("batch")), even_if_empty=lacking)
+
+    run_together(
+        outputs.spark,
+        lambda: catch_up(REFRESHED_FIRST_USE, lambda changes: changes.where(first_use.IS_CHANGE)),
+        lambda: catch_up(REFRESHED_COUNTS, first_use.monthly_adjustments),
+        lambda: catch_up(REFRESH_LOG, first_use.batch_summaries),
+    )
 
 
 def snapshot_restatement(spark: SparkSession, input_dir: Folders, *, cutoff: date = date(2026, 1, 1)) -> DataFrame:
@@ -138,5 +128,5 @@ def rescore_queue(spark: SparkSession, input_dir: Folders, output_dir: OutputDir
     """Queue the adopters that have no prediction or changed their metadata since, with the text to score."""
     data = Inputs(spark, input_dir)
     due = materialize(predictions.needing_scores(data.first_use, data.predictions, data.repos))
-    queue = due.join(repos.current_of(data.repos, due, *repos.TEXT_COLUMNS), "nwo")
+    queue = repos.with_current_texts(due, data.repos)
     return Outputs(spark, output_dir).write_table("rescore_queue", queue).select(due.columns)

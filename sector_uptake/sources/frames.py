@@ -15,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 MAX_SETTINGS_ROWS = 10_000
 
 
+def as_struct(schema: T.StructType | str) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType | str) -> DataFrame:
     """A table of a few rows. Sent as Arrow it has a known size and starts no Python workers."""
-    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

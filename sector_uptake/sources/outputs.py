@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from sector_uptake.session import shared_folder
 from sector_uptake.sources import files
-from sector_uptake.sources.stored import StoredTable, Transform
+from sector_uptake.sources.stored import Stored, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -67,9 +67,9 @@ class Outputs:
         path = files.literal_glob(self.path(f"{name}.parquet"))
         return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
-    def stored(self, name: str, schema: T.StructType | str, merge: Transform | None = None) -> StoredTable:
+    def stored(self, table: Stored) -> StoredTable:
         """A table in this folder that is kept from run to run and changed in batches."""
-        return StoredTable(self.spark, self.path(name), schema, merge)
+        return table.open(self.spark, self.folder)
 
     def write_report(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Write a table with one line per agent as ``<name>.csv``, under the display ``headers``."""

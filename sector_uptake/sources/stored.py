@@ -12,36 +12,47 @@ A stop before the commit file leaves files that no reader looks at. One job writ
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.sources import files
-from sector_uptake.sources.frames import local_table
+from sector_uptake.sources.frames import as_struct, local_table
 
 Transform = Callable[[DataFrame], DataFrame]
-BATCHES_PER_SNAPSHOT = 24
+
+
+@dataclass(frozen=True)
+class Stored:
+    """The definition of a stored table.
+
+    ``merge`` reduces any mix of old and new rows to the current ones; without it rows are appended.
+    """
+
+    name: str
+    schema: T.StructType | str
+    merge: Transform | None = None
+    batches_per_snapshot: int = 24
+
+    def open(self, spark: SparkSession, output_dir: str | os.PathLike) -> StoredTable:
+        """The table as last committed in a job's output folder; empty if the job hasn't run there."""
+        return StoredTable(spark, files.join(output_dir, self.name), self)
 
 
 class StoredTable:
-    """``merge`` reduces any mix of old and new rows to one per key; without it rows are appended."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: T.StructType | str,
-        merge: Transform | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
-    ) -> None:
+    """An opened stored table."""
+
+    def __init__(self, spark: SparkSession, folder: str, definition: Stored) -> None:
         self.spark = spark
-        self.folder = str(folder)
-        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge
-        self._batches_per_snapshot = batches_per_snapshot
+        self.folder = folder
+        self.schema = as_struct(definition.schema)
+        self._merge = definition.merge
+        self._batches_per_snapshot = definition.batches_per_snapshot
         self._batches: dict[str, str] = {}
         for marker in files.list_names(spark, files.join(self.folder, "commits")):
             _, write, batch = marker.split("_", 2)

@@ -11,14 +11,28 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label
 from sector_uptake.operators.adoptions import REPO_KEY, monthly_counts, pair_copies
-from sector_uptake.operators.joins import filter_by_keys
+from sector_uptake.operators.joins import filter_by_keys, thin_out
 from sector_uptake.operators.reports import DATED_AND_CODED
 from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
+from sector_uptake.sources.stored import Stored
 from sector_uptake.streaming import running
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("agent", "month", "code").agg(F.sum("new_repos").alias("new_repos"))
+
+
+def _count_copies(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*REPO_KEY, "is_use", "first_use_date", "code").agg(F.sum("copies").alias("copies"))
+
+
+SECTOR_COUNTS = Stored("live_sector_counts", "agent string, month string, code string, new_repos bigint", _add_up)
+ADOPTIONS = Stored("live_adoptions", "agent string, nwo string, first_use_date timestamp, code string")
+_ARRIVALS = Stored("live_arrivals", f"{ADOPTIONS.schema}, is_use boolean, copies bigint", _count_copies)
+
+
 def stream_sector_counts(
     spark: SparkSession,
     input_dir: Folders,
@@ -30,10 +44,11 @@ def stream_sector_counts(
     """Keep the monthly counts by industry current as first uses arrive; the predictions are fixed."""
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     predictions = data.predictions
-    table = outputs.stored("live_sector_counts", "agent string, month string, code string, new_repos bigint", _add_up)
+    table = outputs.stored(SECTOR_COUNTS)
 
     def add(batch: str, first_use: DataFrame) -> bool:
-        counts = monthly_counts(first_use, predictions).where(DATED_AND_CODED)
+        partners = thin_out(predictions, first_use, REPO_KEY, match_nulls=True)
+        counts = monthly_counts(first_use, partners).where(DATED_AND_CODED)
         added = counts.withColumns({"month": month_label("month_start"), "new_repos": F.col("repo_count")})
         return table.apply(batch, added)
 
@@ -42,10 +57,6 @@ def stream_sector_counts(
     return table.read()
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("agent", "month", "code").agg(F.sum("new_repos").alias("new_repos"))
-
-
 def stream_adoption_match(
     spark: SparkSession,
     input_dir: Folders,
@@ -67,8 +78,7 @@ def stream_adoption_match(
         *REPO_KEY, "false as is_use", "predicted_naics as code"
     )
     arriving = uses.unionByName(codes, allowMissingColumns=True).selectExpr("*", "1L as copies")
-    arrivals = outputs.stored("live_arrivals", arriving.schema, _count_copies)
-    table = outputs.stored("live_adoptions", "agent string, nwo string, first_use_date timestamp, code string")
+    arrivals, table = outputs.stored(_ARRIVALS), outputs.stored(ADOPTIONS)
 
     def pair(batch: str, rows: DataFrame) -> bool:
         was_read = arrivals.apply(batch, _count_copies(rows))
@@ -76,6 +86,7 @@ def stream_adoption_match(
         if len(arrivals.batches) == 1:
             table.apply(batch, _pairs(new, new))
         else:
+            # New uses meet all codes, and earlier uses meet the new codes.
             known = arrivals.read(lambda stored: filter_by_keys(stored, new, REPO_KEY, match_nulls=True))
             old = _count_copies(known.union(new.withColumn("copies", -F.col("copies")))).where("copies > 0")
             table.apply(batch, _pairs(new, known).union(_pairs(old, new)))
@@ -85,9 +96,5 @@ def stream_adoption_match(
     return table.read()
 
 
-def _count_copies(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*REPO_KEY, "is_use", "first_use_date", "code").agg(F.sum("copies").alias("copies"))
-
-
 def _pairs(for_uses: DataFrame, for_codes: DataFrame) -> DataFrame:
     return pair_copies(for_uses.where("is_use"), for_codes.where("not is_use"))

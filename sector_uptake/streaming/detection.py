@@ -17,9 +17,43 @@ from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import COMMIT, PULL, dating_rules
+from sector_uptake.sources.stored import Stored
 from sector_uptake.streaming import running
 
 
+def _earliest_event(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("first_use_date", "kind", "event_id")).alias("first")
+    return rows.groupBy(*REPO_KEY).agg(first).select("agent", "nwo", "first.*")
+
+
+def _add_up_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("agent", "day").agg(
+        F.sum("commit_count").alias("commit_count"), F.sum("repo_count").alias("repo_count")
+    )
+
+
+def _latest_revision(rows: DataFrame) -> DataFrame:
+    """All of a repository's spells are replaced together, so those that were merged disappear."""
+    return rows.withColumn("latest", F.expr("max(revision) over (partition by nwo, agent)")).where("revision = latest")
+
+
+DETECTIONS = Stored("live_detections", "agent string, kind string, nwo string, event_id string")
+FIRST_USE = Stored(
+    "live_first_use",
+    "agent string, nwo string, first_use_date timestamp, kind string, event_id string",
+    _earliest_event,
+)
+DAILY_ACTIVITY = Stored(
+    "live_daily_activity", "agent string, day date, commit_count bigint, repo_count bigint", _add_up_days
+)
+
+
+def usage_spells_table(pause_hours: int = spells.PAUSE_HOURS) -> Stored:
+    """The stored spells. Each length of pause has its own table and state, since they can't be mixed."""
+    columns = "agent string, nwo string, spell_start timestamp, spell_end timestamp, commit_count bigint"
+    return Stored(f"live_usage_spells_{pause_hours}h", f"{columns}, revision string", _latest_revision)
+
+
 def stream_detections(
     spark: SparkSession,
     input_dir: Folders,
@@ -31,7 +65,7 @@ def stream_detections(
     """Attribute events to agents as they are crawled, appending each detection exactly once."""
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     found = running.first_sightings(match_rules(_events(data, files_per_batch), data.rules).select(*DETECTION_COLUMNS))
-    table = outputs.stored("live_detections", found.schema)
+    table = outputs.stored(DETECTIONS)
     running.run(spark, [running.in_batches(found, outputs, "detections", table.apply)], poll_seconds)
     return table.read()
 
@@ -48,7 +82,7 @@ def stream_first_use(
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     matches = match_rules(_events(data, files_per_batch), dating_rules(data.rules))
     firsts = _earliest_event(matches.where("ts is not null").withColumnRenamed("ts", "first_use_date"))
-    table = outputs.stored("live_first_use", firsts.schema, _earliest_event)
+    table = outputs.stored(FIRST_USE)
     running.run(spark, [running.in_batches(firsts, outputs, "first_use", table.apply)], poll_seconds)
     return table.read()
 
@@ -60,11 +94,6 @@ def _events(data: Inputs, files_per_batch: int | None) -> dict[str, DataFrame]:
     }
 
 
-def _earliest_event(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("first_use_date", "kind", "event_id")).alias("first")
-    return rows.groupBy(*REPO_KEY).agg(first).select("agent", "nwo", "first.*")
-
-
 def stream_daily_activity(
     spark: SparkSession,
     input_dir: Folders,
@@ -89,7 +118,7 @@ def stream_daily_activity(
     additions = running.first_sightings(sighted).selectExpr(
         "agent", "day", "bigint(event_id is not null) as commit_count", "bigint(event_id is null) as repo_count"
     )
-    table = outputs.stored("live_daily_activity", additions.schema, _add_up_days)
+    table = outputs.stored(DAILY_ACTIVITY)
     counting = running.in_batches(
         additions, outputs, "daily_activity", lambda batch, rows: table.apply(batch, _add_up_days(rows))
     )
@@ -99,18 +128,12 @@ def stream_daily_activity(
     return table.read()
 
 
-def _add_up_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("agent", "day").agg(
-        F.sum("commit_count").alias("commit_count"), F.sum("repo_count").alias("repo_count")
-    )
-
-
 def stream_usage_spells(
     spark: SparkSession,
     input_dir: Folders,
     output_dir: OutputDir = None,
     *,
-    pause_hours: int = 336,
+    pause_hours: int = spells.PAUSE_HOURS,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -121,12 +144,9 @@ def stream_usage_spells(
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     matches = match_rules({COMMIT: data.read_stream(schemas.COMMITS, files_per_batch)}, data.rules)
-    tallies = outputs.stored("live_spell_tallies", spells.TALLY_SCHEMA, spells.merge_tallies)
-    table = outputs.stored(
-        "live_usage_spells",
-        "agent string, nwo string, spell_start timestamp, spell_end timestamp, commit_count bigint, revision string",
-        _latest_revision,
-    )
+    definition = usage_spells_table(pause_hours)
+    table = outputs.stored(definition)
+    tallies = outputs.stored(Stored(f"{definition.name}_tallies", spells.TALLY_SCHEMA, spells.merge_tallies))
 
     def update(batch: str, changes: DataFrame) -> bool:
         was_read = tallies.apply(batch, spells.merge_tallies(changes))
@@ -136,7 +156,7 @@ def stream_usage_spells(
         return was_read
 
     changes = _tally_changes(matches.where("ts is not null"), pause_hours)
-    running.run(spark, [running.in_batches(changes, outputs, "usage_spells", update)], poll_seconds)
+    running.run(spark, [running.in_batches(changes, outputs, definition.name, update)], poll_seconds)
     return table.read().drop("revision")
 
 
@@ -170,8 +190,3 @@ def _tally_changes(matches: DataFrame, pause_hours: int) -> DataFrame:
         tally(seen_before["slot"], -1),
     )
     return state.select(*REPO_KEY, F.inline(changes)).where("size(slots) > 0")
-
-
-def _latest_revision(rows: DataFrame) -> DataFrame:
-    """All of a repository's spells are replaced together, so those that were merged disappear."""
-    return rows.withColumn("latest", F.expr("max(revision) over (partition by nwo, agent)")).where("revision = latest")

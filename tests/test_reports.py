@@ -194,6 +194,11 @@ def test_the_command_line_stores_the_result_of_any_other_job(spark, run_command,
     assert rows(stored.where("agent = 'alfa'")) == [("alfa", "2025-04", 1, 2, 6)]
 
 
+def test_the_command_line_names_a_missing_table_and_fails(run_command):
+    with pytest.raises(SystemExit, match="fork_families: No repo_commits.parquet"):
+        run_command("fork_families")
+
+
 def test_every_job_is_a_command():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.jobs())

@@ -6,7 +6,6 @@ import pytest
 
 from sector_uptake.plans import maintenance, maintenance_sql, study, study_sql, terms_sql
 from sector_uptake.sources import files
-from sector_uptake.sources.outputs import Outputs
 from tests.support import RULES, Stopped, assert_same_rows, at, commit, partitions, rows, run_sql, stop_at, write_tables
 
 
@@ -19,7 +18,7 @@ def run_until_stopped(job, spark, input_dir, output_dir, *marker_parts):
 
 def test_a_merge_is_all_or_nothing_and_repeating_it_changes_nothing(spark, awkward_dir, output_dir):
     def stored():
-        return rows(maintenance.merged_first_uses(Outputs(spark, output_dir)).read())
+        return rows(maintenance.MERGED_FIRST_USE.open(spark, output_dir).read())
 
     run_until_stopped(maintenance.merge_first_use, spark, awkward_dir, output_dir, "_merge-")
     delivered = "select agent, nwo, min(first_use_date) from first_use where nwo is not null group by all"
@@ -35,7 +34,7 @@ def test_a_merge_is_all_or_nothing_and_repeating_it_changes_nothing(spark, awkwa
 
 def test_repository_snapshots_resume_replay_and_keep_their_versions(spark, awkward_dir, output_dir):
     def store():
-        return maintenance.current_repos(Outputs(spark, output_dir))
+        return maintenance.CURRENT_REPOS.open(spark, output_dir)
 
     run_until_stopped(maintenance.repo_snapshot_upsert, spark, awkward_dir, output_dir, "_2025-03")
     assert store().batches == ["2024-12", "2025-01", "2025-02"]
@@ -67,7 +66,7 @@ def test_a_month_that_was_applied_while_open_still_takes_its_later_rows(spark, i
         log = maintenance.incremental_first_use_refresh(spark, input_dir, output_dir)
     assert rows(current, "nwo", "stars") == [("o/a", 30), ("o/b", 20)]
     assert rows(log) == [("alfa", "2025-05", 2, 1, 1, 2)]
-    counts = maintenance.RefreshTables(Outputs(spark, output_dir)).monthly_counts
+    counts = maintenance.REFRESHED_COUNTS.open(spark, output_dir)
     assert rows(counts.read()) == [("alfa", "2025-01", 1), ("alfa", "2025-05", 1)]
 
 
@@ -81,14 +80,13 @@ def test_refreshing_in_steps_and_after_a_stop_equals_a_full_recomputation(spark,
 
     assert_same_rows(log, run_sql(awkward_dir, maintenance_sql.INCREMENTAL_FIRST_USE_REFRESH))
     assert sum(moved for (moved,) in rows(log, "changed_month")) > 0
-    tables = maintenance.RefreshTables(Outputs(spark, output_dir))
     recomputed = f"""
         with {terms_sql.MATCHES}
         select agent, nwo, min(ts) as ts from matches where sets_first_use and ts is not null group by all
     """
-    assert_same_rows(tables.first_use.read(), run_sql(awkward_dir, recomputed))
+    assert_same_rows(maintenance.REFRESHED_FIRST_USE.open(spark, output_dir).read(), run_sql(awkward_dir, recomputed))
     by_month = f"select agent, strftime(ts, '%Y-%m'), count(*) from ({recomputed}) group by all"
-    assert_same_rows(tables.monthly_counts.read(), run_sql(awkward_dir, by_month))
+    assert_same_rows(maintenance.REFRESHED_COUNTS.open(spark, output_dir).read(), run_sql(awkward_dir, by_month))
 
 
 def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, output_dir, caplog):

@@ -56,6 +56,13 @@ def test_only_checked_small_tables_are_broadcast(spark):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(2, 2), (1, 10)])
+def test_a_large_table_is_thinned_out_only_by_a_short_list(spark, everything_is_large, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    table = spark.range(10).selectExpr("nullif(id, 0) as key")
+    assert joins.thin_out(table, table.where("key is null or key = 1"), ["key"], match_nulls=True).count() == kept
+
+
 def test_a_name_repeated_on_both_sides_is_multiplied_not_paired(spark):
     named = spark.range(300_000).selectExpr("'alfa' as agent", "string(null) as nwo")
     uses = named.withColumn("first_use_date", F.lit(at("2025-01-01")))

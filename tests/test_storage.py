@@ -8,7 +8,7 @@ from sector_uptake.sources import files
 from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.outputs import SUPERSEDED, Outputs
 from sector_uptake.sources.stages import Stages
-from sector_uptake.sources.stored import StoredTable
+from sector_uptake.sources.stored import Stored
 from tests.support import Stopped, rows, stop_at
 
 SCHEMA = "name string, amount bigint"
@@ -20,7 +20,7 @@ def add_up(table):
 
 @pytest.fixture
 def open_table(spark, output_dir):
-    return lambda: StoredTable(spark, output_dir, SCHEMA, add_up, batches_per_snapshot=2)
+    return lambda: Stored("amounts", SCHEMA, add_up, batches_per_snapshot=2).open(spark, output_dir)
 
 
 def test_a_batch_counts_once_however_often_it_is_offered(spark, open_table):
