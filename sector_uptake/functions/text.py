@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +50,11 @@ def ascii_lower_constant(text: str) -> str:
     return text.encode().lower().decode()
 
 
+def any_of(literals: Sequence[str]) -> str:
+    """A regular expression for any of these texts, taken literally. Without any it matches nothing."""
+    return f"(?:{'|'.join(map(re.escape, literals))})" if literals else "(?!)"
+
+
 def words(text: Column | str) -> Column:
     """The distinct lower-case runs of letters and digits, in order; none for null."""
     return F.array_except(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_BREAK), F.array(F.lit("")))

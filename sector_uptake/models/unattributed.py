@@ -9,7 +9,6 @@ It is no bound if the likeness comes from false detections, such as commits that
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
-from sector_uptake.functions.text import words
+from sector_uptake.functions.text import any_of, words
 from sector_uptake.models.cross_fitting import HASHED_FEATURES, cross_fitted_chance
 from sector_uptake.operators.events import unify
 from sector_uptake.operators.groups import latest_per_key, sum_if
@@ -61,11 +60,8 @@ def estimate(events: Events, rules: Sequence[Rule]) -> DataFrame:
 def _words_without_signatures(rules: Sequence[Rule]) -> Column:
     """Below the first line a signature takes its whole line with it, since the rest would give it away."""
     text = F.lower(F.concat_ws("\n", "title", "body"))
-    patterns = [re.escape(rule.pattern.lower()) for rule in rules if rule.field in _TEXT_FIELDS and rule.pattern]
-    if not patterns:
-        return words(text)
-    signature = "|".join(patterns)
-    cleaned = F.regexp_replace(text, rf"(?d)\n.*(?:{signature}).*|{signature}", " ")
+    signature = any_of([rule.pattern.lower() for rule in rules if rule.field in _TEXT_FIELDS and rule.pattern])
+    cleaned = F.regexp_replace(text, rf"(?d)\n.*{signature}.*|{signature}", " ")
     return words(F.when(F.size("agents") > 0, cleaned).otherwise(text))
 
 

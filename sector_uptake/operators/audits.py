@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sector_uptake.functions.text import ascii_lower, ascii_lower_constant
+from sector_uptake.functions.text import any_of, ascii_lower
 from sector_uptake.operators.groups import distinct_among
 from sector_uptake.operators.matching import DETECTION_KEY
 from sector_uptake.sources.frames import local_table
@@ -90,16 +90,12 @@ def unknown_trailers(commits: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Co-authors named in trailers that no message rule recognises, with their reach and first sighting."""
     lines = F.regexp_extract_all("message", F.lit(_TRAILER_LINE), 1)
     trailers = commits.select("nwo", "event_id", "collected_at", F.explode(lines).alias("line"))
-    lowered = F.col("line")
-    known = F.lit(False)
-    for rule in rules:
-        if rule.field == "message":
-            known |= lowered.contains(ascii_lower_constant(rule.pattern))
-    coauthor = F.btrim(F.substr(lowered, F.lit(len(TRAILER_PREFIX) + 1)), F.lit(_LINE_PADDING))
+    line = F.btrim("line", F.lit(_LINE_PADDING))
+    known = line.rlike("(?i)" + any_of([rule.pattern for rule in rules if rule.field == "message"]))
+    coauthor = F.btrim(F.substr(line, F.lit(len(TRAILER_PREFIX) + 1)), F.lit(_LINE_PADDING))
     return (
-        trailers.withColumn("line", ascii_lower(F.btrim("line", F.lit(_LINE_PADDING))))
-        .withColumn("coauthor", F.when(~known, coauthor))
-        .where("coauthor != ''")
+        trailers.where(~known & (coauthor != ""))
+        .withColumn("coauthor", ascii_lower(coauthor))
         .groupBy("coauthor", "nwo")
         .agg(F.count_distinct("event_id").alias("commits"), F.min("collected_at").alias("first_seen"))
         .groupBy("coauthor")

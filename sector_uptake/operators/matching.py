@@ -1,7 +1,8 @@
 """Testing events against the detection rules.
 
-The rules become one expression over the scan. Each text is read and lowered once, whatever the
-number of agents, and never shuffled: only the keys of the matching rows go on.
+The rules travel with the plan as one constant list, which each row runs through during the scan. A
+text is read and lowered once and never shuffled: only the keys of the matching rows go on. With an
+expression per rule, the generated code would outgrow the JIT compiler at about twenty rules.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ EVENT_KEY = ("event_id", "nwo", "kind")
 DETECTION_KEY = (*EVENT_KEY, "agent")
 DETECTION_COLUMNS = ("agent", "kind", "nwo", "event_id")
 _COMPARISONS = {"contains": F.contains, "prefix": F.startswith, "equals": F.equal_null}
-_RULE_FIELDS = "struct<rule_id: bigint, agent: string, signal: string, sets_first_use: boolean>"
+_RULE_TYPE = (
+    "struct<rule_id: bigint, agent: string, signal: string, sets_first_use: boolean, "
+    "pattern: string, is_ascii: boolean, field_number: int, comparison_number: int>"
+)
+_RULE_COLUMNS = ("rule.rule_id", "rule.agent", "rule.signal", "rule.sets_first_use")
 
 
 def match_rules(events: Events, rules: Sequence[Rule]) -> DataFrame:
@@ -34,46 +39,69 @@ def match_rules(events: Events, rules: Sequence[Rule]) -> DataFrame:
     """
     return stack(
         with_matches(rows, kind, rules).select(
-            F.lit(kind).alias("kind"), "nwo", "event_id", "ts", "collected_at", "rule.*"
+            F.lit(kind).alias("kind"), "nwo", "event_id", "ts", "collected_at", *_RULE_COLUMNS
         )
         for kind, rows in events.items()
     )
 
 
-def with_matches(rows: DataFrame, kind: str, rules: Sequence[Rule]) -> DataFrame:
-    """The matching rows with all their columns, once for each ``rule`` (a struct) that they match."""
-    own = [rule for rule in rules if rule.kind == kind]
-    lowered, tests = _prepare(rows, own)
-    places = F.array(*[F.when(test, place) for place, test in enumerate(tests)]).cast("array<int>")
-    rule = F.get(literal_array([asdict(rule) for rule in own], _RULE_FIELDS), "_place")
-    matches = lowered.select(*rows.columns, F.explode(places).alias("_place")).where("_place is not null")
-    return matches.select(*rows.columns, rule.alias("rule"))
+def with_matches(rows: DataFrame, kind: str, rules: Sequence[Rule], keep_all: bool = False) -> DataFrame:
+    """The matching rows with all their columns, once for each ``rule`` (a struct) that they match.
+
+    With ``keep_all``, every row comes once more, with a null rule.
+    """
+    listed = F.array_append(_rule_list(kind, rules), None) if keep_all else _rule_list(kind, rules)
+    rule = F.col("rule")
+    tried = _with_lowered(rows, kind, rules).withColumn("rule", F.explode(listed))
+    return tried.where(rule.isNull() | _matches(rule, _fields(kind, rules))).select(*rows.columns, "rule")
 
 
 def with_matched_agents(rows: DataFrame, kind: str, rules: Sequence[Rule]) -> DataFrame:
     """Every row once, with ``agents``: the distinct agents whose rules it matches, perhaps none."""
-    own = [rule for rule in rules if rule.kind == kind]
-    lowered, tests = _prepare(rows, own)
-    agents = F.array(*[F.when(test, rule.agent) for rule, test in zip(own, tests)]).cast("array<string>")
-    return lowered.select(*rows.columns, F.array_except(agents, literal_array([None])).alias("agents"))
+    matched = F.filter(_rule_list(kind, rules), lambda rule: _matches(rule, _fields(kind, rules)))
+    return _with_lowered(rows, kind, rules).select(*rows.columns, F.array_distinct(matched["agent"]).alias("agents"))
+
+
+def _fields(kind: str, rules: Sequence[Rule]) -> list[str]:
+    return sorted({rule.field for rule in rules if rule.kind == kind})
+
+
+def _with_lowered(rows: DataFrame, kind: str, rules: Sequence[Rule]) -> DataFrame:
+    return rows.withColumns({f"_lower_{field}": F.lower(field) for field in _fields(kind, rules)})
+
+
+def _rule_list(kind: str, rules: Sequence[Rule]) -> Column:
+    fields = _fields(kind, rules)
+    entries = [
+        {
+            **asdict(rule),
+            "pattern": ascii_lower_constant(rule.pattern),
+            "is_ascii": rule.pattern.isascii(),
+            "field_number": fields.index(rule.field),
+            "comparison_number": list(_COMPARISONS).index(rule.match_type),
+        }
+        for rule in rules
+        if rule.kind == kind
+    ]
+    return literal_array(entries, _RULE_TYPE)
 
 
-def _prepare(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, list[Column]]:
-    fields = {name: _Field(name) for name in sorted({rule.field for rule in rules})}
-    lowered = rows.withColumns({f"_lower_{name}": F.lower(name) for name in fields})
-    return lowered, [fields[rule.field].test(rule) for rule in rules]
+def _matches(rule: Column, fields: Sequence[str]) -> Column:
+    """``lower`` is fast but also folds letters beyond ASCII, so it has the last word only on ASCII text."""
+    if not fields:
+        return F.lit(False)
 
+    def compare(text: Column) -> Column:
+        return _pick(rule["comparison_number"], [test(text, rule["pattern"]) for test in _COMPARISONS.values()])
 
-class _Field:
-    """``lower`` is fast but also folds letters beyond ASCII, so its hits in such text are checked again."""
+    text = _pick(rule["field_number"], [F.col(field) for field in fields])
+    lowered = _pick(rule["field_number"], [F.col(f"_lower_{field}") for field in fields])
+    confirmed = F.when(is_ascii(text), rule["is_ascii"]).otherwise(compare(translate_to_lower(text)))
+    return (~rule["is_ascii"] | compare(lowered)) & confirmed
 
-    def __init__(self, name: str) -> None:
-        self._quick = F.col(f"_lower_{name}")
-        self._exact = translate_to_lower(name)
-        self._is_ascii = is_ascii(name)
 
-    def test(self, rule: Rule) -> Column:
-        compare, pattern = _COMPARISONS[rule.match_type], F.lit(ascii_lower_constant(rule.pattern))
-        if rule.pattern.isascii():
-            return compare(self._quick, pattern) & (self._is_ascii | compare(self._exact, pattern))
-        return ~self._is_ascii & compare(self._exact, pattern)
+def _pick(number: Column, choices: Sequence[Column]) -> Column:
+    picked = choices[-1]
+    for place in reversed(range(len(choices) - 1)):
+        picked = F.when(number == place, choices[place]).otherwise(picked)
+    return picked

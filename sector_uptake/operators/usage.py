@@ -20,7 +20,7 @@ from sector_uptake.operators.detections import agents_matched
 from sector_uptake.operators.first_use import earliest
 from sector_uptake.operators.groups import distinct_among, zero_fill
 from sector_uptake.operators.joins import HotKeys
-from sector_uptake.operators.matching import with_matched_agents
+from sector_uptake.operators.matching import with_matches
 from sector_uptake.sources.rules import COMMIT, Rule
 
 COMMIT_KEY = ("event_id", "nwo")
@@ -35,8 +35,8 @@ def commit_times(commits: DataFrame) -> DataFrame:
 def intensity(commits: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per agent and repository: attributed commits, their span, and their share of commits since the first."""
     once = (
-        with_matched_agents(commits.where(_DATED_COMMIT), COMMIT, rules)
-        .withColumn("agent", F.explode_outer("agents"))
+        with_matches(commits.where(_DATED_COMMIT), COMMIT, rules, keep_all=True)
+        .select("*", "rule.agent")
         .groupBy(*COMMIT_KEY)
         .agg(F.min("ts").alias("ts"), agents_matched(rules).alias("agents"))
         .drop("event_id")
