@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.operators.groups import sum_if
-from sector_uptake.operators.joins import HotKeys, equi_join
+from sector_uptake.operators.joins import equi_join, skew_safe_join
+from sector_uptake.session import deal_out
 
 # The most varied column leads, because Spark's sorts are fast only where the first key decides.
 REPO_KEY = ("nwo", "agent")
@@ -64,12 +65,12 @@ def pair_copies(uses: DataFrame, codes: DataFrame) -> DataFrame:
     """Pair first uses with codes, where each row of either side stands for ``copies`` equal rows."""
     lookup = codes.select(*REPO_KEY, "code", F.col("copies").alias("_code_copies"))
     rows = uses.select(*REPO_KEY, "first_use_date", "copies")
-    pairs = HotKeys.find(rows, REPO_KEY).join(rows, lookup, match_nulls=True)
-    # Expanding block by block keeps the arrays short however often a row is repeated.
+    pairs = skew_safe_join(rows, lookup, REPO_KEY, match_nulls=True)
+    # One pair can stand for billions of rows, so it is cut into blocks that many tasks write out.
     total = F.col("copies") * F.col("_code_copies")
     blocks = pairs.withColumn("_left", F.explode(F.sequence(total, F.lit(1), F.lit(-_COPIES_PER_BLOCK))))
-    repeated = blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))))
-    return repeated.select(*REPO_KEY, "first_use_date", "code")
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))
+    return deal_out(blocks).withColumn("_copy", F.explode(copies)).select(*REPO_KEY, "first_use_date", "code")
 
 
 def coverage(first_use: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -90,6 +90,11 @@ def materialize_step(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(files.literal_glob(path))
 
 
+def deal_out(table: DataFrame) -> DataFrame:
+    """Spread rows evenly over the cluster ahead of a step that costs far more than their bytes suggest."""
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sector_uptake.operators import components, joins, median
-from sector_uptake.operators.adoptions import monthly_counts, pair_copies
+from sector_uptake.operators.adoptions import adoption_rows, monthly_counts, pair_copies
 from sector_uptake.operators.groups import top_per_group
 from sector_uptake.plans import adoption, detection, usage
 from sector_uptake.session import session_settings
@@ -81,6 +81,13 @@ def test_copies_expand_exactly_across_blocks(spark):
     assert rows(pair_copies(uses, codes).groupBy("code").count()) == [(size, 7 * size) for size in sizes]
 
 
+def test_the_rows_of_one_much_repeated_pair_come_from_all_tasks(spark):
+    use = spark.range(1).selectExpr("'alfa' as agent", "'o/a' as nwo", "timestamp(null) as first_use_date")
+    predictions = spark.range(400_000).selectExpr("'alfa' as agent", "'o/a' as nwo", "'54' as predicted_naics")
+    per_task = adoption_rows(use, predictions).groupBy(F.spark_partition_id()).count()
+    assert rows(per_task, "count") == [(100_000,)] * 4
+
+
 @pytest.mark.parametrize("values_per_task", [10**6, 1])
 def test_the_median_is_exact(spark, monkeypatch, values_per_task):
     monkeypatch.setattr(median, "MAX_VALUES_PER_TASK", values_per_task)
