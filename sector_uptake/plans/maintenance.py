@@ -23,14 +23,12 @@ from sector_uptake.sources.stored import Stored, StoredTable, Transform
 _DATED = "agent string, nwo string, first_use_date timestamp"
 MERGED_FIRST_USE = Stored("merged_first_use", _DATED, first_use.earliest_or_null)
 CURRENT_REPOS = Stored("current_repos", schemas.REPOS.schema.add("first_seen", schemas.INSTANT), repos.merge_crawls)
-REFRESH_CHANGES = Stored("refresh_changes", f"{_DATED}, previous_date timestamp, source string")
+REFRESH_CHANGES = Stored("refresh_changes", f"{_DATED}, previous_date timestamp")
 REFRESHED_FIRST_USE = Stored("refreshed_first_use", _DATED, first_use.earliest)
 REFRESHED_COUNTS = Stored(
     "refreshed_monthly_counts", "agent string, month string, new_repos bigint", first_use.add_adjustments
 )
-REFRESH_LOG = Stored(
-    "refresh_log", "agent string, source string, inserted bigint, moved_earlier bigint, changed_month bigint"
-)
+REFRESH_LOG = Stored("refresh_log", "agent string, inserted bigint, moved_earlier bigint, changed_month bigint")
 
 
 def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
@@ -60,9 +58,8 @@ def repo_snapshot_upsert(
     crawled = months.with_batch(months.pending(Inputs(spark, input_dir).repos))
     batches = repos.merge_crawls(crawled.withColumn("first_seen", F.col("collected_at")), "batch")
     if months.open_batches:
-        batches = batches.join(
-            store.read_batches(*months.open_batches), ["nwo", "collected_at", "first_seen"], "left_anti"
-        )
+        already_stored = store.read_batches(*months.open_batches)
+        batches = batches.join(already_stored, ["nwo", "collected_at", "first_seen"], "left_anti")
     store.apply_all(batches)
     return store.read().drop("created_at", "readme")
 
@@ -85,10 +82,10 @@ def incremental_first_use_refresh(
         .agg(F.min("ts").alias("first_use_date"))
     )
     changes = first_use.changes_by_batch(outputs.stored(REFRESHED_FIRST_USE).read(), offers)
-    news = changes.where(F.expr(first_use.IS_CHANGE) | ~months.is_follow_up())
-    recorded.apply_all(news.withColumn("source", F.col("batch")))
+    recorded.apply_all(changes.where(F.expr(first_use.IS_CHANGE) | ~months.is_follow_up()))
     _pass_on(recorded, outputs)
-    return first_use.refresh_history(outputs.stored(REFRESH_LOG).read().withColumn("batch", month_of_batch("source")))
+    log = outputs.stored(REFRESH_LOG)
+    return first_use.refresh_history(log.history(*log.batches).withColumn("batch", month_of_batch("batch")))
 
 
 def _pass_on(recorded: StoredTable, outputs: Outputs) -> None:
@@ -101,8 +98,7 @@ def _pass_on(recorded: StoredTable, outputs: Outputs) -> None:
     def catch_up(definition: Stored, derive: Transform) -> None:
         table = outputs.stored(definition)
         if lacking := sorted(set(recorded.batches) - set(table.batches)):
-            changes = recorded.read_batches(*lacking).withColumnRenamed("source", "batch")
-            table.apply_all(derive(changes).withColumn("source", F.col("batch")), even_if_empty=lacking)
+            table.apply_all(derive(recorded.history(*lacking)), even_if_empty=lacking)
 
     run_together(
         outputs.spark,

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import STUDY_PERIOD, Period, utc_day
-from sector_uptake.operators import first_use, predictions, repos, series
+from sector_uptake.operators import first_use, predictions, series
 from sector_uptake.operators.adoptions import monthly_counts
 from sector_uptake.operators.matching import match_rules
 from sector_uptake.plans import publishing, reports
 from sector_uptake.session import run_together
 from sector_uptake.sources import schemas
-from sector_uptake.sources.frames import stack
+from sector_uptake.sources.frames import as_struct, stack
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.stages import Stages
@@ -28,6 +28,7 @@ INPUT_TABLES = (
     schemas.SECTOR_CODES,
     schemas.AGENTS,
 )
+SERIES_SCHEMA = "agent string, month string, code string, new_repos bigint, cumulative_repos bigint"
 
 
 def full_study_run(
@@ -42,6 +43,7 @@ def full_study_run(
 
     Everything is kept under ``snapshot=<date of the latest crawl>``. Each stage reads what the one
     before it wrote, so a run that was stopped resumes at the first unfinished stage.
+    ``detections`` has a row for every fetch and rule that matched, so each date can be traced back.
     """
     raw, period = Inputs(spark, input_dir), Period(start, end)
     matches = match_rules(raw.events, raw.rules)
@@ -55,15 +57,22 @@ def full_study_run(
         outputs.write_table(schemas.FIRST_USE.name, dated, ["agent"])
 
     def assign_sectors() -> None:
-        described = repos.current(raw.repos, "repo_description", "repo_topics")
-        rows = study.first_use.join(scored, "nwo").join(described, "nwo").select(*schemas.PREDICTIONS.columns)
+        rows = study.first_use.join(scored, "nwo").select("agent", "nwo", "predicted_naics", "confidence")
         outputs.write_table(schemas.PREDICTIONS.name, rows, ["agent"])
 
+    def count_series() -> None:
+        counts = monthly_counts(study.first_use, study.predictions)
+        outputs.write_table("series", series.cumulative_series(counts).drop("rank"))
+
     stages.run("detections", lambda: outputs.write_table("detections", matches))
     stages.run("first_use", date_first_uses)
     stages.run("predictions", assign_sectors)
-    stages.run("publications", lambda: _publish(outputs, study))
-    return series.cumulative_series(monthly_counts(study.first_use, study.predictions)).drop("rank")
+    run_together(
+        spark,
+        lambda: stages.run("series", count_series),
+        lambda: stages.run("reports", lambda: _publish(outputs, study)),
+    )
+    return outputs.read_table("series", as_struct(SERIES_SCHEMA))
 
 
 def _collection_date(raw: Inputs) -> str:

@@ -38,6 +38,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark began writing this folder and never completed it."""
+    begun = is_folder(spark, path) and exists(spark, join(path, "_temporary"))
+    return begun and not exists(spark, join(path, "_SUCCESS"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)

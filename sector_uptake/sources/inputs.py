@@ -39,6 +39,8 @@ class Inputs:
     def read(self, table: schemas.Table) -> DataFrame:
         """The table with its declared columns. A missing required column fails by name."""
         path = self._require(table)
+        if files.is_unfinished(self.spark, path):
+            raise FileNotFoundError(f"{path} is unfinished: the job that writes it is running or was stopped")
         reader = self.spark.read.schema(table.schema_at(self.spark, path))
         return table.conform(reader.parquet(files.literal_glob(path)), path)
 

@@ -29,6 +29,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_ONE_FILE = {"maxRecordsPerFile": "0"}
 
 
 class Outputs:
@@ -75,7 +76,7 @@ class Outputs:
         """Write a table with one line per agent as ``<name>.csv``, under the display ``headers``."""
         shown = rows.repartition(1).sortWithinPartitions("agent").select(*headers).toDF(*headers.values())
         parts = self._staging(name)
-        shown.write.options(**CSV_OPTIONS).csv(parts)
+        shown.write.options(**CSV_OPTIONS, **_ONE_FILE).csv(parts)
         files.move(self.spark, files.first_data_file(self.spark, parts), self.vacant_path(f"{name}.csv"))
 
     def write_agent_reports(
@@ -92,7 +93,7 @@ class Outputs:
         Each agent's rows must be in one partition. The folder appears only once it is complete.
         """
         parts, named = self._staging(name, "parts"), self._staging(name, "named")
-        writer.partitionBy("agent").save(parts)
+        writer.partitionBy("agent").options(**_ONE_FILE).save(parts)
         files.create_marker(self.spark, files.join(named, "_SUCCESS"))
         for folder in files.list_names(self.spark, parts):
             if folder.startswith("agent="):

@@ -80,6 +80,13 @@ class StoredTable:
         """What these batches alone amount to."""
         return self._merged([self._batches[batch] for batch in batches])
 
+    def history(self, *batches: str) -> DataFrame:
+        """The rows of these batches as they were applied, each with its ``batch``."""
+        if not batches:
+            return self.read_batches().withColumn("batch", F.lit(""))
+        batch = F.regexp_extract("_metadata.file_path", r"/batch=([^/]+)/[^/]+$", 1)
+        return self._scan([self._batches[name] for name in batches]).withColumn("batch", batch)
+
     def apply(self, batch: str, rows: DataFrame) -> bool:
         """Add one batch with at most one row per key. Returns false if it had been applied before."""
         if batch in self._batches:
@@ -118,13 +125,16 @@ class StoredTable:
     def _merged(self, paths: Sequence[str], narrow: Transform | None = None) -> DataFrame:
         if not paths:
             return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*map(files.literal_glob, paths))
+        rows = self._scan(paths)
         if narrow:
             rows = narrow(rows)
         if self._merge and len(paths) > 1:
             rows = self._merge(rows)
         return rows.select(self.schema.names)
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.literal_glob, paths))
+
     def _data(self, *names: str) -> str:
         return files.join(self.folder, "data", *names)

@@ -129,9 +129,8 @@ def tables(seed=0):
 
     commits = with_copies([fetch(pick(MESSAGES)) for _ in range(400)], lambda row: (row[0], row[1], row[-1]))
     pulls = with_copies([pull() for _ in range(150)], lambda row: (row[0], row[1], row[-1]))
-    audited = [
-        ("alfa", "commit", row[1], row[0]) for row in commits[:40]
-    ] + [("brio", "pull", row[1], row[0]) for row in pulls[:20]]
+    audited = [("alfa", "commit", nwo, event_id) for event_id, nwo, *_ in commits[:40]]
+    audited += [("brio", "pull", nwo, event_id) for event_id, nwo, *_ in pulls[:20]]
     return {
         **SETTINGS,
         "repos": with_copies([crawl() for _ in range(70)], lambda row: (row[0], row[-1])),

@@ -120,10 +120,8 @@ def test_forecasts_follow_the_trend_and_report_their_backtest(spark, input_dir):
     assert growing[-1] < lines["54", 1]["forecast"] < lines["54", 2]["forecast"] < 5 * 1.3**15
     assert lines["54", 1]["backtest_mae"] < lines["54", 1]["naive_mae"] / 2
     assert lines["51", 3]["low"] < lines["51", 3]["forecast"] == pytest.approx(7)
-    just_launched = lines["11", 1]
-    assert (
-        just_launched["month"], just_launched["forecast"], just_launched["high"]
-    ) == ("2025-07", pytest.approx(2), None)
+    just_launched = [lines["11", 1][name] for name in ("month", "forecast", "high")]
+    assert just_launched == ["2025-07", pytest.approx(2), None]
 
 
 def test_forecast_intervals_cover_about_their_share_of_held_out_months(spark, input_dir):

@@ -74,9 +74,8 @@ def test_deliveries_are_conformed_stacked_and_accounted_for(spark, deliveries, o
         ("brio", "o/a", at("2025-03-09T02:30")),
         ("cato", "o/c", at("2025-07-01")),
     ]
-    assert rows(
-        stacked.predictions, "agent", "predicted_naics", "confidence"
-    ) == [("alfa", "54", 0.8), ("brio", "51", None)]
+    predicted = rows(stacked.predictions, "agent", "predicted_naics", "confidence")
+    assert predicted == [("alfa", "54", 0.8), ("brio", "51", None)]
     assert partitions(output_dir / "predictions.parquet") == ["alfa", "brio"]
 
 
@@ -114,6 +113,12 @@ def test_a_file_that_is_not_parquet_fails_by_name(spark, input_dir):
         Inputs(spark, input_dir).repos.count()
 
 
+def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, input_dir):
+    (input_dir / "first_use.parquet/_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="first_use.parquet is unfinished"):
+        Inputs(spark, input_dir).first_use.count()
+
+
 def test_a_missing_table_fails_by_name(spark, input_dir):
     with pytest.raises(FileNotFoundError, match="repos.parquet"):
         Inputs(spark, input_dir).repos.count()

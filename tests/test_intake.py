@@ -62,9 +62,8 @@ def test_first_uses_are_written_in_the_form_that_reports_read(spark, awkward_dir
 def test_every_score_row_is_either_predicted_or_quarantined(spark, awkward_dir, output_dir):
     predicted = classification.scores_to_predictions(spark, awkward_dir, output_dir)
     quarantined = written(spark, output_dir, "quarantined_scores")
-    assert sorted(
-        rows(predicted, "nwo") + rows(quarantined, "nwo")
-    ) == rows(Inputs(spark, awkward_dir).sector_scores, "nwo")
+    scored = Inputs(spark, awkward_dir).sector_scores
+    assert sorted(rows(predicted, "nwo") + rows(quarantined, "nwo")) == rows(scored, "nwo")
     assert {"wrong_length", "not_finite"} <= {problem for (problem,) in rows(quarantined, "problem")}
 
 

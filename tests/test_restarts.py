@@ -105,6 +105,7 @@ def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, out
         "detections.parquet",
         "first_use.parquet",
         "predictions.parquet",
+        "series.parquet",
         "overview.csv",
         "industry_breakdown",
         "monthly_adoption",

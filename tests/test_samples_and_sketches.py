@@ -39,9 +39,8 @@ def test_a_small_population_is_sampled_whole(spark, awkward_dir, output_dir):
     detections = run_sql(awkward_dir, audits_sql.DETECTIONS_WITH_VERDICTS).drop("verdict")
     assert rows(audits.detection_audit_sample(spark, awkward_dir, output_dir).drop("population")) == rows(detections)
     candidates = run_sql(awkward_dir, evaluation_sql.BORDERLINE_CANDIDATES)
-    assert rows(
-        evaluation.borderline_review_sample(spark, awkward_dir, output_dir).drop("population")
-    ) == rows(candidates)
+    borderline = evaluation.borderline_review_sample(spark, awkward_dir, output_dir)
+    assert rows(borderline.drop("population")) == rows(candidates)
 
 
 def test_the_borderline_sample_is_unbiased_and_its_sheet_reads_back_unchanged(spark, input_dir, output_dir):

@@ -111,9 +111,8 @@ def test_the_median_is_exact(spark, monkeypatch, values_per_task):
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows_per_group(spark, limit):
     table = spark.range(4000).withColumn("kind", F.col("id") % 2)
-    assert rows(
-        top_per_group(table, ["kind"], ["id"], limit), "id", "rank"
-    ) == [(n, n // 2 + 1) for n in range(2 * limit)]
+    first = top_per_group(table, ["kind"], ["id"], limit)
+    assert rows(first, "id", "rank") == [(number, number // 2 + 1) for number in range(2 * limit)]
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 10**6])

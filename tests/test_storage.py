@@ -9,7 +9,7 @@ from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.outputs import SUPERSEDED, Outputs
 from sector_uptake.sources.stages import Stages
 from sector_uptake.sources.stored import Stored
-from tests.support import Stopped, rows, stop_at
+from tests.support import Stopped, read_report, rows, stop_at
 
 SCHEMA = "name string, amount bigint"
 
@@ -56,6 +56,7 @@ def test_many_batches_are_committed_in_order_and_applied_ones_skipped(spark, ope
     offered = [("x", 100, "c"), ("x", 1000, "b"), ("x", 10, "a")]
     open_table().apply_all(local_table(spark, offered, f"{SCHEMA}, batch string"))
     assert open_table().batches == ["b", "a", "c"]
+    assert rows(open_table().history("a", "b")) == [("x", 1, "b"), ("x", 10, "a")]
     assert rows(open_table().read()) == [("x", 111)]
 
 
@@ -69,6 +70,13 @@ def test_replaced_output_is_set_aside_and_other_files_are_untouched(spark, outpu
     assert (output_dir / "notes.txt").read_text() == "mine"
 
 
+def test_a_report_is_whole_and_in_order_whatever_the_sessions_file_limit(spark, output_dir):
+    table = spark.range(50, numPartitions=5).selectExpr("if(id % 2 = 0, 'alfa', 'brio') as agent", "id", "-id as place")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        Outputs(spark, output_dir).write_agent_reports("numbers", table, {"id": "No."}, ["place"])
+    assert read_report(output_dir, "numbers", "alfa") == [["No."], *[[str(number)] for number in range(48, -1, -2)]]
+
+
 def test_finished_stages_hold_only_while_the_inputs_are_the_same(spark, output_dir):
     ran = []
     for fingerprint in ("one", "one", "two", "one"):
