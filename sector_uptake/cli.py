@@ -76,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, nargs="+", help="folders with the tables; the first wins")
         command.add_argument("--output", required=True, help="folder for what the job writes")
         command.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")

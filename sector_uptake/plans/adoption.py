@@ -15,20 +15,32 @@ from sector_uptake.sources.outputs import OutputDir, Outputs
 
 
 def adoptions(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Attach the predicted industry and the month to every first use, and store the result by agent."""
+    """Store the row-level join of first uses and predictions, divided by agent.
+
+    The reports never need these rows, only their counts. The table is for tracing a figure back to
+    repositories.
+    """
     data = Inputs(spark, input_dir)
     rows = adoption_rows(data.first_use, data.predictions)
     return Outputs(spark, output_dir).write_table("adoptions", rows, ["agent"])
 
 
 def join_coverage(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show how many first uses and predictions find a partner, and so how many the reports leave out."""
+    """Account for the rows that the adoption join loses or multiplies.
+
+    A first use without a prediction silently drops out of every report, so check this after each
+    delivery.
+    """
     data = Inputs(spark, input_dir)
     return coverage(data.first_use, data.predictions)
 
 
 def cumulative_by_industry(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Count the repositories in each industry that had adopted each agent by the end of each month."""
+    """Build the study's main series: new and total adopters by agent, industry and month.
+
+    Each of an agent's codes has a row in each month in which the agent has any adoption, so totals
+    carry through a code's quiet months.
+    """
     data = Inputs(spark, input_dir)
     return series.cumulative_series(monthly_counts(data.first_use, data.predictions))
 
@@ -46,12 +58,19 @@ def industry_totals(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def top_industries(spark: SparkSession, input_dir: Folders, *, top: int = 5) -> DataFrame:
-    """List each agent's largest industries over the whole period."""
+    """Name the industries that lead for each agent, with the agent's total for comparison.
+
+    Only dated, coded adoptions count, as in the charts.
+    """
     data = Inputs(spark, input_dir)
     return reports.largest_industries(monthly_counts(data.first_use, data.predictions), data.sector_codes, top)
 
 
 def recent_months(spark: SparkSession, input_dir: Folders, *, months: int = 12) -> DataFrame:
-    """Give each agent's latest months with adoptions; the running totals include all earlier ones."""
+    """Show the tail of each agent's monthly curve.
+
+    Months without adoptions are passed over, and the running total still starts at the agent's first
+    month.
+    """
     data = Inputs(spark, input_dir)
     return reports.latest_months(reports.monthly_adoption(monthly_counts(data.first_use, data.predictions)), months)

@@ -33,7 +33,11 @@ def detection_audit_sample(
 
 
 def detection_precision(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give the share of audited detections that were confirmed, per agent."""
+    """Turn the audit verdicts into each agent's precision.
+
+    The latest finished audit of a detection decides. An agent whose audits are all pending has no
+    precision yet.
+    """
     return audits.precision(Inputs(spark, input_dir).detection_audits)
 
 
@@ -43,13 +47,20 @@ def audit_agreement(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def rule_yield(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show for each rule how much it finds, how much only it finds, and how its finds fare in audits."""
+    """Weigh up each detection rule, to decide which to keep.
+
+    A rule with few detections of its own and a low precision costs more than it brings.
+    """
     data = Inputs(spark, input_dir)
     return audits.yield_per_rule(match_rules(data.events, data.rules), data.rules, data.detection_audits)
 
 
 def unknown_coauthor_trailers(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Collect the co-author trailers that no rule knows, to find new agents and changed signatures."""
+    """Look for candidates for new rules among the co-authors named in commit messages.
+
+    A name that appears in many repositories within a short time is probably an agent, or a known one
+    under a new address.
+    """
     data = Inputs(spark, input_dir)
     return audits.unknown_trailers(data.commits, data.rules)
 
@@ -61,12 +72,20 @@ def missed_adopter_estimate(spark: SparkSession, input_dir: Folders) -> DataFram
 
 
 def false_detection_model(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Learn from audit verdicts which detections are false, and score all so that doubtful ones stand out."""
+    """Give every detection a probability of being real, so that audits can start with the doubtful ones.
+
+    The model learns from the verdicts so far. No detection is scored by a model that saw its own
+    verdict.
+    """
     data = Inputs(spark, input_dir)
     return false_detections.score_detections(data.events, data.rules, data.detection_audits)
 
 
 def unattributed_use_estimate(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Bound the agent use that leaves no signature, by scoring how much events look like attributed ones."""
+    """Gauge how many events agents wrote without signing them.
+
+    It rests on signed work having a recognisable style; read the figure together with ``auc``, which
+    says whether it has.
+    """
     data = Inputs(spark, input_dir)
     return unattributed.estimate(data.events, data.rules)

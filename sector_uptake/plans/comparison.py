@@ -11,12 +11,18 @@ from sector_uptake.sources.inputs import Folders, Inputs
 
 
 def sector_specialization(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show which sectors are over- or under-represented among each agent's adopters."""
+    """Compute location quotients: above 1, a sector favours this agent more than agents in general.
+
+    Only codes that are exactly a sector count.
+    """
     return comparison.specialization(_sector_counts(Inputs(spark, input_dir)))
 
 
 def sector_rank_agreement(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Measure how far any two agents agree in their ranking of the sectors."""
+    """Correlate the sector rankings of every two agents.
+
+    Agents are detected with different sensitivity, so their ranks compare better than their counts.
+    """
     data = Inputs(spark, input_dir)
     return comparison.rank_agreement(_sector_counts(data), data.sectors)
 
@@ -26,22 +32,35 @@ def _sector_counts(data: Inputs) -> DataFrame:
 
 
 def agent_overlap(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Count the repositories that any two agents share, which a sum of per-agent totals counts twice."""
+    """Measure for every two agents how many repositories use both.
+
+    Because of these, the agents' totals can't be added up to a number of repositories.
+    """
     return comparison.overlap(Inputs(spark, input_dir).first_use)
 
 
 def agent_succession(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show which agent repositories take up next after another, and how soon."""
+    """Follow the order in which repositories add agents, with the median wait between two.
+
+    A step says that another agent was added, not that the first was given up.
+    """
     return comparison.succession(Inputs(spark, input_dir).first_use)
 
 
 def owner_adoption(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Lift adoption from repositories to their owners, with each one's main industry and how many it spans."""
+    """Roll adopters up to the user or organisation that owns them.
+
+    One owner can have many repositories in many industries; ``main_code`` is the industry with most of
+    them.
+    """
     data = Inputs(spark, input_dir)
     return comparison.by_owner(data.first_use, data.predictions)
 
 
 def adopter_profile(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Profile each agent's adopters by programming language, stars and age at first use."""
+    """Describe what sort of repository takes up each agent: its language, popularity and age.
+
+    Each adopter counts once in each of the three dimensions, as ``(unknown)`` if the value is missing.
+    """
     data = Inputs(spark, input_dir)
     return comparison.profile(data.first_use, data.repos)

@@ -42,7 +42,11 @@ def collection_scope(
     start: date = STUDY_PERIOD.start,
     end: date = STUDY_PERIOD.end,
 ) -> DataFrame:
-    """Store the events of public repositories inside the period, and account for every row left out."""
+    """Cut the crawl down to what the study covers: public repositories, within the period.
+
+    The kept rows are stored whole. The result says how many rows were kept, and how many left out for
+    which reason.
+    """
     data, outputs, period = Inputs(spark, input_dir), Outputs(spark, output_dir), Period(start, end)
     outcomes = materialize(events.scope_outcomes(data.events, data.repos, period))
 
@@ -54,7 +58,10 @@ def collection_scope(
 
 
 def detect_commits(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Attribute commits to agents by co-author trailer, message pattern or bot author."""
+    """List the commits that carry an agent's signature, with the sorts of evidence found.
+
+    A commit signed by two agents is listed for both. Neither the period nor visibility is applied.
+    """
     data = Inputs(spark, input_dir)
     found = detections.describe_detections(match_rules({COMMIT: data.commits}, data.rules), data.rules)
     return found.select(*ATTRIBUTION_COLUMNS)
@@ -68,13 +75,20 @@ def detect_pull_requests(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def adopting_repos(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Select the study's repositories: the public ones with any event attributed to an agent."""
+    """List the public repositories in which any agent has left a trace, with their current metadata.
+
+    Every match counts here, even an undated one or one too weak to set a first use.
+    """
     data = Inputs(spark, input_dir)
     return detections.public_adopters(match_rules(data.events, data.rules), data.rules, data.repos)
 
 
 def detection_volume(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Count attributed commits, pull requests and repositories per agent, and overall without doubles."""
+    """Size up what detection found: commits, pull requests and repositories for each agent.
+
+    The line ``(all)`` counts what several agents share once, so it can be less than the sum of the
+    others.
+    """
     data = Inputs(spark, input_dir)
     return detections.volume(match_rules(data.events, data.rules), data.rules)
 
@@ -87,6 +101,10 @@ def approx_unique_repos(spark: SparkSession, input_dir: Folders, output_dir: Out
 
 
 def approx_heavy_repos(spark: SparkSession, input_dir: Folders, *, share: float = 0.01) -> DataFrame:
-    """Find the few repositories that supply so many of an agent's commits that they could distort usage."""
+    """Spot repositories that alone account for ``share`` or more of an agent's matching commit rows.
+
+    One automated repository can dominate any figure that counts commits. A sketch finds them without a
+    count per repository.
+    """
     data = Inputs(spark, input_dir)
     return detections.heavy_repos(with_matched_agents(data.commits, COMMIT, data.rules), share)

@@ -17,17 +17,26 @@ from sector_uptake.sources.outputs import OutputDir, Outputs
 
 
 def classifier_metrics(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give accuracy, macro F1 and weighted F1 on the held-out test labels."""
+    """Sum up the predictions' quality in one row, measured against the test labels.
+
+    Macro F1 treats all sectors alike, so it exposes weakness in rare ones that accuracy hides.
+    """
     return evaluation.overall(_verified(spark, input_dir, evaluation.TEST))
 
 
 def per_sector_metrics(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give each sector's precision, recall and F1 on the held-out test labels."""
+    """Break the test results down by code, to see which sectors' figures to trust.
+
+    Low recall means that a sector is undercounted, and low precision that it is padded by others.
+    """
     return evaluation.per_class(_verified(spark, input_dir, evaluation.TEST))
 
 
 def sector_confusion(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show which industries are mistaken for which, on the held-out test labels."""
+    """Cross-tabulate true against predicted codes for the test labels.
+
+    The mean confidence of a cell tells whether a threshold would remove that mistake.
+    """
     return evaluation.confusion(_verified(spark, input_dir, evaluation.TEST))
 
 
@@ -47,30 +56,46 @@ def _verified(spark: SparkSession, input_dir: Folders, label_set: str) -> DataFr
 
 
 def metadata_quality_effect(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show how confidence and accuracy depend on having a description, topics and a README."""
+    """Measure what missing metadata costs the model.
+
+    Repositories are grouped by which of description, topics and README they have. Accuracy uses the
+    labels outside the training set.
+    """
     data = Inputs(spark, input_dir)
     labels = evaluation.labels_outside_training(data.sector_labels)
     return evaluation.by_metadata_quality(data.predictions, data.repos, labels)
 
 
 def ambiguous_sector_pairs(spark: SparkSession, input_dir: Folders, *, margin: float = 0.1) -> DataFrame:
-    """Find the pairs of industries between which the model's raw scores most often can't decide."""
+    """Count near ties between a repository's best and second-best sector.
+
+    Sectors that are often within ``margin`` of each other may be better reported together.
+    """
     data = Inputs(spark, input_dir)
     return predictions.close_calls(data.sector_scores, data.sectors, margin)
 
 
 def confidence_histogram(spark: SparkSession, input_dir: Folders, *, bins: int = 10) -> DataFrame:
-    """Give the distribution of confidence per agent and industry."""
+    """Bin the confidences of each agent and code, ready to draw.
+
+    Values outside 0 to 1 are left out.
+    """
     return confidence.histogram(Inputs(spark, input_dir).predictions, bins)
 
 
 def approx_confidence_quantiles(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Estimate the median and spread of confidence per agent and industry in a single pass."""
+    """Sketch the 10th, 50th and 90th percentile of confidence for each agent and code.
+
+    It takes one pass, where an exact median takes at least two.
+    """
     return confidence.approximate_quantiles(Inputs(spark, input_dir).predictions)
 
 
 def review_flags(spark: SparkSession, input_dir: Folders, *, below: float = REVIEW_BELOW) -> DataFrame:
-    """Flag low-confidence predictions for review, dropping nothing."""
+    """Mark the predictions that are too unsure to use without a look by a person.
+
+    Every row is returned. One without a confidence isn't marked.
+    """
     return Inputs(spark, input_dir).predictions.select(
         "agent",
         "nwo",

@@ -50,7 +50,11 @@ def _load_report(spark: SparkSession, loaded: dict[str, deliveries.Delivered], a
 
 
 def conform_legacy_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Bring old first-use deliveries to the current names and UTC instants; quarantine unreadable dates."""
+    """Translate deliveries in the old format, with text dates, into today's first-use rows.
+
+    Rows whose date can't be read are counted and quarantined rather than guessed at. The result has
+    every row, with its raw text and status.
+    """
     outputs = Outputs(spark, output_dir)
     rows = materialize(first_use.conform_legacy(Inputs(spark, input_dir).legacy_first_use))
     usable = rows.where("status != 'unreadable'").select(*schemas.FIRST_USE.columns)

@@ -32,9 +32,10 @@ REFRESH_LOG = Stored("refresh_log", "agent string, inserted bigint, moved_earlie
 
 
 def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Merge the legacy deliveries into the stored first uses, keeping the earliest date of each.
+    """Fold the old deliveries into the stored first uses; where both know a repository, the earlier date wins.
 
-    The store starts as the delivered first uses. Only changed rows are written, in one commit.
+    The store starts as the delivered first uses. Only changed rows are written, in one commit, so a
+    stop leaves either the old table or the new.
     """
     data = Inputs(spark, input_dir)
     store = Outputs(spark, output_dir).stored(MERGED_FIRST_USE)
@@ -67,9 +68,10 @@ def repo_snapshot_upsert(
 def incremental_first_use_refresh(
     spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, through: str | None = None
 ) -> DataFrame:
-    """Update stored first uses and monthly counts from new months of crawling only, and log what changed.
+    """Bring the stored first uses and their monthly counts up to date without rereading old crawls.
 
-    It can run at any time of the month. ``through`` (``YYYY-MM``) leaves later months for another run.
+    The result is the history of what each crawl month changed. The job can run at any time of the
+    month; ``through`` (``YYYY-MM``) leaves later months for another run.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     recorded = outputs.stored(REFRESH_CHANGES)
@@ -115,7 +117,11 @@ def snapshot_restatement(spark: SparkSession, input_dir: Folders, *, cutoff: dat
 
 
 def first_use_reconciliation(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Compare each delivered first-use date with the one that the crawled events support."""
+    """Check the delivered first uses against our own detection.
+
+    The two come from separate collectors. Each repository gets both dates and a status that says
+    whether a monthly figure would differ.
+    """
     data = Inputs(spark, input_dir)
     return first_use.reconcile(data.first_use, match_rules(data.events, dating_rules(data.rules)))
 

@@ -62,7 +62,11 @@ def series_as_of(
     month: str = "2025-09",
     documents_dir: str | None = None,
 ) -> DataFrame:
-    """Cut published or freshly exported series documents at a month, as the dashboard's slider does."""
+    """Wind the series documents back to a month, to see what the dashboard's slider shows there.
+
+    It reads the documents in ``documents_dir``, or else exports fresh ones. Industries that start later
+    are listed with zeros.
+    """
     return series.cut_at(_documents(spark, input_dir, output_dir, documents_dir), month)
 
 

@@ -49,13 +49,20 @@ CONFIDENCE_HEADERS = {
 def summary_reports_job(
     spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, confidence_above: float | None = None
 ) -> DataFrame:
-    """Write all four kinds of report for the listed agents, and return the overview."""
+    """Publish the study's CSV tables from one count of the adoptions; the result is the overview.
+
+    Only listed agents appear. One that lacks first uses or predictions is logged and left out, so a
+    late delivery doesn't hold up the others.
+    """
     data = Inputs(spark, input_dir)
     return write_summary(Outputs(spark, output_dir), data, *count_listed_agents(data, confidence_above))
 
 
 def industry_breakdown_report(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Report the count, share and label of each industry among an agent's adopters, largest first."""
+    """Publish a ranked table of the industries that each agent's adopters belong to.
+
+    Undated adoptions count and uncoded ones don't. A code without a report label shows as Unknown.
+    """
     data = Inputs(spark, input_dir)
     table = materialize(
         reports.industry_breakdown(industry_counts(data.first_use, data.predictions), data.sector_codes)
@@ -65,7 +72,10 @@ def industry_breakdown_report(spark: SparkSession, input_dir: Folders, output_di
 
 
 def monthly_adoption_report(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Report each agent's new and cumulative adopters by month."""
+    """Publish each agent's growth curve: newcomers per month and their running total.
+
+    Every dated adoption counts, with or without a code. A month without any has no line.
+    """
     data = Inputs(spark, input_dir)
     table = materialize(reports.monthly_adoption(monthly_counts(data.first_use, data.predictions)))
     _write_monthly(Outputs(spark, output_dir), table)
@@ -73,7 +83,11 @@ def monthly_adoption_report(spark: SparkSession, input_dir: Folders, output_dir:
 
 
 def confidence_stats_report(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Report exact statistics of the model's confidence for every agent that has any."""
+    """Publish how sure the sector model was, summarised per agent.
+
+    All delivered confidences count, also those of repositories without a first use. An agent that has
+    none is logged and gets no file.
+    """
     return _write_confidence(Outputs(spark, output_dir), Inputs(spark, input_dir).predictions)
 
 

@@ -13,33 +13,48 @@ from sector_uptake.sources.inputs import Folders, Inputs
 
 
 def high_precision_breakdown(spark: SparkSession, input_dir: Folders, *, above: float = 0.7) -> DataFrame:
-    """Break adopters down by industry using confident predictions only, beside the unfiltered counts."""
+    """Rank the industries again with only the predictions whose confidence is ``above`` a limit.
+
+    ``all_count`` shows how much of each industry the limit removes.
+    """
     data = Inputs(spark, input_dir)
     return sensitivity.confident_breakdown(data.first_use, data.predictions, above)
 
 
 def ranking_sensitivity(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show whether industry ranks and shares hold as the confidence filter gets stricter."""
+    """Repeat the industry ranking at each confidence threshold from 0.5 to 0.9.
+
+    An industry that falls away from its ``base_rank`` owes its place to unsure predictions.
+    """
     data = Inputs(spark, input_dir)
     return sensitivity.rankings_by_threshold(data.first_use, data.predictions)
 
 
 def model_change_impact(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show how industry counts would shift if the raw scores' model replaced the delivered predictions."""
+    """Preview a switch from the delivered predictions to the model behind ``sector_scores``.
+
+    Only adoptions that both models cover are compared, so old and new counts have the same total.
+    """
     data = Inputs(spark, input_dir)
     rescored = predictions.from_scores(data.sector_scores, data.sectors)
     return sensitivity.counts_under_both_models(data.first_use, data.predictions, rescored)
 
 
 def expected_sector_counts(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Count monthly adopters with each spread over the sectors by probability instead of given to one."""
+    """Count adopters fractionally, each sector getting its probability of a repository.
+
+    Giving each to its likeliest sector favours the large ones; ``top_repos`` shows by how much.
+    """
     data = Inputs(spark, input_dir)
     scored = predictions.from_scores(data.sector_scores, data.sectors)
     return sensitivity.expected_counts(data.first_use, scored, data.sectors)
 
 
 def intensity_weighted_breakdown(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Weigh industry shares by how much each repository uses an agent, beside the plain shares."""
+    """Set each industry's share of an agent's repositories against its share of the agent's activity.
+
+    The main reports count a single trial the same as daily use. This shows where that matters.
+    """
     data = Inputs(spark, input_dir)
     found = detections.distinct_detections(match_rules(data.events, data.rules))
     return sensitivity.weighted_by_use(found, data.predictions)
@@ -48,14 +63,21 @@ def intensity_weighted_breakdown(spark: SparkSession, input_dir: Folders) -> Dat
 def sector_share_intervals(
     spark: SparkSession, input_dir: Folders, *, resamples: int = shares.RESAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Put bootstrap intervals on each sector's share and rank, to show which differences are real."""
+    """Attach 95% bootstrap intervals to every sector's share and rank.
+
+    Where rank intervals overlap, the order of two sectors may be chance.
+    """
     data = Inputs(spark, input_dir)
     counts = only_sectors(industry_counts(data.first_use, data.predictions), data.sector_codes)
     return shares.bootstrap_intervals(counts, resamples, seed)
 
 
 def corrected_sector_shares(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Correct each agent's sector shares for the mistakes that the model is known to make."""
+    """Estimate the true sector shares behind the predicted ones.
+
+    The labels outside the training set show where the model misplaces repositories, and that mixing is
+    undone.
+    """
     data = Inputs(spark, input_dir)
     labels = evaluation.labels_outside_training(data.sector_labels)
     return shares.corrected_shares(data.predictions, labels, data.sectors)

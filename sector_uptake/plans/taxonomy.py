@@ -18,25 +18,37 @@ CODES_IN_WARNING = 100
 
 
 def taxonomy_usage(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """List all codes, marked as primary codes and sectors, with how often the predictions use each."""
+    """Print the code list together with how much of the predictions each code carries.
+
+    Unused codes are listed too. A range and its members are counted apart.
+    """
     data = Inputs(spark, input_dir)
     return taxonomy.usage(data.sector_codes, data.predictions)
 
 
 def normalize_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Bring every predicted code to its two-digit or range form."""
+    """Shorten detailed codes such as 541511 to their sector digits, row by row.
+
+    Padding is removed and ranges stay. The outcome isn't checked against the taxonomy.
+    """
     rows = Inputs(spark, input_dir).predictions
     return rows.select(*CODED_ROW, normalize_code("predicted_naics").alias("normalized_code"))
 
 
 def validate_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Mark each predicted code as known or not, forgiving only white space around it."""
+    """Tell for each prediction whether its code exists, and if so under which title.
+
+    Padding is overlooked, but a code that would first need shortening is invalid.
+    """
     data = Inputs(spark, input_dir)
     return taxonomy.with_validity(data.predictions.select(*CODED_ROW), data.sector_codes, "predicted_naics")
 
 
 def describe_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Add the full industry title to every prediction, and warn of the codes that have none."""
+    """Put the taxonomy's title beside each prediction's code.
+
+    The lookup is exact. Rows without a title stay, and a warning names their codes.
+    """
     data = Inputs(spark, input_dir)
     described = taxonomy.with_titles(data.predictions.select(*CODED_ROW), data.sector_codes, "predicted_naics")
     _warn_of_unmapped(described.where("naics_description is null"))
@@ -53,7 +65,10 @@ def _warn_of_unmapped(rows: DataFrame) -> None:
 
 
 def unmapped_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Report the predicted codes that the taxonomy doesn't know, and how many rows carry each."""
+    """Tally the codes that reports will show without a title, so that they can be raised with the supplier.
+
+    Null, empty and padded codes are each a line of their own.
+    """
     data = Inputs(spark, input_dir)
     return taxonomy.unmapped(data.predictions, data.sector_codes)
 
@@ -65,11 +80,17 @@ def consolidated_sector_breakdown(spark: SparkSession, input_dir: Folders) -> Da
 
 
 def prediction_conflicts(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Find the repositories that the deliveries place in more than one industry."""
+    """List repositories on whose industry the predictions contradict each other.
+
+    Such a repository is counted under different industries for different agents, or twice for one.
+    """
     return predictions.conflicts(Inputs(spark, input_dir).predictions)
 
 
 def top_topics_by_sector(spark: SparkSession, input_dir: Folders, *, top: int = 10) -> DataFrame:
-    """List the commonest repository topics of each predicted sector, to see what it holds."""
+    """Characterise each sector by the topics that most of its repositories carry.
+
+    It is a quick check that the model's sectors mean what their titles say.
+    """
     data = Inputs(spark, input_dir)
     return predictions.top_topics(data.predictions, data.sector_codes, top)

@@ -15,7 +15,10 @@ from sector_uptake.sources.inputs import Folders, Inputs
 
 
 def sector_growth(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give each industry's month-on-month growth and acceleration, to see which are speeding up."""
+    """Take first and second differences of each industry's monthly newcomers.
+
+    Unlike the main series it has every calendar month, so that a difference always spans one month.
+    """
     data = Inputs(spark, input_dir)
     return trends.growth(monthly_counts(data.first_use, data.predictions))
 
@@ -29,7 +32,11 @@ def launch_aligned_adoption(spark: SparkSession, input_dir: Folders) -> DataFram
 def sector_penetration(
     spark: SparkSession, input_dir: Folders, *, start: date = STUDY_PERIOD.start, end: date = STUDY_PERIOD.end
 ) -> DataFrame:
-    """Give the share of each industry's public repositories that had adopted any agent, month by month."""
+    """Relate adopters to the size of their industry, which plain counts don't.
+
+    The base is all public repositories with usable scores. Each counts once, from its first use of any
+    agent.
+    """
     data = Inputs(spark, input_dir)
     scored = predictions.from_scores(data.sector_scores, data.sectors)
     return trends.penetration(data.first_use, data.repos, scored, Period(start, end))
@@ -45,12 +52,19 @@ def time_to_adoption(
 
 
 def adoption_curve_fit(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Fit an S-curve to each sector's cumulative adoption, giving its speed, turning point and ceiling."""
+    """Summarise each sector's growth as a logistic curve: ``rate``, ``midpoint`` and ``ceiling``.
+
+    It needs 30 adoptions in six different months. A ceiling at ten times today's count means that no
+    limit is in sight.
+    """
     data = Inputs(spark, input_dir)
     return curves.fit_curves(only_sectors(monthly_counts(data.first_use, data.predictions), data.sector_codes))
 
 
 def adoption_forecast(spark: SparkSession, input_dir: Folders, *, months: int = 3, coverage: float = 0.8) -> DataFrame:
-    """Forecast the coming months' new adopters per agent and industry, with intervals and a backtest."""
+    """Project each industry's newcomers a few ``months`` ahead.
+
+    The interval aims at ``coverage``. Trust a line only where ``backtest_mae`` is below ``naive_mae``.
+    """
     data = Inputs(spark, input_dir)
     return forecast.forecast(monthly_counts(data.first_use, data.predictions), data.agents, months, coverage)

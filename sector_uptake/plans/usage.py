@@ -14,7 +14,10 @@ from sector_uptake.sources.rules import COMMIT, dating_rules
 
 
 def usage_intensity(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Show how much of each repository's committing since its first use is attributed to the agent."""
+    """Measure how heavily each repository relies on an agent once it has started.
+
+    ``agent_share`` compares the agent's commits with all commits from its first one on.
+    """
     data = Inputs(spark, input_dir)
     return usage.intensity(data.commits, data.rules)
 
@@ -22,24 +25,37 @@ def usage_intensity(spark: SparkSession, input_dir: Folders) -> DataFrame:
 def retention_cohorts(
     spark: SparkSession, input_dir: Folders, *, start: date = STUDY_PERIOD.start, end: date = STUDY_PERIOD.end
 ) -> DataFrame:
-    """Tell one-time from lasting use: the share of each month's adopters still active in later months."""
+    """Track each month's newcomers through the following months, to see whether they stay.
+
+    A repository is active in a month if any of its events then matches one of the agent's rules.
+    """
     data = Inputs(spark, input_dir)
     return usage.retention(match_rules(data.events, data.rules), Period(start, end))
 
 
 def activity_around_adoption(spark: SparkSession, input_dir: Folders, *, weeks: int = 12) -> DataFrame:
-    """Count adopters' commits in the weeks before and after their first use of an agent."""
+    """Line adopters up on their first use, and count their commits week by week on either side.
+
+    All commits count, not just the agent's. It describes a change in activity and doesn't prove its
+    cause.
+    """
     data = Inputs(spark, input_dir)
     return usage.around_adoption(data.first_use, data.commits, weeks)
 
 
 def fork_families(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Group repositories that share commit history, to tell forks and mirrors from independent adopters."""
+    """Connect repositories that hold the same commit, directly or through others.
+
+    A fork inherits its parent's signed commits, and would otherwise pass for another adopter.
+    """
     return forks.families(Inputs(spark, input_dir).commits)
 
 
 def fork_adjusted_adoption(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give the monthly adoption curve with each family of forks counted once, beside the plain count."""
+    """Show how much of each month's adoption is only copied history.
+
+    A family of forks adopts once, in the month of its earliest member.
+    """
     data = Inputs(spark, input_dir)
     dated = first_use.from_matches(match_rules({COMMIT: data.commits}, dating_rules(data.rules)))
     return forks.monthly_by_family(dated, data.commits)

@@ -41,7 +41,10 @@ def stream_sector_counts(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the monthly counts by industry current as first uses arrive; the predictions are fixed."""
+    """Add arriving first uses to stored counts per agent, month and code.
+
+    The predictions are those present when the job starts. A month is never closed to late rows.
+    """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     predictions = data.predictions
     table = outputs.stored(SECTOR_COUNTS)
@@ -65,7 +68,7 @@ def stream_adoption_match(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Pair first uses with predictions while both are still arriving, whichever comes first.
+    """Append an adoption as soon as both its first use and its prediction have been delivered.
 
     A stream-stream join would keep every row of a much repeated name in one task's state. Here the
     arrivals are counted and stored, and each batch appends the pairs that involve one of its rows.

@@ -62,7 +62,10 @@ def stream_detections(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Attribute events to agents as they are crawled, appending each detection exactly once."""
+    """Append each new detection to a stored table while the crawl runs.
+
+    An event that is fetched again, however much later, isn't appended twice.
+    """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     found = running.first_sightings(match_rules(_events(data, files_per_batch), data.rules).select(*DETECTION_COLUMNS))
     table = outputs.stored(DETECTIONS)
@@ -78,7 +81,10 @@ def stream_first_use(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep every repository's first use of each agent current; a late event can still move it back."""
+    """Maintain the earliest dated event of each agent and repository while the crawl runs.
+
+    History is often crawled after the present, so a stored date can still move back.
+    """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     matches = match_rules(_events(data, files_per_batch), dating_rules(data.rules))
     firsts = _earliest_event(matches.where("ts is not null").withColumnRenamed("ts", "first_use_date"))
@@ -103,9 +109,10 @@ def stream_daily_activity(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep daily counts of attributed commits and their repositories; set late or misdated rows aside.
+    """Maintain each agent's commits and repositories per day while the crawl runs.
 
-    A row is timely by its own two clocks, so one with a date far in the future makes no other late.
+    A row counts if it was fetched within ``timely_hours`` of its own time. Other matching rows go to
+    ``untimely_commits``, and one with a date far in the future makes no other late.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     commits = data.read_stream(schemas.COMMITS, files_per_batch)
@@ -137,10 +144,10 @@ def stream_usage_spells(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Group each repository's attributed commits into spells of use; a late commit can merge two.
+    """Maintain the stretches in which a repository used an agent with no pause over ``pause_hours``.
 
-    A batch updates the small tallies of ``operators.spells`` and rebuilds from them the spells of
-    the repositories that it touches. Earlier commits are never read again.
+    A batch updates small tallies and rebuilds from them the spells of the repositories that it touches,
+    so a late commit can join two spells. Earlier commits are never read again.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     matches = match_rules({COMMIT: data.read_stream(schemas.COMMITS, files_per_batch)}, data.rules)

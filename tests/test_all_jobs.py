@@ -4,6 +4,7 @@ import importlib
 import inspect
 from collections import namedtuple
 from concurrent.futures import ThreadPoolExecutor, wait
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +61,13 @@ def test_plan_has_no_cross_join_or_row_wise_python(study, name):
     else:
         _, plan = study.outcomes[name].result()
         assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+def test_the_catalogue_has_each_jobs_description_and_columns(study):
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        entry = catalogue.split(f"### {name}\n")[1].split("\n#")[0]
+        assert inspect.getdoc(job).replace("``", "`") in entry
+        if not study.outcomes[name].exception():
+            columns = ", ".join(f"`{column}`" for column in study.outcomes[name].result()[0].column_names)
+            assert f"- Returns: {columns}\n" in entry
