@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.operators.groups import sum_if
-from sector_uptake.operators.joins import equi_join, skew_safe_join
+from sector_uptake.operators.joins import equi_join, hash_if_it_fits, skew_safe_join
 from sector_uptake.session import deal_out
 
 # The most varied column leads, because Spark's sorts are fast only where the first key decides.
@@ -43,7 +43,7 @@ def repo_counts(first_use: DataFrame, predictions: DataFrame, **by: Column) -> D
 def _counted_pairs(
     first_use: DataFrame, predictions: DataFrame, of_use: dict[str, Column], of_prediction: dict[str, Column]
 ) -> DataFrame:
-    uses = _tally(first_use.withColumns(of_use), [*of_use], "_uses")
+    uses = hash_if_it_fits(_tally(first_use.withColumns(of_use), [*of_use], "_uses"))
     coded = predictions.withColumns({"code": F.col("predicted_naics"), **of_prediction})
     pairs = equi_join(uses, _tally(coded, ["code", *of_prediction], "_predictions"), REPO_KEY, match_nulls=True)
     return pairs.selectExpr(*REPO_KEY, *of_use, "code", *of_prediction, "_uses * _predictions as repo_count")

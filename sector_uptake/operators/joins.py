@@ -9,18 +9,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.session import task_count
 from sector_uptake.sources.frames import local_table
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
+MAX_HASHED_BYTES_PER_TASK = 4 * 1024 * 1024
 ROWS_PER_SLICE = 500_000
 SAMPLED_PER_SLICE = 100
 MAX_HOT_KEYS = 50_000
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size in Spark's statistics, which go back to the sizes of the files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's statistics, which go back to file sizes, show a table to be small."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_BROADCAST_BYTES
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -28,6 +34,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def hash_if_it_fits(table: DataFrame) -> DataFrame:
+    """Mark a table without hot keys to be joined by hashing, if each task's part of it is small.
+
+    Between sides of like size this beats both sorting and broadcasting. A hash table can't spill,
+    so beyond the limit the choice stays with Spark.
+    """
+    fits = estimated_bytes(table) <= MAX_HASHED_BYTES_PER_TASK * task_count(table.sparkSession)
+    return table.hint("shuffle_hash") if fits else table
+
+
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sector_uptake.functions.codes import without_nan
 from sector_uptake.operators import confidence, reports
@@ -54,8 +53,14 @@ def summary_reports_job(
     Only listed agents appear. One that lacks first uses or predictions is logged and left out, so a
     late delivery doesn't hold up the others.
     """
-    data = Inputs(spark, input_dir)
-    return write_summary(Outputs(spark, output_dir), data, *count_listed_agents(data, confidence_above))
+    data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    predictions = data.of_listed_agents(data.predictions)
+    overview, _ = run_together(
+        spark,
+        lambda: write_adoption_reports(outputs, data, *count_listed_agents(data, confidence_above)),
+        lambda: write_confidence_reports(outputs, predictions),
+    )
+    return overview
 
 
 def industry_breakdown_report(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
@@ -88,7 +93,7 @@ def confidence_stats_report(spark: SparkSession, input_dir: Folders, output_dir:
     All delivered confidences count, also those of repositories without a first use. An agent that has
     none is logged and gets no file.
     """
-    return _write_confidence(Outputs(spark, output_dir), Inputs(spark, input_dir).predictions)
+    return write_confidence_reports(Outputs(spark, output_dir), Inputs(spark, input_dir).predictions)
 
 
 def count_listed_agents(data: Inputs, confidence_above: float | None = None) -> tuple[DataFrame, DataFrame]:
@@ -97,8 +102,7 @@ def count_listed_agents(data: Inputs, confidence_above: float | None = None) ->
     An agent that lacks either input is reported. It has no adoptions, so it drops out of the counts.
     With ``confidence_above``, only predictions strictly above it make adoptions.
     """
-    listed = F.col("agent").isin(data.agent_names)
-    first_use, predictions = data.first_use.where(listed), data.predictions.where(listed)
+    first_use, predictions = data.of_listed_agents(data.first_use), data.of_listed_agents(data.predictions)
     sizes = reports.input_sizes(first_use, predictions)
     if confidence_above is not None:
         predictions = predictions.where(without_nan("confidence") > confidence_above)
@@ -111,12 +115,11 @@ def count_listed_agents(data: Inputs, confidence_above: float | None = None) ->
     return counts, local_table(data.spark, size_rows, sizes.schema)
 
 
-def write_summary(outputs: Outputs, data: Inputs, counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Write the four kinds of report from counted adoptions, and return the overview."""
+def write_adoption_reports(outputs: Outputs, data: Inputs, counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Write the three kinds of report that follow from counted adoptions, and return the overview."""
     overview = reports.overview(counts, sizes, data.agents, data.sector_codes)
     run_together(
         data.spark,
-        lambda: _write_confidence(outputs, data.predictions.where(F.col("agent").isin(data.agent_names))),
         lambda: outputs.write_report("overview", overview, OVERVIEW_HEADERS),
         lambda: _write_breakdown(outputs, reports.industry_breakdown(counts, data.sector_codes)),
         lambda: _write_monthly(outputs, reports.monthly_adoption(counts)),
@@ -132,7 +135,9 @@ def _write_monthly(outputs: Outputs, table: DataFrame) -> None:
     outputs.write_agent_reports("monthly_adoption", table, MONTHLY_HEADERS, ["month"])
 
 
-def _write_confidence(outputs: Outputs, predictions: DataFrame) -> DataFrame:
+def write_confidence_reports(outputs: Outputs, predictions: DataFrame) -> DataFrame:
+    """Write and return the confidence statistics, and warn of agents that have none."""
+
     def write() -> DataFrame:
         table = materialize(confidence.exact_statistics(predictions))
         outputs.write_agent_reports("confidence_stats", table, CONFIDENCE_HEADERS)

@@ -64,12 +64,16 @@ def full_study_run(
         counts = monthly_counts(study.first_use, study.predictions)
         outputs.write_table("series", series.cumulative_series(counts).drop("rank"))
 
+    def report_confidence() -> None:
+        reports.write_confidence_reports(outputs, study.of_listed_agents(study.predictions))
+
     stages.run("detections", lambda: outputs.write_table("detections", matches))
     stages.run("first_use", date_first_uses)
     stages.run("predictions", assign_sectors)
     run_together(
         spark,
         lambda: stages.run("series", count_series),
+        lambda: stages.run("confidence", report_confidence),
         lambda: stages.run("reports", lambda: _publish(outputs, study)),
     )
     return outputs.read_table("series", as_struct(SERIES_SCHEMA))
@@ -86,7 +90,7 @@ def _publish(outputs: Outputs, study: Inputs) -> None:
     sector_codes = study.sector_codes
     run_together(
         outputs.spark,
-        lambda: reports.write_summary(outputs, study, counts, sizes),
+        lambda: reports.write_adoption_reports(outputs, study, counts, sizes),
         lambda: publishing.write_charts(outputs, counts, sector_codes),
         lambda: publishing.export_series(outputs, counts, sector_codes, study.agent_names),
     )

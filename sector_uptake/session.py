@@ -90,9 +90,14 @@ def materialize_step(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(files.literal_glob(path))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal_out(table: DataFrame) -> DataFrame:
     """Spread rows evenly over the cluster ahead of a step that costs far more than their bytes suggest."""
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return table.repartition(task_count(table.sparkSession))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -72,6 +72,9 @@ class Inputs:
     def agent_names(self) -> list[str]:
         return sorted(row.agent for row in settings_rows(self.agents, "agents"))
 
+    def of_listed_agents(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("agent").isin(self.agent_names))
+
     @cached_property
     def sector_codes(self) -> DataFrame:
         """The taxonomy. Without such a table, the standard NAICS one."""

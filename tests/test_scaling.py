@@ -56,6 +56,12 @@ def test_only_checked_small_tables_are_broadcast(spark):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+def test_only_a_table_that_fits_its_tasks_is_hashed(spark):
+    huge = spark.range(10**10)
+    plans = [plan_of(spark, huge.join(joins.hash_if_it_fits(spark.range(size)), "id")) for size in (10**6, 10**10)]
+    assert ["ShuffledHashJoin" in plan for plan in plans] == [True, False]
+
+
 @pytest.mark.parametrize(("limit", "kept"), [(2, 2), (1, 10)])
 def test_a_large_table_is_thinned_out_only_by_a_short_list(spark, everything_is_large, monkeypatch, limit, kept):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
