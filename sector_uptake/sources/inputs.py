@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sector_uptake.session import materialize
 from sector_uptake.sources import deliveries, files, schemas
@@ -33,7 +34,7 @@ class Inputs:
 
     def find(self, table: schemas.Table) -> str | None:
         """The table's path, if any of the folders holds it."""
-        paths = (files.join(folder, f"{table.name}.parquet") for folder in self.folders)
+        paths = (table.path_in(folder) for folder in self.folders)
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def read(self, table: schemas.Table) -> DataFrame:
@@ -41,13 +42,13 @@ class Inputs:
         path = self._require(table)
         if files.is_unfinished(self.spark, path):
             raise FileNotFoundError(f"{path} is unfinished: the job that writes it is running or was stopped")
-        reader = self.spark.read.schema(table.schema_at(self.spark, path))
+        reader = self.spark.read.schema(self._read_schema(table, path))
         return table.conform(reader.parquet(files.literal_glob(path)), path)
 
     def read_stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now and gains later."""
         path = self._require(table)
-        reader = self.spark.readStream.schema(table.schema_at(self.spark, path))
+        reader = self.spark.readStream.schema(self._read_schema(table, path))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern, but not a single file.
@@ -138,10 +139,19 @@ class Inputs:
         return self.read(schemas.DETECTION_AUDITS)
 
     def _stacked_or_delivered(self, source: deliveries.DeliverySource) -> DataFrame:
-        if not self.find(source.table) and source.find(self.spark, self.folders):
-            return source.load(self.spark, self.folders).rows
+        for folder in self.folders:
+            if files.exists(self.spark, source.table.path_in(folder)):
+                break
+            if source.find(self.spark, [folder]):
+                return source.load(self.spark, self.folders).rows
         return self.read(source.table)
 
+    def _read_schema(self, table: schemas.Table, path: str) -> T.StructType:
+        """The stored columns, and the optional ones in any case: other files than the first may have them."""
+        stored = table.schema_at(self.spark, path)
+        absent = [table.schema[name] for name in table.optional if name not in stored.names]
+        return T.StructType([*stored, *absent])
+
     def _require(self, table: schemas.Table) -> str:
         path = self.find(table)
         if path is None:

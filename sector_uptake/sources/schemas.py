@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.functions.dates import to_instant
+from sector_uptake.sources import files
 from sector_uptake.sources.footers import stored_schema
 
 TEXT = T.StringType()
@@ -37,6 +38,9 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
+    def path_in(self, folder: str) -> str:
+        return files.join(folder, f"{self.name}.parquet")
+
     def schema_at(self, spark: SparkSession, path: str) -> T.StructType:
         """The schema to read ``path`` with: the declared columns that it has, as it names and stores them.
 

@@ -132,6 +132,20 @@ def test_the_first_folder_with_a_table_supplies_it(spark, tmp_path):
     assert data.agent_names == ["alfa", "brio", "cato"]
 
 
+def test_folder_order_also_decides_between_deliveries_and_a_table(spark, deliveries, tmp_path):
+    stacked = write_tables(tmp_path / "stacked", predictions=[("o/a", "cato", "92")])
+    assert rows(Inputs(spark, [deliveries, stacked]).predictions, "agent") == [("alfa",), ("brio",)]
+    assert rows(Inputs(spark, [stacked, deliveries]).predictions, "agent") == [("cato",)]
+
+
+@pytest.mark.parametrize(("scored", "unscored"), [("alfa", "brio"), ("brio", "alfa")])
+def test_an_optional_column_is_read_from_the_files_that_have_it(spark, input_dir, scored, unscored):
+    columns = {"nwo": ["o/a"], "predicted_naics": ["54"]}
+    deliver(input_dir, f"predictions.parquet/agent={scored}/part.parquet", **columns, confidence=[0.9])
+    deliver(input_dir, f"predictions.parquet/agent={unscored}/part.parquet", **columns)
+    assert dict(rows(Inputs(spark, input_dir).predictions, "agent", "confidence")) == {scored: 0.9, unscored: None}
+
+
 def test_an_agent_named_by_digits_keeps_its_name(spark, input_dir):
     deliver(input_dir, "first_use.parquet/agent=007/part.parquet", nwo=["o/a"], first_use_date=[at("2025-01-01")])
     assert rows(Inputs(spark, input_dir).first_use, "agent") == [("007",)]
