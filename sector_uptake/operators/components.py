@@ -3,44 +3,36 @@
 In each pass every node is renamed to its neighbour, or itself, with the smallest hash. The graph
 shrinks by a constant factor each time, so a chain of any length takes logarithmically many passes,
 and a finished component leaves no edges behind.
+
+Both sides of every join are written tables or other joins, never an aggregation, so adaptive
+execution can split the edges of a hub over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sector_uptake.operators.joins import HotKeys, skew_safe_join
-from sector_uptake.session import materialize_step, ship_with_tasks
-
-# Once this few edges remain, one task finishes them sooner than further passes could be scheduled.
-MAX_EDGES_PER_TASK = 100_000
+from sector_uptake.operators.joins import broadcast_if_small
+from sector_uptake.session import materialize_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From text columns ``left`` and ``right`` to ``node`` and ``component``, the name of any member.
+    """From columns ``left`` and ``right`` to ``node`` and ``component``, the name of any member.
 
     Edges are undirected and may repeat. A node linked only to itself has no row.
     """
     remaining = materialize_step(_distinct_edges(edges))
     renamings = []
-    while remaining.count() > MAX_EDGES_PER_TASK:
-        renaming = materialize_step(_pick_representatives(remaining, seed=len(renamings)))
-        remaining = materialize_step(_contract(remaining, renaming))
-        renamings.append(renaming)
+    while not remaining.isEmpty():
+        renamings.append(materialize_step(_pick_representatives(remaining, len(renamings))))
+        remaining = materialize_step(_contract(remaining, renamings[-1]))
 
-    ship_with_tasks()
-    components = materialize_step(remaining.coalesce(1).mapInPandas(_union_find, "node string, component string"))
+    components = (renamings.pop() if renamings else remaining).toDF("node", "component")
     for renaming in reversed(renamings):
-        known = components.withColumnRenamed("node", "representative")
-        resolved = skew_safe_join(renaming, known, ["representative"], "left")
-        components = materialize_step(
-            resolved.select("node", F.coalesce("component", "representative").alias("component"))
-        )
-    return components
+        resolved = renaming.join(components.toDF("representative", "component"), "representative", "left")
+        components = resolved.select("node", F.coalesce("component", "representative").alias("component"))
+    return materialize_step(components) if renamings else components
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -48,33 +40,19 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    left, right = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in ("left", "right")
-    )
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(left, right).alias("offer"))
+def _pick_representatives(edges: DataFrame, passes_done: int) -> DataFrame:
+    """The first pass goes by name: links usually point at a group's smallest member, and such stars end at once."""
+
+    def offer(end: str) -> Column:
+        lot = F.xxhash64(F.lit(passes_done), end) if passes_done else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("name"))
+
+    best = F.least(offer("left"), offer("right"))
+    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), best.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("representative"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    renamed = edges
     for end in ("left", "right"):
-        renamed = HotKeys.find(edges, [end]).join(renamed, renaming.toDF(end, f"new_{end}"))
-    return _distinct_edges(renamed.select("new_left", "new_right").toDF("left", "right"))
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            smaller, larger = sorted((root(left), root(right)))
-            parents[larger] = smaller
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+        edges = edges.join(broadcast_if_small(renaming.toDF(end, f"new_{end}")), end)
+    return _distinct_edges(edges.select("new_left", "new_right").toDF("left", "right"))

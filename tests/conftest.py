@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from sector_uptake.operators import components, joins, median
+from sector_uptake.operators import joins, median
 from sector_uptake.session import build_session
 from tests import awkward_study
 from tests.support import write_tables
@@ -49,7 +49,6 @@ def lower_size_limits(patch):
     patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     patch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
     patch.setattr(median, "MAX_BROADCAST_GROUPS", 0)
-    patch.setattr(components, "MAX_EDGES_PER_TASK", 0)
 
 
 @pytest.fixture
