@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -12,7 +13,6 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import sector_uptake
 from sector_uptake.sources import files
 
 # These affect speed and file formats only. Results are the same in any session.
@@ -108,5 +108,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def ship_with_tasks() -> None:
-    """Send this package's pandas functions inside their tasks: executors needn't have it installed."""
-    cloudpickle.register_pickle_by_value(sector_uptake)
+    """Send this package's Python functions inside their tasks: executors needn't have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

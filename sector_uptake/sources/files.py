@@ -28,6 +28,12 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume, for libraries that don't know its settings."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
