@@ -83,10 +83,12 @@ def materialize_step(table: DataFrame) -> DataFrame:
     """``materialize`` for loops: the table is written as Parquet, so that its size is measured afresh.
 
     A checkpoint keeps its plan's size estimate. Joins multiply estimates, so after some twenty
-    steps these have millions of digits and planning takes longer than the work.
+    steps these have millions of digits and planning takes longer than the work. The table's
+    new folder is removed again when the application ends.
     """
     path = files.join(shared_folder(table.sparkSession), f"sector-uptake-step-{uuid.uuid4().hex}")
     table.write.parquet(path)
+    files.remove_at_exit(table.sparkSession, path)
     return table.sparkSession.read.schema(table.schema).parquet(files.literal_glob(path))
 
 

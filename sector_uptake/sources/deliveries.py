@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sector_uptake.sources import files, schemas
 from sector_uptake.sources.frames import local_table, stack
@@ -49,6 +48,19 @@ class DeliverySource:
         """Where to put an agent's delivery."""
         return files.join(folder, self.subfolder, files.safe_name(agent) + self.suffix)
 
+    def stacked_path(self, folder: str) -> str:
+        """Where all agents' deliveries lie if they come as one table."""
+        return files.join(folder, f"{self.name}.parquet")
+
+    def find_stacked(self, spark: SparkSession, folders: Sequence[str]) -> str | None:
+        """That table, unless an earlier folder has deliveries of single agents."""
+        for folder in folders:
+            if files.exists(spark, self.stacked_path(folder)):
+                return self.stacked_path(folder)
+            if self.find(spark, [folder]):
+                break
+        return None
+
     def find(self, spark: SparkSession, folders: Sequence[str]) -> dict[str, str]:
         """The path of every agent's delivery, from the first folder that has one."""
         paths: dict[str, str] = {}
@@ -67,9 +79,9 @@ class DeliverySource:
             paths = {agent: paths[agent] for agent in agents if agent in paths}
         tables, columns = [], {}
         for agent, path in paths.items():
-            rows = spark.read.schema(self.table.schema_at(spark, path)).parquet(files.literal_glob(path))
-            tables.append(self.table.conform(rows.withColumn("agent", F.lit(agent)), path))
-            columns[agent] = rows.columns
+            loaded = self.table.load(spark, path, agent=agent)
+            tables.append(loaded.reported())
+            columns[agent] = loaded.stored_columns
         return Delivered(stack(tables) if tables else local_table(spark, [], self.table.schema), columns)
 
 

@@ -1,16 +1,20 @@
 """Folder operations through Hadoop, so that they work wherever Spark can read and write.
 
-There is deliberately no way to delete here.
+Outputs are moved aside rather than deleted; only a run's own scratch tables are ever removed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By default a file stream ignores new files whose time of change is a week older than the newest it has seen.
+EVERY_NEW_FILE = {"maxFileAge": "36500d"}
 
 
 def join(folder: str, *names: str) -> str:
@@ -44,6 +48,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def stream_pattern(spark: SparkSession, path: str) -> str:
+    """A path in the form the file stream needs, which takes a folder or a pattern but not a single file."""
+    parent, name = literal_glob(path).rsplit("/", 1)
+    return join(parent, name if is_folder(spark, path) else f"{{{name}}}")
+
+
 def is_unfinished(spark: SparkSession, path: str) -> bool:
     """Whether Spark began writing this folder and never completed it."""
     begun = is_folder(spark, path) and exists(spark, join(path, "_temporary"))
@@ -58,17 +68,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """``path`` if it is a file, else some file below it that Spark would read."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """``path`` if it is a file, else the files below it that Spark would read, found one by one."""
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
-        return path
+        yield path
+        return
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")) and (found := first_data_file(spark, join(path, name))):
-            return found
-    return None
+        if not name.startswith(("_", ".")):
+            yield from data_files(spark, join(path, name))
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the same files, from Spark's parallel listing."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(literal_glob(path)).drop("content")
 
 
 def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
@@ -101,6 +117,32 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    system, origin = _locate(spark, source)
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(system, origin, *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that may be taken, in one step: a reader finds the old file or the new one."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(origin, destination):
+        # HDFS renames onto an existing file only through its newer interface.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), system.getConf()).rename(origin, destination, options)
+
+
+def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
+    """Have a folder that this run has just created removed when the application ends."""
+    system, location = _locate(spark, scratch_folder)
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,40 +1,104 @@
-"""What columns a Parquet table really has, so that it can be checked against its declared schema.
+"""What columns each file of a Parquet table really has, so that it can be checked against the declared schema.
 
-Spark would read a missing column as nulls if it were simply given the declared schema. Its own
-inference costs a job per table and refuses the nanosecond timestamps that pandas writes.
+Given a schema, Spark reads a file's missing column as nulls, and so it does after merging schemas. Its own
+inference also refuses the nanosecond timestamps that pandas writes. So every file's footer is looked at here.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
+from sector_uptake.session import deal_out, ship_with_tasks
 from sector_uptake.sources import files
+from sector_uptake.sources.frames import local_table
 
+# Up to this many footers are read sooner than a job for them could be scheduled.
+FEW_FILES = 16
 _TRAILER_BYTES = 8
 
 
-def stored_schema(spark: SparkSession, path: str, wanted: Collection[str]) -> T.StructType | None:
-    """The ``wanted`` columns that the table's first file and its folder names hold; none without a file."""
-    first = files.first_data_file(spark, path)
-    if first is None:
-        return None
-    trailer = files.read_tail(spark, first, _TRAILER_BYTES)
-    if not trailer.endswith(b"PAR1"):
-        raise ValueError(f"{first} is not a Parquet file")
-    footer = files.read_tail(spark, first, int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES)
-    stored = pq.read_metadata(pa.BufferReader(footer)).schema
+def stored_layouts(
+    spark: SparkSession, path: str, wanted: Collection[str], only: Sequence[str] | None = None
+) -> list[tuple[T.StructType, list[str]]]:
+    """The files of the table at ``path``, or ``only`` some, grouped by how they store the ``wanted`` columns.
+
+    Folder names such as ``agent=x`` count as columns.
+    """
+    paths = list(islice(files.data_files(spark, path), FEW_FILES + 1)) if only is None else only
+    if only is None and len(paths) > FEW_FILES:
+        paths = files.listing(spark, path).select("path").toArrow()["path"].to_pylist()
+    if len(paths) > FEW_FILES and _is_open_to_pyarrow(uri := files.full_uri(spark, path)):
+        described = _describe_in_tasks(spark, uri, paths, wanted)
+    else:
+        described = [(file, _describe(_footer(spark, file), wanted)) for file in paths]
+
+    groups = defaultdict(list)
+    for file, layout in sorted(described):
+        if layout is None:
+            raise ValueError(f"{file} is not a Parquet file")
+        below_table = f"{file}/".rpartition(f"/{path.rpartition('/')[2]}/")[2]
+        groups[layout, tuple(re.findall(r"(?:^|/)(\w+)=", below_table))].append(file)
+    return [(_schema(layout, folders, wanted), members) for (layout, folders), members in groups.items()]
+
+
+def _schema(layout: str, folders: Sequence[str], wanted: Collection[str]) -> T.StructType:
+    in_file = [field for field in T.StructType.fromJson(json.loads(layout)) if field.name not in folders]
+    return T.StructType([*in_file, *(T.StructField(name, T.StringType()) for name in folders if name in wanted)])
+
+
+def _is_open_to_pyarrow(uri: str) -> bool:
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
 
+
+def _describe_in_tasks(
+    spark: SparkSession, uri: str, paths: Sequence[str], wanted: Collection[str]
+) -> list[tuple[str, str | None]]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            layouts = []
+            for file in batch["path"].to_pylist():
+                with store.open_input_file(file[file.index(root) :]) as source:
+                    layouts.append(_describe(source, wanted))
+            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+
+    ship_with_tasks()
+    listed = deal_out(local_table(spark, zip(paths), "path string"))
+    groups = listed.mapInArrow(describe, "path string, layout string").groupBy("layout").agg({"path": "collect_list"})
+    return [(file, layout) for layout, members in groups.collect() for file in members]
+
+
+def _footer(spark: SparkSession, file: str) -> pa.NativeFile:
+    tail = files.read_tail(spark, file, _TRAILER_BYTES)
+    if tail.endswith(b"PAR1"):
+        tail = files.read_tail(spark, file, int.from_bytes(tail[:4], "little") + _TRAILER_BYTES)
+    return pa.BufferReader(tail)
+
+
+def _describe(source: pa.NativeFile, wanted: Collection[str]) -> str | None:
+    """A file's ``wanted`` columns as a Spark schema in JSON; nothing if it isn't Parquet."""
+    try:
+        stored = pq.read_metadata(source).schema
+    except pa.ArrowInvalid:
+        return None
     types = {field.name: _spark_type(field.type) for field in stored.to_arrow_schema() if field.name in wanted}
     types |= {column.path: T.TimestampType() for column in stored if column.physical_type == "INT96"}
-    types |= {name: T.StringType() for name in re.findall(r"/(\w+)=", first.removeprefix(path))}
-    return T.StructType([T.StructField(name, kind) for name, kind in types.items() if name in wanted])
+    return T.StructType([T.StructField(name, types[name]) for name in wanted if name in types]).json()
 
 
 def _spark_type(stored: pa.DataType) -> T.DataType:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sector_uptake.session import materialize
 from sector_uptake.sources import deliveries, files, schemas
 from sector_uptake.sources.frames import settings_rows
 from sector_uptake.sources.naics import standard_sector_codes
-from sector_uptake.sources.rules import COMMIT, PULL, Rule, load_rules
+from sector_uptake.sources.rules import COMMIT, DEFAULT_RULES, PULL, Rule, load_rules
+
+logger = logging.getLogger(__name__)
 
 Folders = str | os.PathLike | Sequence[str]
 
@@ -37,28 +39,42 @@ class Inputs:
         paths = (table.path_in(folder) for folder in self.folders)
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
-    def read(self, table: schemas.Table) -> DataFrame:
-        """The table with its declared columns. A missing required column fails by name."""
-        path = self._require(table)
+    def path_of(self, table: schemas.Table) -> str:
+        """The path of a table that must be there, and complete."""
+        path = self.find(table)
+        if path is None:
+            raise FileNotFoundError(f"No {table.name}.parquet in {', '.join(self.folders)}")
         if files.is_unfinished(self.spark, path):
             raise FileNotFoundError(f"{path} is unfinished: the job that writes it is running or was stopped")
-        reader = self.spark.read.schema(self._read_schema(table, path))
-        return table.conform(reader.parquet(files.literal_glob(path)), path)
+        return path
+
+    def read(self, table: schemas.Table) -> DataFrame:
+        """The table with its declared columns. A file without a required column fails by name."""
+        return table.load(self.spark, self.path_of(table)).reported()
 
     def read_stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has now and gains later."""
-        path = self._require(table)
-        reader = self.spark.readStream.schema(self._read_schema(table, path))
+        """The table as a stream of the files that it has now and gains later.
+
+        A stream has one schema. The present files are checked to share it, and later ones must too.
+        """
+        path = self.path_of(table)
+        layouts = table.layouts(self.spark, path)
+        for stored, members in layouts:
+            table.sources(stored.names, members[0])
+        if len(layouts) > 1:
+            raise schemas.SchemaError(f"{layouts[0][1][0]} and {layouts[1][1][0]} differ in their columns or types")
+        reader = self.spark.readStream.schema(layouts[0][0] if layouts else table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a folder or a pattern, but not a single file.
-        parent, name = files.literal_glob(path).rsplit("/", 1)
-        pattern = name if files.is_folder(self.spark, path) else f"{{{name}}}"
-        return table.conform(reader.parquet(files.join(parent, pattern)), path)
+        return table.conform(reader.options(**files.EVERY_NEW_FILE).parquet(files.stream_pattern(self.spark, path)))
 
     def fingerprint(self, tables: Sequence[schemas.Table], *settings: object) -> str:
-        """A short text that changes when one of the tables or settings does."""
-        states = [path and files.describe(self.spark, path) for path in map(self.find, tables)]
+        """A short text that changes when one of the tables, its deliveries or the settings do."""
+        paths = list(map(self.find, tables))
+        for source in deliveries.SOURCES:
+            if source.table in tables:
+                paths += source.find(self.spark, self.folders).values()
+        states = [path and files.describe(self.spark, path) for path in paths]
         return hashlib.sha256(repr((states, settings)).encode()).hexdigest()[:16]
 
     @cached_property
@@ -95,7 +111,11 @@ class Inputs:
 
     @cached_property
     def rules(self) -> list[Rule]:
-        return load_rules(self.read(schemas.DETECTION_RULES))
+        """The detection rules. Without such a table, the built-in public signatures."""
+        if self.find(schemas.DETECTION_RULES):
+            return load_rules(self.read(schemas.DETECTION_RULES))
+        logger.warning("There is no detection_rules table; using the %d built-in signatures", len(DEFAULT_RULES))
+        return list(DEFAULT_RULES)
 
     @cached_property
     def first_use(self) -> DataFrame:
@@ -139,21 +159,6 @@ class Inputs:
         return self.read(schemas.DETECTION_AUDITS)
 
     def _stacked_or_delivered(self, source: deliveries.DeliverySource) -> DataFrame:
-        for folder in self.folders:
-            if files.exists(self.spark, source.table.path_in(folder)):
-                break
-            if source.find(self.spark, [folder]):
-                return source.load(self.spark, self.folders).rows
+        if not source.find_stacked(self.spark, self.folders) and source.find(self.spark, self.folders):
+            return source.load(self.spark, self.folders).rows
         return self.read(source.table)
-
-    def _read_schema(self, table: schemas.Table, path: str) -> T.StructType:
-        """The stored columns, and the optional ones in any case: other files than the first may have them."""
-        stored = table.schema_at(self.spark, path)
-        absent = [table.schema[name] for name in table.optional if name not in stored.names]
-        return T.StructType([*stored, *absent])
-
-    def _require(self, table: schemas.Table) -> str:
-        path = self.find(table)
-        if path is None:
-            raise FileNotFoundError(f"No {table.name}.parquet in {', '.join(self.folders)}")
-        return path

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,10 @@ from pyspark.sql import types as T
 
 from sector_uptake.functions.dates import to_instant
 from sector_uptake.sources import files
-from sector_uptake.sources.footers import stored_schema
+from sector_uptake.sources.footers import stored_layouts
+from sector_uptake.sources.frames import local_table, stack
+
+logger = logging.getLogger(__name__)
 
 TEXT = T.StringType()
 TEXT_LIST = T.ArrayType(TEXT)
@@ -41,29 +45,81 @@ class Table:
     def path_in(self, folder: str) -> str:
         return files.join(folder, f"{self.name}.parquet")
 
-    def schema_at(self, spark: SparkSession, path: str) -> T.StructType:
-        """The schema to read ``path`` with: the declared columns that it has, as it names and stores them.
+    def layouts(
+        self, spark: SparkSession, path: str, only: Sequence[str] | None = None
+    ) -> list[tuple[T.StructType, list[str]]]:
+        """The files at ``path``, grouped by the declared columns that they have, as they name and store them."""
+        return stored_layouts(spark, path, [*self.columns, *self.old_names.values()], only)
+
+    def load(self, spark: SparkSession, path: str, only: Sequence[str] | None = None, **constants: str) -> Loaded:
+        """The table at ``path``, or ``only`` some of its files, with ``constants`` as further columns.
 
-        A folder without files is a table with no rows, or a stream that is yet to start.
+        Files that differ are conformed apart, and one that lacks a required column fails by name. A folder
+        without files is a table with no rows.
         """
-        stored = stored_schema(spark, path, {*self.columns, *self.old_names.values()})
-        return self.schema if stored is None else stored
+        layouts, parts = self.layouts(spark, path, only), []
+        for stored, members in layouts:
+            reader = spark.read.schema(stored)
+            if len(layouts) == 1 and (only is None or not files.is_folder(spark, path)):
+                rows = reader.parquet(files.literal_glob(path))
+            else:
+                rows = reader.option("basePath", path).parquet(*map(files.literal_glob, members))
+            self.sources([*stored.names, *constants], members[0])
+            parts.append(rows.withColumns({name: F.lit(value) for name, value in constants.items()}))
+        return Loaded(self, path, parts or [local_table(spark, [], self.schema)])
+
+    def sources(self, stored: Sequence[str], origin: str = "") -> dict[str, str]:
+        """Under which of the ``stored`` names each declared column is found. A missing required one fails."""
+        names = {name: name if name in stored else self.old_names.get(name) for name in self.columns}
+        if missing := [name for name in self.columns if names[name] not in stored and name not in self.optional]:
+            raise SchemaError(f"{origin or self.name} lacks required column(s): {', '.join(missing)}")
+        return {name: source for name, source in names.items() if source in stored}
 
-    def conform(self, rows: DataFrame, origin: str = "") -> DataFrame:
-        """Give ``rows`` exactly the declared columns and types; absent optional ones become null."""
+    def conform(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """Give ``rows`` exactly the declared columns and types, and any ``more``; absent optional ones become null."""
         found = {column.name: column.dataType for column in rows.schema}
-        sources = {name: name if name in found else self.old_names.get(name) for name in self.columns}
-        missing = [name for name in self.columns if sources[name] not in found and name not in self.optional]
-        if missing:
-            raise SchemaError(f"{origin or self.name} lacks required column(s): {', '.join(missing)}")
-        if list(found.items()) == list(self.columns.items()):
+        sources = self.sources(list(found))
+        if list(found.items()) == list(self.columns.items()) and not more:
             return rows
-        return rows.select(
-            [
-                _convert(sources[name], found.get(sources[name]), wanted).alias(name)
-                for name, wanted in self.columns.items()
-            ]
-        )
+        converted = [
+            _convert(sources.get(name), found.get(sources.get(name)), wanted).alias(name)
+            for name, wanted in self.columns.items()
+        ]
+        return rows.select(*converted, *more)
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """A table's rows as they are stored, in one part for each way in which its files do that."""
+
+    table: Table
+    path: str
+    parts: Sequence[DataFrame]
+
+    @property
+    def rows(self) -> DataFrame:
+        return stack(map(self.table.conform, self.parts))
+
+    @property
+    def stored_columns(self) -> list[str]:
+        return sorted({name for part in self.parts for name in part.columns})
+
+    def unreadable_dates(self) -> list[DataFrame]:
+        """The rows in which a text that isn't blank gives no date, with that text as ``raw_date``."""
+        return [
+            self.table.conform(part.where(F.trim(source) != ""), F.col(source).alias("raw_date")).where(F.isnull(name))
+            for part in self.parts
+            for name, source in self.table.sources(part.columns).items()
+            if self.table.columns[name] == INSTANT and part.schema[source].dataType == TEXT
+        ]
+
+    def reported(self) -> DataFrame:
+        """The rows, after a warning with the number of dates that were unreadable and are null in them."""
+        if unreadable := self.unreadable_dates():
+            owner = F.col("agent") if "agent" in self.table.columns else F.lit(self.table.name)
+            for name, count in stack(unreadable).groupBy(owner).count().toLocalIterator():
+                logger.warning("%d dates of %s in %s are unreadable and count as missing", count, name, self.path)
+        return self.rows
 
 
 def _convert(name: str | None, found: T.DataType | None, wanted: T.DataType) -> Column:
@@ -162,3 +218,16 @@ DETECTION_AUDITS = Table(
     "detection_audits",
     {"audit_id": LONG, "agent": TEXT, "kind": TEXT, "nwo": TEXT, "event_id": TEXT, "confirmed": FLAG},
 )
+EVENT_CHANGES = Table(
+    "event_changes",
+    {
+        "event_id": TEXT,
+        "files_changed": LONG,
+        "test_files": LONG,
+        "lines_added": LONG,
+        "comment_lines": LONG,
+        "lines_deleted": LONG,
+        "first_comment": TEXT,
+    },
+)
+AUTHOR_SURVEY = Table("author_survey", {"event_id": TEXT, "used_agent": FLAG})

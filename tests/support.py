@@ -63,6 +63,13 @@ def write_tables(folder, files=1, **tables):
     return folder
 
 
+def deliver(folder, name, **columns):
+    """Write one file with exactly these columns."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
 def run_sql(folder, statement):
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:

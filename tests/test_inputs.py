@@ -7,16 +7,11 @@ import pytest
 
 from sector_uptake.plans.intake import ingest_deliveries
 from sector_uptake.plans.reports import summary_reports_job
+from sector_uptake.sources import footers
 from sector_uptake.sources.inputs import Inputs
 from sector_uptake.sources.rules import RuleError
 from sector_uptake.sources.schemas import SchemaError
-from tests.support import AGENTS, RULES, at, partitions, rows, write_tables
-
-
-def deliver(folder, name, **columns):
-    path = folder / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+from tests.support import AGENTS, RULES, at, deliver, partitions, rows, write_tables
 
 
 @pytest.fixture
@@ -64,6 +59,7 @@ def test_deliveries_are_conformed_stacked_and_accounted_for(spark, deliveries, o
         ("cato", "predictions", "missing", 0, 0, False),
     ]
     assert "No predictions delivery for cato" in caplog.text
+    assert "1 dates of alfa in" in caplog.text
     stacked = Inputs(spark, output_dir)
     assert rows(stacked.first_use, "agent", "nwo", "first_use_date") == [
         ("alfa", None, None),
@@ -93,6 +89,31 @@ def test_a_missing_required_column_fails_by_name(spark, input_dir, name):
         Inputs(spark, input_dir).predictions.count()
 
 
+@pytest.fixture(params=["few files", "many files"])
+def any_number_of_files(request, monkeypatch):
+    if request.param == "many files":
+        monkeypatch.setattr(footers, "FEW_FILES", 1)
+
+
+@pytest.mark.parametrize(("sound", "faulty"), [("alfa", "brio"), ("brio", "alfa")])
+def test_any_part_without_a_required_column_fails_by_name(spark, input_dir, any_number_of_files, sound, faulty):
+    deliver(input_dir, f"predictions.parquet/agent={sound}/part.parquet", nwo=["o/a"], predicted_naics=["54"])
+    deliver(input_dir, f"predictions.parquet/agent={faulty}/part.parquet", nwo=["o/a"])
+    with pytest.raises(SchemaError, match=f"agent={faulty}/part.parquet lacks required column.*predicted_naics"):
+        Inputs(spark, input_dir).predictions.count()
+
+
+@pytest.mark.parametrize("table", ["first_use.parquet/agent=alfa", "adoption_timing/alfa_first_use.parquet"])
+def test_parts_with_other_names_and_types_are_conformed(spark, tmp_path, any_number_of_files, caplog, table):
+    folder = tmp_path / "day=1 [a b]"
+    deliver(folder, f"{table}/new.parquet", nwo=["o/a"], first_use_date=[at("2025-01-01")])
+    dates = ["2025-02-01", "2025-03-01 10:00", "soon", " "]
+    deliver(folder, f"{table}/old.parquet", repo_nwo=["o/b", "o/c", "o/d", "o/e"], first_claude_commit=dates)
+    dated = [("o/a", "alfa", at("2025-01-01")), ("o/b", "alfa", at("2025-02-01"))]
+    assert rows(Inputs(spark, folder).first_use) == dated + [(nwo, "alfa", None) for nwo in ("o/c", "o/d", "o/e")]
+    assert "2 dates of alfa in" in caplog.text
+
+
 def test_files_as_pandas_and_older_spark_write_them_are_read(spark, input_dir):
     input_dir.mkdir()
     predictions = pd.DataFrame(
