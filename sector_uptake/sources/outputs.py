@@ -51,17 +51,19 @@ class Outputs:
         """The path for ``name``, with anything that an earlier run left there moved aside."""
         path = self.path(name)
         if files.exists(self.spark, path):
-            files.move(self.spark, path, files.join(self.folder, SUPERSEDED, self._run, name))
+            files.move(self.spark, path, self._superseded(name))
         logger.info("Writing %s", path)
         return path
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``<name>.parquet``, a form that every job accepts as input, and return what was written.
 
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        An earlier table stays in place until the new one is complete. Rebalancing gives a small partition
+        one file and spreads a large one over many tasks.
         """
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(self.vacant_path(f"{name}.parquet"))
+        arranged, staged = rows.hint("rebalance", *partition_by) if partition_by else rows, self._staging(name)
+        arranged.write.partitionBy(*partition_by).parquet(staged)
+        files.move(self.spark, staged, self.vacant_path(f"{name}.parquet"))
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: T.StructType) -> DataFrame:
@@ -77,7 +79,7 @@ class Outputs:
         shown = rows.repartition(1).sortWithinPartitions("agent").select(*headers).toDF(*headers.values())
         parts = self._staging(name)
         shown.write.options(**CSV_OPTIONS, **_ONE_FILE).csv(parts)
-        files.move(self.spark, files.first_data_file(self.spark, parts), self.vacant_path(f"{name}.csv"))
+        files.move(self.spark, next(files.data_files(self.spark, parts)), self.vacant_path(f"{name}.csv"))
 
     def write_agent_reports(
         self, name: str, rows: DataFrame, headers: Mapping[str, str], order_by: Sequence[str] = (), **options: bool
@@ -92,16 +94,32 @@ class Outputs:
 
         Each agent's rows must be in one partition. The folder appears only once it is complete.
         """
+        files.move(self.spark, self._stage_agent_files(name, writer, file_name), self.vacant_path(name))
+        return self.path(name)
+
+    def update_agent_files(self, name: str, writer: DataFrameWriter, file_name: str) -> str:
+        """``write_agent_files`` for a folder that is being served: each file changes in one step and is never absent."""
+        staged = self._stage_agent_files(name, writer, file_name)
+        for file in files.list_names(self.spark, staged):
+            target = self.path(files.join(name, file))
+            if files.exists(self.spark, target):
+                files.copy(self.spark, target, self._superseded(name, file))
+            files.move_over(self.spark, files.join(staged, file), target)
+        return self.path(name)
+
+    def _stage_agent_files(self, name: str, writer: DataFrameWriter, file_name: str) -> str:
         parts, named = self._staging(name, "parts"), self._staging(name, "named")
         writer.partitionBy("agent").options(**_ONE_FILE).save(parts)
         files.create_marker(self.spark, files.join(named, "_SUCCESS"))
         for folder in files.list_names(self.spark, parts):
             if folder.startswith("agent="):
                 target = file_name.format(agent=files.safe_name(unquote(folder.removeprefix("agent="))))
-                part = files.first_data_file(self.spark, files.join(parts, folder))
+                part = next(files.data_files(self.spark, files.join(parts, folder)))
                 files.move(self.spark, part, files.join(named, target))
-        files.move(self.spark, named, self.vacant_path(name))
-        return self.path(name)
+        return named
 
     def _staging(self, *names: str) -> str:
         return files.join(self.folder, "_staging", self._run, *names)
+
+    def _superseded(self, *names: str) -> str:
+        return files.join(self.folder, SUPERSEDED, self._run, *names)

@@ -51,6 +51,15 @@ def test_snapshots_shorten_reads_and_leave_old_versions_readable(spark, open_tab
     assert rows(table.read_through("3")) == [("a", 6)]
 
 
+def test_a_snapshot_leaves_longer_ones_alone_and_appended_rows_are_merged_too(spark, output_dir):
+    table, read_files = Stored("appended", SCHEMA, batches_per_snapshot=2).open(spark, output_dir), []
+    for number in range(6):
+        table.apply(str(number), local_table(spark, [("a", 1)], SCHEMA))
+        read_files.append(set(table.read().inputFiles()))
+    assert list(map(len, read_files)) == [1, 1, 2, 1, 2, 2] and read_files[3] < read_files[5]
+    assert rows(table.read()) == [("a", 1)] * 6
+
+
 def test_many_batches_are_committed_in_order_and_applied_ones_skipped(spark, open_table):
     open_table().apply("b", local_table(spark, [("x", 1)], SCHEMA))
     offered = [("x", 100, "c"), ("x", 1000, "b"), ("x", 10, "a")]
@@ -70,6 +79,14 @@ def test_replaced_output_is_set_aside_and_other_files_are_untouched(spark, outpu
     assert (output_dir / "notes.txt").read_text() == "mine"
 
 
+def test_a_failed_rerun_leaves_the_old_table_readable(spark, output_dir):
+    table = local_table(spark, [("old", 1)], SCHEMA)
+    Outputs(spark, output_dir).write_table("amounts", table)
+    with pytest.raises(Exception, match="lost"):
+        Outputs(spark, output_dir).write_table("amounts", table.withColumn("name", F.raise_error("lost").cast("string")))
+    assert rows(Outputs(spark, output_dir).read_table("amounts", table.schema)) == [("old", 1)]
+
+
 def test_a_report_is_whole_and_in_order_whatever_the_sessions_file_limit(spark, output_dir):
     table = spark.range(50, numPartitions=5).selectExpr("if(id % 2 = 0, 'alfa', 'brio') as agent", "id", "-id as place")
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
