@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.operators.groups import sum_if
-from sector_uptake.operators.joins import equi_join, hash_if_it_fits, skew_safe_join
+from sector_uptake.operators.joins import HotKeys, hash_if_it_fits, skew_safe_join
 from sector_uptake.session import deal_out
 
 # The most varied column leads, because Spark's sorts are fast only where the first key decides.
 REPO_KEY = ("nwo", "agent")
+# The same key without nulls. Spark would shuffle again for a null-safe join.
+_JOIN_KEY = ["_name", "_unnamed", "agent"]
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -45,18 +47,29 @@ def _counted_pairs(
 ) -> DataFrame:
     uses = hash_if_it_fits(_tally(first_use.withColumns(of_use), [*of_use], "_uses"))
     coded = predictions.withColumns({"code": F.col("predicted_naics"), **of_prediction})
-    pairs = equi_join(uses, _tally(coded, ["code", *of_prediction], "_predictions"), REPO_KEY, match_nulls=True)
-    return pairs.selectExpr(*REPO_KEY, *of_use, "code", *of_prediction, "_uses * _predictions as repo_count")
+    pairs = uses.join(_tally(coded, ["code", *of_prediction], "_predictions"), _JOIN_KEY)
+    counted = (*of_use, "code", *of_prediction, "_uses * _predictions as repo_count")
+    return pairs.selectExpr("if(_unnamed, null, _name) as nwo", "agent", *counted)
 
 
 def _tally(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-    return rows.groupBy(*REPO_KEY, *columns).count().withColumnRenamed("count", name)
+    """Count equal rows in the join's own shuffle. Only the rows of hot names take one before it."""
+
+    def add_up(table: DataFrame) -> DataFrame:
+        return table.groupBy(*_JOIN_KEY, *columns).agg(F.sum(name).alias(name))
+
+    keyed = rows.selectExpr("coalesce(nwo, '') as _name", "nwo is null as _unnamed", "agent", *columns, f"1L as {name}")
+    return add_up(HotKeys.find(keyed, _JOIN_KEY).reduce_first(keyed, add_up).repartition(*_JOIN_KEY))
+
+
+def counted_codes(predictions: DataFrame) -> DataFrame:
+    """The number of ``copies`` of each agent, name and ``code``."""
+    return predictions.groupBy(*REPO_KEY, F.col("predicted_naics").alias("code")).agg(F.count("*").alias("copies"))
 
 
 def adoption_rows(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per adoption: ``agent``, ``nwo``, ``first_use_date``, ``month`` and ``code``."""
-    codes = _tally(predictions.withColumnRenamed("predicted_naics", "code"), ["code"], "copies")
-    pairs = pair_copies(first_use.withColumn("copies", F.lit(1)), codes)
+    pairs = pair_copies(first_use.withColumn("copies", F.lit(1)), counted_codes(predictions))
     month = month_label(utc_month("first_use_date")).alias("month")
     return pairs.select("agent", "nwo", "first_use_date", month, "code")
 
@@ -66,11 +79,20 @@ def pair_copies(uses: DataFrame, codes: DataFrame) -> DataFrame:
     lookup = codes.select(*REPO_KEY, "code", F.col("copies").alias("_code_copies"))
     rows = uses.select(*REPO_KEY, "first_use_date", "copies")
     pairs = skew_safe_join(rows, lookup, REPO_KEY, match_nulls=True)
-    # One pair can stand for billions of rows, so it is cut into blocks that many tasks write out.
-    total = F.col("copies") * F.col("_code_copies")
-    blocks = pairs.withColumn("_left", F.explode(F.sequence(total, F.lit(1), F.lit(-_COPIES_PER_BLOCK))))
-    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_BLOCK)))
-    return deal_out(blocks).withColumn("_copy", F.explode(copies)).select(*REPO_KEY, "first_use_date", "code")
+    return repeated(pairs, F.col("copies") * F.col("_code_copies")).select(*REPO_KEY, "first_use_date", "code")
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, with the ``number`` of the copy from 1.
+
+    One row can stand for billions, so large counts are cut into blocks that many tasks write out.
+    """
+    counted = rows.withColumn("_times", times)
+    few = counted.where(F.col("_times").between(1, _COPIES_PER_BLOCK)).withColumn("_first", F.lit(1))
+    firsts = F.explode(F.sequence(F.lit(1), "_times", F.lit(_COPIES_PER_BLOCK)))
+    many = deal_out(counted.where(F.col("_times") > _COPIES_PER_BLOCK).withColumn("_first", firsts))
+    numbers = F.sequence("_first", F.least("_times", F.col("_first") + _COPIES_PER_BLOCK - 1))
+    return few.union(many).select(*rows.columns, F.explode(numbers).alias("number"))
 
 
 def coverage(first_use: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sector_uptake.session import task_count
-from sector_uptake.sources.frames import local_table
+from sector_uptake.session import materialize_step, task_count
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 MAX_HASHED_BYTES_PER_TASK = 4 * 1024 * 1024
 ROWS_PER_SLICE = 500_000
 SAMPLED_PER_SLICE = 100
-MAX_HOT_KEYS = 50_000
+MAX_BROADCAST_KEYS = 500_000
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -73,12 +71,20 @@ class HotKeys:
             return cls(keys, None)
         sample = rows.select(*keys).sample(min(1.0, SAMPLED_PER_SLICE / ROWS_PER_SLICE), seed=0)
         per_slice = min(SAMPLED_PER_SLICE, ROWS_PER_SLICE)
-        sizes = sample.groupBy(*keys).count()
-        hot = sizes.where(F.col("count") > per_slice).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        if not hot:
+        sizes = materialize_step(sample.groupBy(*keys).count().where(F.col("count") > per_slice))
+        sampled = sizes.agg(F.sum("count")).first()[0]
+        if not sampled:
             return cls(keys, None)
-        slices = [(*row[:-1], math.ceil(row[-1] / per_slice)) for row in hot]
-        return cls(keys, local_table(rows.sparkSession, slices, sizes.schema).toDF(*keys, "_slices"))
+        # Slices grow until no more than MAX_BROADCAST_KEYS keys can exceed one, so every key that does is listed.
+        slices = F.ceil(F.col("count") / max(per_slice, sampled / MAX_BROADCAST_KEYS)).alias("_slices")
+        return cls(keys, F.broadcast(sizes.select(*keys, slices).where(F.col("_slices") > 1)))
+
+    def reduce_first(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows, those of hot keys after ``reduce``, an aggregation that keeps the columns. Null is a key too."""
+        if self.slices is None:
+            return rows
+        hot, others = (equi_join(rows, self.slices, self.keys, how, True) for how in ("left_semi", "left_anti"))
+        return others.unionByName(reduce(hot))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", match_nulls: bool = False) -> DataFrame:
         """An inner, left, semi or anti join in which ``lookup`` is copied to each slice of a hot key."""
@@ -86,7 +92,7 @@ class HotKeys:
             return equi_join(rows, lookup, self.keys, how, match_nulls)
 
         def with_slices(side: DataFrame) -> DataFrame:
-            return equi_join(side, F.broadcast(self.slices), self.keys, "left", match_nulls=True)
+            return equi_join(side, self.slices, self.keys, "left", match_nulls=True)
 
         # The partition number spreads even identical rows, and unlike rand() a retried task repeats it.
         count = F.coalesce("_slices", F.lit(1))

@@ -103,16 +103,22 @@ def count_listed_agents(data: Inputs, confidence_above: float | None = None) ->
     With ``confidence_above``, only predictions strictly above it make adoptions.
     """
     first_use, predictions = data.of_listed_agents(data.first_use), data.of_listed_agents(data.predictions)
-    sizes = reports.input_sizes(first_use, predictions)
     if confidence_above is not None:
         predictions = predictions.where(without_nan("confidence") > confidence_above)
-    counts, size_rows = run_together(
-        data.spark, lambda: materialize(monthly_counts(first_use, predictions)), lambda: settings_rows(sizes, "agents")
+    counts, sizes = run_together(
+        data.spark, lambda: materialize(monthly_counts(first_use, predictions)), lambda: listed_sizes(data)
     )
+    return counts, sizes
+
+
+def listed_sizes(data: Inputs) -> DataFrame:
+    """How many first uses and predictions each listed agent has. One that lacks either is reported."""
+    sizes = reports.input_sizes(data.of_listed_agents(data.first_use), data.of_listed_agents(data.predictions))
+    size_rows = settings_rows(sizes, "agents")
     for source, column in (("first uses", "first_use_rows"), ("predictions", "prediction_rows")):
         for agent in sorted(set(data.agent_names) - {row.agent for row in size_rows if row[column]}):
             logger.warning("No %s for %s; skipped", source, agent)
-    return counts, local_table(data.spark, size_rows, sizes.schema)
+    return local_table(data.spark, size_rows, sizes.schema)
 
 
 def write_adoption_reports(outputs: Outputs, data: Inputs, counts: DataFrame, sizes: DataFrame) -> DataFrame:

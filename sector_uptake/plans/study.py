@@ -12,8 +12,8 @@ from sector_uptake.operators import first_use, predictions, series
 from sector_uptake.operators.adoptions import monthly_counts
 from sector_uptake.operators.matching import match_rules
 from sector_uptake.plans import publishing, reports
-from sector_uptake.session import run_together
-from sector_uptake.sources import schemas
+from sector_uptake.session import materialize, run_together
+from sector_uptake.sources import files, schemas
 from sector_uptake.sources.frames import as_struct, stack
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
@@ -48,8 +48,9 @@ def full_study_run(
     raw, period = Inputs(spark, input_dir), Period(start, end)
     matches = match_rules(raw.events, raw.rules)
     scored = predictions.from_scores(raw.sector_scores, raw.sectors)
-    outputs = Outputs(spark, Outputs(spark, output_dir).path(f"snapshot={_collection_date(raw)}"))
-    stages = Stages(outputs, "study", raw.fingerprint(INPUT_TABLES, period))
+    fingerprint = raw.fingerprint(INPUT_TABLES, period)
+    outputs = _snapshot(Outputs(spark, output_dir), raw, fingerprint)
+    stages = Stages(outputs, "study", fingerprint)
     study = Inputs(spark, [outputs.folder, *raw.folders])
 
     def date_first_uses() -> None:
@@ -60,10 +61,6 @@ def full_study_run(
         rows = study.first_use.join(scored, "nwo").select("agent", "nwo", "predicted_naics", "confidence")
         outputs.write_table(schemas.PREDICTIONS.name, rows, ["agent"])
 
-    def count_series() -> None:
-        counts = monthly_counts(study.first_use, study.predictions)
-        outputs.write_table("series", series.cumulative_series(counts).drop("rank"))
-
     def report_confidence() -> None:
         reports.write_confidence_reports(outputs, study.of_listed_agents(study.predictions))
 
@@ -72,25 +69,31 @@ def full_study_run(
     stages.run("predictions", assign_sectors)
     run_together(
         spark,
-        lambda: stages.run("series", count_series),
         lambda: stages.run("confidence", report_confidence),
         lambda: stages.run("reports", lambda: _publish(outputs, study)),
     )
     return outputs.read_table("series", as_struct(SERIES_SCHEMA))
 
 
-def _collection_date(raw: Inputs) -> str:
-    crawls = stack(table.select("collected_at") for table in (raw.commits, raw.pulls, raw.repos))
-    latest = crawls.agg(utc_day(F.max("collected_at"))).first()[0]
-    return latest.isoformat() if latest else "empty"
+def _snapshot(outputs: Outputs, raw: Inputs, fingerprint: str) -> Outputs:
+    """The folder for these inputs. Finding its date takes a scan, so a marker keeps it for a resumed run."""
+    markers = outputs.path(f"_snapshot_dates/{fingerprint}")
+    if not files.list_names(outputs.spark, markers):
+        crawls = stack(table.select("collected_at") for table in (raw.commits, raw.pulls, raw.repos))
+        latest = crawls.agg(utc_day(F.max("collected_at"))).first()[0]
+        files.create_marker(outputs.spark, files.join(markers, latest.isoformat() if latest else "empty"))
+    return Outputs(outputs.spark, outputs.path(f"snapshot={files.list_names(outputs.spark, markers)[0]}"))
 
 
 def _publish(outputs: Outputs, study: Inputs) -> None:
-    counts, sizes = reports.count_listed_agents(study)
-    sector_codes = study.sector_codes
+    """Write the series of all agents and the listed agents' reports, from one count of the adoptions."""
+    adopted, sector_codes = monthly_counts(study.first_use, study.predictions), study.sector_codes
+    counts, sizes = run_together(outputs.spark, lambda: materialize(adopted), lambda: reports.listed_sizes(study))
+    listed = study.of_listed_agents(counts)
     run_together(
         outputs.spark,
-        lambda: reports.write_adoption_reports(outputs, study, counts, sizes),
-        lambda: publishing.write_charts(outputs, counts, sector_codes),
-        lambda: publishing.export_series(outputs, counts, sector_codes, study.agent_names),
+        lambda: outputs.write_table("series", series.cumulative_series(counts).drop("rank")),
+        lambda: reports.write_adoption_reports(outputs, study, listed, sizes),
+        lambda: publishing.write_charts(outputs, listed, sector_codes),
+        lambda: publishing.export_series(outputs, listed, sector_codes, study.agent_names),
     )

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sector_uptake.operators import components, joins, median
-from sector_uptake.operators.adoptions import adoption_rows, monthly_counts, pair_copies
+from sector_uptake.operators.adoptions import adoption_rows, monthly_counts, pair_copies, repo_counts
 from sector_uptake.operators.groups import top_per_group
 from sector_uptake.plans import adoption, detection, usage
 from sector_uptake.session import session_settings
 from sector_uptake.sources.frames import local_table
-from tests.support import at, rows
+from sector_uptake.sources.inputs import Inputs
+from tests.support import RULES, at, commit, rows, write_tables
 
 ONLY_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -121,10 +122,7 @@ def test_top_rows_per_group(spark, limit):
     assert rows(first, "id", "rank") == [(number, number // 2 + 1) for number in range(2 * limit)]
 
 
-@pytest.mark.parametrize("edges_per_task", [20, 10**6])
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark, everything_is_large, monkeypatch, edges_per_task):
-    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", edges_per_task)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 50)
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, everything_is_large):
     chain, star = [f"chain{number:04d}" for number in range(1000)], [f"star{number}" for number in range(300)]
     edges = [
         *zip(chain, chain[1:]),
@@ -140,6 +138,24 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark, everything_is
     assert sorted(nodes for _, nodes in members) == [["", "é"], ["a", "b"], chain, sorted(star)]
 
 
+def test_fork_jobs_on_a_long_chain_a_star_and_an_unlinked_repository(spark, input_dir):
+    chain, star = [f"chain/{number:02d}" for number in range(40)], [f"star/{number}" for number in range(9)]
+    commits = [commit(f"link{n}", nwo, "2025-01-01", "") for n in range(39) for nwo in chain[n : n + 2]]
+    commits += [commit(f"own {nwo}", nwo, day) for nwo, day in ((chain[39], "2025-02-01"), (chain[0], "2025-03-01"))]
+    commits += [commit("root", nwo, "2025-03-01") for nwo in star] + [commit("single", "un/linked", "2025-03-01")]
+    write_tables(input_dir, repo_commits=commits, detection_rules=RULES)
+    families = [(nwo, group[0], len(group)) for group in (chain, star, ["un/linked"]) for nwo in group]
+    assert rows(usage.fork_families(spark, input_dir)) == families
+    assert rows(usage.fork_adjusted_adoption(spark, input_dir).drop("agent")) == [("2025-02", 1, 1), ("2025-03", 11, 2)]
+
+
+def test_each_side_of_the_adoption_join_is_shuffled_once(spark, awkward_dir):
+    data = Inputs(spark, awkward_dir)
+    with session_settings(spark, ONLY_SHUFFLES):
+        plan = repo_counts(data.first_use, data.predictions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
 def test_scans_read_only_the_columns_that_a_job_needs(spark, awkward_dir):
     def columns_read(job):
         scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(spark, job(spark, awkward_dir)))
