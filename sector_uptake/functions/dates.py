@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -120,13 +119,7 @@ class Period:
 STUDY_PERIOD = Period(date(2025, 1, 1), date(2026, 3, 1))
 
 
-def month_periods(months: Iterable[str]) -> list[Period]:
-    """The fewest periods that cover exactly the given ``YYYY-MM`` months."""
-    periods: list[Period] = []
-    for month in sorted(months):
-        start = date.fromisoformat(f"{month}-01")
-        end = (start + timedelta(days=31)).replace(day=1)
-        if periods and periods[-1].end == start:
-            start = periods.pop().start
-        periods.append(Period(start, end))
-    return periods
+def month_period(month: str) -> Period:
+    """The days of a ``YYYY-MM`` month."""
+    start = date.fromisoformat(f"{month}-01")
+    return Period(start, (start + timedelta(days=31)).replace(day=1))

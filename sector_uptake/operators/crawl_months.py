@@ -1,7 +1,6 @@
 """Cutting crawled rows into batches, one per UTC month of ``collected_at``.
 
-The newest month that was applied may not have been over at the time. It stays open: each run reads
-it again, and anything new in it forms a follow-up batch such as ``2026-03.15``. Older months are closed.
+No month is ever closed. Rows that arrive for a month that was applied form a follow-up batch, such as ``2026-03.15``.
 """
 
 from __future__ import annotations
@@ -11,34 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sector_uptake.functions.dates import month_label, month_periods, utc_month
+from sector_uptake.functions.dates import month_label, utc_month
 
 
-def month_of_batch(batch: Column | str) -> Column:
-    return F.substring_index(batch, ".", 1)
+def crawl_month() -> Column:
+    return month_label(utc_month("collected_at"))
 
 
-class CrawlMonths:
-    """What is left to do after the ``applied`` batches, up to and including the month ``through``."""
+def next_batch(applied: Sequence[str]) -> Column:
+    """The batch for a crawled row: its month, or a follow-up if that is among the ``applied`` batches."""
+    return F.concat(crawl_month(), F.when(crawl_month().isin(applied), f".{len(applied)}").otherwise(""))
 
-    def __init__(self, applied: Sequence[str], through: str | None = None) -> None:
-        months = sorted({batch.partition(".")[0] for batch in applied})
-        self._closed = month_periods(months[:-1])
-        self._last = month_periods([through])[0] if through else None
-        self._open = months[-1] if months else None
-        self._follow_up = f"{self._open}.{len(applied)}"
-        self.open_batches = [batch for batch in applied if batch.startswith(self._open)]
 
-    def pending(self, crawled: DataFrame) -> DataFrame:
-        """The rows to look at. They are picked by time ranges, so that the scan skips old row groups."""
-        for period in self._closed:
-            crawled = crawled.where(~period.contains("collected_at"))
-        return crawled.where(~self._last.is_past("collected_at")) if self._last else crawled
-
-    def with_batch(self, crawled: DataFrame) -> DataFrame:
-        month = month_label(utc_month("collected_at"))
-        return crawled.withColumn("batch", F.when(month == self._open, self._follow_up).otherwise(month))
-
-    def is_follow_up(self) -> Column:
-        """True for rows of the open month, most of which an earlier run has seen."""
-        return F.col("batch") == self._follow_up
+def earlier_batches(crawled: DataFrame, applied: Sequence[str]) -> list[str]:
+    """The ``applied`` batches of the months in which these rows were crawled, which may hold them already."""
+    if not applied:
+        return []
+    months = crawled.select(crawl_month().alias("month")).where(F.col("month").isin(applied)).distinct()
+    reopened = {row.month for row in months.collect()}
+    return [batch for batch in applied if batch.partition(".")[0] in reopened]

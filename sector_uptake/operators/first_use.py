@@ -12,7 +12,7 @@ from sector_uptake.operators import repos as repo_rows
 from sector_uptake.operators.adoptions import REPO_KEY
 from sector_uptake.operators.groups import running_total
 
-IS_CHANGE = "previous_date is null or first_use_date < previous_date"
+_LOGGED = ("inserted", "moved_earlier", "changed_month")
 
 
 def earliest_or_null(first_use: DataFrame) -> DataFrame:
@@ -76,6 +76,18 @@ def reconcile(delivered: DataFrame, matches: DataFrame) -> DataFrame:
     return sides.select("agent", "nwo", "delivered_date", "derived_date", status.alias("status"))
 
 
+def date_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each repository's date in two versions, and the ``change``: gained, lost, earlier, later or same."""
+    change = (
+        F.when(~F.col("in_old"), "gained")
+        .when(~F.col("in_new"), "lost")
+        .when(F.col("new_date") < F.col("old_date"), "earlier")
+        .when(F.col("new_date") > F.col("old_date"), "later")
+        .otherwise("same")
+    )
+    return _side_by_side(old=old, new=new).select("agent", "nwo", "old_date", "new_date", change.alias("change"))
+
+
 def _side_by_side(**sides: DataFrame) -> DataFrame:
     """A full outer join of two sides' earliest dates, done as one aggregation over their union."""
     first, second = (
@@ -115,32 +127,30 @@ def _at_both_months(moves: DataFrame) -> DataFrame:
     return moves.withColumn("month_start", months).where("month_start is not null")
 
 
-def changes_by_batch(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """What each batch changes in ``stored`` if they are applied in order: the new and previous dates.
+def restated_changes(known: DataFrame, new: DataFrame) -> DataFrame:
+    """What each crawl month changes for the repositories in ``new``: its date and the ``previous_date``.
 
-    ``offers`` has the earliest ``first_use_date`` per agent, repository and ``batch``. A running
-    minimum over a repository's batches gives each what the ones before it left, so catching up on
-    many months takes one pass rather than one each.
+    Both tables hold offers: the earliest ``first_use_date`` per agent, repository and ``crawl_month``. The history
+    that the ``known`` offers gave comes with ``sign`` -1 and that of all offers with +1, so a late offer for an old
+    month also corrects the months after it. A running minimum catches up on any number of months in one pass.
     """
-    earlier = Window.partitionBy(*REPO_KEY).orderBy(F.asc_nulls_first("batch"))
-    previous = F.min("first_use_date").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    before = known.join(new, list(REPO_KEY), "left_semi").withColumn("sign", F.explode(F.lit([-1, 1])))
+    earlier = Window.partitionBy(*REPO_KEY, "sign").orderBy("crawl_month").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        offers.unionByName(stored.select(*REPO_KEY, "first_use_date"), allowMissingColumns=True)
-        .withColumn("previous_date", previous)
-        .where("batch is not null")
+        before.unionByName(new.withColumn("sign", F.lit(1)))
+        .groupBy(*REPO_KEY, "sign", "crawl_month")
+        .agg(F.min("first_use_date").alias("first_use_date"))
+        .withColumn("previous_date", F.min("first_use_date").over(earlier))
     )
 
 
 def monthly_adjustments(changes: DataFrame) -> DataFrame:
-    """What each batch adds to the monthly counts: one in a repository's new month, minus one in its old."""
-    moves = changes.where(IS_CHANGE).select(
-        "batch", "agent", utc_month("previous_date").alias("old"), utc_month("first_use_date").alias("new")
-    )
-    return (
-        _at_both_months(moves.where("not old <=> new"))
-        .groupBy("batch", "agent", month_label("month_start").alias("month"))
-        .agg(F.expr("sum(if(month_start = new, 1, -1)) as new_repos"))
+    """What signed changes add to the monthly counts: one in a repository's new month, minus one in its old."""
+    moves = changes.where("previous_date is null or first_use_date < previous_date").select(
+        "sign", "agent", utc_month("previous_date").alias("old"), utc_month("first_use_date").alias("new")
     )
+    placed = _at_both_months(moves.where("not old <=> new")).withColumn("month", month_label("month_start"))
+    return add_adjustments(placed.withColumn("new_repos", F.expr("if(month_start = new, sign, -sign)")))
 
 
 def add_adjustments(adjustments: DataFrame) -> DataFrame:
@@ -148,17 +158,22 @@ def add_adjustments(adjustments: DataFrame) -> DataFrame:
     return adjustments.groupBy("agent", "month").agg(F.sum("new_repos").alias("new_repos")).where("new_repos != 0")
 
 
-def batch_summaries(changes: DataFrame) -> DataFrame:
-    """Per agent and batch: repositories inserted, moved earlier, and moved into another month."""
-    return changes.groupBy("agent", "batch").agg(
-        F.count_if(F.col("previous_date").isNull()).alias("inserted"),
-        F.count_if(F.col("first_use_date") < F.col("previous_date")).alias("moved_earlier"),
-        F.count_if(utc_month("first_use_date") < utc_month("previous_date")).alias("changed_month"),
+def log_adjustments(changes: DataFrame) -> DataFrame:
+    """What signed changes add to the log: repositories inserted, moved earlier, and moved into another month."""
+    tests = (
+        F.col("previous_date").isNull(),
+        F.col("first_use_date") < F.col("previous_date"),
+        utc_month("first_use_date") < utc_month("previous_date"),
     )
+    counted = {name: F.when(test, F.col("sign")).otherwise(0) for name, test in zip(_LOGGED, tests)}
+    return add_log_adjustments(changes.withColumns(counted))
+
+
+def add_log_adjustments(adjustments: DataFrame) -> DataFrame:
+    return adjustments.groupBy("agent", "crawl_month").agg(*[F.sum(name).alias(name) for name in _LOGGED])
 
 
-def refresh_history(summaries: DataFrame) -> DataFrame:
-    """The summaries added up per agent and batch, with the agent's ``total_repos`` after each."""
-    sums = [F.sum(name).alias(name) for name in ("inserted", "moved_earlier", "changed_month")]
-    history = summaries.groupBy("agent", "batch").agg(*sums)
+def refresh_history(log: DataFrame) -> DataFrame:
+    """The log by ``batch``, with the agent's ``total_repos`` after each."""
+    history = log.withColumnRenamed("crawl_month", "batch")
     return history.withColumn("total_repos", running_total("inserted", "batch", "agent"))

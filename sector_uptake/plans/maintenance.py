@@ -5,30 +5,41 @@ Give these jobs the same output folder each time: the stored tables live there.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.operators import first_use, predictions, repos
-from sector_uptake.operators.crawl_months import CrawlMonths, month_of_batch
+from sector_uptake.operators.crawl_months import crawl_month, earlier_batches, next_batch
+from sector_uptake.operators.events import unify
 from sector_uptake.operators.matching import match_rules
+from sector_uptake.operators.rule_store import RuleStore
 from sector_uptake.session import materialize, run_together
 from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
-from sector_uptake.sources.rules import dating_rules
+from sector_uptake.sources.rules import COMMIT, PULL, Rule, dating_rules
 from sector_uptake.sources.stored import Stored, StoredTable, Transform
+from sector_uptake.sources.unread import UnreadFiles
+
+logger = logging.getLogger(__name__)
 
 _DATED = "agent string, nwo string, first_use_date timestamp"
 MERGED_FIRST_USE = Stored("merged_first_use", _DATED, first_use.earliest_or_null)
 CURRENT_REPOS = Stored("current_repos", schemas.REPOS.schema.add("first_seen", schemas.INSTANT), repos.merge_crawls)
-REFRESH_CHANGES = Stored("refresh_changes", f"{_DATED}, previous_date timestamp")
+REFRESH_OFFERS = Stored("refresh_offers", f"{_DATED}, crawl_month string")
 REFRESHED_FIRST_USE = Stored("refreshed_first_use", _DATED, first_use.earliest)
 REFRESHED_COUNTS = Stored(
     "refreshed_monthly_counts", "agent string, month string, new_repos bigint", first_use.add_adjustments
 )
-REFRESH_LOG = Stored("refresh_log", "agent string, inserted bigint, moved_earlier bigint, changed_month bigint")
+REFRESH_LOG = Stored(
+    "refresh_history",
+    "agent string, crawl_month string, inserted bigint, moved_earlier bigint, changed_month bigint",
+    first_use.add_log_adjustments,
+)
 
 
 def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
@@ -49,19 +60,19 @@ def merge_first_use(spark: SparkSession, input_dir: Folders, output_dir: OutputD
 def repo_snapshot_upsert(
     spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, through: str | None = None
 ) -> DataFrame:
-    """Merge each new month of crawling into the stored repository metadata, and return the current rows.
+    """Merge newly crawled files into the stored repository metadata, month by month, and return the current rows.
 
-    It can run at any time of the month. ``through`` (``YYYY-MM``) leaves later months for another run.
-    ``read_through(month)`` on the stored table gives its earlier versions.
+    It can run at any time, and a file may come however late. ``through`` (``YYYY-MM``) leaves later months
+    for another run. ``read_through(month)`` on the stored table gives its earlier versions.
     """
-    store = Outputs(spark, output_dir).stored(CURRENT_REPOS)
-    months = CrawlMonths(store.batches, through)
-    crawled = months.with_batch(months.pending(Inputs(spark, input_dir).repos))
-    batches = repos.merge_crawls(crawled.withColumn("first_seen", F.col("collected_at")), "batch")
-    if months.open_batches:
-        already_stored = store.read_batches(*months.open_batches)
-        batches = batches.join(already_stored, ["nwo", "collected_at", "first_seen"], "left_anti")
+    outputs = Outputs(spark, output_dir)
+    store, unread = outputs.stored(CURRENT_REPOS), UnreadFiles(Inputs(spark, input_dir), outputs, "upsert", through)
+    crawled = unread.rows(schemas.REPOS)
+    named = crawled.withColumns({"batch": next_batch(store.batches), "first_seen": F.col("collected_at")})
+    stored_before = store.history(*earlier_batches(crawled, store.batches))
+    batches = repos.merge_crawls(named, "batch").join(stored_before, ["nwo", "collected_at", "first_seen"], "left_anti")
     store.apply_all(batches)
+    unread.mark_as_read()
     return store.read().drop("created_at", "readme")
 
 
@@ -70,46 +81,73 @@ def incremental_first_use_refresh(
 ) -> DataFrame:
     """Bring the stored first uses and their monthly counts up to date without rereading old crawls.
 
-    The result is the history of what each crawl month changed. The job can run at any time of the
-    month; ``through`` (``YYYY-MM``) leaves later months for another run.
+    The result is the history of what each crawl month changed. A file that comes late for an old month
+    corrects it from that month on. ``through`` (``YYYY-MM``) leaves later months for another run.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    recorded = outputs.stored(REFRESH_CHANGES)
-    _pass_on(recorded, outputs)
-    months = CrawlMonths(recorded.batches, through)
-    matches = match_rules({kind: months.pending(rows) for kind, rows in data.events.items()}, dating_rules(data.rules))
+    recorded, unread = outputs.stored(REFRESH_OFFERS), UnreadFiles(data, outputs, "refresh", through)
+    events = {COMMIT: unread.rows(schemas.COMMITS), PULL: unread.rows(schemas.PULLS)}
     offers = (
-        months.with_batch(matches.where("ts is not null"))
-        .groupBy("agent", "nwo", "batch")
+        match_rules(events, dating_rules(data.rules))
+        .where("ts is not null")
+        .groupBy("agent", "nwo", crawl_month().alias("crawl_month"), next_batch(recorded.batches).alias("batch"))
         .agg(F.min("ts").alias("first_use_date"))
     )
-    changes = first_use.changes_by_batch(outputs.stored(REFRESHED_FIRST_USE).read(), offers)
-    recorded.apply_all(changes.where(F.expr(first_use.IS_CHANGE) | ~months.is_follow_up()))
+    stored_before = recorded.read_batches(*earlier_batches(unify(events), recorded.batches))
+    recorded.apply_all(offers.join(stored_before, recorded.schema.names, "left_anti"))
+    unread.mark_as_read()
     _pass_on(recorded, outputs)
-    log = outputs.stored(REFRESH_LOG)
-    return first_use.refresh_history(log.history(*log.batches).withColumn("batch", month_of_batch("batch")))
+    return first_use.refresh_history(outputs.stored(REFRESH_LOG).read())
 
 
 def _pass_on(recorded: StoredTable, outputs: Outputs) -> None:
-    """Upsert recorded changes into the first uses, the monthly counts and the log.
+    """Upsert recorded offers into the first uses, and adjust the monthly counts and the log.
 
     A batch is decided by its one commit to ``recorded``. Each table then takes the batches that it
     lacks, so a stop between the three can't leave them out of step for longer than the next run.
     """
 
-    def catch_up(definition: Stored, derive: Transform) -> None:
-        table = outputs.stored(definition)
+    def upsert(table: StoredTable) -> None:
         if lacking := sorted(set(recorded.batches) - set(table.batches)):
-            table.apply_all(derive(recorded.history(*lacking)), even_if_empty=lacking)
+            table.apply_all(recorded.history(*lacking))
+
+    def adjust(table: StoredTable, derive: Transform) -> None:
+        done = recorded.batches.index(table.batches[-1]) + 1 if table.batches else 0
+        if lacking := recorded.batches[done:]:
+            known, new = recorded.read_batches(*recorded.batches[:done]), recorded.read_batches(*lacking)
+            table.apply(lacking[-1], derive(first_use.restated_changes(known, new)))
 
     run_together(
         outputs.spark,
-        lambda: catch_up(REFRESHED_FIRST_USE, lambda changes: changes.where(first_use.IS_CHANGE)),
-        lambda: catch_up(REFRESHED_COUNTS, first_use.monthly_adjustments),
-        lambda: catch_up(REFRESH_LOG, first_use.batch_summaries),
+        lambda: upsert(outputs.stored(REFRESHED_FIRST_USE)),
+        lambda: adjust(outputs.stored(REFRESHED_COUNTS), first_use.monthly_adjustments),
+        lambda: adjust(outputs.stored(REFRESH_LOG), first_use.log_adjustments),
     )
 
 
+def rule_change_backfill(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
+    """Bring the stored detections and first uses in line with the rules, and show each repository's change.
+
+    The old rules are those stored by the last run, so on a first run everything is gained. Only added and
+    edited signatures are looked for, unless the events have changed too. ``RuleStore`` reads the tables.
+    """
+    data = Inputs(spark, input_dir)
+    return change_rules(data, Outputs(spark, output_dir), data.rules)
+
+
+def change_rules(data: Inputs, outputs: Outputs, new: Sequence[Rule], old: Sequence[Rule] | None = None) -> DataFrame:
+    """Update the store to the ``new`` rules, from the ``old`` ones if given, and log and return the changes."""
+    store, version = RuleStore(data.spark, outputs.folder), data.fingerprint([schemas.COMMITS, schemas.PULLS])
+    if old is not None:
+        store.update(old, data.events, version)
+    before = store.first_uses()
+    store.update(new, data.events, version)
+    changes = outputs.write_table("rule_changes", first_use.date_changes(before, store.first_uses()))
+    for agent, change, count in sorted(changes.groupBy("agent", "change").count().collect()):
+        logger.info("%s: %d repositories %s", agent, count, change)
+    return changes
+
+
 def snapshot_restatement(spark: SparkSession, input_dir: Folders, *, cutoff: date = date(2026, 1, 1)) -> DataFrame:
     """Show how the monthly figures published from crawls before a cutoff change once later ones count."""
     data = Inputs(spark, input_dir)

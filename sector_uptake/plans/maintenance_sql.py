@@ -81,3 +81,9 @@ RESCORE_QUEUE = f"""
             [])))
     )
 """
+
+RULE_CHANGE_BACKFILL = f"""
+    with {terms.MATCHES}
+    select agent, nwo, null::timestamptz as old_date, min(ts) as new_date, 'gained' as change
+    from matches where sets_first_use and ts is not null group by agent, nwo
+"""

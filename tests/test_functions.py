@@ -50,10 +50,10 @@ def test_anything_but_a_real_iso_date_is_unreadable(apply):
     assert apply(dates.parse_instant, unreadable) == [None] * len(unreadable)
 
 
-def test_months_are_joined_into_the_fewest_periods():
-    assert dates.month_periods(["2026-01", "2025-03", "2025-12"]) == [
-        dates.Period(date(2025, 3, 1), date(2025, 4, 1)),
-        dates.Period(date(2025, 12, 1), date(2026, 2, 1)),
+def test_a_month_ends_where_the_next_begins():
+    assert [dates.month_period(month) for month in ("2025-02", "2025-12")] == [
+        dates.Period(date(2025, 2, 1), date(2025, 3, 1)),
+        dates.Period(date(2025, 12, 1), date(2026, 1, 1)),
     ]
 
 

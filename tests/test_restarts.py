@@ -1,11 +1,16 @@
 """Stored tables and the whole study: replays, stops, and catching up in steps."""
 
 import logging
+from unittest.mock import Mock
 
 import pytest
 
+from sector_uptake.operators import adoptions
 from sector_uptake.plans import maintenance, maintenance_sql, study, study_sql, terms_sql
-from sector_uptake.sources import files
+from sector_uptake.sources import files, schemas
+from sector_uptake.sources.inputs import Inputs
+from sector_uptake.sources.outputs import Outputs
+from sector_uptake.sources.unread import UnreadFiles
 from tests.support import RULES, Stopped, assert_same_rows, at, commit, partitions, rows, run_sql, stop_at, write_tables
 
 
@@ -65,17 +70,59 @@ def test_a_month_that_was_applied_while_open_still_takes_its_later_rows(spark, i
         current = maintenance.repo_snapshot_upsert(spark, input_dir, output_dir)
         log = maintenance.incremental_first_use_refresh(spark, input_dir, output_dir)
     assert rows(current, "nwo", "stars") == [("o/a", 30), ("o/b", 20)]
-    assert rows(log) == [("alfa", "2025-05", 2, 1, 1, 2)]
+    assert rows(log) == rows(maintenance.incremental_first_use_refresh(spark, input_dir))
+    assert rows(log) == [("alfa", "2025-05", 2, 0, 0, 2)]
     counts = maintenance.REFRESHED_COUNTS.open(spark, output_dir)
     assert rows(counts.read()) == [("alfa", "2025-01", 1), ("alfa", "2025-05", 1)]
 
 
+def test_a_late_file_for_an_old_month_gives_what_a_fresh_run_would(spark, input_dir, output_dir, tmp_path):
+    def crawl(nwo, ts, collected):
+        repo = {"nwo": nwo, "stars": int(collected[5:7]), "collected_at": at(collected)}
+        write_tables(input_dir, repos=[repo], repo_commits=[commit(collected, nwo, ts, collected=collected)])
+
+    def run(folder):
+        results = [job(spark, input_dir, folder) for job in jobs]
+        in_may = maintenance.CURRENT_REPOS.open(spark, folder).read_through("2025-05")
+        return [rows(table) for table in (*results, in_may, *(table.open(spark, folder).read() for table in tables))]
+
+    jobs = maintenance.incremental_first_use_refresh, maintenance.repo_snapshot_upsert
+    tables = maintenance.REFRESHED_FIRST_USE, maintenance.REFRESHED_COUNTS
+    write_tables(input_dir, pull_requests=[], detection_rules=RULES)
+    crawl("o/a", "2025-05-01", "2025-05-10")
+    crawl("o/b", "2025-04-01", "2025-06-10")
+    crawl("o/c", "2025-06-01", "2025-06-10")
+    run(output_dir)
+    for nwo in ("o/b", "o/c", "o/d"):
+        crawl(nwo, "2025-05-20", "2025-05-31T23:59")
+    run_until_stopped(jobs[0], spark, input_dir, output_dir, "refreshed_monthly_counts")
+
+    caught_up = run(output_dir)
+    assert caught_up == run(tmp_path / "fresh")
+    assert caught_up[0] == [("alfa", "2025-05", 4, 0, 0, 4), ("alfa", "2025-06", 0, 1, 1, 4)]
+    assert caught_up[-1] == [("alfa", "2025-04", 1), ("alfa", "2025-05", 3)]
+
+
+def test_only_unread_files_are_offered(spark, input_dir, output_dir):
+    def offered(through=None):
+        unread = UnreadFiles(Inputs(spark, input_dir), Outputs(spark, output_dir), "job", through)
+        names = [nwo for (nwo,) in rows(unread.rows(schemas.REPOS), "nwo")]
+        unread.mark_as_read()
+        return names
+
+    crawls = [{"nwo": f"o/{month}", "collected_at": at(f"2025-0{month}-01")} for month in (1, 2, 3)]
+    write_tables(input_dir, repos=crawls[1:])
+    assert [offered("2025-02"), offered("2025-02"), offered(), offered()] == [["o/2"], [], ["o/2", "o/3"], []]
+    write_tables(input_dir, repos=crawls[:1])
+    assert offered() == ["o/1"]
+
+
 def test_refreshing_in_steps_and_after_a_stop_equals_a_full_recomputation(spark, awkward_dir, output_dir):
     refresh = maintenance.incremental_first_use_refresh
     for month in ("2025-01", "2025-02"):
         assert max(rows(refresh(spark, awkward_dir, output_dir, through=month), "batch")) == (month,)
-    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refresh_changes", "_2025-04")
-    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refreshed_monthly_counts", "_2025-10")
+    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refresh_offers", "_2025-04")
+    run_until_stopped(refresh, spark, awkward_dir, output_dir, "refreshed_first_use", "_2025-10")
     log = refresh(spark, awkward_dir, output_dir)
 
     assert_same_rows(log, run_sql(awkward_dir, maintenance_sql.INCREMENTAL_FIRST_USE_REFRESH))
@@ -89,10 +136,12 @@ def test_refreshing_in_steps_and_after_a_stop_equals_a_full_recomputation(spark,
     assert_same_rows(maintenance.REFRESHED_COUNTS.open(spark, output_dir).read(), run_sql(awkward_dir, by_month))
 
 
-def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, output_dir, caplog):
+def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, output_dir, caplog, monkeypatch):
     run_until_stopped(study.full_study_run, spark, awkward_dir, output_dir, "/predictions")
     caplog.set_level(logging.INFO, "sector_uptake")
     caplog.clear()
+    joining = Mock(wraps=adoptions._counted_pairs)
+    monkeypatch.setattr(adoptions, "_counted_pairs", joining)
 
     assert_same_rows(
         study.full_study_run(spark, awkward_dir, output_dir), run_sql(awkward_dir, study_sql.FULL_STUDY_RUN)
@@ -100,6 +149,7 @@ def test_the_study_resumes_at_its_first_unfinished_stage(spark, awkward_dir, out
 
     skipped = [record.args[0] for record in caplog.records if "already finished" in record.msg]
     assert skipped == ["detections", "first_use"]
+    assert joining.call_count == 1
     assert partitions(output_dir) == ["2026-05-23"]
     assert {path.name for path in (output_dir / "snapshot=2026-05-23").glob("[a-z]*")} == {
         "detections.parquet",
