@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from sector_uptake.sources.inputs import Folders, Inputs
 logger = logging.getLogger(__name__)
 
 CODED_ROW = ("agent", "nwo", "predicted_naics")
-CODES_IN_WARNING = 100
+CODES_PER_LINE = 100
 
 
 def taxonomy_usage(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -56,12 +57,12 @@ def describe_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def _warn_of_unmapped(rows: DataFrame) -> None:
+    """The codes are fetched a partition at a time and logged in several lines, however many there are."""
     tallies = rows.rollup("predicted_naics").agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
-    lines = tallies.orderBy(F.desc("is_total"), F.desc("rows"), "predicted_naics").take(CODES_IN_WARNING + 2)
-    if lines and lines[0].rows:
-        codes = [line.predicted_naics for line in lines[1:]]
-        more = " and more; unmapped_codes lists all" if len(codes) > CODES_IN_WARNING else ""
-        logger.warning("%d rows have unmapped codes: %s%s", lines[0].rows, codes[:CODES_IN_WARNING], more)
+    lines = tallies.orderBy(F.desc("is_total"), F.desc("rows"), "predicted_naics").toLocalIterator()
+    total = next(lines, None)
+    while codes := [line.predicted_naics for line in islice(lines, CODES_PER_LINE)]:
+        logger.warning("%d rows have unmapped codes: %s", total.rows, codes)
 
 
 def unmapped_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:

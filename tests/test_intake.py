@@ -83,6 +83,12 @@ def test_describing_codes_warns_of_the_unmapped_ones(spark, input_dir, caplog):
     assert "4 rows have unmapped codes: ['99', None, ' 51']" in caplog.text
 
 
+def test_every_unmapped_code_is_named_however_many_there_are(spark, input_dir, caplog):
+    codes = [f"x{number}" for number in range(150)]
+    taxonomy.describe_codes(spark, write_tables(input_dir, predictions=[("o/a", "alfa", code) for code in codes]))
+    assert [code for code in codes if repr(code) not in caplog.text] == []
+
+
 def test_titles_can_be_added_to_integer_codes(spark):
     titled = with_titles(local_table(spark, [(51,), (99,), (None,)], "code int"), standard_sector_codes(spark))
     assert rows(titled) == [(None, None), (51, "Information"), (99, None)]
