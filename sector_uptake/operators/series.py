@@ -99,6 +99,13 @@ def document_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def document_cells(documents: DataFrame) -> DataFrame:
+    """One row per document, month and industry."""
+    points = F.inline(F.arrays_zip("months", "monthly", "cumulative")).alias("month", "new_repos", "cumulative_repos")
+    cells = document_lines(documents).select("agent", "code", "total_repos", points)
+    return cells.select("agent", "month", "code", "new_repos", "cumulative_repos", "total_repos")
+
+
 def cut_at(documents: DataFrame, month: str) -> DataFrame:
     """The documents as a long table, up to and including ``month`` (``YYYY-MM``)."""
     return (

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.formats import month_span_text
-from sector_uptake.operators import reports, series
+from sector_uptake.operators import reports, series, stand_ins
 from sector_uptake.operators.adoptions import monthly_counts
 from sector_uptake.plans.reports import count_listed_agents
 from sector_uptake.session import materialize, run_together
-from sector_uptake.sources import documents, schemas
+from sector_uptake.sources import documents, files, schemas
 from sector_uptake.sources.frames import settings_rows
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
@@ -70,6 +70,30 @@ def series_as_of(
     return series.cut_at(_documents(spark, input_dir, output_dir, documents_dir), month)
 
 
+def deliveries_from_series(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
+    """Rebuild stand-in first uses and predictions from the documents in ``web/``, to rerun reports without the data.
+
+    A document whose figures contradict each other is named and left out. The rebuilt tables are exported again,
+    to ``round_trip/web/``, and any difference from the source is logged.
+    """
+    data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    folders = [files.join(folder, documents.FOLDER) for folder in data.folders]
+    published = next((folder for folder in folders if files.exists(spark, folder)), folders[0])
+    listed = data.agent_names if data.find(schemas.AGENTS) else ()
+    source = materialize(documents.read_documents(spark, published, listed, check_sums=True))
+    rows = stand_ins.expand(source)
+    first_use, predictions = run_together(
+        spark,
+        lambda: outputs.write_table(schemas.FIRST_USE.name, rows.drop("predicted_naics"), ["agent"]),
+        lambda: outputs.write_table(schemas.PREDICTIONS.name, rows.drop("first_use_date"), ["agent"]),
+    )
+    counts = materialize(monthly_counts(first_use, predictions))
+    again = export_series(Outputs(spark, outputs.path("round_trip")), counts, data.sector_codes)
+    for agent, fields in sorted(settings_rows(stand_ins.differences(source, again), "agents")):
+        logger.warning("The document of %s differs after the round trip in: %s", agent, ", ".join(fields))
+    return rows
+
+
 def write_charts(
     outputs: Outputs, counts: DataFrame, sector_codes: DataFrame, top: int = CHARTED_INDUSTRIES
 ) -> DataFrame:
@@ -79,16 +103,19 @@ def write_charts(
         .groupBy("agent")
         .agg(month_span_text(F.min("month_start"), F.max("month_start")), F.sum("repo_count"))
     )
-    layers, span_rows, leaders = run_together(
+    leaders = (
+        reports.largest_industries(counts, sector_codes, LOGGED_INDUSTRIES)
+        .groupBy("agent")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "code", "label", "repo_count"))))
+    )
+    layers, span_rows, leaders_of = run_together(
         outputs.spark,
         lambda: outputs.write_table("charts", series.chart_layers(counts, sector_codes, top), ["agent"]),
         lambda: settings_rows(spans, "agents"),
-        lambda: settings_rows(reports.largest_industries(counts, sector_codes, LOGGED_INDUSTRIES), "top industries"),
+        lambda: dict(settings_rows(leaders, "agents")),
     )
     for agent, span, total in sorted(span_rows):
-        largest = ", ".join(
-            f"{row.code} ({row.label}) {row.repo_count}" for row in sorted(leaders) if row.agent == agent
-        )
+        largest = ", ".join(f"{row.code} ({row.label}) {row.repo_count}" for row in leaders_of[agent])
         logger.info("%s: %d repositories, %s; largest industries: %s", agent, total, span, largest)
     return layers
 

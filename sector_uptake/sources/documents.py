@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.sources import files
@@ -27,17 +27,29 @@ DOCUMENT_SCHEMA = (
 
 def write_documents(outputs: Outputs, documents: DataFrame) -> str:
     """Write each agent's document to ``web/<agent>_cumulative.json`` and return the ``web`` folder."""
-    writer = documents.select("agent", "months", "industries", "total_repos").write.format("json")
-    return outputs.write_agent_files(FOLDER, writer, "{agent}" + FILE_SUFFIX)
+    return outputs.write_agent_files(FOLDER, _writer(documents), "{agent}" + FILE_SUFFIX)
 
 
-def read_documents(spark: SparkSession, folder: str, expected_agents: Sequence[str] = ()) -> DataFrame:
+def update_documents(outputs: Outputs, documents: DataFrame) -> str:
+    """``write_documents`` for a dashboard that is live: a reader always finds the old document or the new."""
+    return outputs.update_agent_files(FOLDER, _writer(documents), "{agent}" + FILE_SUFFIX)
+
+
+def _writer(documents: DataFrame) -> DataFrameWriter:
+    return documents.select("agent", "months", "industries", "total_repos").write.format("json")
+
+
+def read_documents(
+    spark: SparkSession, folder: str, expected_agents: Sequence[str] = (), check_sums: bool = False
+) -> DataFrame:
     """The sound documents in a folder of ``<agent>_cumulative.json`` files, indented or not.
 
     A document that is missing, unreadable or has series out of step with its months is reported
     and left out: pairing values with months by position would give wrong figures without an error.
+    With ``check_sums``, so is one whose figures contradict each other.
     """
-    documents = _scan(spark, str(folder)).withColumn("problem", _problem())
+    problem = F.coalesce(_problem(), _contradiction()) if check_sums else _problem()
+    documents = _scan(spark, str(folder)).withColumn("problem", problem)
     found = settings_rows(documents.select("agent", "problem"), "series documents")
     for agent in sorted(set(expected_agents) - {row.agent for row in found}):
         logger.warning("The series document of %s is missing", agent)
@@ -69,3 +81,19 @@ def _problem() -> Column:
     return F.when(unreadable, "it is unreadable").when(
         F.exists("industries", out_of_step), "its series and months differ in length"
     )
+
+
+def _contradiction() -> Column:
+    requirements = {
+        "its monthly counts and months differ in length": "forall(industries, i -> size(i.monthly) = size(months))",
+        "its values aren't the running sums of its monthly counts": """
+            forall(industries, i -> i.values = transform(i.monthly, (n, at) -> n + nvl(get(i.values, at - 1), 0))
+                                    and forall(i.monthly, n -> n >= 0))""",
+        "its total isn't the sum of its industries": (
+            "total_repos = aggregate(flatten(industries.monthly), 0L, (total, n) -> total + n)"
+        ),
+        "a month or code is malformed or comes twice": """
+            forall(months, month -> month rlike '^[0-9]{4}-(0[1-9]|1[0-2])$') and months = array_distinct(months)
+            and industries.code = array_distinct(array_compact(industries.code))""",
+    }
+    return F.coalesce(*[F.when(~F.expr(test).eqNullSafe(True), problem) for problem, test in requirements.items()])
