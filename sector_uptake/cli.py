@@ -35,6 +35,7 @@ from sector_uptake.sources.rules import RuleError
 from sector_uptake.sources.schemas import SchemaError
 from sector_uptake.streaming import adoption as adoption_streams
 from sector_uptake.streaming import detection as detection_streams
+from sector_uptake.streaming import publishing as publishing_streams
 
 Job = Callable[..., DataFrame]
 JOB_MODULES = (
@@ -55,6 +56,7 @@ JOB_MODULES = (
     comparison,
     usage,
     detection_streams,
+    publishing_streams,
     adoption_streams,
 )
 

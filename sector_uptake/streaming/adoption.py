@@ -1,4 +1,4 @@
-"""Streams over delivered first uses and predictions.
+"""Streams over delivered first uses and predictions, per agent or stacked.
 
 Every job resumes from its output folder. ``files_per_batch`` limits the size of a micro-batch, and
 ``poll_seconds`` keeps the job running instead of returning once it has caught up.
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label
 from sector_uptake.operators.adoptions import REPO_KEY, monthly_counts, pair_copies
-from sector_uptake.operators.joins import filter_by_keys, thin_out
 from sector_uptake.operators.reports import DATED_AND_CODED
-from sector_uptake.sources import schemas
+from sector_uptake.session import materialize
+from sector_uptake.sources import deliveries, schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.stored import Stored
 from sector_uptake.streaming import running
+from sector_uptake.streaming.arrivals import Arrivals
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def _count_copies(arrivals: DataFrame) -> DataFrame:
 
 SECTOR_COUNTS = Stored("live_sector_counts", "agent string, month string, code string, new_repos bigint", _add_up)
 ADOPTIONS = Stored("live_adoptions", "agent string, nwo string, first_use_date timestamp, code string")
-_ARRIVALS = Stored("live_arrivals", f"{ADOPTIONS.schema}, is_use boolean, copies bigint", _count_copies)
+_ARRIVALS = Stored("live_arrivals", f"{ADOPTIONS.schema}, is_use boolean, copies bigint", _count_copies, lookup_by="nwo")
 
 
 def stream_sector_counts(
@@ -43,20 +44,23 @@ def stream_sector_counts(
 ) -> DataFrame:
     """Add arriving first uses to stored counts per agent, month and code.
 
-    The predictions are those present when the job starts. A month is never closed to late rows.
+    The predictions are those present when the job starts. They are stored once by name, so that a batch
+    reads only its own. A month is never closed to late rows.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    predictions = data.predictions
-    table = outputs.stored(SECTOR_COUNTS)
-
-    def add(batch: str, first_use: DataFrame) -> bool:
-        partners = thin_out(predictions, first_use, REPO_KEY, match_nulls=True)
-        counts = monthly_counts(first_use, partners).where(DATED_AND_CODED)
+    arrivals, table = Arrivals(data, [deliveries.FIRST_USE]), outputs.stored(SECTOR_COUNTS)
+    name = f"_predictions_{data.fingerprint([schemas.PREDICTIONS])}"
+    predictions = outputs.stored(Stored(name, "agent string, nwo string, predicted_naics string", lookup_by="nwo"))
+    predictions.apply("0", data.predictions)
+
+    def add(batch: str, paths: DataFrame) -> bool:
+        first_use = arrivals.rows(paths, deliveries.FIRST_USE)
+        counts = monthly_counts(first_use, predictions.read_like(first_use)).where(DATED_AND_CODED)
         added = counts.withColumns({"month": month_label("month_start"), "new_repos": F.col("repo_count")})
         return table.apply(batch, added)
 
-    arriving = data.read_stream(schemas.FIRST_USE, files_per_batch)
-    running.run(spark, [running.in_batches(arriving, outputs, "sector_counts", add)], poll_seconds)
+    counting = running.in_batches(arrivals.stream(files_per_batch), outputs, "sector_counts", add)
+    running.run(spark, [counting], poll_seconds)
     return table.read()
 
 
@@ -71,31 +75,25 @@ def stream_adoption_match(
     """Append an adoption as soon as both its first use and its prediction have been delivered.
 
     A stream-stream join would keep every row of a much repeated name in one task's state. Here the
-    arrivals are counted and stored, and each batch appends the pairs that involve one of its rows.
+    arrivals are counted and stored by name, and each batch looks up the partners of its own rows.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    uses = data.read_stream(schemas.FIRST_USE, files_per_batch).selectExpr(
-        *REPO_KEY, "true as is_use", "first_use_date"
-    )
-    codes = data.read_stream(schemas.PREDICTIONS, files_per_batch).selectExpr(
-        *REPO_KEY, "false as is_use", "predicted_naics as code"
-    )
-    arriving = uses.unionByName(codes, allowMissingColumns=True).selectExpr("*", "1L as copies")
-    arrivals, table = outputs.stored(_ARRIVALS), outputs.stored(ADOPTIONS)
-
-    def pair(batch: str, rows: DataFrame) -> bool:
-        was_read = arrivals.apply(batch, _count_copies(rows))
-        new = arrivals.read_batches(batch)
-        if len(arrivals.batches) == 1:
-            table.apply(batch, _pairs(new, new))
-        else:
-            # New uses meet all codes, and earlier uses meet the new codes.
-            known = arrivals.read(lambda stored: filter_by_keys(stored, new, REPO_KEY, match_nulls=True))
-            old = _count_copies(known.union(new.withColumn("copies", -F.col("copies")))).where("copies > 0")
-            table.apply(batch, _pairs(new, known).union(_pairs(old, new)))
-        return was_read
-
-    running.run(spark, [running.in_batches(arriving, outputs, "adoption_match", pair)], poll_seconds)
+    arrivals = Arrivals(data, [deliveries.FIRST_USE, deliveries.PREDICTIONS])
+    known, table = outputs.stored(_ARRIVALS), outputs.stored(ADOPTIONS)
+
+    def pair(batch: str, paths: DataFrame) -> bool:
+        uses = arrivals.rows(paths, deliveries.FIRST_USE).selectExpr("*", "true as is_use", "1L as copies")
+        codes = arrivals.rows(paths, deliveries.PREDICTIONS).selectExpr(
+            *REPO_KEY, "predicted_naics as code", "false as is_use", "1L as copies"
+        )
+        new = materialize(_count_copies(uses.unionByName(codes, allowMissingColumns=True)))
+        # New uses meet all codes, and earlier uses meet the new codes. Only then do the new rows become known.
+        old = known.read_like(new)
+        table.apply(batch, _pairs(new, old.unionByName(new)).union(_pairs(old, new)))
+        return known.apply(batch, new)
+
+    pairing = running.in_batches(arrivals.stream(files_per_batch), outputs, "adoption_match", pair)
+    running.run(spark, [pairing], poll_seconds)
     return table.read()
 
 

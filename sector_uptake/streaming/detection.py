@@ -153,12 +153,14 @@ def stream_usage_spells(
     matches = match_rules({COMMIT: data.read_stream(schemas.COMMITS, files_per_batch)}, data.rules)
     definition = usage_spells_table(pause_hours)
     table = outputs.stored(definition)
-    tallies = outputs.stored(Stored(f"{definition.name}_tallies", spells.TALLY_SCHEMA, spells.merge_tallies))
+    tallies = outputs.stored(
+        Stored(f"{definition.name}_tallies", spells.TALLY_SCHEMA, spells.merge_tallies, lookup_by="nwo")
+    )
 
     def update(batch: str, changes: DataFrame) -> bool:
         was_read = tallies.apply(batch, spells.merge_tallies(changes))
         touched = tallies.read_batches(batch).select(*REPO_KEY)
-        known = tallies.read(lambda rows: rows.join(touched, list(REPO_KEY), "left_semi"))
+        known = tallies.read_like(touched).join(touched, list(REPO_KEY), "left_semi")
         table.apply(batch, spells.from_tallies(known, pause_hours).withColumn("revision", F.lit(batch)))
         return was_read
 

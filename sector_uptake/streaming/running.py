@@ -6,14 +6,17 @@ the results must not depend on that. State is therefore kept for good, on disk i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sector_uptake.session import session_settings
 from sector_uptake.sources.outputs import Outputs
+from sector_uptake.sources.schemas import SchemaError
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,6 +58,11 @@ def run(spark: SparkSession, writers: Sequence[DataStreamWriter], poll_seconds:
         waiting = queries
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(1)]
+    except StreamingQueryException as failure:
+        # A micro-batch's error comes back only as text, but a faulty file should fail as it does in a batch job.
+        if complaint := re.search(rf"\b{SchemaError.__name__}: (.*)", str(failure)):
+            raise SchemaError(complaint[1]) from failure
+        raise
     finally:
         for query in queries:
             query.stop()

@@ -1,5 +1,6 @@
 """However a stream is split, ordered or interrupted, it ends with what the SQL gives for the whole."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pyarrow as pa
@@ -8,11 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sector_uptake.plans import terms_sql
+from sector_uptake.session import session_settings
 from sector_uptake.sources.schemas import SchemaError
 from sector_uptake.sources.stored import StoredTable
-from sector_uptake.streaming import adoption, adoption_sql, detection, detection_sql
+from sector_uptake.streaming import adoption, adoption_sql, detection, detection_sql, publishing, publishing_sql
 from tests import awkward_study
-from tests.support import RULES, SETTINGS, Stopped, assert_same_rows, at, commit, rows, run_sql, write_tables
+from tests.support import (
+    AGENTS,
+    RULES,
+    SETTINGS,
+    Stopped,
+    assert_same_rows,
+    at,
+    commit,
+    deliver,
+    read_document,
+    rows,
+    run_sql,
+    write_tables,
+)
 
 STREAMS = {
     detection.stream_detections: detection_sql.STREAM_DETECTIONS,
@@ -21,6 +36,7 @@ STREAMS = {
     detection.stream_usage_spells: detection_sql.STREAM_USAGE_SPELLS,
     adoption.stream_sector_counts: adoption_sql.STREAM_SECTOR_COUNTS,
     adoption.stream_adoption_match: adoption_sql.STREAM_ADOPTION_MATCH,
+    publishing.stream_delivery_publishing: publishing_sql.STREAM_DELIVERY_PUBLISHING,
 }
 
 
@@ -131,3 +147,71 @@ def test_a_stream_without_a_required_column_fails_by_name(spark, input_dir, outp
     pq.write_table(pa.table({"nwo": ["o/a"], "agent": ["alfa"]}), input_dir / "first_use.parquet")
     with pytest.raises(SchemaError, match="first_use_date"):
         adoption.stream_sector_counts(spark, input_dir, output_dir)
+
+
+def test_a_file_with_an_old_time_of_change_is_not_ignored(spark, input_dir, output_dir):
+    write_tables(input_dir, predictions=[("o/a", "alfa", "54")], first_use=[("o/a", "alfa", at("2025-01-01"))])
+    adoption.stream_sector_counts(spark, input_dir, output_dir)
+    deliver(input_dir, "first_use.parquet/copied.parquet", nwo=["o/a"], agent=["alfa"], first_use_date=["2025-01-02"])
+    os.utime(input_dir / "first_use.parquet/copied.parquet", (10**9, 10**9))
+    assert rows(adoption.stream_sector_counts(spark, input_dir, output_dir)) == [("alfa", "2025-01", "54", 2)]
+
+
+def test_delivery_streams_read_files_per_agent(spark, input_dir):
+    deliver(input_dir, "adoption_timing/alfa_first_use.parquet", repo_nwo=["o/a"], first_claude_commit=["2025-01-02"])
+    deliver(input_dir, "adoption_timing/brio_first_use.parquet/part", nwo=["o/a"], first_use_date=[at("2025-02-01")])
+    for agent, code in (("alfa", "54"), ("brio", 51)):
+        deliver(input_dir, f"predictions/{agent}_predictions.parquet", nwo=["o/a"], predicted_naics=[code])
+    counts = rows(adoption.stream_sector_counts(spark, input_dir))
+    assert counts == [("alfa", "2025-01", "54", 1), ("brio", "2025-02", "51", 1)]
+    assert rows(adoption.stream_adoption_match(spark, input_dir), "agent", "code") == [("alfa", "54"), ("brio", "51")]
+
+
+def test_later_deliveries_move_repositories_and_bring_in_waiting_agents(spark, input_dir, output_dir, caplog):
+    def publish():
+        caplog.clear()
+        return rows(publishing.stream_delivery_publishing(spark, input_dir, output_dir))
+
+    write_tables(input_dir, agents=AGENTS[:2])
+    assert publish() == [] and "No first uses for alfa yet" in caplog.text
+    for agent in ("alfa", "brio"):
+        deliver(input_dir, f"adoption_timing/{agent}_first_use.parquet", nwo=["o/a"], first_use_date=[at("2025-03-01")])
+    deliver(input_dir, "predictions/alfa_predictions.parquet/1.parquet", nwo=["o/a"], predicted_naics=["51"])
+    assert publish() == [("alfa", "2025-03", "51", 1, 1, 1)] and "No predictions for brio yet" in caplog.text
+
+    old = {"repo_nwo": ["o/a", "o/b"], "first_claude_commit": ["2025-01-02", "soon"]}
+    deliver(input_dir, "legacy_timing/alfa_first_use.parquet", **old)
+    for name in ("alfa_predictions.parquet/2.parquet", "brio_predictions.parquet"):
+        deliver(input_dir, f"predictions/{name}", nwo=["o/a"], predicted_naics=["54"], confidence=[0.1])
+    assert publish() == [("alfa", "2025-01", "54", 1, 1, 1), ("brio", "2025-03", "54", 1, 1, 1)]
+    assert "1 unreadable dates of alfa" in caplog.text and " yet" not in caplog.text
+    assert rows(publishing.UNREADABLE_DATES.open(spark, output_dir).read()) == [("alfa", "o/b", "soon")]
+
+    deliver(input_dir, "legacy_timing/brio_first_use.parquet", repo_nwo=["o/a"])
+    with pytest.raises(SchemaError, match="brio_first_use.parquet lacks required column.*first_use_date"):
+        publish()
+    assert read_document(output_dir, "alfa")["months"] == ["2025-01"]
+
+
+@pytest.mark.parametrize(
+    "job", [adoption.stream_sector_counts, adoption.stream_adoption_match, detection.stream_usage_spells]
+)
+def test_a_batch_of_one_row_reads_little_of_a_large_stored_table(spark, input_dir, output_dir, monkeypatch, job):
+    def arrive(names, day):
+        uses, commits = [(nwo, "alfa", at(day)) for nwo in names], [commit(day, nwo, day) for nwo in names]
+        return job(spark, write_tables(input_dir, first_use=uses, repo_commits=commits), output_dir)
+
+    def measured(table, keys, read_like=StoredTable.read_like):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            (found := read_like(table, keys)).collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return read_like(table, keys)
+
+    names, scanned = [f"o/r{number}" for number in range(40_000)], []
+    write_tables(input_dir, detection_rules=RULES, predictions=[(nwo, "alfa", "54") for nwo in names])
+    before = arrive(names, "2025-01-01").count()
+    monkeypatch.setattr(StoredTable, "read_like", measured)
+    assert arrive(names[:1], "2025-06-01").count() == before + 1
+    # One page from each of at most four files, and the batch's own row.
+    assert 0 < sum(scanned) <= 4 * 1000 + 1
