@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.models.fitting import fit_to_tolerance
 from sector_uptake.session import materialize, run_together
+from sector_uptake.sources.frames import stack
 
 HASHED_FEATURES = 2**14
 NO_OPINION = 0.5
@@ -31,14 +33,13 @@ def cross_fitted_chance(rows: DataFrame, label: str, fold_key: str, learner: Est
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     examples = hasher.transform(labelled).select("_fold", "features", F.col(label).cast("double").alias("label"))
 
-    def fit_without(fold: int) -> Transformer:
-        columns = {learner.probabilityCol: f"_chance_{fold}", learner.rawPredictionCol: "", learner.predictionCol: ""}
-        return learner.fit(examples.where(F.col("_fold") != fold), columns)
+    def score(fold: int) -> DataFrame:
+        own = folded.where(F.col("_fold") == fold)
+        if len({value for other, value in present if other != fold}) < 2:
+            return own.select(*kept, F.lit(NO_OPINION).alias("chance"))
+        model = fit_to_tolerance(learner.copy(), examples.where(F.col("_fold") != fold))
+        chance = vector_to_array(F.col("probability"))[1]
+        return model.transform(hasher.transform(own)).select(*kept, chance.alias("chance"))
 
-    teachable = [fold for fold in range(folds) if len({value for other, value in present if other != fold}) == 2]
-    scored = hasher.transform(folded)
-    for model in run_together(rows.sparkSession, *[partial(fit_without, fold) for fold in teachable]):
-        scored = model.transform(scored)
-    own_model = [F.when(F.col("_fold") == fold, vector_to_array(F.col(f"_chance_{fold}"))[1]) for fold in teachable]
     kept = [name for name in rows.columns if name != "tokens"]
-    return scored.select(*kept, F.coalesce(*own_model, F.lit(NO_OPINION)).alias("chance"))
+    return stack(run_together(rows.sparkSession, *[partial(score, fold) for fold in range(folds)]))

@@ -16,7 +16,7 @@ from sector_uptake.operators.matching import DETECTION_COLUMNS, DETECTION_KEY, E
 from sector_uptake.sources.rules import Rule
 
 FOLDS = 3
-SOLVER_SETTINGS = {"regParam": 0.04, "elasticNetParam": 0.5, "maxIter": 12}
+SOLVER_SETTINGS = {"regParam": 0.04, "elasticNetParam": 0.5, "tol": 0.01}
 
 
 def score_detections(events: Events, rules: Sequence[Rule], audits: DataFrame) -> DataFrame:

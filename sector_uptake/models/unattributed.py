@@ -3,8 +3,8 @@
 If agents sign a fraction c of their work whatever it looks like, each signed event stands for
 (1 - c) / c unsigned ones. A model learns what signed events look like with the signature taken out,
 and c is the signed share of the events that look most like them. Any human work among these lowers
-c, so the estimate is an upper bound, and a loose one when the model's ``auc`` is near one half.
-It is no bound if the likeness comes from false detections, such as commits that quote a signature.
+c, so the estimate is an upper bound. Below an ``auc`` of ``RELIABLE_AUC`` none is given: what little
+likeness there is may then come from false detections, such as commits that quote a signature.
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ from sector_uptake.functions.text import any_of, words
 from sector_uptake.models.cross_fitting import HASHED_FEATURES, cross_fitted_chance
 from sector_uptake.operators.events import unify
 from sector_uptake.operators.groups import latest_per_key, sum_if
+from sector_uptake.operators.joins import HotKeys, skew_safe_join
 from sector_uptake.operators.matching import EVENT_KEY, Events, with_matched_agents
-from sector_uptake.session import materialize
+from sector_uptake.session import materialize, materialize_step
 from sector_uptake.sources.rules import Rule
 
 MOST_ALIKE_SHARE = 0.02
+RELIABLE_AUC = 0.7
+# Intervals cover 95%.
+_DEVIATIONS = 1.96
 # A thousand imagined words in all. One for each hash slot, most of them unused, would drown the real ones.
 SMOOTHING = 1000 / HASHED_FEATURES
 _TEXT_FIELDS = ("message", "title", "description")
@@ -32,29 +36,63 @@ _BANDS_PER_LOG_ODDS = 10
 _MAX_LOG_ODDS = 20
 
 
-def estimate(events: Events, rules: Sequence[Rule]) -> DataFrame:
-    """Per kind and month: events, those attributed, unsigned ``lookalikes``, and the estimate of hidden use."""
+def estimate(
+    events: Events, rules: Sequence[Rule], changes: DataFrame | None = None, survey: DataFrame | None = None
+) -> DataFrame:
+    """Per kind and month: events, those attributed, unsigned ``lookalikes``, and the bound on hidden use.
+
+    ``bound_low`` and ``bound_high`` allow for the sampling error of c. The survey never informs the model.
+    """
     fetches = unify({kind: with_matched_agents(rows, kind, rules) for kind, rows in events.items()}, "agents")
-    described = fetches.withColumns({"tokens": _words_without_signatures(rules), "month_start": utc_month("ts")})
-    once = latest_per_key(
-        described, EVENT_KEY, ["tokens", "month_start"], F.expr("bool_or(size(agents) > 0) as signed")
-    )
+    wording = {"tokens": _words_without_signatures(rules)} if changes is None else {}
+    described = fetches.withColumns({**wording, "month_start": utc_month("ts")})
+    signed = F.expr("bool_or(size(agents) > 0) as signed")
+    once = materialize_step(latest_per_key(described, EVENT_KEY, [*wording, "month_start"], signed).drop("nwo"))
+    rows = once.withColumn("used_agent", F.lit(None).cast("boolean"))
+    if survey is not None:
+        rows = skew_safe_join(once, survey, ["event_id"], "left")
+    if changes is not None:
+        styles = changes.select("event_id", _style().alias("tokens"))
+        rows = HotKeys.find(once, ["event_id"]).join(rows, styles, "left")
+        rows = rows.withColumn("tokens", F.coalesce("tokens", F.array()))
     # Naive Bayes learns in a single pass, which matters when every event is a training row.
-    scored = cross_fitted_chance(once.drop("nwo"), "signed", "event_id", NaiveBayes(smoothing=SMOOTHING), folds=2)
+    scored = cross_fitted_chance(rows, "signed", "event_id", NaiveBayes(smoothing=SMOOTHING), folds=2)
     bands = materialize(
         scored.groupBy("kind", "month_start", _band("chance").alias("band")).agg(
-            F.count_if("signed").alias("signed"), F.expr("count_if(not signed) as unsigned")
+            F.count_if("signed").alias("signed"),
+            F.expr("count_if(not signed) as unsigned"),
+            F.expr("count_if(not signed and used_agent is not null) as answered"),
+            F.expr("count_if(not signed and used_agent) as admitted"),
         )
     )
     months = bands.groupBy("kind", month_label("month_start").alias("month")).agg(
         F.expr("sum(signed + unsigned) as event_count"),
         F.sum("signed").alias("attributed"),
         sum_if(F.col("band") >= 0, "unsigned").alias("lookalikes"),
+        F.expr("sum(unsigned) * try_divide(sum(admitted), sum(answered)) as surveyed_estimate"),
     )
-    hidden = F.expr("least(event_count - attributed, attributed * (1 / signature_rate - 1))")
-    return months.join(_model_summary(bands), "kind").withColumn(
-        "unattributed_at_most", F.when(F.col("signature_rate") > 0, hidden)
-    )
+    shifts = {"unattributed_at_most": 0, "bound_low": _DEVIATIONS, "bound_high": -_DEVIATIONS}
+    bounds = {name: _hidden(deviations) for name, deviations in shifts.items()}
+    summary = _model_summary(bands).withColumn("reliable", (F.col("auc") >= RELIABLE_AUC).eqNullSafe(True))
+    return months.join(summary, "kind").withColumns(bounds).drop("most_alike")
+
+
+def _hidden(deviations: float) -> Column:
+    """The unsigned events that the signed ones stand for, with c moved along its Wilson interval."""
+    rate, size = F.col("signature_rate"), F.col("most_alike")
+    spread = deviations * F.sqrt(size * rate * (1 - rate) + deviations**2 / 4)
+    moved = (size * rate + deviations**2 / 2 + spread) / (size + deviations**2)
+    implied = F.col("attributed") * F.try_divide(1 - moved, F.greatest(moved, F.lit(0)))
+    return F.when(F.col("reliable"), F.least(F.expr("event_count - attributed"), implied))
+
+
+def _style() -> Column:
+    """A change's sizes and proportions in coarse steps, and the words of its first comment."""
+    sizes = {name: F.floor(F.log2(F.col(name) + 1)) for name in ("files_changed", "lines_added", "lines_deleted")}
+    parts = {"test_files": "files_changed", "comment_lines": "lines_added"}
+    shares = {part: F.ceil(10 * F.sqrt(F.try_divide(part, whole))) for part, whole in parts.items()}
+    steps = [F.concat_ws("=", F.lit(name), step) for name, step in (sizes | shares).items()]
+    return F.concat(F.array(*steps), words("first_comment"))
 
 
 def _words_without_signatures(rules: Sequence[Rule]) -> Column:
@@ -85,5 +123,6 @@ def _model_summary(bands: DataFrame) -> DataFrame:
     )
     return placed.groupBy("kind").agg(
         F.expr("sum(if(most_alike, signed, 0)) / sum(if(most_alike, signed + unsigned, 0)) as signature_rate"),
+        F.expr("sum(if(most_alike, signed + unsigned, 0)) as most_alike"),
         F.expr("try_divide(sum(unsigned * (signed_above + signed / 2)), double(sum(signed)) * sum(unsigned)) as auc"),
     )
