@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.functions.text import any_of, ascii_lower
-from sector_uptake.operators.groups import distinct_among
+from sector_uptake.operators.groups import distinct_among, running_total, sum_if
 from sector_uptake.operators.matching import DETECTION_KEY
 from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.rules import Rule
@@ -39,6 +40,35 @@ def precision(audits: DataFrame) -> DataFrame:
     )
 
 
+def expected_adoption(matches: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per agent and month: repositories first detected, and those expected to have their first real detection.
+
+    If a detection is false with probability q, a repository's first real one falls in a month with
+    k detections, after n earlier ones, with probability q^n (1 - q^k).
+    """
+    per_month = (
+        matches.where("sets_first_use and ts is not null")
+        .groupBy(*DETECTION_KEY)
+        .agg(utc_month(F.min("ts")).alias("month_start"))
+        .groupBy("nwo", "agent", "month_start")
+        .count()
+        .withColumn("earlier", running_total("count", "month_start", "nwo", "agent") - F.col("count"))
+    )
+    # Repositories with the same counts are added up before the join, whose key has only a few values.
+    alike = per_month.groupBy("agent", "month_start", "earlier", "count").agg(F.count("*").alias("repos"))
+    false = 1 - F.col("precision")
+    first_real = false ** F.col("earlier") * (1 - false ** F.col("count"))
+    return (
+        alike.join(precision(audits).select("agent", "precision"), "agent", "left")
+        .groupBy("agent", month_label("month_start").alias("month"), "precision")
+        .agg(
+            sum_if(F.col("earlier") == 0, "repos").alias("new_repos"),
+            F.sum(F.col("repos") * first_real).alias("expected_new_repos"),
+        )
+        .withColumn("expected_cumulative", running_total("expected_new_repos", "month", "agent"))
+    )
+
+
 def agreement(audits: DataFrame) -> DataFrame:
     """Per agent, how the first and last verdicts of detections judged repeatedly agree, with Cohen's kappa."""
     return (

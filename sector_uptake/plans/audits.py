@@ -11,8 +11,10 @@ from sector_uptake.operators.joins import filter_by_keys
 from sector_uptake.operators.matching import DETECTION_COLUMNS, DETECTION_KEY, EVENT_KEY, match_rules
 from sector_uptake.operators.sampling import SAMPLE_SIZE, sample_per_agent
 from sector_uptake.session import materialize
+from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
+from sector_uptake.sources.rules import dating_rules
 
 
 def detection_audit_sample(
@@ -41,6 +43,16 @@ def detection_precision(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return audits.precision(Inputs(spark, input_dir).detection_audits)
 
 
+def audit_adjusted_adoption(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """Discount each agent's monthly newcomers by its audited precision, so that agents can be compared.
+
+    A repository with many detections is almost surely a real adopter, though perhaps from a later month; one
+    with a single detection counts only in part. An agent without verdicts gets no estimate.
+    """
+    data = Inputs(spark, input_dir)
+    return audits.expected_adoption(match_rules(data.events, dating_rules(data.rules)), data.detection_audits)
+
+
 def audit_agreement(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Show how often a second audit overturns the first, which limits how exact any precision can be."""
     return audits.agreement(Inputs(spark, input_dir).detection_audits)
@@ -84,8 +96,12 @@ def false_detection_model(spark: SparkSession, input_dir: Folders) -> DataFrame:
 def unattributed_use_estimate(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Gauge how many events agents wrote without signing them.
 
-    It rests on signed work having a recognisable style; read the figure together with ``auc``, which
-    says whether it has.
+    It rests on signed work having a recognisable style: in what it changes if there is ``event_changes``, else
+    in its words. Where it hasn't, ``reliable`` is false and no figure is given. With ``author_survey``,
+    ``surveyed_estimate`` shows for comparison what the authors' own answers imply.
     """
     data = Inputs(spark, input_dir)
-    return unattributed.estimate(data.events, data.rules)
+    changes, survey = (
+        data.read(table) if data.find(table) else None for table in (schemas.EVENT_CHANGES, schemas.AUTHOR_SURVEY)
+    )
+    return unattributed.estimate(data.events, data.rules, changes, survey)

@@ -66,3 +66,19 @@ DETECTIONS_WITH_VERDICTS = f"""
     with {terms.MATCHES}, {terms.VERDICTS}
     select * from detections left join verdicts using (agent, kind, nwo, event_id)
 """
+
+AUDIT_ADJUSTED_ADOPTION = f"""
+    with {terms.MATCHES}, {terms.VERDICTS},
+    dated as (
+        select agent, strftime(min(ts), '%Y-%m') as month,
+               row_number() over (partition by agent, nwo order by min(ts)) as place
+        from matches where sets_first_use and ts is not null group by agent, kind, nwo, event_id
+    ),
+    monthly as (
+        select agent, month, precision, count(*) filter (place = 1) as new_repos,
+               sum(precision * pow(1 - precision, place - 1)) as expected_new_repos
+        from dated left join (select agent, avg(verdict::int) as precision from verdicts group by all) using (agent)
+        group by all
+    )
+    select *, sum(expected_new_repos) over (partition by agent order by month) as expected_cumulative from monthly
+"""
