@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sector_uptake.operators import comparison
+from sector_uptake.functions.dates import STUDY_PERIOD, Period
+from sector_uptake.models import sector_effects
+from sector_uptake.operators import authors, comparison, predictions
 from sector_uptake.operators.adoptions import industry_counts
 from sector_uptake.operators.taxonomy import only_sectors
 from sector_uptake.sources.inputs import Folders, Inputs
@@ -64,3 +68,24 @@ def adopter_profile(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """
     data = Inputs(spark, input_dir)
     return comparison.profile(data.first_use, data.repos)
+
+
+def sector_effect_model(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """Compare the industries' adoption rates as if their repositories were alike in language, stars and age.
+
+    Where ``adjusted_rate`` varies as much as ``adopters`` over ``repo_count``, those three don't explain the gaps.
+    """
+    data = Inputs(spark, input_dir)
+    scored = predictions.from_scores(data.sector_scores, data.sectors)
+    return sector_effects.adjusted_rates(data.first_use, data.repos, scored, data.agent_names)
+
+
+def author_self_selection(
+    spark: SparkSession, input_dir: Folders, *, start: date = STUDY_PERIOD.start, end: date = STUDY_PERIOD.end
+) -> DataFrame:
+    """Show how much more active the authors who credit an agent already were before the study began.
+
+    A ``std_difference`` far from 0 warns against reading later differences as the agent's effect. Bots are left out.
+    """
+    data = Inputs(spark, input_dir)
+    return authors.self_selection(data.events, data.rules, data.agent_names, Period(start, end))

@@ -80,3 +80,19 @@ ADOPTER_PROFILE = f"""
            count(*) / sum(count(*)) over (partition by agent, dimension) as share
     from placed group by 1, 2, 3
 """
+
+AUTHOR_SELF_SELECTION = f"""
+    with {terms.MATCHES},
+    activity as (
+        select author, unnest(['events', 'repos', 'active_days']) as measure,
+               unnest([count(distinct (kind, event_id)), count(distinct nwo), count(distinct ts::date)]) as value
+        from event_rows where author != '' and not ends_with(author, '[bot]') and ts < '2025-01-01' group by author
+    ),
+    credits as (select distinct author, agent, true as credits from matches where {terms.IN_PERIOD})
+    select agent, measure, count(value) filter (credits) as attributing,
+           count(value) filter (credits is null) as others,
+           avg(value) filter (credits) as attributing_mean, avg(value) filter (credits is null) as others_mean,
+           (attributing_mean - others_mean) / nullif(stddev_samp(value), 0) as std_difference
+    from (select agent, unnest(['events', 'repos', 'active_days']) as measure from agents)
+    left join activity using (measure) left join credits using (author, agent) group by agent, measure
+"""

@@ -56,7 +56,7 @@ EVENT_ROWS = """
 
 MATCHES = f"""{EVENT_ROWS},
     tested as (
-        select e.row_id, e.kind, e.nwo, e.event_id, e.ts, e.collected_at,
+        select e.row_id, e.kind, e.nwo, e.event_id, e.ts, e.collected_at, e.author,
                r.rule_id, r.agent, r.signal, r.sets_first_use, r.match_type, {ascii_lower("r.pattern")} as wanted,
                case r.field when 'message' then e.message when 'author' then e.author when 'title' then e.title
                             when 'description' then e.description else e.head_branch end as found
