@@ -1,8 +1,8 @@
 """Short forecasts of monthly new adopters, written as windows over the monthly counts.
 
-Two damped trends are combined. An industry's own suits a large one that goes its own way; its usual
-share of the agent's trend suits a small, noisy one. Each is weighted by how well it has predicted
-that industry so far (Bates and Granger, 1969).
+Three candidates are combined. An industry's own damped trend suits a large one that goes its own way, its
+usual share of the agent's trend suits a small, noisy one, and repeating the last month suits one without
+a trend. Each is weighted by how well it has predicted that industry so far (Bates and Granger, 1969).
 
 The same expressions forecast from every past month, using only what was known by then. Their misses
 are the backtest, and they set the width of the intervals.
@@ -10,12 +10,13 @@ are the backtest, and they set the width of the intervals.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sector_uptake.functions.dates import month_label
+from sector_uptake.functions.dates import month_label, utc_day, utc_midnight
 from sector_uptake.operators.groups import group_total
 from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.operators.trends import calendar_grid
@@ -26,6 +27,15 @@ MONTHS_BEFORE_BACKTEST = 4
 DAMPING = 0.7
 # A short series' own misses say little, so its agent's count as this many months more.
 POOLED_MONTHS = 3
+_NO_MISS = 1e-9
+
+
+def in_finished_months(first_use: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The first uses of the months that were over at the end of the day ``as_of``, by default that of the latest."""
+    last_day = as_of or first_use.agg(utc_day(F.max("first_use_date"))).first()[0]
+    if last_day is None:
+        return first_use
+    return first_use.where(F.col("first_use_date") < utc_midnight((last_day + timedelta(days=1)).replace(day=1)))
 
 
 def forecast(counts: DataFrame, agents: DataFrame, months_ahead: int, coverage: float) -> DataFrame:
@@ -76,13 +86,14 @@ def _forecasts_from_every_month(grid: DataFrame, months_ahead: int) -> DataFrame
         earlier = F.lag(count, TREND_MONTHS).over(in_order)
         return F.coalesce((F.log1p(count) - F.log1p(earlier)) / TREND_MONTHS, F.lit(0))
 
-    def past_error(next_month: Column) -> Column:
-        return F.sum((F.log1p("new_repos") - F.lag(next_month).over(in_order)) ** 2).over(in_order)
+    def weight(next_month: Column) -> Column:
+        missed = F.sum((F.log1p("new_repos") - F.lag(next_month).over(in_order)) ** 2).over(in_order)
+        return (F.coalesce(missed, F.lit(0)) + _NO_MISS) ** -2
 
     def horizon(ahead: int) -> Column:
-        own, shared = _candidates(ahead)
+        weights = [F.col("weights")[place] for place in range(len(_candidates(ahead)))]
         actual = F.when(F.col("step") >= MONTHS_BEFORE_BACKTEST, F.lead("new_repos", ahead).over(in_order))
-        expected = shared + F.col("own_weight") * (own - shared)
+        expected = sum(share * candidate for share, candidate in zip(weights, _candidates(ahead))) / sum(weights)
         return F.struct(F.lit(ahead).alias("horizon"), expected.alias("expected"), actual.alias("actual"))
 
     trends = {
@@ -91,22 +102,21 @@ def _forecasts_from_every_month(grid: DataFrame, months_ahead: int) -> DataFrame
         "agent_slope": slope("agent_repos"),
         "share": F.sum("new_repos").over(recent) / F.greatest(F.sum("agent_repos").over(recent), F.lit(1)),
     }
-    own_error, shared_error = map(past_error, _candidates(1))
     return (
         grid.withColumn("agent_repos", group_total("new_repos", "agent", "month_start"))
         .withColumns(trends)
-        .withColumn("own_weight", F.coalesce(F.try_divide(shared_error, own_error + shared_error), F.lit(0.5)))
+        .withColumn("weights", F.array(*map(weight, _candidates(1))))
         .withColumn("horizons", F.array(*map(horizon, range(1, months_ahead + 1))))
         .select("agent", "code", "month_start", "new_repos", F.inline("horizons"))
     )
 
 
-def _candidates(ahead: int) -> tuple[Column, Column]:
-    """The log counts that the industry's own trend and the agent's trend lead to."""
+def _candidates(ahead: int) -> tuple[Column, ...]:
+    """The log counts that the industry's own trend, the agent's trend and no trend lead to."""
     reach = sum(DAMPING**month for month in range(1, ahead + 1))
     own = F.log1p("new_repos") + F.col("own_slope") * reach
     whole_agent = _as_count(F.log1p("agent_repos") + F.col("agent_slope") * reach)
-    return F.greatest(own, F.lit(0)), F.log1p(F.col("share") * whole_agent)
+    return F.greatest(own, F.lit(0)), F.log1p(F.col("share") * whole_agent), F.log1p("new_repos")
 
 
 def _as_count(size: Column) -> Column:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sector_uptake.functions.dates import Period, month_label, months_apart, utc_month
+from sector_uptake.functions.dates import MICROS_PER_DAY, Period, month_label, months_apart, utc_day, utc_month
 from sector_uptake.operators.events import unify
 from sector_uptake.operators.groups import running_total, zero_fill
+from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.operators.matching import Events, match_rules
+from sector_uptake.session import materialize, materialize_step
 from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.rules import Rule
 
@@ -53,16 +55,25 @@ def nowcast(matches: DataFrame, period: Period) -> DataFrame:
 
     This is the chain-ladder method: older months show what part of the first uses known after k
     months had been known after k - 1, and a young month is still missing all the steps ahead of it.
+    Steps end at the point of the month where the crawl now stands. On the 11th, the open month is
+    therefore compared with what was known of earlier months on their own 11th.
     """
     agent = Window.partitionBy("agent")
-    delay = F.greatest(months_apart(utc_month("first.ts"), utc_month("first.collected_at")), F.lit(0))
-    arrivals = (
+    firsts = materialize(
         matches.where(F.col("sets_first_use") & period.contains("ts"))
         .groupBy("agent", "nwo")
         .agg(F.min(F.struct("ts", "collected_at")).alias("first"), F.max("collected_at").alias("last_seen"))
-        .groupBy("agent", utc_month("first.ts").alias("month_start"), delay.alias("delay"))
-        .agg(F.count("*").alias("arrived"), F.max("last_seen").alias("last_seen"))
-        .withColumn("age", F.greatest(months_apart("month_start", utc_month(F.max("last_seen").over(agent))), F.lit(0)))
+    )
+    crawl_ends = materialize_step(firsts.groupBy("agent").agg(F.max("last_seen").alias("now")))
+    today, month_start = utc_day("now"), utc_month("first.ts")
+    next_step = (_into_month("first.collected_at") > _into_month("now")) & (today < F.last_day(today))
+    delay = months_apart(month_start, utc_month("first.collected_at")) + next_step.cast("int")
+    steps = {"delay": F.greatest(delay, F.lit(0)), "age": F.greatest(months_apart(month_start, today), F.lit(0))}
+    arrivals = (
+        firsts.join(broadcast_if_small(crawl_ends), "agent")
+        .withColumns({"month_start": month_start, **steps})
+        .groupBy("agent", "month_start", *steps)
+        .agg(F.count("*").alias("arrived"))
     )
     triangle = zero_fill(arrivals, ["agent", "month_start", "age"], "delay", F.sequence(F.lit(0), "age"), ["arrived"])
     ahead = agent.orderBy("delay").rowsBetween(1, Window.unboundedFollowing)
@@ -76,6 +87,11 @@ def nowcast(matches: DataFrame, period: Period) -> DataFrame:
         )
         .withColumn("completeness", F.coalesce(F.product("known_before").over(ahead), F.lit(1.0)))
         .where("month_start is not null")
-        .select("agent", month_label("month_start").alias("month"), "known_repos", "completeness")
-        .withColumn("expected_repos", F.try_divide("known_repos", "completeness"))
+        .select("agent", month_label("month_start").alias("month"), "known_repos", "completeness", "delay")
+        .withColumns({"expected_repos": F.try_divide("known_repos", "completeness"), "is_open": F.col("delay") == 0})
+        .drop("delay")
     )
+
+
+def _into_month(instant: str) -> Column:
+    return F.unix_micros(instant) - F.unix_date(utc_month(instant)) * MICROS_PER_DAY

@@ -26,9 +26,11 @@ SIGNATURE_DRIFT = f"""
 ADOPTION_NOWCAST = f"""
     with {terms.MATCHES},
     firsts as (
-        select agent, strftime(ts, '%Y-%m') as month,
-               greatest(date_diff('month', ts::date, collected_at::date), 0) as delay,
-               greatest(date_diff('month', ts::date, max(collected_at::date) over (partition by agent)), 0) as age
+        select agent, strftime(ts, '%Y-%m') as month, max(collected_at) over (partition by agent) as crawl_end,
+               strftime(collected_at, '%d %X.%f') > strftime(crawl_end, '%d %X.%f')
+                   and crawl_end::date < last_day(crawl_end::date) as in_next_step,
+               greatest(date_diff('month', ts::date, collected_at::date) + in_next_step::int, 0) as delay,
+               greatest(date_diff('month', ts::date, crawl_end::date), 0) as age
         from matches where sets_first_use and {terms.IN_PERIOD}
         qualify row_number() over (partition by agent, nwo order by ts, collected_at) = 1
     ),
@@ -38,6 +40,6 @@ ADOPTION_NOWCAST = f"""
     ),
     months as (select agent, month, age, count(*) as known_repos from firsts group by all)
     select m.agent, month, known_repos, coalesce(product(kept_share), 1) as completeness,
-           known_repos / nullif(completeness, 0) as expected_repos
-    from months m left join steps s on s.agent = m.agent and step > age group by m.agent, month, known_repos
+           known_repos / nullif(completeness, 0) as expected_repos, age = 0 as is_open
+    from months m left join steps s on s.agent = m.agent and step > age group by m.agent, month, age, known_repos
 """

@@ -61,10 +61,15 @@ def adoption_curve_fit(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return curves.fit_curves(only_sectors(monthly_counts(data.first_use, data.predictions), data.sector_codes))
 
 
-def adoption_forecast(spark: SparkSession, input_dir: Folders, *, months: int = 3, coverage: float = 0.8) -> DataFrame:
-    """Project each industry's newcomers a few ``months`` ahead.
+def adoption_forecast(
+    spark: SparkSession, input_dir: Folders, *, months: int = 3, coverage: float = 0.8, as_of: date | None = None
+) -> DataFrame:
+    """Project each industry's newcomers a few ``months`` past the last finished month.
 
-    The interval aims at ``coverage``. Trust a line only where ``backtest_mae`` is below ``naive_mae``.
+    ``as_of`` is the last day that the data cover, by default that of the latest first use. A month that is still
+    running then is forecast, not built on. The interval aims at ``coverage``. Trust a line only where
+    ``backtest_mae`` is below ``naive_mae``.
     """
     data = Inputs(spark, input_dir)
-    return forecast.forecast(monthly_counts(data.first_use, data.predictions), data.agents, months, coverage)
+    counts = monthly_counts(forecast.in_finished_months(data.first_use, as_of), data.predictions)
+    return forecast.forecast(counts, data.agents, months, coverage)

@@ -2,12 +2,13 @@
 
 import math
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from sector_uptake.models.curves import fit_logistic
-from sector_uptake.plans import monitoring, sensitivity, trends
+from sector_uptake.plans import comparison, monitoring, sensitivity, terms_sql, trends
 from tests.support import AGENTS, ALFA_TRAILER, RULES, SECTORS, at, commit, records, rows, run_sql, write_tables
 
 
@@ -112,7 +113,7 @@ def test_forecasts_follow_the_trend_and_report_their_backtest(spark, input_dir):
     growing = [int(5 * 1.3**month) for month in range(14)]
     write_adoptions(input_dir, {("alfa", "54"): growing, ("alfa", "51"): [7] * 14, ("cato", "11"): [9, 0, 0, 0, 0, 2]})
 
-    result = trends.adoption_forecast(spark, input_dir)
+    result = trends.adoption_forecast(spark, input_dir, as_of=date(2026, 2, 28))
 
     lines = {(row["code"], row["horizon"]): row for row in records(result)}
     assert [lines["54", ahead]["month"] for ahead in (1, 2, 3)] == ["2026-03", "2026-04", "2026-05"]
@@ -128,7 +129,8 @@ def test_forecast_intervals_cover_about_their_share_of_held_out_months(spark, in
     generator = np.random.default_rng(4)
     lines = {("alfa", f"c{number}"): generator.poisson(12, 13) for number in range(80)}
     write_adoptions(input_dir, {line: monthly[:-1] for line, monthly in lines.items()})
-    forecasts = rows(trends.adoption_forecast(spark, input_dir, months=1), "code", "low", "high")
+    result = trends.adoption_forecast(spark, input_dir, months=1, as_of=date(2025, 12, 31))
+    forecasts = rows(result, "code", "low", "high")
     assert 0.68 <= np.mean([low <= lines["alfa", code][-1] <= high for code, low, high in forecasts]) <= 0.92
 
 
@@ -159,12 +161,56 @@ def test_the_nowcast_restores_a_month_that_is_still_being_crawled(spark, input_d
     ]
     write_tables(input_dir, repo_commits=commits[:-1], pull_requests=[], detection_rules=RULES)
     assert rows(monitoring.adoption_nowcast(spark, input_dir).drop("agent")) == [
-        ("2025-01", 4, 1.0, 4.0),
-        ("2025-02", 4, 1.0, 4.0),
-        ("2025-03", 3, 0.75, 4.0),
+        ("2025-01", 4, 1.0, 4.0, False),
+        ("2025-02", 4, 1.0, 4.0, False),
+        ("2025-03", 3, 0.75, 4.0, True),
     ]
 
 
+def test_data_that_end_on_the_eleventh_show_no_false_slowdown(spark, input_dir):
+    """Three repositories adopt every day, 93 in all of October, and one of them is crawled ten days late."""
+    days, end = [at("2025-01-01") + timedelta(days=number) for number in range(284)], at("2025-10-11")
+    adopters = [(f"o/{day:%j}-{n}", day, day + timedelta(days=10 * (n == 2))) for day in days for n in range(3)]
+    write_tables(
+        input_dir,
+        agents=AGENTS,
+        detection_rules=RULES,
+        pull_requests=[],
+        repo_commits=[("c", nwo, day, "dev", ALFA_TRAILER, seen) for nwo, day, seen in adopters if seen <= end],
+        first_use=[(nwo, "alfa", day) for nwo, day, _ in adopters],
+        predictions=[(nwo, "alfa", "54") for nwo, _, _ in adopters],
+    )
+    nowcast = monitoring.adoption_nowcast(spark, input_dir).where("is_open")
+    assert rows(nowcast, "month", "known_repos", "expected_repos") == [("2025-10", 23, pytest.approx(93, rel=0.05))]
+    forecast = rows(trends.adoption_forecast(spark, input_dir, months=2), "month", "forecast")
+    assert forecast == [("2025-10", pytest.approx(93, rel=0.06)), ("2025-11", pytest.approx(90, rel=0.06))]
+
+
+def test_adjusted_rates_equal_those_of_a_model_fitted_repository_by_repository(spark, data_root):
+    folder = data_root / "sf0.01"
+    population = f"""
+        with {terms_sql.CURRENT_REPOS}, {terms_sql.CLASS_CHANCES}
+        select nwo, code, language, (stars > 0)::int + (stars > 9)::int + (stars > 99)::int, year(created_at)
+        from current_repos join likeliest using (nwo) where is_public
+    """
+    names, *traits = map(np.array, zip(*rows(run_sql(folder, population))))
+    codes = sorted(set(traits[0]))
+    others = [trait == value for trait in traits[1:] for value in set(trait)]
+    design = np.array([*(traits[0] == code for code in codes), *others, np.ones(len(names))], float).T
+    used, expected = set(rows(run_sql(folder, "select agent, nwo from first_use"))), []
+    for (agent,) in rows(run_sql(folder, "select agent from agents")):
+        adopts, weights = np.array([(agent, nwo) in used for nwo in names]), np.zeros(design.shape[1])
+        for _ in range(30):
+            chances = 1 / (1 + np.exp(-design @ weights))
+            curvature = design.T * (chances * (1 - chances)) @ design + np.eye(len(weights))
+            weights -= np.linalg.solve(curvature, design.T @ (chances - adopts) + weights)
+        rest = design[:, len(codes) :] @ weights[len(codes) :]
+        for code, weight in zip(codes, weights):
+            rate = pytest.approx(np.mean(1 / (1 + np.exp(-rest - weight))), abs=1e-6)
+            expected.append((agent, code, sum(traits[0] == code), sum(adopts[traits[0] == code]), rate))
+    assert rows(comparison.sector_effect_model(spark, folder)) == expected
+
+
 def test_a_changed_signature_shows_as_a_drop(spark, input_dir):
     messages = {1: ALFA_TRAILER, 2: ALFA_TRAILER, 3: "Made with [Alfa] 100%_"}
     commits = [
