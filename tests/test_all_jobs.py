@@ -2,7 +2,7 @@
 
 import importlib
 import inspect
-from collections import namedtuple
+from collections import defaultdict, namedtuple
 from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
@@ -34,10 +34,19 @@ def study(request, spark, data_root, awkward_dir, tmp_path_factory):
     }[request.param]
 
     def run(job):
-        result = job(spark.newSession(), folder)
-        return result.toArrow(), result._jdf.queryExecution().sparkPlan().toString()
+        result = job(session := spark.newSession(), folder)
+        plans = [table._jdf.queryExecution().sparkPlan().toString() for table in (result, *stored.pop(session, []))]
+        return result.toArrow(), "".join(plans)
 
+    def noted(table):
+        stored[table.sparkSession].append(table)
+        return table
+
+    stored, frame = defaultdict(list), type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        # Much of a job's work lies in what it writes or checkpoints on the way, so those plans are checked too.
+        patch.setattr(frame, "write", property(lambda table, write=frame.write.fget: write(noted(table))))
+        patch.setattr(frame, "checkpoint", lambda table, checkpoint=frame.checkpoint: checkpoint(noted(table)))
         if request.param == "awkward":
             lower_size_limits(patch)
         outcomes = {name: pool.submit(run, job) for name, job in JOBS.items()}

@@ -58,7 +58,8 @@ def test_summary_writes_all_four_reports(spark, study, output_dir, caplog):
     overview = reports.summary_reports_job(spark, study, output_dir)
 
     header, *lines = read_csv(output_dir / "overview.csv")
-    assert header == list(reports.OVERVIEW_HEADERS.values())
+    assert header[:4] == ["Agent", "Repos with Predictions", "Repos with First Use", "Merged Repos"]
+    assert header[4:] == ["Date Range", "Top Industry", "Top Industry %"]
     assert lines == [
         ['Alfa, the "First"', "8", "7", "7", "2025-01 to 2025-04", "31-33 (Manufacturing...)", "33.3%"],
         ["Brio Éditeur", "16", "1", "16", "2025-06 to 2025-06", "55 (Management of Compan...)", "93.8%"],
@@ -78,7 +79,8 @@ def test_summary_writes_all_four_reports(spark, study, output_dir, caplog):
         ["2025-04", "2", "6"],
     ]
     header, figures = read_report(output_dir, "confidence_stats", "alfa")
-    assert header == list(reports.CONFIDENCE_HEADERS.values())
+    assert header[:5] == ["Mean Confidence", "Median Confidence", "Std Confidence", "Min Confidence", "Max Confidence"]
+    assert header[5:] == ["Repos > 0.9 conf", "Repos > 0.8 conf", "Repos > 0.7 conf"]
     assert list(map(float, figures)) == pytest.approx([0.757143, 0.75, 0.161835, 0.45, 0.95, 1, 2, 5], abs=1e-6)
     assert visible_names(output_dir / "monthly_adoption") == ["monthly_adoption_alfa.csv", "monthly_adoption_brio.csv"]
     assert visible_names(output_dir / "confidence_stats") == ["confidence_stats_alfa.csv"]
