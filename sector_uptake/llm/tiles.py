@@ -7,9 +7,11 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.session import materialize_step, ship_with_tasks, task_count
+from sector_uptake.sources.frames import as_struct
 
 _TILE = "key", "left_block", "right_block"
 
@@ -36,5 +38,9 @@ def compare_in_tiles(
         # An explicit count, because a tile's work is far larger than the bytes by which Spark merges tasks.
         return copied.select(names).toDF(*names).repartition(task_count(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
+    def in_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return compare(ours, theirs) if len(ours) and len(theirs) else nothing
+
     ship_with_tasks()
-    return tiled(left, "left", "right").cogroup(tiled(right, "right", "left")).applyInArrow(compare, schema)
+    nothing = to_arrow_schema(as_struct(schema)).empty_table()
+    return tiled(left, "left", "right").cogroup(tiled(right, "right", "left")).applyInArrow(in_tile, schema)
