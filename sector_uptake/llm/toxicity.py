@@ -9,6 +9,7 @@ A document is as toxic as its worst passage, so length neither hides abuse nor a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -31,8 +32,9 @@ from sector_uptake.llm.passages import (
 )
 from sector_uptake.llm.texts import ids_and_texts, map_batches, slices, text_function
 from sector_uptake.operators.joins import broadcast_if_small
-from sector_uptake.session import materialize_step
+from sector_uptake.session import materialize_step, task_count
 
+CELLS_PER_SHARD = 2_000_000
 _CELLS = "array<struct<passage: int, column: int, value: float>>"
 
 
@@ -52,13 +54,15 @@ class ToxicityModel:
         pairing: float = 1.0,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         max_labels: int = 50_000,
+        enrichment: float = 2.0,
         significance: float = 10.83,
     ) -> ToxicityModel:
         """Learn from the whole ``text`` of the documents that ``labels`` mark as ``toxic`` 1 or 0, by ``doc_id``.
 
         ``pairing`` weighs the counterfactual penalty. The fit uses at most ``max_labels`` labelled documents,
-        picked by a hash of their ids. Spark counts their features and keeps those whose G-test for being commoner
-        in toxic texts reaches ``significance``; only these features' counts are collected for the fit.
+        picked by a hash of their ids. Its features are those that are at least ``enrichment`` times as common in
+        toxic texts, with a G-test that reaches ``significance``. It runs in tasks, on random shards of the
+        examples that each fit in memory, and the shards' weights are averaged.
 
         Other labels, null ones and those without a document are ignored, as are other columns. Equal texts count
         once, as toxic if any label says so. Without any telling feature, all texts score the smoothed share of
@@ -66,19 +70,17 @@ class ToxicityModel:
         """
         examples = materialize_step(_examples(docs, labels, max_labels))
         toxic, clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-        slots = _telling_slots(examples, toxic, clean, significance)
+        slots = _telling_slots(examples, toxic, clean, enrichment, significance)
         if not len(slots):
             return cls(slots, np.zeros(0), float(np.log((toxic + 0.5) / (clean + 0.5))))
 
-        encoded = _encoded(examples, slots, IdentitySwap(identity_terms)).toArrow().sort_by("lot").combine_chunks()
-        counts = encoded["passages"].to_numpy()
-        passages, twins = _matrix(encoded["cells"], counts), _matrix(encoded["twin_cells"], counts)
-        swaps = _differences(passages, twins, np.repeat(encoded["has_twin"].to_numpy(), counts))
-        weights, bias = fit_worst_passage(passages, counts, encoded["toxic"].to_numpy(), swaps, len(slots), pairing)
-        return cls(slots[weights > 0], weights[weights > 0], bias)
+        encoded = materialize_step(_encoded(examples, slots, IdentitySwap(identity_terms)))
+        fitted = _fit_in_shards(encoded, len(slots), pairing)
+        used = np.flatnonzero(fitted[:-1])
+        return cls(slots[used], fitted[used], float(fitted[-1]))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic. Texts of any length are read whole; null and empty ones score lowest."""
+        """The probability that a text is toxic. Any length is read whole; null and empty texts score lowest."""
         return text_function(self._score, text, "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:
@@ -94,7 +96,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return ids_and_texts(docs).join(broadcast_if_small(picked), "doc_id").groupBy("text").agg(verdict)
 
 
-def _telling_slots(examples: DataFrame, toxic: int, clean: int, significance: float) -> np.ndarray:
+def _telling_slots(examples: DataFrame, toxic: int, clean: int, enrichment: float, significance: float) -> np.ndarray:
     """There are only ``2**SLOT_BITS`` slots, which bounds what comes back."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +113,7 @@ def _telling_slots(examples: DataFrame, toxic: int, clean: int, significance: fl
     in_toxic, in_clean = F.col("sum(toxic)"), F.col("sum(clean)")
     apart = _log_likelihood(in_toxic, toxic) + _log_likelihood(in_clean, clean)
     g_statistic = 2 * (apart - _log_likelihood(in_toxic + in_clean, toxic + clean))
-    telling = counts.where((in_toxic * clean > in_clean * toxic) & (g_statistic >= significance))
+    telling = counts.where((in_toxic * clean > in_clean * toxic * enrichment) & (g_statistic >= significance))
     return np.sort(telling.select("slot").toArrow()["slot"].to_numpy())
 
 
@@ -143,6 +145,24 @@ def _encoded(examples: DataFrame, slots: np.ndarray, swap: IdentitySwap) -> Data
     return map_batches(examples.withColumn("lot", F.xxhash64("text")), encode, schema)
 
 
+def _fit_in_shards(encoded: DataFrame, width: int, pairing: float) -> np.ndarray:
+    """The weights and, last, the bias, averaged over the shards by their number of examples."""
+
+    def fit(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot").combine_chunks()
+        counts = shard["passages"].to_numpy()
+        passages, twins = _matrix(shard["cells"], counts), _matrix(shard["twin_cells"], counts)
+        swaps = _differences(passages, twins, np.repeat(shard["has_twin"].to_numpy(), counts))
+        point = np.append(*fit_worst_passage(passages, counts, shard["toxic"].to_numpy(), swaps, width, pairing))
+        return pa.table({"column": np.flatnonzero(point), "share": point[point != 0] * len(shard) / examples})
+
+    examples, cells = encoded.selectExpr("count(*)", "sum(passages + size(cells) + size(twin_cells))").first()
+    sharded = encoded.withColumn("shard", F.pmod("lot", F.lit(math.ceil(cells / CELLS_PER_SHARD))))
+    shards = sharded.repartition(task_count(encoded.sparkSession), "shard").groupBy("shard")
+    sums = shards.applyInArrow(fit, "column long, share double").groupBy("column").sum("share").toArrow()
+    return np.bincount(sums["column"].to_numpy(), sums["sum(share)"].to_numpy(), width + 1)
+
+
 def _matrix(cells: pa.ChunkedArray, counts: np.ndarray) -> Sparse:
     numbers, columns, values = (field.to_numpy() for field in pc.list_flatten(cells).flatten())
     firsts = np.repeat(bounds_of(counts)[:-1], pc.list_value_length(cells).to_numpy())

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sector_uptake.llm import toxicity
 from sector_uptake.llm.identities import IdentitySwap
 from sector_uptake.llm.toxicity import ToxicityModel
 from sector_uptake.sources.frames import local_table
@@ -37,6 +38,13 @@ def test_held_out_accuracy(spark, model):
     assert scores(spark, model, [prose(seed, 42) for seed in range(2000, 2200)]).max() < 0.3
 
 
+def test_a_fit_in_many_shards_is_as_accurate(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CELLS_PER_SHARD", 800)
+    sharded = learn(spark, [insulting(seed) for seed in range(200)], [prose(500 + seed, 42) for seed in range(900)])
+    assert scores(spark, sharded, [insulting(seed) for seed in range(3000, 3050)]).min() >= 0.7
+    assert scores(spark, sharded, [prose(seed, 42) for seed in range(2000, 2200)]).max() < 0.3
+
+
 def test_length_neither_hides_abuse_nor_adds_up_to_it(spark, model):
     long = prose(0, 300_000)
     null, empty, digits, clean, abusive = scores(spark, model, [None, "", "42", long, f"{long} {insulting(1)}"])
