@@ -5,7 +5,8 @@
 3. Documents that share a band key follow the smallest id among them, their leader, and are verified against it.
    Copies of one original end here, in linear time however many there are.
 4. Followers that aren't like their leader are verified against all its other followers, block against block.
-   So every pair that shares a band is either verified or already connected.
+   In a crowd, such as the pages of one template, those with too many shingles of their own are ruled out first.
+   So every pair that shares a band is verified, already connected, or provably below the threshold.
 5. Union-find in each tile and contraction across tiles turn the links into groups.
 
 Only the texts of documents that share a band are ever shuffled.
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.llm.arrays import owners_of
 from sector_uptake.llm.grouping import union_find, with_groups
 from sector_uptake.llm.shingles import ShingleSets, band_keys
 from sector_uptake.llm.texts import ids_and_texts, map_batches, slices
@@ -32,6 +34,9 @@ from sector_uptake.session import materialize_step
 
 SLOTS_PER_BAND = 5
 BLOCK_BYTES = 2 << 20
+# From this many followers on, counting their shingles costs less than comparing them all.
+CROWD = 32
+_SMALL_BLOCKS = 8
 # Each document counts as this much more than its text, which also bounds the rows of a block.
 _ROW_BYTES = 1024
 
@@ -59,7 +64,8 @@ def group_near_duplicates(
     originals = copies.where("leader is null or leader = doc_id").select("doc_id", F.explode("bands").alias("band"))
     following = _with_leaders(originals, "band").where("leader != doc_id").select("doc_id", "leader")
     links = _verified_links(materialize_step(following.distinct()), texts, width, threshold, block_bytes)
-    return with_groups(sketches.select("doc_id", "n_shingles"), "doc_id", links.union(copies.select("doc_id", "leader")))
+    links = links.union(copies.select("doc_id", "leader"))
+    return with_groups(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -91,7 +97,9 @@ def _with_leaders(rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
     return rows.join(broadcast_if_small(leaders), key, how)
 
 
-def _verified_links(followers: DataFrame, texts: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
+def _verified_links(
+    followers: DataFrame, texts: DataFrame, width: int, threshold: float, block_bytes: int
+) -> DataFrame:
     """Pairs of ids that connect all similar documents among each leader and its followers."""
     involved = materialize_step(followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
     needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct()
@@ -108,12 +116,40 @@ def _verified_links(followers: DataFrame, texts: DataFrame, width: int, threshol
         roots = union_find(ids, rows, len(left) + columns)
         return pa.table({"doc_id": ids, "leader": roots}).filter(ids != roots)
 
-    def verify(*sides: DataFrame) -> DataFrame:
-        left, right = (needed.join(broadcast_if_small(side.toDF("doc_id", "key")), "doc_id") for side in sides)
-        return materialize_step(compare_in_tiles(left, right, similar, "doc_id long, leader long"))
+    def with_texts(members: DataFrame) -> DataFrame:
+        return needed.join(broadcast_if_small(members.select("doc_id", F.col("leader").alias("key"))), "doc_id")
+
+    def verify(left: DataFrame, right: DataFrame) -> DataFrame:
+        return materialize_step(compare_in_tiles(left, right, similar, "doc_id long, leader long", _SMALL_BLOCKS))
+
+    def in_groups_from(size: int) -> DataFrame:
+        return followers.join(broadcast_if_small(leaders.where(F.col("count") >= size)), "leader", "left_semi")
+
+    def without(members: DataFrame, others: DataFrame) -> DataFrame:
+        return members.join(broadcast_if_small(others), ["doc_id", "leader"], "left_anti")
 
     leaders = materialize_step(followers.groupBy("leader").count())
-    like_leader = verify(leaders.select("leader", "leader"), followers)
-    in_company = followers.join(broadcast_if_small(leaders.where("count > 1")), "leader", "left_semi")
-    unlike = in_company.join(broadcast_if_small(like_leader), ["doc_id", "leader"], "left_anti")
-    return like_leader.union(verify(materialize_step(unlike), followers))
+    like_leader = verify(with_texts(leaders.withColumn("doc_id", F.col("leader"))), with_texts(followers))
+    crowds = in_groups_from(CROWD)
+    loners = _loners(needed.join(broadcast_if_small(crowds), "doc_id", "left_semi"), width, least)
+    ruled_out = materialize_step(loners.join(broadcast_if_small(crowds), "doc_id"))
+    unlike = without(without(in_groups_from(2), ruled_out), like_leader)
+    return like_leader.union(verify(with_texts(unlike), with_texts(without(followers, ruled_out))))
+
+
+def _loners(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """The documents that share too few of their shingles with all the others together to be like any one of them."""
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = ShingleSets.of(batch["text"], width)
+            owners = batch.select(["doc_id"]).append_column("size", pa.array(sets.sizes))
+            yield owners.take(owners_of(sets.sizes)).append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
+    shingles = map_batches(texts, list_shingles, "doc_id long, size long, shingle long")
+    holder = [F.min(name).alias(name) for name in ("doc_id", "size")]
+    own = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where("holders = 1")
+    shared = F.col("size") - F.col("count")
+    apart = own.groupBy("doc_id", "size").count().where(shared * least.denominator < F.col("size") * least.numerator)
+    # An id with several texts is never ruled out, since any of them may link it.
+    return apart.select("doc_id").join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")

@@ -17,18 +17,22 @@ _TILE = "key", "left_block", "right_block"
 
 
 def compare_in_tiles(
-    left: DataFrame, right: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame, right: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, spread: int = 1
 ) -> DataFrame:
     """Call ``compare`` so that every left row meets every right row of its ``key`` exactly once.
 
     Each side has ``load``, the share of a block that a row fills, and ``lot``, a hash that picks its
     block. A key is cut into as many blocks as its rows fill, so a hot key becomes many bounded tiles
-    in many tasks. Both sides are read twice; the first time only for their keys and loads.
+    in many tasks. With ``spread``, a side first fills up to so many small blocks, which lets more tasks
+    share a key of middling size. Both sides are read twice; the first time only for their keys and loads.
     """
     loads = left.select("key", F.col("load").alias("left")).unionByName(
         right.select("key", F.col("load").alias("right")), allowMissingColumns=True
     )
-    blocks = [F.ceil(F.sum(side)).alias(f"{side}_blocks") for side in ("left", "right")]
+    blocks = [
+        F.ceil(F.greatest(F.sum(side), F.least(F.sum(side), F.lit(1)) * spread)).alias(f"{side}_blocks")
+        for side in ("left", "right")
+    ]
     grid = broadcast_if_small(materialize_step(loads.groupBy("key").agg(*blocks).dropna()))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sector_uptake.llm import near_duplicates
 from sector_uptake.llm.arrays import random_bits
 from sector_uptake.llm.grouping import union_find
 from sector_uptake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -37,7 +38,7 @@ def test_early_stopping_changes_no_signature():
 
 
 def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
-    texts = [" ".join(f"{pair}-{word}" for word in range(first, first + 30)) for pair in range(500) for first in (0, 10)]
+    texts = [" ".join(f"{pair}-{n}" for n in range(first, first + 30)) for pair in range(500) for first in (0, 10)]
     signatures = ShingleSets.of(pa.array(texts), 1).signatures(128)
     estimates = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
@@ -66,9 +67,23 @@ def test_groups_equal_brute_force(spark, block_bytes, request):
     assert rows_of(found) == brute_force(rows, 4)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    pages = [f"{prose(0, 75)} {prose(seed, 25)}" for seed in range(1, 1000)]
+    rows, compared = list(enumerate([*pages, edited(pages[-1], 1, 0)])), []
+
+    def counting(left, *rest, compare=near_duplicates.compare_in_tiles):
+        compared.extend(size for _, size in left.groupBy("key").count().collect())
+        return compare(left, *rest)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", counting)
+    assert rows_of(group_near_duplicates(documents(spark, rows), width=4)) == brute_force(rows, 4)
+    assert max(compared) < near_duplicates.CROWD
+
+
 def test_odd_texts(spark):
     long = prose(0, 200_000)
-    texts = [None, None, "", " \t\n", "Two  WORDS", "two\x0bwords\r\n", "two\xa0words", "Éa", "éa", "a b c", "a b c d"]
+    texts = [None, None, "", " \t\n", "Two  WORDS", "two\x0bwords\r\n", "two\xa0words", "Éa", "éa"]
+    texts += ["a b c", "a b c d"]
     texts += ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7", "x " * 9, "x " * 4, long, f"{long} end", long[: len(long) // 2]]
     rows = list(enumerate(texts))
     found = rows_of(group_near_duplicates(with_clashing_columns(documents(spark, rows)), width=4))
