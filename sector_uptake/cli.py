@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -62,10 +63,14 @@ JOB_MODULES = (
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes a session and an input folder, by name."""
+    return jobs_in(*JOB_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of these modules that takes a session and an input folder, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and not name.startswith("_")

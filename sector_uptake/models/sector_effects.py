@@ -32,7 +32,7 @@ def adjusted_rates(first_use: DataFrame, repos: DataFrame, scored: DataFrame, ag
         .select("nwo", "language", stars.alias("stars"), F.year(utc_day("created_at")).alias("year"))
         .join(scored.select("nwo", F.col("predicted_naics").alias("code")), "nwo")
     )
-    used = first_use.where(F.col("agent").isin(agents)).groupBy("nwo").agg(distinct_among("agent", agents).alias("used"))
+    used = first_use.groupBy("nwo").agg(distinct_among("agent", agents).alias("used"))
     cells = (
         population.join(used, "nwo", "left")
         .withColumn("agent", F.explode(literal_array(agents)))

@@ -98,7 +98,7 @@ class Outputs:
         return self.path(name)
 
     def update_agent_files(self, name: str, writer: DataFrameWriter, file_name: str) -> str:
-        """``write_agent_files`` for a folder that is being served: each file changes in one step and is never absent."""
+        """``write_agent_files`` for a folder that is being served: each file changes in one step."""
         staged = self._stage_agent_files(name, writer, file_name)
         for file in files.list_names(self.spark, staged):
             target = self.path(files.join(name, file))

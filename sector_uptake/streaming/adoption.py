@@ -31,7 +31,9 @@ def _count_copies(arrivals: DataFrame) -> DataFrame:
 
 SECTOR_COUNTS = Stored("live_sector_counts", "agent string, month string, code string, new_repos bigint", _add_up)
 ADOPTIONS = Stored("live_adoptions", "agent string, nwo string, first_use_date timestamp, code string")
-_ARRIVALS = Stored("live_arrivals", f"{ADOPTIONS.schema}, is_use boolean, copies bigint", _count_copies, lookup_by="nwo")
+_ARRIVALS = Stored(
+    "live_arrivals", f"{ADOPTIONS.schema}, is_use boolean, copies bigint", _count_copies, lookup_by="nwo"
+)
 
 
 def stream_sector_counts(

@@ -74,10 +74,8 @@ def run_sql(folder, statement):
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -82,8 +82,9 @@ def test_replaced_output_is_set_aside_and_other_files_are_untouched(spark, outpu
 def test_a_failed_rerun_leaves_the_old_table_readable(spark, output_dir):
     table = local_table(spark, [("old", 1)], SCHEMA)
     Outputs(spark, output_dir).write_table("amounts", table)
+    failing = table.withColumn("name", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
-        Outputs(spark, output_dir).write_table("amounts", table.withColumn("name", F.raise_error("lost").cast("string")))
+        Outputs(spark, output_dir).write_table("amounts", failing)
     assert rows(Outputs(spark, output_dir).read_table("amounts", table.schema)) == [("old", 1)]
 
 
