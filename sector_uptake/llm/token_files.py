@@ -109,7 +109,8 @@ def read_token_files(spark: SparkSession, folder: str | os.PathLike) -> DataFram
             if end - shard["start"] != shard["n_tokens"]:
                 raise OSError(f"{shard['file']} doesn't hold the {shard['n_tokens']:,} ids that were written")
 
-    return map_batches(deal_out(read_manifest(spark, folder)), read, "doc_id long, start long, n_tokens long, ids binary")
+    shards = deal_out(read_manifest(spark, folder))
+    return map_batches(shards, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class MappedShard:
@@ -128,7 +129,9 @@ class MappedShard:
         return ids.to_numpy(zero_copy_only=True), mask
 
 
-def _sequences(encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _sequences(
+    encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Recut runs of documents into batches with equally many sequences, but for the last."""
     length = schema.field("input_ids").type.list_size
     full = max(1, TOKENS_PER_BATCH // length) * length

@@ -58,7 +58,8 @@ def test_ties_go_to_the_first_language(spark):
 
 
 def test_only_texts_like_no_language_are_rejected(spark, profiles):
-    rows = [(1, prose(7, 3)), (1, prose(7, 3)), (None, prose(8, 50, "bb")), (2, "καλημέρα κόσμε"), (3, "404"), (4, None)]
+    rows = [(1, prose(7, 3)), (1, prose(7, 3)), (None, prose(8, 50, "bb"))]
+    rows += [(2, "καλημέρα κόσμε"), (3, "404"), (4, None)]
     assert rows_of(keep_identified(documents(spark, rows), profiles), "doc_id") == [(None,), (1,), (1,)]
 
 

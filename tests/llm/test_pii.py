@@ -11,7 +11,8 @@ from sector_uptake.llm.pii_parsers import BASE_KINDS
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
 
 CARD = "4111111111111111"
-PARTS = [*"@.+- ()019aZ_%é😀\n:", "a@b.co", "1.2.", "10.0.0.255", "256", "+49 30", CARD, "4111-", "1111 ", "555 0100"]
+PARTS = [*"@.+- ()019aZ_%é😀\n:", "a@b.co", "1.2.", "10.0.0.255", "256", "+49 30"]
+PARTS += [CARD, "4111-", "1111 ", "555 0100"]
 SCANNER = Scanner()
 
 
@@ -80,7 +81,7 @@ def test_odd_rows(spark):
     long = prose(0, 400_000) + " a@b.co"
     rows = [(1, "é a@b.co"), (1, "é a@b.co"), (2, None), (3, ""), (None, "clean"), (4, long)]
     docs = with_clashing_columns(documents(spark, rows))
-    found = {row[0]: [tuple(span) for span in row[1]] for row in docs.select("doc_id", personal_spans("text")).collect()}
+    found = {row[0]: list(map(tuple, row[1])) for row in docs.select("doc_id", personal_spans("text")).collect()}
     assert found == {1: [("email", 2, 8)], 2: [], 3: [], None: [], 4: [("email", len(long) - 6, len(long))]}
     masked = [(None, "clean"), (1, "é [EMAIL]"), (1, "é [EMAIL]"), (2, None), (3, ""), (4, long[:-6] + "[EMAIL]")]
     assert rows_of(redact(docs), "doc_id", "text") == masked
