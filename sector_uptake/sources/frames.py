@@ -19,6 +19,11 @@ def as_struct(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that ``select`` takes literally, even if it has dots."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType | str) -> DataFrame:
     """A table of a few rows. Sent as Arrow it has a known size and starts no Python workers."""
     struct = as_struct(schema)

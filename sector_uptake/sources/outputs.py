@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sector_uptake.session import shared_folder
 from sector_uptake.sources import files
+from sector_uptake.sources.frames import quoted
 from sector_uptake.sources.stored import Stored, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ class Outputs:
 
     def read_table(self, name: str, schema: T.StructType) -> DataFrame:
         path = files.literal_glob(self.path(f"{name}.parquet"))
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+        return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
     def stored(self, table: Stored) -> StoredTable:
         """A table in this folder that is kept from run to run and changed in batches."""
