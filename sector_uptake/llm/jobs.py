@@ -33,8 +33,8 @@ MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
 TOXIC_FROM = 0.7
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.literal_glob(files.join(input_dir, f"{name}.parquet")))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(files.literal_glob(files.join(folder, f"{name}.parquet")))
 
 
 def is_held_out() -> Column:

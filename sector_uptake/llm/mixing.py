@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sector_uptake.llm.prefix_sums import in_sorted_stretches, with_total_before
 from sector_uptake.operators.joins import broadcast_if_small, equi_join
 from sector_uptake.session import materialize_step
-from sector_uptake.sources.frames import local_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 # Expected copies are whole multiples of 2**-24, so their sums are exact and reruns agree on any cluster.
@@ -65,8 +64,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        named = local_table(sources.sparkSession, weights.items(), "source string, weight double")
-        return equi_join(sources, named, ["source"], "left", match_nulls=True).fillna({"weight": 0.0})
+        named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     order = F.asc_nulls_last("source")
     ranked = with_total_before(in_sorted_stretches(sources, order), [], [order], F.lit(1), "place")
     cycle = F.lit([float(weight) for weight in weights])

@@ -20,7 +20,7 @@ from sector_uptake.llm.texts import ids_and_texts, map_batches, slices
 from sector_uptake.llm.tokenizing import ENCODING_SLICE_BYTES, SharedTokenizer, as_binary
 from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.session import materialize_step
-from sector_uptake.sources.frames import local_table
+from sector_uptake.sources.frames import local_table, quoted
 
 
 def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -61,9 +61,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     carried = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    rows = materialize_step(
-        carried.select(length.alias("length"), F.xxhash64(*_hashable(carried)).alias("lot"), F.struct("*").alias("row"))
-    )
+    lot = F.xxhash64(*[quoted(name) for name, kind in carried.dtypes if "map<" not in kind])
+    rows = materialize_step(carried.select(length.alias("length"), lot.alias("lot"), F.struct("*").alias("row")))
     counts = dict(rows.where("length is not null").groupBy("length").count().collect())
     schema = ", ".join(f"{name} long" for name in Slot._fields)
     slots = local_table(pieces.sparkSession, BinPlan(counts, capacity).slots, schema)
@@ -92,8 +91,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("members.length").alias("lengths"),
         )
     )
-
-
-def _hashable(rows: DataFrame) -> list[str]:
-    """The columns that Spark can hash, which are all without maps, with their names quoted."""
-    return [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
