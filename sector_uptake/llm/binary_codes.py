@@ -39,15 +39,18 @@ class Rotation:
     def bits(self) -> int:
         return self.matrix.shape[1]
 
+    def rotate(self, units: np.ndarray) -> np.ndarray:
+        return units @ self.matrix
+
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes as 64-bit words, and correction factors: the cosine between each vector and its code."""
-        rotated = units @ self.matrix
+        rotated = self.rotate(units)
         return np.packbits(rotated > 0, axis=1).view(np.int64), np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
 
-    def estimates(self, units: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosine of every row of ``units`` with every coded vector."""
+    def estimates(self, codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
+        """Unbiased estimates of the cosine of every coded vector with every ``rotated`` unit vector."""
         signs = np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-        return (units @ self.matrix) @ (signs / (factors[:, None] * math.sqrt(self.bits))).T
+        return signs / (factors[:, None] * math.sqrt(self.bits)) @ rotated.T
 
     def margins(self, factors: np.ndarray, cosine: float, deviations: float) -> np.ndarray:
         """How far below the truth an estimate may fall for a pair with at least this cosine.

@@ -1,8 +1,10 @@
 """Groups of embeddings that point in nearly the same direction.
 
-Equal vectors are merged first. Every distinct vector is then stored in its nearest cell with a binary
-code and a correction factor, and visits the cells around it. There the codes give unbiased estimates
-of its cosines, and only pairs whose confidence bound reaches the threshold are recomputed exactly.
+Equal vectors are merged first. Every distinct vector then resides in its nearest cell, and only its binary
+code and correction factor visit the cells around it. There the code gives unbiased estimates of its cosines
+with the residents. The vector itself follows only where a confidence bound reaches the threshold, and just
+those pairs are recomputed exactly.
+
 A tile reports link counts and one link per vector, so a dense group never becomes a list of pairs.
 """
 
@@ -23,11 +25,14 @@ from sector_uptake.llm.grouping import union_find, with_groups
 from sector_uptake.llm.texts import map_batches
 from sector_uptake.llm.tiles import compare_in_tiles
 from sector_uptake.llm.vectors import as_lists, as_matrix, is_finite
+from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.session import materialize_step
 from sector_uptake.sources.frames import local_table
 
 _VISITORS_AT_ONCE = 512
-_LINKS = "fingerprint struct<high: long, low: long>, vec_id long, root long, met long"
+_FINGERPRINT = "fingerprint struct<high: long, low: long>"
+_SUSPECTS = f"{_FINGERPRINT}, key int, is_visitor boolean"
+_LINKS = f"{_FINGERPRINT}, vec_id long, root long, met long"
 
 
 @dataclass(frozen=True)
@@ -70,14 +75,15 @@ def group_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: CellI
 
     links = materialize_step(_links(distinct, threshold, index))
     totals = F.min("vec_id").alias("first_copy"), (F.sum("met") - 1).alias("n_links")
-    counts = materialize_step(links.groupBy("fingerprint").agg(*totals))
+    met = links.select("fingerprint", "vec_id", "met").union(distinct.select("fingerprint", "vec_id", "copies"))
+    counts = materialize_step(met.groupBy("fingerprint").agg(*totals))
     rows = materialize_step(marked.join(counts, "fingerprint", "left").select("vec_id", "first_copy", "n_links"))
     edges = links.select("vec_id", "root").union(rows.select("vec_id", "first_copy"))
     return with_groups(rows.select("vec_id", F.zeroifnull("n_links").alias("n_links")), "vec_id", edges)
 
 
 def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
-    """Per vector and tile, the rows that it ``met`` within the threshold, itself included, and one to link to."""
+    """Per vector and tile, the rows of other vectors that it ``met`` within the threshold, and one to link to."""
     spark = distinct.sparkSession
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
@@ -94,19 +100,27 @@ def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame
             added = as_lists(codes), pa.array(factors), as_lists(nearest_cells(units, cells, probes))
             yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, "code", "factor", "cells"])
 
-    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _tile_links(visitors, residents, Rotation(shared.value[0]), threshold, index.deviations)
+    def candidates(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        return _candidates(visitors, residents, Rotation(shared.value[0]), threshold, index.deviations)
+
+    def screen(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return _suspects(visitors, residents, candidates(visitors, residents))
+
+    def verify(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        pairs = _close_pairs(visitors, residents, candidates(visitors, residents), width, threshold)
+        return _tile_links(visitors, residents, pairs)
+
+    def in_blocks(rows: DataFrame, cells_worth: int) -> DataFrame:
+        return rows.withColumns({"lot": F.col("fingerprint.low"), "load": F.lit(1 / (cells_worth * index.cell_rows))})
 
     schema = f"{distinct.schema.toDDL()}, code array<long>, factor float, cells array<int>"
     coded = materialize_step(map_batches(distinct, encode, schema))
-    coded = coded.withColumns({"lot": F.col("fingerprint.low"), "home": F.col("cells")[0]})
-    visitors = coded.withColumn("key", F.explode("cells")).drop("code", "factor", "cells")
-    return compare_in_tiles(
-        visitors.withColumn("load", F.lit(1 / (4 * index.cell_rows))),
-        coded.withColumnRenamed("home", "key").withColumn("load", F.lit(1 / (2 * index.cell_rows))),
-        compare,
-        _LINKS,
-    )
+    codes = coded.select("fingerprint", "code", "factor", F.explode("cells").alias("key"))
+    vectors = coded.select("fingerprint", "embedding", F.col("cells")[0].alias("key"))
+    found = compare_in_tiles(in_blocks(codes, 32), in_blocks(vectors, 2), screen, _SUSPECTS)
+    suspects = materialize_step(coded.join(broadcast_if_small(materialize_step(found.distinct())), "fingerprint"))
+    visitors = suspects.where("is_visitor").withColumn("home", F.col("cells")[0]).drop("cells")
+    return compare_in_tiles(in_blocks(visitors, 1), in_blocks(suspects.where("not is_visitor"), 1), verify, _LINKS)
 
 
 def _fit_centres(distinct: DataFrame, count: int, width: int, index: CellIndex) -> np.ndarray:
@@ -119,16 +133,53 @@ def _fit_centres(distinct: DataFrame, count: int, width: int, index: CellIndex)
     return fit_cells(unit_rows(as_matrix(sample["embedding"], width)), cells)
 
 
-def _tile_links(
+def _candidates(
     visitors: pa.Table, residents: pa.Table, rotation: Rotation, threshold: float, deviations: float
-) -> pa.Table:
-    everyone = pa.concat_tables(side.select(["fingerprint", "vec_id", "copies"]) for side in (residents, visitors))
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For runs of visitors, the first one's row and a mask of the other vectors whose bound reaches the threshold."""
+    codes, factors = as_matrix(visitors["code"], rotation.bits // 64, np.int64), visitors["factor"].to_numpy()
+    lowest = threshold - rotation.margins(factors, threshold, deviations)
+    rotated = rotation.rotate(unit_rows(as_matrix(residents["embedding"], len(rotation.matrix))))
+    names = (pc.struct_field(side["fingerprint"], "high").combine_chunks() for side in (visitors, residents))
+    own_columns = pc.index_in(*names).fill_null(-1).to_numpy()
+    for start in range(0, len(visitors), _VISITORS_AT_ONCE):
+        run = slice(start, start + _VISITORS_AT_ONCE)
+        possible = rotation.estimates(codes[run], factors[run], rotated) >= lowest[run, None]
+        at_home = np.flatnonzero(own_columns[run] >= 0)
+        possible[at_home, own_columns[run][at_home]] = False
+        yield start, possible
+
+
+def _suspects(visitors: pa.Table, residents: pa.Table, candidates: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
+    """The visitors and residents of a tile that are in any candidate pair."""
+    guests, hosts = zip(*((possible.any(axis=1), possible.any(axis=0)) for _, possible in candidates))
+    everyone = _stacked(visitors, residents, "fingerprint", "key")
+    marked = everyone.append_column("is_visitor", [np.arange(len(everyone)) < len(visitors)])
+    return marked.filter(np.concatenate([*guests, np.any(hosts, axis=0)]))
+
+
+def _close_pairs(
+    visitors: pa.Table, residents: pa.Table, candidates: Iterable[tuple[int, np.ndarray]], width: int, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of visitors and of residents: the candidate pairs whose exact cosine reaches the threshold."""
+    for start, possible in candidates:
+        rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+        if len(rows):
+            left = rescaled(as_matrix(visitors["embedding"].take(start + rows), width))
+            right = rescaled(as_matrix(residents["embedding"].take(columns), width))
+            cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+            guests, hosts = np.nonzero(possible[np.ix_(rows, columns)] & (cosines >= threshold))
+            yield start + rows[guests], columns[hosts]
+
+
+def _tile_links(visitors: pa.Table, residents: pa.Table, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    everyone = _stacked(residents, visitors, "fingerprint", "vec_id", "copies")
     ids, copies = everyone["vec_id"].to_numpy(), everyone["copies"].to_numpy()
     homes, home_of = np.unique(visitors["home"].to_numpy(), return_inverse=True)
     visits = _visits(residents["cells"].combine_chunks(), homes)
 
     met, roots = np.zeros(len(ids), np.int64), ids
-    for guests, hosts in _close_pairs(visitors, residents, rotation, threshold, deviations):
+    for guests, hosts in pairs:
         np.add.at(met, len(residents) + guests, copies[hosts])
         # A resident that visits the guest's own cell will count the pair there.
         only_here = ~visits[hosts, home_of[guests]]
@@ -147,19 +198,5 @@ def _visits(cells: pa.Array, homes: np.ndarray) -> np.ndarray:
     return visits
 
 
-def _close_pairs(
-    visitors: pa.Table, residents: pa.Table, rotation: Rotation, threshold: float, deviations: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of visitors and of residents whose bound reaches the threshold, and whose exact cosine does too."""
-    width = len(rotation.matrix)
-    codes, factors = as_matrix(residents["code"], rotation.bits // 64, np.int64), residents["factor"].to_numpy()
-    lowest = threshold - rotation.margins(factors, threshold, deviations)
-    for start in range(0, len(visitors), _VISITORS_AT_ONCE):
-        asking = as_matrix(visitors["embedding"][start : start + _VISITORS_AT_ONCE], width)
-        possible = rotation.estimates(unit_rows(asking), codes, factors) >= lowest
-        rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
-        if len(rows):
-            left, right = rescaled(asking[rows]), rescaled(as_matrix(residents["embedding"].take(columns), width))
-            cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-            guests, hosts = np.nonzero(possible[np.ix_(rows, columns)] & (cosines >= threshold))
-            yield start + rows[guests], columns[hosts]
+def _stacked(upper: pa.Table, lower: pa.Table, *columns: str) -> pa.Table:
+    return pa.concat_tables([upper.select(columns), lower.select(columns)], promote_options="default")

@@ -32,7 +32,7 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     for seed in range(1000):
         rotation = Rotation.random(48, seed)
         codes, factors = rotation.encode(stored)
-        errors.append(rotation.estimates(asking, codes, factors).item() - 0.9)
+        errors.append(rotation.estimates(codes, factors, rotation.rotate(asking)).item() - 0.9)
         margins.append(rotation.margins(factors, 0.9, deviations=1).item())
     assert abs(np.mean(errors)) < 0.004
     assert 0.9 < np.std(np.divide(errors, margins)) < 1.1
