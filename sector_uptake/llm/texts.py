@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.session import ship_with_tasks
@@ -16,6 +16,7 @@ from sector_uptake.session import ship_with_tasks
 SLICE_BYTES = 1 << 20
 # Each row counts as this much more than its text, which also bounds the rows of a slice.
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -42,15 +43,15 @@ def text_function(
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[start:stop]) for start, stop in _row_ranges(texts, max_bytes)])
 
-    ship_with_tasks()
+    _prepare(SparkSession.active())
     return F.arrow_udf(by_slice, returns)(whole_text(text))
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for executors that don't have this package installed."""
-    ship_with_tasks()
+    """``mapInArrow`` in small batches, also on executors that don't have this package installed."""
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -76,7 +77,20 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return folded[points], np.cumsum([0, *(len(string) + 1 for string in strings)])
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python small batches: each is buffered twice outside the heap.
+
+    The setting stays, because Spark reads it only when a result is computed. It changes no result.
+    """
+    ship_with_tasks()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _row_ranges(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     _, starts = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True)
-    return pairwise([*starts.tolist(), len(texts)])
+    for row_range in pairwise([*starts.tolist(), len(texts)]):
+        yield row_range
+        # Workers live as long as their executor, and Arrow would hold on to all that it has ever used.
+        pa.default_memory_pool().release_unused()

@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 from sector_uptake.llm.arrays import bounds_of
 from sector_uptake.llm.texts import utf8_bytes
 
-ENCODING_SLICE_BYTES = 4 << 20
+# A little more than Spark sends at once, since every slice costs a pass over the known words.
+ENCODING_SLICE_BYTES = 5 << 20
 MAX_CACHE_BYTES = 64 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -96,7 +97,7 @@ class WordEncoder:
             return ids, bounds_of(sizes)
         data, bounds = utf8_bytes(texts)
         cuts = np.empty(len(data) + 1, np.uint8)
-        cuts[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[bounds] = _BETWEEN
         is_edge = cuts == _BETWEEN
         is_edge[:-1] |= cuts[1:] == _BEFORE
