@@ -36,7 +36,6 @@ SLOTS_PER_BAND = 5
 BLOCK_BYTES = 2 << 20
 # From this many followers on, counting their shingles costs less than comparing them all.
 CROWD = 32
-_SMALL_BLOCKS = 8
 # Each document counts as this much more than its text, which also bounds the rows of a block.
 _ROW_BYTES = 1024
 
@@ -119,8 +118,8 @@ def _verified_links(
     def with_texts(members: DataFrame) -> DataFrame:
         return needed.join(broadcast_if_small(members.select("doc_id", F.col("leader").alias("key"))), "doc_id")
 
-    def verify(left: DataFrame, right: DataFrame) -> DataFrame:
-        return materialize_step(compare_in_tiles(left, right, similar, "doc_id long, leader long", _SMALL_BLOCKS))
+    def verify(left: DataFrame, right: DataFrame, spread: int) -> DataFrame:
+        return materialize_step(compare_in_tiles(left, right, similar, "doc_id long, leader long", spread))
 
     def in_groups_from(size: int) -> DataFrame:
         return followers.join(broadcast_if_small(leaders.where(F.col("count") >= size)), "leader", "left_semi")
@@ -129,12 +128,13 @@ def _verified_links(
         return members.join(broadcast_if_small(others), ["doc_id", "leader"], "left_anti")
 
     leaders = materialize_step(followers.groupBy("leader").count())
-    like_leader = verify(with_texts(leaders.withColumn("doc_id", F.col("leader"))), with_texts(followers))
+    # Small blocks cost only copies of the leader here, but copies of every follower below.
+    like_leader = verify(with_texts(leaders.withColumn("doc_id", F.col("leader"))), with_texts(followers), spread=32)
     crowds = in_groups_from(CROWD)
     loners = _loners(needed.join(broadcast_if_small(crowds), "doc_id", "left_semi"), width, least)
     ruled_out = materialize_step(loners.join(broadcast_if_small(crowds), "doc_id"))
     unlike = without(without(in_groups_from(2), ruled_out), like_leader)
-    return like_leader.union(verify(with_texts(unlike), with_texts(without(followers, ruled_out))))
+    return like_leader.union(verify(with_texts(unlike), with_texts(without(followers, ruled_out)), spread=5))
 
 
 def _loners(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
