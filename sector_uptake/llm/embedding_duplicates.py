@@ -120,7 +120,8 @@ def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame
     found = compare_in_tiles(in_blocks(codes, 32), in_blocks(vectors, 2), screen, _SUSPECTS)
     suspects = materialize_step(coded.join(broadcast_if_small(materialize_step(found.distinct())), "fingerprint"))
     visitors = suspects.where("is_visitor").withColumn("home", F.col("cells")[0]).drop("cells")
-    return compare_in_tiles(in_blocks(visitors, 1), in_blocks(suspects.where("not is_visitor"), 1), verify, _LINKS)
+    residents = suspects.where("not is_visitor").drop("code", "factor")
+    return compare_in_tiles(in_blocks(visitors, 1), in_blocks(residents, 1), verify, _LINKS, spread=8)
 
 
 def _fit_centres(distinct: DataFrame, count: int, width: int, index: CellIndex) -> np.ndarray:
