@@ -58,11 +58,13 @@ def describe_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 def _warn_of_unmapped(rows: DataFrame) -> None:
     """The codes are fetched a partition at a time and logged in several lines, however many there are."""
-    tallies = rows.rollup("predicted_naics").agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
-    lines = tallies.orderBy(F.desc("is_total"), F.desc("rows"), "predicted_naics").toLocalIterator()
-    total = next(lines, None)
-    while codes := [line.predicted_naics for line in islice(lines, CODES_PER_LINE)]:
-        logger.warning("%d rows have unmapped codes: %s", total.rows, codes)
+    tallies = rows.groupBy("predicted_naics").count().sortWithinPartitions(F.desc("count"), "predicted_naics")
+    lines, logged = tallies.toLocalIterator(), []
+    while counts := dict(islice(lines, CODES_PER_LINE)):
+        logged.append(sum(counts.values()))
+        logger.warning("%d rows have unmapped codes: %s", logged[-1], list(counts))
+    if len(logged) > 1:
+        logger.warning("%d rows have unmapped codes in all", sum(logged))
 
 
 def unmapped_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -87,6 +87,7 @@ def test_every_unmapped_code_is_named_however_many_there_are(spark, input_dir, c
     codes = [f"x{number}" for number in range(150)]
     taxonomy.describe_codes(spark, write_tables(input_dir, predictions=[("o/a", "alfa", code) for code in codes]))
     assert [code for code in codes if repr(code) not in caplog.text] == []
+    assert "150 rows have unmapped codes in all" in caplog.text
 
 
 def test_titles_can_be_added_to_integer_codes(spark):
