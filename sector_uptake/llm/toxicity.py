@@ -34,7 +34,7 @@ from sector_uptake.llm.texts import ids_and_texts, map_batches, slices, text_fun
 from sector_uptake.operators.joins import broadcast_if_small
 from sector_uptake.session import materialize_step, task_count
 
-CELLS_PER_SHARD = 2_000_000
+CELLS_PER_SHARD = 400_000
 _CELLS = "array<struct<passage: int, column: int, value: float>>"
 
 
