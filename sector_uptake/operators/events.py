@@ -31,17 +31,13 @@ def unify(events: Events, *more: str) -> DataFrame:
 
 
 def latest_fetches(events: Events) -> DataFrame:
-    """One row per event, as last fetched, with how often and since when it has been fetched."""
-    fetches = unify(events)
-    # Counted apart: a distinct count takes two shuffles, and the texts should go through only one.
-    history = fetches.groupBy(*EVENT_KEY).agg(
-        F.count_distinct("collected_at").alias("fetches"), F.min("collected_at").alias("first_collected_at")
-    )
+    """One row per event, as last fetched, with how often and since when it has been fetched. One scan, one shuffle."""
+    # A distinct count would shuffle the texts twice. The set has one instant per crawl, however many rows repeat it.
+    history = F.size(F.collect_set("collected_at")).cast("long").alias("fetches")
+    since = F.min("collected_at").alias("first_collected_at")
     month = month_label(utc_month("ts")).alias("month")
-    return (
-        latest_per_key(fetches, EVENT_KEY, ["ts", "author", "title", "body"])
-        .join(history, list(EVENT_KEY))
-        .select("kind", "nwo", "event_id", "ts", month, "author", "title", "body", "fetches", "first_collected_at")
+    return latest_per_key(unify(events), EVENT_KEY, ["ts", "author", "title", "body"], history, since).select(
+        "kind", "nwo", "event_id", "ts", month, "author", "title", "body", "fetches", "first_collected_at"
     )
 
 

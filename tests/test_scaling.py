@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.operators import components, joins, median
 from sector_uptake.operators.adoptions import adoption_rows, monthly_counts, pair_copies, repo_counts
+from sector_uptake.operators.events import latest_fetches
 from sector_uptake.operators.groups import top_per_group
 from sector_uptake.plans import adoption, detection, usage
 from sector_uptake.session import session_settings
@@ -156,6 +157,12 @@ def test_each_side_of_the_adoption_join_is_shuffled_once(spark, awkward_dir):
     assert plan.count("Exchange") == 2
 
 
+def test_the_latest_fetches_take_one_scan_of_each_table_and_one_shuffle(spark, awkward_dir):
+    with session_settings(spark, ONLY_SHUFFLES):
+        plan = latest_fetches(Inputs(spark, awkward_dir).events)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
+
+
 def test_scans_read_only_the_columns_that_a_job_needs(spark, awkward_dir):
     def columns_read(job):
         scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(spark, job(spark, awkward_dir)))
