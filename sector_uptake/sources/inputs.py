@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.session import materialize
-from sector_uptake.sources import deliveries, files, schemas
+from sector_uptake.sources import absent, deliveries, files, schemas
 from sector_uptake.sources.frames import settings_rows
 from sector_uptake.sources.naics import standard_sector_codes
 from sector_uptake.sources.rules import COMMIT, DEFAULT_RULES, PULL, Rule, load_rules
@@ -55,7 +55,8 @@ class Inputs:
     def read_stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now and gains later.
 
-        A stream has one schema. The present files are checked to share it, and later ones must too.
+        A stream has one schema. The present files are checked to share it. A later file that lacks a required
+        column stops the stream by name, and is read again by the next run, once it has been mended.
         """
         path = self.path_of(table)
         layouts = table.layouts(self.spark, path)
@@ -63,10 +64,11 @@ class Inputs:
             table.sources(stored.names, members[0])
         if len(layouts) > 1:
             raise schemas.SchemaError(f"{layouts[0][1][0]} and {layouts[1][1][0]} differ in their columns or types")
-        reader = self.spark.readStream.schema(layouts[0][0] if layouts else table.schema)
+        schema = layouts[0][0] if layouts else table.schema
+        reader = self.spark.readStream.schema(absent.with_marks(schema, table.optional)).options(**files.EVERY_NEW_FILE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return table.conform(reader.options(**files.EVERY_NEW_FILE).parquet(files.stream_pattern(self.spark, path)))
+        return table.conform(absent.refusing_marks(reader.parquet(files.stream_pattern(self.spark, path))))
 
     def fingerprint(self, tables: Sequence[schemas.Table], *settings: object) -> str:
         """A short text that changes when one of the tables, its deliveries or the settings do."""

@@ -215,3 +215,24 @@ def test_a_batch_of_one_row_reads_little_of_a_large_stored_table(spark, input_di
     assert arrive(names[:1], "2025-06-01").count() == before + 1
     # One page from each of at most four files, and the batch's own row.
     assert 0 < sum(scanned) <= 4 * 1000 + 1
+
+
+def test_a_file_that_lacks_columns_stops_a_running_stream_and_counts_once_mended(spark, input_dir, output_dir):
+    write_tables(input_dir, repo_commits=[commit("c1", "o/a", "2025-03-01")], pull_requests=[], **SETTINGS)
+    folder = input_dir / "repo_commits.parquet"
+    late, apply = pq.read_table(folder).set_column(1, "nwo", [["o/late"]]), StoredTable.apply
+
+    def apply_then_deliver(table, batch, batch_rows):
+        was_new = apply(table, batch, batch_rows)
+        if int(batch):
+            raise Stopped()
+        pq.write_table(late.drop_columns(["ts", "message"]), folder / ".part")
+        (folder / ".part").rename(folder / "late.parquet")
+        return was_new
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "apply", apply_then_deliver)
+        with pytest.raises(SchemaError, match=r"late.parquet lacks required column\(s\): ts, message$"):
+            detection.stream_first_use(spark, input_dir, output_dir, poll_seconds=1)
+    pq.write_table(late, folder / "late.parquet")
+    assert rows(detection.stream_first_use(spark, input_dir, output_dir), "nwo") == [("o/a",), ("o/late",)]
