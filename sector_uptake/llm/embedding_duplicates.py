@@ -26,13 +26,13 @@ from sector_uptake.llm.texts import map_batches
 from sector_uptake.llm.tiles import compare_in_tiles
 from sector_uptake.llm.vectors import as_lists, as_matrix, is_finite
 from sector_uptake.operators.joins import broadcast_if_small
-from sector_uptake.session import materialize_step
+from sector_uptake.session import materialize_step, task_count
 from sector_uptake.sources.frames import local_table
 
 _VISITORS_AT_ONCE = 512
-_FINGERPRINT = "fingerprint struct<high: long, low: long>"
-_SUSPECTS = f"{_FINGERPRINT}, key int, is_visitor boolean"
-_LINKS = f"{_FINGERPRINT}, vec_id long, root long, met long"
+_MOST_SMALL_BLOCKS = 8
+_SUSPECTS = "name long, key int, is_visitor boolean"
+_LINKS = "fingerprint struct<high: long, low: long>, vec_id long, root long, met long"
 
 
 @dataclass(frozen=True)
@@ -70,25 +70,22 @@ def group_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: CellI
     usable = F.col("vec_id").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     hashes = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
     marked = embeddings.select(F.col("vec_id").cast("long"), "embedding", F.when(usable, hashes).alias("fingerprint"))
-    merged = F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
-    distinct = materialize_step(marked.dropna(subset="fingerprint").groupBy("fingerprint").agg(*merged))
 
-    links = materialize_step(_links(distinct, threshold, index))
+    links = _links(marked.dropna(subset="fingerprint"), threshold, index)
     totals = F.min("vec_id").alias("first_copy"), (F.sum("met") - 1).alias("n_links")
-    met = links.select("fingerprint", "vec_id", "met").union(distinct.select("fingerprint", "vec_id", "copies"))
-    counts = materialize_step(met.groupBy("fingerprint").agg(*totals))
+    counts = materialize_step(links.groupBy("fingerprint").agg(*totals))
     rows = materialize_step(marked.join(counts, "fingerprint", "left").select("vec_id", "first_copy", "n_links"))
     edges = links.select("vec_id", "root").union(rows.select("vec_id", "first_copy"))
     return with_groups(rows.select("vec_id", F.zeroifnull("n_links").alias("n_links")), "vec_id", edges)
 
 
-def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
-    """Per vector and tile, the rows of other vectors that it ``met`` within the threshold, and one to link to."""
-    spark = distinct.sparkSession
-    count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not count:
+def _links(rows: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """Per distinct vector, the rows that it ``met`` and one to link to: once for its copies, and once per tile."""
+    spark = rows.sparkSession
+    count, width = rows.agg(F.approx_count_distinct("fingerprint.high"), F.max(F.size("embedding"))).first()
+    if not width:
         return local_table(spark, [], _LINKS)
-    centres = _fit_centres(distinct, count, width, index)
+    centres = _fit_centres(rows, count, width, index)
     probes = index.probes_among(len(centres))
     shared = spark.sparkContext.broadcast((Rotation.random(width, index.seed).matrix, centres))
 
@@ -110,26 +107,36 @@ def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame
         pairs = _close_pairs(visitors, residents, candidates(visitors, residents), width, threshold)
         return _tile_links(visitors, residents, pairs)
 
-    def in_blocks(rows: DataFrame, cells_worth: int) -> DataFrame:
-        return rows.withColumns({"lot": F.col("fingerprint.low"), "load": F.lit(1 / (cells_worth * index.cell_rows))})
+    def in_blocks(side: DataFrame, cells_worth: int) -> DataFrame:
+        return side.withColumns({"lot": F.col("name"), "load": F.lit(1 / (cells_worth * index.cell_rows))})
 
+    # A code travels under half of its fingerprint. A namesake is at worst recomputed in vain.
+    distinct = _merge_copies(rows).withColumn("name", F.col("fingerprint.high"))
     schema = f"{distinct.schema.toDDL()}, code array<long>, factor float, cells array<int>"
     coded = materialize_step(map_batches(distinct, encode, schema))
-    codes = coded.select("fingerprint", "code", "factor", F.explode("cells").alias("key"))
-    vectors = coded.select("fingerprint", "embedding", F.col("cells")[0].alias("key"))
+    codes = coded.select("name", "code", "factor", F.explode("cells").alias("key"))
+    vectors = coded.select("name", "embedding", F.col("cells")[0].alias("key"))
     found = compare_in_tiles(in_blocks(codes, 32), in_blocks(vectors, 2), screen, _SUSPECTS)
-    suspects = materialize_step(coded.join(broadcast_if_small(materialize_step(found.distinct())), "fingerprint"))
-    visitors = suspects.where("is_visitor").withColumn("home", F.col("cells")[0]).drop("cells")
-    residents = suspects.where("not is_visitor").drop("code", "factor")
-    return compare_in_tiles(in_blocks(visitors, 1), in_blocks(residents, 1), verify, _LINKS, spread=8)
+    suspects = materialize_step(coded.join(broadcast_if_small(materialize_step(found.distinct())), "name"))
+    visitors = suspects.where("is_visitor and array_contains(cells, key)").withColumn("home", F.col("cells")[0])
+    residents = suspects.where("not is_visitor and cells[0] = key").drop("code", "factor")
+    # Small blocks copy vectors, which pays only while there are too few cells to keep every task busy.
+    spread = min(_MOST_SMALL_BLOCKS, math.ceil(task_count(spark) / len(centres)))
+    others = compare_in_tiles(in_blocks(visitors.drop("cells"), 1), in_blocks(residents, 1), verify, _LINKS, spread)
+    return materialize_step(others).union(coded.select("fingerprint", "vec_id", "vec_id", "copies"))
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    merged = F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
+    return rows.groupBy("fingerprint").agg(*merged)
 
 
-def _fit_centres(distinct: DataFrame, count: int, width: int, index: CellIndex) -> np.ndarray:
+def _fit_centres(rows: DataFrame, count: int, width: int, index: CellIndex) -> np.ndarray:
     most = max(2, index.sample_components // width)
     cells = min(math.ceil(count / index.cell_rows), most // 2)
     wanted = min(most, 128 * cells)
     # Thinning by hash first keeps each task from offering a whole sample of its own.
-    thinned = distinct.where(F.pmod("fingerprint.low", F.lit(count)) < 2 * wanted + 64)
+    thinned = _merge_copies(rows.where(F.pmod("fingerprint.low", F.lit(count)) < 2 * wanted + 64))
     sample = thinned.orderBy("fingerprint.high").limit(wanted).select("embedding").toArrow()
     return fit_cells(unit_rows(as_matrix(sample["embedding"], width)), cells)
 
@@ -141,7 +148,7 @@ def _candidates(
     codes, factors = as_matrix(visitors["code"], rotation.bits // 64, np.int64), visitors["factor"].to_numpy()
     lowest = threshold - rotation.margins(factors, threshold, deviations)
     rotated = rotation.rotate(unit_rows(as_matrix(residents["embedding"], len(rotation.matrix))))
-    names = (pc.struct_field(side["fingerprint"], "high").combine_chunks() for side in (visitors, residents))
+    names = (side["name"].combine_chunks() for side in (visitors, residents))
     own_columns = pc.index_in(*names).fill_null(-1).to_numpy()
     for start in range(0, len(visitors), _VISITORS_AT_ONCE):
         run = slice(start, start + _VISITORS_AT_ONCE)
@@ -154,7 +161,7 @@ def _candidates(
 def _suspects(visitors: pa.Table, residents: pa.Table, candidates: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
     """The visitors and residents of a tile that are in any candidate pair."""
     guests, hosts = zip(*((possible.any(axis=1), possible.any(axis=0)) for _, possible in candidates))
-    everyone = _stacked(visitors, residents, "fingerprint", "key")
+    everyone = _stacked(visitors, residents, "name", "key")
     marked = everyone.append_column("is_visitor", [np.arange(len(everyone)) < len(visitors)])
     return marked.filter(np.concatenate([*guests, np.any(hosts, axis=0)]))
 
