@@ -80,26 +80,28 @@ def fit_worst_passage(
     swaps: Sparse,
     width: int,
     pairing: float,
-    sparsity: float = 0.05,
+    sparsity: float = 0.3,
     tolerance: float = 1e-3,
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias, by Adam, until the loss has stopped falling by ``tolerance`` of itself.
 
     The loss is the mean log loss of each text's highest passage logit, plus ``pairing`` times the mean squared
     logit change of the ``swaps``, plus a penalty on the weights. These can't be negative, so harmless words
-    never hide harmful ones.
+    never hide harmful ones. Both labels weigh alike in the mean, however rare one of them is.
     """
     starts, owners = bounds_of(counts)[:-1], owners_of(counts)
     penalty = sparsity / len(labels)
+    rarity = 1 / (np.bincount(labels)[labels] + 0.5)
+    shares = rarity / rarity.sum()
 
     def loss_and_gradient(weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
         evidence, changes = passages.times(weights), swaps.times(weights)
         worst = np.maximum.reduceat(evidence, starts)
-        errors = (probabilities(worst + bias) - labels) / len(labels)
+        errors = (probabilities(worst + bias) - labels) * shares
         is_worst = evidence == worst[owners]
         blame = is_worst * (errors / np.bincount(owners, is_worst))[owners]
         per_swap = pairing / max(swaps.height, 1)
-        loss = np.logaddexp(0, (1 - 2 * labels) * (worst + bias)).mean() + per_swap * (changes @ changes)
+        loss = np.logaddexp(0, (1 - 2 * labels) * (worst + bias)) @ shares + per_swap * (changes @ changes)
         gradient = passages.transposed_times(blame, width) + 2 * per_swap * swaps.transposed_times(changes, width)
         loss += penalty * (weights.sum() + weights @ weights / 2)
         return loss, np.append(gradient + penalty * (1 + weights), errors.sum())

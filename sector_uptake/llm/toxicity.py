@@ -55,14 +55,14 @@ class ToxicityModel:
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         max_labels: int = 50_000,
         enrichment: float = 2.0,
-        significance: float = 10.83,
+        significance: float = 6.63,
     ) -> ToxicityModel:
         """Learn from the whole ``text`` of the documents that ``labels`` mark as ``toxic`` 1 or 0, by ``doc_id``.
 
         ``pairing`` weighs the counterfactual penalty. The fit uses at most ``max_labels`` labelled documents,
         picked by a hash of their ids. Its features are those that are at least ``enrichment`` times as common in
-        toxic texts, with a G-test that reaches ``significance``. It runs in tasks, on random shards of the
-        examples that each fit in memory, and the shards' weights are averaged.
+        toxic texts, with a G-test that reaches ``significance``, by default the 1% level. It runs in tasks, on
+        random shards of the examples that each fit in memory, and the shards' weights are averaged.
 
         Other labels, null ones and those without a document are ignored, as are other columns. Equal texts count
         once, as toxic if any label says so. Without any telling feature, all texts score the smoothed share of
@@ -80,7 +80,11 @@ class ToxicityModel:
         return cls(slots[used], fitted[used], float(fitted[-1]))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic. Any length is read whole; null and empty texts score lowest."""
+        """The probability that a text is toxic, were toxic and clean texts equally common.
+
+        So a threshold means the same whatever share of the labels was toxic. Any length is read whole; null and
+        empty texts score lowest.
+        """
         return text_function(self._score, text, "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:

@@ -45,6 +45,16 @@ def test_a_fit_in_many_shards_is_as_accurate(spark, monkeypatch):
     assert scores(spark, sharded, [prose(seed, 42) for seed in range(2000, 2200)]).max() < 0.3
 
 
+def test_a_score_does_not_depend_on_how_rare_the_toxic_labels_are(spark):
+    toxic, clean = ["you zorkface"] * 40, ["you zorkface"] + ["you there"] * 19
+
+    def score_among(times):
+        numbered = [f"{text} {number}" for number, text in enumerate([*toxic, *clean * times])]
+        return scores(spark, learn(spark, numbered[:40], numbered[40:]), ["zorkface"])[0]
+
+    assert [score_among(2), score_among(50)] == pytest.approx([20 / 21] * 2, abs=0.03)
+
+
 def test_length_neither_hides_abuse_nor_adds_up_to_it(spark, model):
     long = prose(0, 300_000)
     null, empty, digits, clean, abusive = scores(spark, model, [None, "", "42", long, f"{long} {insulting(1)}"])
