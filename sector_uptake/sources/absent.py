@@ -40,7 +40,8 @@ def refusing_marks(rows: DataFrame) -> DataFrame:
     """The rows of such a scan, which fails with the file's name and the columns that it lacks."""
     marks = {column.name: column.metadata[_DEFAULT] for column in rows.schema if _DEFAULT in column.metadata}
     missing = F.concat_ws(", ", *(F.when(F.col(name) == F.expr(mark), name) for name, mark in marks.items()))
-    wording = f"{SchemaError.__name__}: %s lacks required column(s): %s\n"
-    complaint = F.format_string(wording, "_metadata.file_path", missing)
+    # Every failure of a stream quotes its plan, so the plan itself mustn't read like this complaint.
+    wording = "%s: %s lacks required column(s): %s\n"
+    complaint = F.format_string(wording, F.lit(SchemaError.__name__), "_metadata.file_path", missing)
     checked = rows.where(F.assert_true(missing == "", complaint).isNull())
     return checked.select(*(F.col(name).alias(name, metadata={}) for name in rows.columns))
