@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _PRODUCTS_AT_ONCE = 1 << 22
+# Inner products of unit vectors in such steps are exact in double precision, in any order of summing.
+_GRID = 2.0**-24
 # Cells only steer the search, so their fit stops once a step gains less than this in mean cosine.
 _SETTLED = 2e-3
 
@@ -84,3 +86,17 @@ def nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndar
         for start in range(0, len(units), step)
     ]
     return np.concatenate(nearest)
+
+
+def within_reach(units: np.ndarray, homes: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector, whose own centre is that row of ``homes``, and each of ``centres``, whether to visit it.
+
+    Of two vectors with at least this cosine, one always visits the other's cell. For x at home in a and y in b,
+    the leads x.(a - b) and y.(b - a) add up to at most |x - y| |a - b|, so one of them is at most half of that.
+    The answer for a vector and a cell doesn't depend on which others are asked about with them.
+    """
+    units, homes, centres = (np.rint(rows.astype(np.float64) / _GRID) * _GRID for rows in (units, homes, centres))
+    rounding = 16 * _GRID * math.sqrt(units.shape[1])
+    leads = np.einsum("ij,ij->i", units, homes)[:, None] - units @ centres.T
+    apart = np.sqrt(np.maximum(2 - 2 * (homes @ centres.T), 0) + rounding)
+    return leads <= apart * math.sqrt((1 - cosine) / 2) + rounding

@@ -1,9 +1,9 @@
 """Groups of embeddings that point in nearly the same direction.
 
 Equal vectors are merged first. Every distinct vector then resides in its nearest cell, and only its binary
-code and correction factor visit the cells around it. There the code gives unbiased estimates of its cosines
-with the residents. The vector itself follows only where a confidence bound reaches the threshold, and just
-those pairs are recomputed exactly.
+code and correction factor visit the cells within reach, however many: of two linked vectors, one always visits
+the other's cell. There the code gives unbiased estimates of its cosines with the residents. The vector itself
+follows only where a confidence bound reaches the threshold, and just those pairs are recomputed exactly.
 
 A tile reports link counts and one link per vector, so a dense group never becomes a list of pairs.
 """
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sector_uptake.llm.binary_codes import Rotation, fit_cells, nearest_cells, rescaled, unit_rows
+from sector_uptake.llm.binary_codes import Rotation, fit_cells, nearest_cells, rescaled, unit_rows, within_reach
 from sector_uptake.llm.grouping import union_find, with_groups
 from sector_uptake.llm.texts import map_batches
 from sector_uptake.llm.tiles import compare_in_tiles
@@ -30,6 +30,7 @@ from sector_uptake.session import materialize_step, task_count
 from sector_uptake.sources.frames import local_table
 
 _VISITORS_AT_ONCE = 512
+_VISITS_AT_ONCE = 1 << 20
 _MOST_SMALL_BLOCKS = 8
 _SUSPECTS = "name long, key int, is_visitor boolean"
 _LINKS = "fingerprint struct<high: long, low: long>, vec_id long, root long, met long"
@@ -41,25 +42,22 @@ class CellIndex:
 
     ``cell_rows`` is the intended size of a cell; larger ones are cut into blocks. The centres are fitted on at
     most ``sample_components`` numbers, 65,536 vectors of 64, and there is at most one for every two of those
-    vectors. ``probes`` is the number of cells that a vector visits, by default more the more cells there are.
+    vectors. A vector visits its ``probes`` nearest cells on top of those within reach; no link depends on that.
     ``deviations`` is the width of the confidence bound; at 6 it loses about one link in a billion.
     """
 
     cell_rows: int = 2048
     sample_components: int = 1 << 22
-    probes: int | None = None
+    probes: int = 1
     deviations: float = 6.0
     seed: int = 0
 
-    def probes_among(self, cells: int) -> int:
-        return min(cells, self.probes or max(8, round(2 * math.log2(cells))))
-
 
 def group_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: CellIndex = CellIndex()) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
-    A link is a cosine of at least ``threshold`` in double precision. It is missed only if neither vector visits
-    the other's cell. ``component_id`` is the smallest id that links lead to, and that row is kept.
+    A link is a cosine of at least ``threshold`` in double precision. It is missed only if its confidence bound
+    fails. ``component_id`` is the smallest id that links lead to, and that row is kept.
 
     A row links with nothing if its id is null, or its vector is null, empty or zero or has a null or non-finite
     component. A short vector ends in zeros. Repeated rows link with each other, rows that share an id are always
@@ -86,16 +84,17 @@ def _links(rows: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     if not width:
         return local_table(spark, [], _LINKS)
     centres = _fit_centres(rows, count, width, index)
-    probes = index.probes_among(len(centres))
+    probes = min(len(centres), index.probes or 1)
     shared = spark.sparkContext.broadcast((Rotation.random(width, index.seed).matrix, centres))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotation, cells = Rotation(shared.value[0]), shared.value[1]
-        for batch in batches:
+        step = max(1, _VISITS_AT_ONCE // len(cells))
+        for batch in (whole[start : start + step] for whole in batches for start in range(0, len(whole), step)):
             units = unit_rows(as_matrix(batch["embedding"], width))
             codes, factors = rotation.encode(units)
-            added = as_lists(codes), pa.array(factors), as_lists(nearest_cells(units, cells, probes))
-            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, "code", "factor", "cells"])
+            added = as_lists(codes), pa.array(factors), *_routes(units, cells, probes, threshold)
+            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, "code", "factor", "home", "cells"])
 
     def candidates(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
         return _candidates(visitors, residents, Rotation(shared.value[0]), threshold, index.deviations)
@@ -105,24 +104,26 @@ def _links(rows: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
 
     def verify(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         pairs = _close_pairs(visitors, residents, candidates(visitors, residents), width, threshold)
-        return _tile_links(visitors, residents, pairs)
+        return _tile_links(visitors, residents, pairs, shared.value[1], threshold)
 
     def in_blocks(side: DataFrame, cells_worth: int) -> DataFrame:
         return side.withColumns({"lot": F.col("name"), "load": F.lit(1 / (cells_worth * index.cell_rows))})
 
     # A code travels under half of its fingerprint. A namesake is at worst recomputed in vain.
     distinct = _merge_copies(rows).withColumn("name", F.col("fingerprint.high"))
-    schema = f"{distinct.schema.toDDL()}, code array<long>, factor float, cells array<int>"
+    schema = f"{distinct.schema.toDDL()}, code array<long>, factor float, home int, cells array<int>"
     coded = materialize_step(map_batches(distinct, encode, schema))
     codes = coded.select("name", "code", "factor", F.explode("cells").alias("key"))
-    vectors = coded.select("name", "embedding", F.col("cells")[0].alias("key"))
+    vectors = coded.select("name", "embedding", F.col("home").alias("key"))
     found = compare_in_tiles(in_blocks(codes, 32), in_blocks(vectors, 2), screen, _SUSPECTS)
-    suspects = materialize_step(coded.join(broadcast_if_small(materialize_step(found.distinct())), "name"))
-    visitors = suspects.where("is_visitor and array_contains(cells, key)").withColumn("home", F.col("cells")[0])
-    residents = suspects.where("not is_visitor and cells[0] = key").drop("code", "factor")
+    roles = F.collect_set(F.when(F.col("is_visitor"), F.col("key"))).alias("keys"), F.min("is_visitor").alias("away")
+    wanted = broadcast_if_small(materialize_step(found.groupBy("name").agg(*roles)))
+    suspects = materialize_step(coded.drop("cells").join(wanted, "name"))
+    visitors = suspects.withColumn("key", F.explode("keys")).drop("keys", "away")
+    residents = suspects.where("not away").withColumn("key", F.col("home")).drop("code", "factor", "keys", "away")
     # Small blocks copy vectors, which pays only while there are too few cells to keep every task busy.
     spread = min(_MOST_SMALL_BLOCKS, math.ceil(task_count(spark) / len(centres)))
-    others = compare_in_tiles(in_blocks(visitors.drop("cells"), 1), in_blocks(residents, 1), verify, _LINKS, spread)
+    others = compare_in_tiles(in_blocks(visitors, 1), in_blocks(residents, 1), verify, _LINKS, spread)
     return materialize_step(others).union(coded.select("fingerprint", "vec_id", "vec_id", "copies"))
 
 
@@ -141,6 +142,15 @@ def _fit_centres(rows: DataFrame, count: int, width: int, index: CellIndex) -> n
     return fit_cells(unit_rows(as_matrix(sample["embedding"], width)), cells)
 
 
+def _routes(units: np.ndarray, centres: np.ndarray, probes: int, threshold: float) -> tuple[pa.Array, pa.Array]:
+    """Each vector's own cell, and the list of cells that it visits, its own included."""
+    nearest = nearest_cells(units, centres, probes)
+    visited = within_reach(units, centres[nearest[:, 0]], centres, threshold)
+    np.put_along_axis(visited, nearest, True, axis=1)
+    bounds = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.array(nearest[:, 0]), pa.ListArray.from_arrays(bounds, np.nonzero(visited)[1].astype(np.int32))
+
+
 def _candidates(
     visitors: pa.Table, residents: pa.Table, rotation: Rotation, threshold: float, deviations: float
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -180,14 +190,24 @@ def _close_pairs(
             yield start + rows[guests], columns[hosts]
 
 
-def _tile_links(visitors: pa.Table, residents: pa.Table, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+def _tile_links(
+    visitors: pa.Table,
+    residents: pa.Table,
+    pairs: Iterable[tuple[np.ndarray, np.ndarray]],
+    centres: np.ndarray,
+    threshold: float,
+) -> pa.Table:
     everyone = _stacked(residents, visitors, "fingerprint", "vec_id", "copies")
     ids, copies = everyone["vec_id"].to_numpy(), everyone["copies"].to_numpy()
     homes, home_of = np.unique(visitors["home"].to_numpy(), return_inverse=True)
-    visits = _visits(residents["cells"].combine_chunks(), homes)
+    visits = _visits(residents, homes, centres, threshold)
+    due = _visits(visitors, residents["home"].to_numpy()[:1], centres, threshold)[:, 0]
 
     met, roots = np.zeros(len(ids), np.int64), ids
     for guests, hosts in pairs:
+        if not due.all():
+            # The pairs of a guest from out of reach are counted in its own cell, which their residents visit.
+            guests, hosts = guests[due[guests]], hosts[due[guests]]
         np.add.at(met, len(residents) + guests, copies[hosts])
         # A resident that visits the guest's own cell will count the pair there.
         only_here = ~visits[hosts, home_of[guests]]
@@ -197,13 +217,10 @@ def _tile_links(visitors: pa.Table, residents: pa.Table, pairs: Iterable[tuple[n
     return links.filter((met > 0) | (roots != ids))
 
 
-def _visits(cells: pa.Array, homes: np.ndarray) -> np.ndarray:
-    """For each list of cells and each of the sorted ``homes``, whether the list holds it."""
-    rows, visited = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
-    known = np.isin(visited, homes)
-    visits = np.zeros((len(cells), len(homes)), bool)
-    visits[rows[known], np.searchsorted(homes, visited[known])] = True
-    return visits
+def _visits(rows: pa.Table, cells: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """For each row and each of ``cells``, whether the cell is within its reach."""
+    units = unit_rows(as_matrix(rows["embedding"], centres.shape[1]))
+    return within_reach(units, centres[rows["home"].to_numpy()], centres[cells], threshold)
 
 
 def _stacked(upper: pa.Table, lower: pa.Table, *columns: str) -> pa.Table:

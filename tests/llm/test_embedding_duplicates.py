@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from sector_uptake.llm.binary_codes import Rotation, unit_rows
+from sector_uptake.llm.binary_codes import Rotation, nearest_cells, unit_rows, within_reach
 from sector_uptake.llm.embedding_duplicates import CellIndex, group_embeddings
 from sector_uptake.sources.frames import local_table
 from tests.llm.corpus import rows_of, smallest_reachable, with_clashing_columns
@@ -60,6 +61,27 @@ def test_recall_at_the_threshold_with_many_cells(spark):
     assert np.mean([row[1] for row in found]) > 0.99
 
 
+def test_a_dense_group_that_spans_many_cells_keeps_every_link(spark):
+    random = np.random.default_rng(3)
+    singles = unit_rows(random.normal(size=(400, 64))).astype(float)
+    dense = at_cosine(np.repeat(singles[:1], 800, axis=0), 0.955, random)
+    vectors = np.vstack([singles, dense, at_cosine(singles, 0.9001, random), dense[:20]])
+    found = group_embeddings(table(spark, enumerate(vectors.tolist())), index=CellIndex(cell_rows=16))
+    assert rows_of(found) == brute_force(vectors)
+
+
+@pytest.mark.parametrize("width", [2, 8, 64])
+def test_one_of_two_linked_vectors_reaches_the_other_without_visiting_every_cell(width):
+    random = np.random.default_rng(4)
+    centres, ours = (unit_rows(random.normal(size=(count, width))) for count in (300, 5000))
+    sides = ours, unit_rows(at_cosine(ours.astype(float), 0.9, random))
+    homes = [nearest_cells(side, centres, 1)[:, 0] for side in sides]
+    there, back = (within_reach(side, centres[home], centres, 0.9) for side, home in zip(sides, homes))
+    rows = np.arange(len(ours))
+    assert (there[rows, homes[1]] | back[rows, homes[0]]).all()
+    assert there[rows, homes[0]].all() and there.mean() < 0.5
+
+
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
     alike = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1e-300])]
