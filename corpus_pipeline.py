@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sector_uptake.llm.jobs import MIX, packing_layout, read_table
+from sector_uptake.llm.jobs import MIX, packed_tokens, read_table
 from sector_uptake.llm.language import LanguageProfiles, keep_identified
 from sector_uptake.llm.mixing import apply_mix, plan_mix
 from sector_uptake.llm.near_duplicates import drop_near_duplicates
@@ -49,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence. A null text is just the end id."""
-    return packing_layout(docs)
+    """Give every piece of every row, repeats included, its token ``ids`` and its place in a sequence.
+
+    A null text is just the end id.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -131,5 +131,11 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack(_with_checksum(cut_pieces(docs, tokenizer, SEQUENCE_LENGTH)), SEQUENCE_LENGTH)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place and checksum together with its ``ids``, ready for ``assemble_sequences``."""
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
+    return pack(cut_pieces(docs, tokenizer, SEQUENCE_LENGTH), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -6,6 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from sector_uptake.llm.jobs import WORD_VOCABULARY
+from sector_uptake.llm.packing import assemble_sequences
 from tests.llm.corpus import documents, edited, library_ids, prose, rows_of, with_clashing_columns
 
 
@@ -40,5 +41,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(packed.where("doc_id = 3"), "length", "ids_crc32") == [(len(ids), zlib.crc32(ids.tobytes()))] * 2
 
 
+def test_the_last_stage_holds_every_token_of_its_sequences(spark, tmp_path):
+    texts = [prose(seed, words) for seed, words in enumerate([3000, 200, 5])]
+    corpus_pipeline.pack_sequences(spark, documents(spark, enumerate(texts)), "").write.parquet(str(tmp_path / "out"))
+    packed = spark.read.parquet(str(tmp_path / "out"))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = [[] for _ in texts]
+    for doc_id, _, sequence, offset, length in rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
+        found[doc_id] += sequences[sequence][offset : offset + length].tolist()
+    assert found == [[*library_ids(WORD_VOCABULARY, text), 0] for text in texts]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert [stage.count() for stage in run(spark, tmp_path, [])] == [0] * 5
