@@ -28,6 +28,9 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 2000
 _POINT_BITS = 21
 _CELLS_AT_ONCE = 1 << 21
+# A text's length is its number of distinct trigrams. There are two classes of length to each doubling.
+_LENGTH_CLASSES = 64
+_FEWEST_PEERS = 10
 
 
 @dataclass(frozen=True)
@@ -81,33 +84,93 @@ class LanguageProfiles:
         """
         return text_function(self._identify, text, "struct<lang: string, score: double>")
 
+    def usual_scores(self, docs: DataFrame) -> np.ndarray:
+        """For each language and class of length, the score that three in four of its texts in ``docs`` reach.
+
+        Only texts that are identified as their ``lang`` count, and copies count once. A class with too few takes
+        the score of the nearest one, scaled by the root of their lengths if that one is longer. Without any it is 0.
+        """
+        usual, classes = np.zeros((len(self.languages), _LENGTH_CLASSES)), np.arange(_LENGTH_CLASSES)
+        if not self.languages or "lang" not in docs.columns:
+            return usual
+
+        def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = pa.array(self.languages)
+            for rows in slices(batches):
+                nearest, sizes, scores = self._grades(rows["text"])
+                graded = pa.record_batch({"language": nearest, "size": sizes, "score": scores})
+                yield graded.filter(pc.equal(names.take(nearest), rows["lang"]))
+
+        labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang is not null")
+        peers = map_batches(labelled, grade, "language long, size long, score double").where("score > 0").distinct()
+        # Rounding leaves the exact percentile at most 101 values to count.
+        totals = F.percentile(F.round("score", 2), 0.25).alias("usual"), F.count("*").alias("n")
+        quartiles = peers.groupBy("language", "size").agg(*totals).where(F.col("n") >= _FEWEST_PEERS)
+        for language, known in quartiles.toArrow().sort_by("size").to_pandas().groupby("language"):
+            nearest = known.iloc[np.abs(classes[:, None] - known["size"].to_numpy()).argmin(axis=1)]
+            shorter = np.minimum(classes - nearest["size"].to_numpy(), 0)
+            usual[language] = nearest["usual"].to_numpy() * 2 ** (shorter / 4)
+        return usual
+
+    def _grades(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's nearest language by number, its class of length, and its score."""
+        vectors, lengths = _vectors_and_lengths(texts, self.prototypes.shape[1])
+        cosines = self._cosines(vectors)
+        return cosines.argmax(axis=1), (2 * np.log2(lengths.clip(1))).astype(np.int64), cosines.max(axis=1).clip(0, 1)
+
+    def _cosines(self, vectors: np.ndarray) -> np.ndarray:
+        lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(self.prototypes, axis=1))
+        return vectors @ self.prototypes.T / np.maximum(lengths, 1)
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             vectors = text_vectors(texts, self.prototypes.shape[1])
-            lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(self.prototypes, axis=1))
-            cosines = vectors @ self.prototypes.T / np.maximum(lengths, 1)
+            cosines = self._cosines(vectors)
             names = np.where(vectors.any(axis=1), np.array(self.languages, object)[cosines.argmax(axis=1)], names)
             scores = cosines.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, deviations: float = 3.0) -> DataFrame:
-    """The rows whose ``text`` is nearer to a learned language than chance allows, with all their columns.
+def keep_identified(
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    deviations: float = 3.0,
+    share: float = 0.6,
+    labelled: DataFrame | None = None,
+) -> DataFrame:
+    """The rows whose ``text`` scores like the texts of a learned language, with all their columns.
+
+    A text must reach ``share`` of the usual score for its nearest language and its length, less ``deviations`` times
+    chance, and must exceed that much chance. Usual scores come from ``labelled``, by default from the rows of ``docs``
+    that have a ``lang``; for a language with too few such rows, chance is the only bar.
 
     If no language was learned there is nothing to compare with, and only texts without a letter go.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(profiles.identify("text")["score"] > deviations * profiles.chance)
+    noise = deviations * profiles.chance
+    cuts = np.maximum(share * profiles.usual_scores(docs if labelled is None else labelled) - noise, noise)
+
+    def passes(texts: pa.Array) -> pa.Array:
+        nearest, classes, scores = profiles._grades(texts)
+        return pa.array(scores > cuts[nearest, classes])
+
+    return docs.where(text_function(passes, "text", "boolean"))
 
 
 def text_vectors(texts: pa.Array, dimensions: int) -> np.ndarray:
     """One hypervector per text; all zeros for a text without letters."""
+    return _vectors_and_lengths(texts, dimensions)[0]
+
+
+def _vectors_and_lengths(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     trigrams, sizes = _trigrams(texts)
     codes, grams = pd.factorize(trigrams)
     repeats, cells = pd.factorize(codes * len(texts) + owners_of(sizes))
-    return _bundle(grams, *np.divmod(cells, len(texts)), np.bincount(repeats), len(texts), dimensions)
+    codes, owners = np.divmod(cells, len(texts))
+    vectors = _bundle(grams, codes, owners, np.bincount(repeats), len(texts), dimensions)
+    return vectors, np.bincount(owners, minlength=len(texts))
 
 
 def letter_bits(points: np.ndarray, dimensions: int) -> np.ndarray:

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,22 @@ def test_only_texts_like_no_language_are_rejected(spark, profiles):
     assert rows_of(keep_identified(documents(spark, rows), profiles), "doc_id") == [(None,), (1,), (1,)]
 
 
+@pytest.mark.parametrize("labels_apart", [False, True])
+def test_foreign_text_in_a_known_alphabet_goes_and_short_clean_texts_stay(spark, profiles, labels_apart):
+    # A foreign language and scrambled junk, both made up for the test.
+    pick, syllables = random.Random(0), ["on", "an", "er", "ka", "li", "tu", "mi", "so", "ra", "ne", "jo", "vi"]
+    foreign = [" ".join("".join(pick.choices(syllables, k=3)) for _ in range(words)) for words in (30, 100, 1000)]
+    foreign += ["".join(pick.sample(text, len(text))) for text in (prose(1, 40), prose(2, 100, "bb"))]
+    assert all(score > 3 * profiles.chance for _, score in identified(spark, profiles, foreign))
+    clean = [prose(500 + seed, words, lang) for lang in SYLLABLES for words in (2, 3, 8, 60, 900) for seed in range(8)]
+    rows, training = list(enumerate(clean + foreign, 100)), documents(spark, TRAINING)
+    if labels_apart:
+        kept = keep_identified(documents(spark, rows).drop("lang"), profiles, labelled=training)
+    else:
+        kept = keep_identified(documents(spark, rows).union(training), profiles)
+    assert rows_of(kept.where("doc_id >= 100"), "doc_id", "text") == rows[: len(clean)]
+
+
 def test_an_empty_table_teaches_no_language(spark):
     nothing = LanguageProfiles.learn(documents(spark, []))
     assert identified(spark, nothing, ["word"]) == [("und", 0.0)] and identified(spark, nothing, []) == []
