@@ -15,7 +15,8 @@ from itertools import islice
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -33,25 +34,36 @@ def stored_layouts(
 ) -> list[tuple[T.StructType, list[str]]]:
     """The files of the table at ``path``, or ``only`` some, grouped by how they store the ``wanted`` columns.
 
-    Folder names such as ``agent=x`` count as columns.
+    Folder names such as ``agent=x`` count as columns. A whole table whose files all agree is read by its
+    ``path``, so its one group may name just the first of them.
     """
     paths = list(islice(files.data_files(spark, path), FEW_FILES + 1)) if only is None else only
-    if only is None and len(paths) > FEW_FILES:
-        paths = files.listing(spark, path).select("path").toArrow()["path"].to_pylist()
     if len(paths) > FEW_FILES and _is_open_to_pyarrow(uri := files.full_uri(spark, path)):
-        described = _describe_in_tasks(spark, uri, paths, wanted)
+        listed = files.listing(spark, path) if only is None else local_table(spark, zip(only), "path string")
+        checked = _describe_in_tasks(listed.select("path"), uri, path, wanted)
+        kinds = checked.groupBy("layout", "folders").agg(F.min("path").alias("path")).collect()
+        if len(kinds) == 1:
+            described = [(file, kinds[0].layout) for file in only or [kinds[0].path]]
+        else:
+            described = checked.select("path", "layout").collect()
     else:
+        if only is None and len(paths) > FEW_FILES:
+            paths = files.listing(spark, path).select("path").toArrow()["path"].to_pylist()
         described = [(file, _describe(_footer(spark, file), wanted)) for file in paths]
 
     groups = defaultdict(list)
     for file, layout in sorted(described):
         if layout is None:
             raise ValueError(f"{file} is not a Parquet file")
-        below_table = f"{file}/".rpartition(f"/{path.rpartition('/')[2]}/")[2]
-        groups[layout, tuple(re.findall(r"(?:^|/)(\w+)=", below_table))].append(file)
+        groups[layout, _folder_columns(file, path)].append(file)
     return [(_schema(layout, folders, wanted), members) for (layout, folders), members in groups.items()]
 
 
+def _folder_columns(file: str, path: str) -> tuple[str, ...]:
+    below_table = f"{file}/".rpartition(f"/{path.rpartition('/')[2]}/")[2]
+    return tuple(re.findall(r"(?:^|/)(\w+)=", below_table))
+
+
 def _schema(layout: str, folders: Sequence[str], wanted: Collection[str]) -> T.StructType:
     in_file = [field for field in T.StructType.fromJson(json.loads(layout)) if field.name not in folders]
     return T.StructType([*in_file, *(T.StructField(name, T.StringType()) for name in folders if name in wanted)])
@@ -65,22 +77,20 @@ def _is_open_to_pyarrow(uri: str) -> bool:
     return True
 
 
-def _describe_in_tasks(
-    spark: SparkSession, uri: str, paths: Sequence[str], wanted: Collection[str]
-) -> list[tuple[str, str | None]]:
+def _describe_in_tasks(listed: DataFrame, uri: str, path: str, wanted: Collection[str]) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
         for batch in batches:
-            layouts = []
+            layouts, folders = [], []
             for file in batch["path"].to_pylist():
                 with store.open_input_file(file[file.index(root) :]) as source:
                     layouts.append(_describe(source, wanted))
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+                folders.append("/".join(_folder_columns(file, path)))
+            added = pa.array(layouts, pa.string()), pa.array(folders, pa.string())
+            yield pa.record_batch([batch["path"], *added], ["path", "layout", "folders"])
 
     ship_with_tasks()
-    listed = deal_out(local_table(spark, zip(paths), "path string"))
-    groups = listed.mapInArrow(describe, "path string, layout string").groupBy("layout").agg({"path": "collect_list"})
-    return [(file, layout) for layout, members in groups.collect() for file in members]
+    return deal_out(listed).mapInArrow(describe, "path string, layout string, folders string")
 
 
 def _footer(spark: SparkSession, file: str) -> pa.NativeFile:

@@ -114,6 +114,15 @@ def test_parts_with_other_names_and_types_are_conformed(spark, tmp_path, any_num
     assert "2 dates of alfa in" in caplog.text
 
 
+def test_many_files_of_one_layout_are_all_read_but_not_all_named(spark, input_dir):
+    names = [f"o/{number:02d}" for number in range(footers.FEW_FILES + 4)]
+    for number, nwo in enumerate(names):
+        deliver(input_dir, f"predictions.parquet/agent=alfa/{number}.parquet", nwo=[nwo], predicted_naics=["54"])
+    [(stored, members)] = footers.stored_layouts(spark, str(input_dir / "predictions.parquet"), ["nwo", "agent"])
+    assert stored.names == ["nwo", "agent"] and len(members) == 1
+    assert rows(Inputs(spark, input_dir).predictions.select("nwo", "agent")) == [(nwo, "alfa") for nwo in names]
+
+
 def test_files_as_pandas_and_older_spark_write_them_are_read(spark, input_dir):
     input_dir.mkdir()
     predictions = pd.DataFrame(
