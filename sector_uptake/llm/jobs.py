@@ -1,7 +1,8 @@
 """The operators with their production settings, as jobs over the tables in a folder.
 
-``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and ``toxic``;
-``embeddings`` has ``vec_id`` and ``embedding``. Results carry checksums in place of bulky outputs.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id``, ``toxic`` and ``quality``;
+``embeddings`` has ``vec_id`` and ``embedding``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
+Results carry checksums in place of bulky outputs.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sector_uptake.llm.conversations import repair_conversations
 from sector_uptake.llm.embedding_duplicates import group_embeddings
 from sector_uptake.llm.language import LanguageProfiles
 from sector_uptake.llm.mixing import plan_mix
 from sector_uptake.llm.near_duplicates import group_near_duplicates
 from sector_uptake.llm.packing import cut_pieces, pack
+from sector_uptake.llm.phrases import collocations, frequent_phrases
 from sector_uptake.llm.pii import personal_spans
 from sector_uptake.llm.pii_parsers import BASE_KINDS
+from sector_uptake.llm.quality import QualityModel
 from sector_uptake.llm.token_counts import TokenRollup, count_tokens
 from sector_uptake.llm.token_files import read_token_files, write_token_files
 from sector_uptake.llm.tokenizing import SharedTokenizer, tokenizer_file
@@ -31,15 +35,16 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.literal_glob(files.join(folder, f"{name}.parquet")))
 
 
-def is_held_out() -> Column:
-    """True for the third of the documents, fixed by id, that no model here learns from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def is_held_out(folds: int = 3, fold: int = 1) -> Column:
+    """True for the one fold of the documents, fixed by id, that a model doesn't learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def token_totals(
@@ -90,6 +95,25 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document's quality with a network that has seen no label of the held-out quarter."""
+    docs, held_out = read_table(spark, input_dir, "documents"), is_held_out(folds=4, fold=2)
+    model = QualityModel.learn(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def top_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, among those that occur ten times or more."""
+    phrases = frequent_phrases(read_table(spark, input_dir, "documents"), min_count=10, max_words=3)
+    return collocations(phrases, top=2000, absorbed_pct=50)
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each conversation's messages after the cheapest repair of its structure, with its faults and the edits made."""
+    return repair_conversations(read_table(spark, input_dir, "conversations"))
+
+
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that share 80% of their four-word shingles, and mark one of each group to keep."""
     return group_near_duplicates(read_table(spark, input_dir, "documents"), width=4, threshold=0.8)

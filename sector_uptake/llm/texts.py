@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sector_uptake.session import ship_with_tasks
 
@@ -48,7 +49,7 @@ def text_function(
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` in small batches, also on executors that don't have this package installed."""
     _prepare(rows.sparkSession)

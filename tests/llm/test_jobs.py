@@ -12,7 +12,9 @@ import pytest
 
 from sector_uptake.llm import jobs, jobs_sql
 from sector_uptake.llm.__main__ import main
+from sector_uptake.llm.conversations import repair_summary
 from tests.llm.corpus import library_ids, rows_of, words_of
+from tests.llm.test_conversations import brute_force as repairs_by_brute_force
 from tests.llm.test_near_duplicates import brute_force as near_duplicates_by_brute_force
 from tests.llm.test_pii import spans_by_search
 
@@ -105,3 +107,24 @@ def test_sequence_packing(spark, folder, docs):
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     filled = [tokens for _, tokens in packed.groupBy("sequence_id").sum("length").collect()]
     assert max(filled) <= 2048 and np.mean(filled) > 0.97 * 2048
+
+
+def test_top_collocations(spark, data_root):
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(data_root / "sf0.01/documents.parquet")).create_view("documents")
+        expected = sorted(connection.sql(jobs_sql.TOP_COLLOCATIONS).fetchall())
+    assert rows_of(jobs.top_collocations(spark, str(data_root / "sf0.01"))) == expected
+    assert len(expected) > 1000
+
+
+def test_quality_on_held_out_labels(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    judged = jobs.quality_scores(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id").toPandas()
+    assert judged["held_out"].tolist() == [zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in judged["doc_id"]]
+    passed = judged[judged["held_out"]].groupby("quality")["predicted"].mean()
+    assert passed[1] > 0.99 and passed[0] < 0.03
+
+
+def test_repaired_conversations(spark, folder):
+    turns = rows_of(jobs.read_table(spark, folder, "conversations"), "conv_id", "turn", "role", "text")
+    assert rows_of(repair_summary(jobs.repaired_conversations(spark, folder))) == repairs_by_brute_force(turns)
