@@ -31,9 +31,9 @@ from sector_uptake.plans import (
     usage,
 )
 from sector_uptake.session import build_session
+from sector_uptake.sources.absent import SchemaError, as_schema_errors
 from sector_uptake.sources.outputs import Outputs
 from sector_uptake.sources.rules import RuleError
-from sector_uptake.sources.schemas import SchemaError
 from sector_uptake.streaming import adoption as adoption_streams
 from sector_uptake.streaming import detection as detection_streams
 from sector_uptake.streaming import publishing as publishing_streams
@@ -117,10 +117,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sector_uptake").setLevel(logging.INFO)
     spark, job = build_session(master), jobs()[name]
     try:
-        if "output_dir" in inspect.signature(job).parameters:
-            result = job(spark, input_dirs, output_dir, **options)
-        else:
-            result = Outputs(spark, output_dir).write_table(name, job(spark, input_dirs, **options))
+        with as_schema_errors():
+            if "output_dir" in inspect.signature(job).parameters:
+                result = job(spark, input_dirs, output_dir, **options)
+            else:
+                result = Outputs(spark, output_dir).write_table(name, job(spark, input_dirs, **options))
     except (FileNotFoundError, RuleError, SchemaError) as problem:
         raise SystemExit(f"{name}: {problem}") from problem
     if show:

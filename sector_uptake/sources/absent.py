@@ -1,47 +1,133 @@
-"""Noticing during a scan that a file lacks a column, for streams, whose later files can't be checked beforehand.
+"""Noticing in Spark's own scan that a file lacks a column.
 
-Spark reads a missing column as nulls unless the column has a default. So each required column gets a default that
-no real row holds, and a row that shows it stops the query before its micro-batch is committed.
+Spark reads a missing column as nulls unless the column has a default. So each required column gets a default that no
+real row holds, its *mark*, and a row that shows the mark names the faulty file. There are three ways to look for it:
+
+- ``search`` asks beforehand. Marks lie beyond all real values, so Parquet's statistics rule out sound files unread.
+- ``guarded`` checks a column as it is read, and costs nothing in a job that doesn't read it. This suits long texts
+  and lists, which have no statistics.
+- ``refusing_marks`` checks every column of every row, for streams, whose later files can't be searched beforehand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sector_uptake.sources.schemas import SchemaError
+# Each required column with the names under which it may be stored.
+Sources = Mapping[str, Sequence[str]]
 
 _DEFAULT = "EXISTS_DEFAULT"
-# SQL literals for the types in which crawled events are stored; nanosecond instants are read as long.
+# SQL literals for the types in which the tables are stored; nanosecond instants are read as long.
 _MARKS = {
-    T.StringType(): "'\uffffabsent\uffff'",
-    T.TimestampType(): "timestamp'9999-12-30 01:02:03.456789Z'",
-    T.TimestampNTZType(): "timestamp_ntz'9999-12-30 01:02:03.456789'",
-    T.LongType(): "9123456789123456789L",
+    "string": "'\U0010ffffabsent\uffff'",
+    "timestamp": "timestamp'9999-12-30 01:02:03.456789Z'",
+    "timestamp_ntz": "timestamp_ntz'9999-12-30 01:02:03.456789'",
+    "date": "date'9999-12-30'",
+    "bigint": "9123456789123456789L",
+    "int": "2123456789",
+    "smallint": "32123S",
+    "tinyint": "123Y",
+    "double": "1.23456789E308D",
+    "float": "1.234567E38F",
 }
 
 
-def with_marks(stored: T.StructType, optional: Collection[str]) -> T.StructType:
-    """The schema to read with: all columns but the ``optional`` ones default to a mark."""
-    return T.StructType(
-        [
-            T.StructField(column.name, column.dataType, metadata={_DEFAULT: _MARKS[column.dataType]})
-            if column.dataType in _MARKS and column.name not in optional
-            else column
-            for column in stored
-        ]
-    )
+class SchemaError(ValueError):
+    """An input lacks a column that the data dictionary requires."""
+
+    @classmethod
+    def of(cls, origin: str, missing: str) -> SchemaError:
+        return cls(f"{origin} lacks required column(s): {missing}")
+
+
+def with_marks(stored: T.StructType, names: Collection[str]) -> T.StructType:
+    """The schema to read with: these columns default to a mark."""
+    return with_defaults(stored, {column.name: _mark(column.dataType) for column in stored if column.name in names})
+
+
+def with_defaults(stored: T.StructType, defaults: Mapping[str, str | None]) -> T.StructType:
+    """The schema under which files that lack a column give the SQL literal named for it."""
+    noted = {name: {_DEFAULT: literal} for name, literal in defaults.items() if literal}
+    return T.StructType([T.StructField(it.name, it.dataType, metadata=noted.get(it.name)) for it in stored])
+
+
+def search(scan: DataFrame, sources: Sources) -> None:
+    """Raise ``SchemaError`` for a file of a marked scan that lacks one of these columns under all its names."""
+    if lacks := _lacks(scan, sources):
+        faulty = scan.where(reduce(or_, lacks.values()))
+        if first := faulty.agg(F.min(F.struct("_metadata.file_path", _listed(lacks)))).first()[0]:
+            raise SchemaError.of(*first)
+
+
+def search_flag(if_true: DataFrame, if_false: DataFrame, name: str) -> None:
+    """``search`` for a flag, which has no value to spare: a file lacks it if its rows follow either default."""
+    of_file = F.col("_metadata.file_path").alias("file")
+    set_rows = [scan.groupBy(of_file).agg(F.count_if(name)) for scan in (if_true, if_false)]
+    if first := set_rows[0].subtract(set_rows[1]).agg(F.min("file")).first()[0]:
+        raise SchemaError.of(first, name)
+
+
+def guarded(scan: DataFrame) -> DataFrame:
+    """The rows of a marked scan, in which reading a marked column fails with the name of a file that lacks it."""
+    lacks = _lacks(scan, {name: [name] for name in scan.columns})
+
+    def checked(name: str) -> Column:
+        return F.when(lacks[name], F.raise_error(_complaint(F.lit(name)))).otherwise(F.col(name)).alias(name)
+
+    return scan.select(*(checked(name) if name in lacks else name for name in scan.columns)) if lacks else scan
+
+
+def refusing_marks(scan: DataFrame, sources: Sources) -> DataFrame:
+    """The rows of a marked scan, which fails with a file's name and all the columns that it lacks."""
+    missing = _listed(_lacks(scan, sources))
+    checked = scan.where(F.assert_true(missing == "", _complaint(missing)).isNull())
+    # A column with several names rightly shows its mark under those that a file doesn't use.
+    unused = _lacks(scan, {name: [name] for names in sources.values() if len(names) > 1 for name in names})
+    values = {name: F.when(~unused[name], F.col(name)) if name in unused else F.col(name) for name in scan.columns}
+    return checked.select(*(value.alias(name, metadata={}) for name, value in values.items()))
+
+
+@contextmanager
+def as_schema_errors() -> Iterator[None]:
+    """A task's complaint comes back as text within Spark's own error. Inside this block it is a ``SchemaError``."""
+    try:
+        yield
+    except PySparkException as failure:
+        if complaint := re.search(rf"\b{SchemaError.__name__}: (.*)", str(failure)):
+            raise SchemaError(complaint[1]) from failure
+        raise
+
+
+def _mark(kind: T.DataType) -> str | None:
+    if isinstance(kind, T.ArrayType):
+        element = _mark(kind.elementType)
+        return element and f"array({element})"
+    return _MARKS.get(kind.simpleString())
+
+
+def _lacks(scan: DataFrame, sources: Sources) -> dict[str, Column]:
+    marks = {column.name: column.metadata[_DEFAULT] for column in scan.schema if _DEFAULT in column.metadata}
+    return {
+        column: reduce(and_, (F.col(name) == F.expr(marks[name]) for name in names))
+        for column, names in sources.items()
+        if marks.keys() >= set(names)
+    }
+
+
+def _listed(lacks: Mapping[str, Column]) -> Column:
+    return F.concat_ws(", ", *(F.when(test, name) for name, test in lacks.items()))
 
 
-def refusing_marks(rows: DataFrame) -> DataFrame:
-    """The rows of such a scan, which fails with the file's name and the columns that it lacks."""
-    marks = {column.name: column.metadata[_DEFAULT] for column in rows.schema if _DEFAULT in column.metadata}
-    missing = F.concat_ws(", ", *(F.when(F.col(name) == F.expr(mark), name) for name, mark in marks.items()))
+def _complaint(missing: Column) -> Column:
     # Every failure of a stream quotes its plan, so the plan itself mustn't read like this complaint.
     wording = "%s: %s lacks required column(s): %s\n"
-    complaint = F.format_string(wording, F.lit(SchemaError.__name__), "_metadata.file_path", missing)
-    checked = rows.where(F.assert_true(missing == "", complaint).isNull())
-    return checked.select(*(F.col(name).alias(name, metadata={}) for name in rows.columns))
+    return F.format_string(wording, F.lit(SchemaError.__name__), "_metadata.file_path", missing)

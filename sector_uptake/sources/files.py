@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import quote
 
@@ -68,6 +68,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def visible_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders directly inside a folder that Spark would read."""
+    return [join(folder, name) for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """``path`` if it is a file, else the files below it that Spark would read, found one by one."""
     system, location = _locate(spark, path)
@@ -87,14 +92,6 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(literal_glob(path)).drop("content")
 
 
-def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
-    """The last ``size`` bytes of a file, or all of a shorter one."""
-    system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        stream.seek(max(0, system.getFileStatus(location).getLen() - size))
-        return bytes(stream.readAllBytes())
-
-
 def describe(spark: SparkSession, path: str) -> str:
     """File count, size and time of change: enough to notice that a table was replaced or extended."""
     system, location = _locate(spark, path)
@@ -143,6 +140,18 @@ def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder, which mustn't exist yet, and remove it again after the block."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(f"Could not make a new folder {path}")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

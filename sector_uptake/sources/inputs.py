@@ -60,15 +60,17 @@ class Inputs:
         """
         path = self.path_of(table)
         layouts = table.layouts(self.spark, path)
-        for stored, members in layouts:
-            table.sources(stored.names, members[0])
+        for layout in layouts:
+            table.check(self.spark, layout)
         if len(layouts) > 1:
-            raise schemas.SchemaError(f"{layouts[0][1][0]} and {layouts[1][1][0]} differ in their columns or types")
-        schema = layouts[0][0] if layouts else table.schema
-        reader = self.spark.readStream.schema(absent.with_marks(schema, table.optional)).options(**files.EVERY_NEW_FILE)
+            raise schemas.SchemaError(f"{layouts[0].first_file} and {layouts[1].first_file} differ in their types")
+        schema = layouts[0].schema if layouts else table.schema
+        required = table.required_sources(schema.names)
+        marked = absent.with_marks(schema, [name for names in required.values() for name in names])
+        reader = self.spark.readStream.schema(marked).options(**files.EVERY_NEW_FILE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return table.conform(absent.refusing_marks(reader.parquet(files.stream_pattern(self.spark, path))))
+        return table.conform(absent.refusing_marks(reader.parquet(files.stream_pattern(self.spark, path)), required))
 
     def fingerprint(self, tables: Sequence[schemas.Table], *settings: object) -> str:
         """A short text that changes when one of the tables, its deliveries or the settings do."""
@@ -116,7 +118,8 @@ class Inputs:
         """The detection rules. Without such a table, the built-in public signatures."""
         if self.find(schemas.DETECTION_RULES):
             return load_rules(self.read(schemas.DETECTION_RULES))
-        logger.warning("There is no detection_rules table; using the %d built-in signatures", len(DEFAULT_RULES))
+        covered = " and ".join(sorted({rule.agent for rule in DEFAULT_RULES}))
+        logger.warning("There is no detection_rules table; the built-in signatures find only %s", covered)
         return list(DEFAULT_RULES)
 
     @cached_property

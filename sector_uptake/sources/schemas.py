@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.functions.dates import to_instant
-from sector_uptake.sources import files
-from sector_uptake.sources.footers import stored_layouts
+from sector_uptake.sources import absent, files
+from sector_uptake.sources.absent import SchemaError
 from sector_uptake.sources.frames import local_table, stack
+from sector_uptake.sources.layouts import Layout, stored_layouts
 
 logger = logging.getLogger(__name__)
 
@@ -23,10 +24,8 @@ INSTANT = T.TimestampType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 FLAG = T.BooleanType()
-
-
-class SchemaError(ValueError):
-    """An input lacks a column that the data dictionary requires."""
+# Long texts and lists, for which Parquet keeps no statistics.
+BULKY_COLUMNS = ("message", "description", "readme", "repo_description", "repo_topics", "logits")
 
 
 @dataclass(frozen=True)
@@ -45,52 +44,65 @@ class Table:
     def path_in(self, folder: str) -> str:
         return files.join(folder, f"{self.name}.parquet")
 
-    def layouts(
-        self, spark: SparkSession, path: str, only: Sequence[str] | None = None
-    ) -> list[tuple[T.StructType, list[str]]]:
-        """The files at ``path``, grouped by the declared columns that they have, as they name and store them."""
+    def layouts(self, spark: SparkSession, path: str, only: Sequence[str] | None = None) -> list[Layout]:
+        """The declared columns that the files at ``path`` have, as they name and store them."""
         return stored_layouts(spark, path, [*self.columns, *self.old_names.values()], only)
 
     def load(self, spark: SparkSession, path: str, only: Sequence[str] | None = None, **constants: str) -> Loaded:
         """The table at ``path``, or ``only`` some of its files, with ``constants`` as further columns.
 
-        Files that differ are conformed apart, and one that lacks a required column fails by name. A folder
-        without files is a table with no rows.
+        A file that lacks a required column fails by name: at once, or, if the column is bulky and other files have
+        it, when it is read. A folder without files is a table with no rows.
         """
-        layouts, parts = self.layouts(spark, path, only), []
-        for stored, members in layouts:
-            reader = spark.read.schema(stored)
-            if len(layouts) == 1 and (only is None or not files.is_folder(spark, path)):
-                rows = reader.parquet(files.literal_glob(path))
-            else:
-                rows = reader.option("basePath", path).parquet(*map(files.literal_glob, members))
-            self.sources([*stored.names, *constants], members[0])
-            parts.append(rows.withColumns({name: F.lit(value) for name, value in constants.items()}))
+        parts, added = [], {name: F.lit(value) for name, value in constants.items()}
+        for layout in self.layouts(spark, path, only):
+            unchecked = self.check(spark, layout, *constants)
+            rows = absent.guarded(layout.scan(spark, absent.with_marks(layout.schema, unchecked)))
+            parts.append(rows.withColumns(added) if added else rows)
         return Loaded(self, path, parts or [local_table(spark, [], self.schema)])
 
-    def sources(self, stored: Sequence[str], origin: str = "") -> dict[str, str]:
+    def check(self, spark: SparkSession, layout: Layout, *given: str) -> list[str]:
+        """Fail if a file lacks a required column that isn't ``given``. Returns the bulky ones yet to be checked."""
+        required = self.required_sources([*layout.schema.names, *given], layout.first_file)
+        if layout.is_one_file:
+            return []
+        narrow = {name: names for name, names in required.items() if name not in (*BULKY_COLUMNS, *given)}
+        absent.search(layout.scan(spark, absent.with_marks(layout.schema, layout.schema.names)), narrow)
+        for flag in (column.name for column in layout.schema if column.name in narrow and column.dataType == FLAG):
+            either = (absent.with_defaults(layout.schema, {flag: default}) for default in ("true", "false"))
+            absent.search_flag(*(layout.scan(spark, schema) for schema in either), flag)
+        return [name for name in required if name in BULKY_COLUMNS]
+
+    def sources(self, stored: Sequence[str], origin: str = "") -> dict[str, list[str]]:
         """Under which of the ``stored`` names each declared column is found. A missing required one fails."""
-        names = {name: name if name in stored else self.old_names.get(name) for name in self.columns}
-        if missing := [name for name in self.columns if names[name] not in stored and name not in self.optional]:
-            raise SchemaError(f"{origin or self.name} lacks required column(s): {', '.join(missing)}")
-        return {name: source for name, source in names.items() if source in stored}
+        names = {name: [it for it in (name, self.old_names.get(name)) if it in stored] for name in self.columns}
+        if missing := [name for name, found in names.items() if not found and name not in self.optional]:
+            raise SchemaError.of(origin or self.name, ", ".join(missing))
+        return {name: found for name, found in names.items() if found}
+
+    def required_sources(self, stored: Sequence[str], origin: str = "") -> dict[str, list[str]]:
+        return {name: found for name, found in self.sources(stored, origin).items() if name not in self.optional}
+
+    def values(self, stored: T.StructType) -> dict[str, Column]:
+        """Each declared column in its declared type, from whichever of its names a row's file uses."""
+        sources = self.sources(stored.names)
+
+        def value(name: str, wanted: T.DataType) -> Column:
+            converted = [_convert(source, stored[source].dataType, wanted) for source in sources.get(name, [])]
+            return F.coalesce(*converted) if len(converted) > 1 else next(iter(converted), F.lit(None).cast(wanted))
+
+        return {name: value(name, wanted) for name, wanted in self.columns.items()}
 
     def conform(self, rows: DataFrame, *more: Column) -> DataFrame:
         """Give ``rows`` exactly the declared columns and types, and any ``more``; absent optional ones become null."""
-        found = {column.name: column.dataType for column in rows.schema}
-        sources = self.sources(list(found))
-        if list(found.items()) == list(self.columns.items()) and not more:
+        if [(column.name, column.dataType) for column in rows.schema] == list(self.columns.items()) and not more:
             return rows
-        converted = [
-            _convert(sources.get(name), found.get(sources.get(name)), wanted).alias(name)
-            for name, wanted in self.columns.items()
-        ]
-        return rows.select(*converted, *more)
+        return rows.select(*(value.alias(name) for name, value in self.values(rows.schema).items()), *more)
 
 
 @dataclass(frozen=True)
 class Loaded:
-    """A table's rows as they are stored, in one part for each way in which its files do that."""
+    """A table's rows as they are stored, in one part for each layout."""
 
     table: Table
     path: str
@@ -104,26 +116,41 @@ class Loaded:
     def stored_columns(self) -> list[str]:
         return sorted({name for part in self.parts for name in part.columns})
 
+    def with_raw_dates(self) -> DataFrame:
+        """The rows with ``raw_date``: null, except where a text that isn't blank gives no date."""
+        return stack(map(self._with_raw_date, self.parts))
+
     def unreadable_dates(self) -> list[DataFrame]:
-        """The rows in which a text that isn't blank gives no date, with that text as ``raw_date``."""
-        return [
-            self.table.conform(part.where(F.trim(source) != ""), F.col(source).alias("raw_date")).where(F.isnull(name))
-            for part in self.parts
-            for name, source in self.table.sources(part.columns).items()
-            if self.table.columns[name] == INSTANT and part.schema[source].dataType == TEXT
-        ]
+        """The rows that have a ``raw_date``, from those parts that store dates as text."""
+        return [self._with_raw_date(it).where("raw_date is not null") for it in self.parts if self._text_dates(it)]
 
     def reported(self) -> DataFrame:
         """The rows, after a warning with the number of dates that were unreadable and are null in them."""
+        self.warn_of_unreadable_dates()
+        return self.rows
+
+    def warn_of_unreadable_dates(self) -> None:
         if unreadable := self.unreadable_dates():
             owner = F.col("agent") if "agent" in self.table.columns else F.lit(self.table.name)
             for name, count in stack(unreadable).groupBy(owner).count().toLocalIterator():
                 logger.warning("%d dates of %s in %s are unreadable and count as missing", count, name, self.path)
-        return self.rows
+
+    def _text_dates(self, part: DataFrame) -> list[tuple[str, str]]:
+        return [
+            (name, source)
+            for name, sources in self.table.sources(part.columns).items()
+            for source in sources
+            if self.table.columns[name] == INSTANT and part.schema[source].dataType == TEXT
+        ]
+
+    def _with_raw_date(self, part: DataFrame) -> DataFrame:
+        values = self.table.values(part.schema)
+        texts = [F.when(values[name].isNull() & (F.trim(it) != ""), F.col(it)) for name, it in self._text_dates(part)]
+        return self.table.conform(part, F.coalesce(*texts, F.lit(None).cast(TEXT)).alias("raw_date"))
 
 
-def _convert(name: str | None, found: T.DataType | None, wanted: T.DataType) -> Column:
-    if found in (None, T.NullType()):
+def _convert(name: str, found: T.DataType, wanted: T.DataType) -> Column:
+    if found == T.NullType():
         return F.lit(None).cast(wanted)
     column = F.col(name)
     if found == wanted:

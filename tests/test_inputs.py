@@ -7,11 +7,12 @@ import pytest
 
 from sector_uptake.plans.intake import ingest_deliveries
 from sector_uptake.plans.reports import summary_reports_job
-from sector_uptake.sources import footers
+from sector_uptake.sources.absent import as_schema_errors
 from sector_uptake.sources.inputs import Inputs
+from sector_uptake.sources.layouts import stored_layouts
 from sector_uptake.sources.rules import RuleError
-from sector_uptake.sources.schemas import SchemaError
-from tests.support import AGENTS, RULES, at, deliver, partitions, rows, write_tables
+from sector_uptake.sources.schemas import COMMITS, SchemaError
+from tests.support import AGENTS, RULES, at, commit, deliver, partitions, rows, write_tables
 
 
 @pytest.fixture
@@ -89,14 +90,8 @@ def test_a_missing_required_column_fails_by_name(spark, input_dir, name):
         Inputs(spark, input_dir).predictions.count()
 
 
-@pytest.fixture(params=["few files", "many files"])
-def any_number_of_files(request, monkeypatch):
-    if request.param == "many files":
-        monkeypatch.setattr(footers, "FEW_FILES", 1)
-
-
 @pytest.mark.parametrize(("sound", "faulty"), [("alfa", "brio"), ("brio", "alfa")])
-def test_any_part_without_a_required_column_fails_by_name(spark, input_dir, any_number_of_files, sound, faulty):
+def test_any_part_without_a_required_column_fails_by_name(spark, input_dir, sound, faulty):
     deliver(input_dir, f"predictions.parquet/agent={sound}/part.parquet", nwo=["o/a"], predicted_naics=["54"])
     deliver(input_dir, f"predictions.parquet/agent={faulty}/part.parquet", nwo=["o/a"])
     with pytest.raises(SchemaError, match=f"agent={faulty}/part.parquet lacks required column.*predicted_naics"):
@@ -104,7 +99,7 @@ def test_any_part_without_a_required_column_fails_by_name(spark, input_dir, any_
 
 
 @pytest.mark.parametrize("table", ["first_use.parquet/agent=alfa", "adoption_timing/alfa_first_use.parquet"])
-def test_parts_with_other_names_and_types_are_conformed(spark, tmp_path, any_number_of_files, caplog, table):
+def test_parts_with_other_names_and_types_are_conformed(spark, tmp_path, caplog, table):
     folder = tmp_path / "day=1 [a b]"
     deliver(folder, f"{table}/new.parquet", nwo=["o/a"], first_use_date=[at("2025-01-01")])
     dates = ["2025-02-01", "2025-03-01 10:00", "soon", " "]
@@ -115,14 +110,51 @@ def test_parts_with_other_names_and_types_are_conformed(spark, tmp_path, any_num
 
 
 def test_many_files_of_one_layout_are_all_read_but_not_all_named(spark, input_dir):
-    names = [f"o/{number:02d}" for number in range(footers.FEW_FILES + 4)]
+    names = [f"o/{number:02d}" for number in range(20)]
     for number, nwo in enumerate(names):
         deliver(input_dir, f"predictions.parquet/agent=alfa/{number}.parquet", nwo=[nwo], predicted_naics=["54"])
-    [(stored, members)] = footers.stored_layouts(spark, str(input_dir / "predictions.parquet"), ["nwo", "agent"])
-    assert stored.names == ["nwo", "agent"] and len(members) == 1
+    [layout] = stored_layouts(spark, str(input_dir / "predictions.parquet"), ["nwo", "agent"])
+    assert layout.schema.names == ["nwo", "agent"] and len(layout.paths) == 1
     assert rows(Inputs(spark, input_dir).predictions.select("nwo", "agent")) == [(nwo, "alfa") for nwo in names]
 
 
+def test_files_that_give_one_column_different_types_are_read_apart(spark, input_dir):
+    dates = {"alfa/1": at("2025-01-01"), "alfa/2": "2025-01-02", "alfa/3": date(2025, 1, 3), "brio/1": "2025-01-04"}
+    for name, day in dates.items():
+        deliver(input_dir, f"first_use.parquet/agent={name}.parquet", nwo=[name], first_use_date=[day])
+    expected = [(name, name[:4], at(f"2025-01-0{day}")) for day, name in enumerate(dates, 1)]
+    assert rows(Inputs(spark, input_dir).first_use) == expected
+
+
+@pytest.mark.parametrize("column", ["nwo", "stars", "created_at", "is_public", "readme", "repo_topics"])
+def test_one_file_without_a_column_of_any_type_fails_by_name(spark, input_dir, column):
+    crawled = [{"nwo": "o/a", "is_public": visible, "collected_at": at("2025-01-01")} for visible in (True, False, None)]
+    folder = write_tables(input_dir, files=3, repos=crawled) / "repos.parquet"
+    assert len(rows(Inputs(spark, input_dir).repos)) == 3
+    pq.write_table(pq.read_table(folder).drop_columns(column), folder / "faulty.parquet")
+    with pytest.raises(SchemaError, match=rf"faulty.parquet lacks required column\(s\): {column}$"), as_schema_errors():
+        Inputs(spark, input_dir).repos.collect()
+
+
+def test_checking_sound_files_reads_none_of_their_pages(spark, input_dir):
+    write_tables(input_dir, files=2, repo_commits=[commit(f"c{number}", "o/a", "2025-01-01") for number in range(4)])
+    for file in (input_dir / "repo_commits.parquet").iterdir():
+        # Deliberately corrupted for the test: only the footer is left intact.
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    commits = Inputs(spark, input_dir).commits
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        commits.collect()
+
+
+def test_the_checks_leave_pruning_and_pushdown_intact(spark, input_dir):
+    write_tables(input_dir, files=2, repo_commits=[commit("c", "o/a", "2025-01-01")])
+    narrow = Inputs(spark, input_dir).commits.where("nwo = 'o/a'").select("event_id")
+    scan = narrow._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    assert [name for name in COMMITS.columns if f"{name}:" in scan.apply("ReadSchema")] == ["event_id", "nwo"]
+    assert "EqualTo(nwo,o/a)" in scan.apply("PushedFilters")
+
+
 def test_files_as_pandas_and_older_spark_write_them_are_read(spark, input_dir):
     input_dir.mkdir()
     predictions = pd.DataFrame(
