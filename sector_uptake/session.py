@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 MAX_CONCURRENT_ACTIONS = 8
+# A property of the calling thread, which the threads of ``run_together`` inherit.
+_SCOPE = "sector_uptake.scratch_scope"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,12 +86,28 @@ def materialize_step(table: DataFrame) -> DataFrame:
 
     A checkpoint keeps its plan's size estimate. Joins multiply estimates, so after some twenty
     steps these have millions of digits and planning takes longer than the work. The table's
-    new folder is removed again when the application ends.
+    new folder is removed again when the application ends, or with the enclosing ``scratch_scope``.
     """
-    path = files.join(shared_folder(table.sparkSession), f"sector-uptake-step-{uuid.uuid4().hex}")
+    spark = table.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = files.join(scope or shared_folder(spark), f"sector-uptake-step-{uuid.uuid4().hex}")
     table.write.parquet(path)
-    files.remove_at_exit(table.sparkSession, path)
-    return table.sparkSession.read.schema(table.schema).parquet(files.literal_glob(path))
+    if not scope:
+        files.remove_at_exit(spark, path)
+    return spark.read.schema(table.schema).parquet(files.literal_glob(path))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that ``materialize_step`` makes inside a block, which must have stored its results by its end."""
+    context, folder = spark.sparkContext, files.join(shared_folder(spark), f"sector-uptake-steps-{uuid.uuid4().hex}")
+    outer = context.getLocalProperty(_SCOPE)
+    with files.scratch_folder(spark, folder):
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -48,6 +48,10 @@ class Outputs:
     def path(self, name: str) -> str:
         return files.join(self.folder, name)
 
+    def staging(self, *names: str) -> str:
+        """A path of this run's own, for output that is moved into place once it is complete."""
+        return files.join(self.folder, "_staging", self._run, *names)
+
     def vacant_path(self, name: str) -> str:
         """The path for ``name``, with anything that an earlier run left there moved aside."""
         path = self.path(name)
@@ -62,7 +66,7 @@ class Outputs:
         An earlier table stays in place until the new one is complete. Rebalancing gives a small partition
         one file and spreads a large one over many tasks.
         """
-        arranged, staged = rows.hint("rebalance", *partition_by) if partition_by else rows, self._staging(name)
+        arranged, staged = rows.hint("rebalance", *partition_by) if partition_by else rows, self.staging(name)
         arranged.write.partitionBy(*partition_by).parquet(staged)
         files.move(self.spark, staged, self.vacant_path(f"{name}.parquet"))
         return self.read_table(name, rows.schema)
@@ -78,7 +82,7 @@ class Outputs:
     def write_report(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Write a table with one line per agent as ``<name>.csv``, under the display ``headers``."""
         shown = rows.repartition(1).sortWithinPartitions("agent").select(*headers).toDF(*headers.values())
-        parts = self._staging(name)
+        parts = self.staging(name)
         shown.write.options(**CSV_OPTIONS, **_ONE_FILE).csv(parts)
         files.move(self.spark, next(files.data_files(self.spark, parts)), self.vacant_path(f"{name}.csv"))
 
@@ -109,7 +113,7 @@ class Outputs:
         return self.path(name)
 
     def _stage_agent_files(self, name: str, writer: DataFrameWriter, file_name: str) -> str:
-        parts, named = self._staging(name, "parts"), self._staging(name, "named")
+        parts, named = self.staging(name, "parts"), self.staging(name, "named")
         writer.partitionBy("agent").options(**_ONE_FILE).save(parts)
         files.create_marker(self.spark, files.join(named, "_SUCCESS"))
         for folder in files.list_names(self.spark, parts):
@@ -119,8 +123,5 @@ class Outputs:
                 files.move(self.spark, part, files.join(named, target))
         return named
 
-    def _staging(self, *names: str) -> str:
-        return files.join(self.folder, "_staging", self._run, *names)
-
     def _superseded(self, *names: str) -> str:
         return files.join(self.folder, SUPERSEDED, self._run, *names)

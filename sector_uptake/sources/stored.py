@@ -4,10 +4,9 @@
 
     data/<write>/batch=<name>/      the rows of one batch; never changed again
     commits/<n>_<write>_<name>      an empty file that makes the batch part of the table
-    snapshots/<n>_<write>_<k>       an empty file saying that data/<write> merges the k batches up to n
+    compacted/<n>_<write>           an empty file saying that data/<write> merges the first n batches
 
 An upsert writes only its own rows, so it costs as much as the batch and not as much as the table.
-Snapshots merge only runs of like length, so a row is rewritten a logarithmic number of times.
 A stop before the commit file leaves files that no reader looks at. One job writes at a time.
 """
 
@@ -17,9 +16,8 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +25,7 @@ from sector_uptake.sources import files
 from sector_uptake.sources.frames import as_struct, local_table
 
 Transform = Callable[[DataFrame], DataFrame]
-_BUCKETS = 1 << 16
-# Short pages and row groups, since these are what a look-up can skip.
-_LOOKUP_OPTIONS = {"parquet.page.row.count.limit": "1000", "parquet.block.size": str(8 << 20)}
+BATCHES_PER_SNAPSHOT = 24
 
 
 @dataclass(frozen=True)
@@ -37,14 +33,13 @@ class Stored:
     """The definition of a stored table.
 
     ``merge`` reduces any mix of old and new rows to the current ones; without it rows are appended.
-    With ``lookup_by``, rows are stored in the order of that column's hash, for ``read_like``.
+    A table of totals, which stays small and is read often, can be compacted every ``batches_per_snapshot`` batches.
     """
 
     name: str
     schema: T.StructType | str
     merge: Transform | None = None
-    batches_per_snapshot: int = 24
-    lookup_by: str | None = None
+    batches_per_snapshot: int | None = None
 
     def open(self, spark: SparkSession, output_dir: str | os.PathLike) -> StoredTable:
         """The table as last committed in a job's output folder; empty if the job hasn't run there."""
@@ -60,15 +55,14 @@ class StoredTable:
         self.schema = as_struct(definition.schema)
         self._merge = definition.merge
         self._batches_per_snapshot = definition.batches_per_snapshot
-        self._lookup_by = definition.lookup_by
         self._batches: dict[str, str] = {}
         for marker in files.list_names(spark, files.join(self.folder, "commits")):
             _, write, batch = marker.split("_", 2)
             self._batches[batch] = self._data(write, f"batch={batch}")
-        self._snapshots: dict[int, tuple[int, str]] = {}
-        for marker in files.list_names(spark, files.join(self.folder, "snapshots")):
-            last, write, *length = marker.split("_")
-            self._snapshots[int(last)] = int(length[0] if length else last), self._data(write)
+        self._compacted = 0, []
+        for marker in files.list_names(spark, files.join(self.folder, "compacted")):
+            count, write = marker.split("_")
+            self._compacted = int(count), [self._data(write)]
 
     @property
     def batches(self) -> list[str]:
@@ -77,17 +71,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._merged([path for _, path in self._runs()])
-
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """The current rows that share their ``lookup_by`` value with one of ``rows``, and a few of like hash.
-
-        The hashes reach the scan, which skips the row groups and pages that hold none of them.
-        """
-        paths = [path for _, path in self._runs()]
-        buckets = rows.select(self._bucket()).distinct().collect() if paths else []
-        listed = ", ".join(str(bucket) for (bucket,) in buckets)
-        return self._merged(paths, F.expr(f"bucket in ({listed or 'null'})"))
+        count, snapshot = self._compacted
+        return self._merged(snapshot + list(self._batches.values())[count:])
 
     def read_through(self, last: str) -> DataFrame:
         """An earlier version: the batches whose names sort before ``last`` or start with it."""
@@ -109,14 +94,12 @@ class StoredTable:
         if batch in self._batches:
             return False
         write = uuid.uuid4().hex
-        self._write(rows.select(self.schema.names), self._data(write, f"batch={batch}"))
+        rows.select(self.schema.names).write.parquet(self._data(write, f"batch={batch}"))
         self._commit(write, [batch])
         return True
 
     def apply_all(self, rows: DataFrame, even_if_empty: Sequence[str] = ()) -> None:
         """Add the batches named in the column ``batch``: written in one pass, committed in order."""
-        if self._lookup_by:
-            raise ValueError("A table for look-ups takes one batch at a time")
         write = uuid.uuid4().hex
         pending = rows.where(~F.col("batch").isin(self.batches)).select("batch", *self.schema.names)
         pending.hint("rebalance", "batch").write.partitionBy("batch").parquet(self._data(write))
@@ -127,51 +110,29 @@ class StoredTable:
             files.create_marker(self.spark, self._data(write, f"batch={batch}", "_EMPTY"))
         self._commit(write, sorted(written | empty))
 
+    def compact(self) -> None:
+        """Write the table as it is now in one piece, for later reads to start from."""
+        write, count = uuid.uuid4().hex, len(self._batches)
+        self.read().hint("rebalance").write.parquet(self._data(write))
+        files.create_marker(self.spark, files.join(self.folder, "compacted", f"{count:010d}_{write}"))
+        self._compacted = count, [self._data(write)]
+
     def _commit(self, write: str, batches: Sequence[str]) -> None:
         for batch in batches:
             marker = f"{len(self._batches) + 1:010d}_{write}_{batch}"
             files.create_marker(self.spark, files.join(self.folder, "commits", marker))
             self._batches[batch] = self._data(write, f"batch={batch}")
-        self._take_snapshot_if_due()
-
-    def _take_snapshot_if_due(self) -> None:
-        """Merge the newest runs once they add up to the next power of ``batches_per_snapshot``."""
-        runs, due, length = self._runs(), [], self._batches_per_snapshot
-        while sum(shorter := list(takewhile(lambda size: size < length, (size for size, _ in runs)))) >= length:
-            due, length = runs[: len(shorter)], length * self._batches_per_snapshot
-        if due:
-            write, last, size = uuid.uuid4().hex, len(self._batches), sum(size for size, _ in due)
-            self._write(self._merged([path for _, path in due]).hint("rebalance"), self._data(write))
-            files.create_marker(self.spark, files.join(self.folder, "snapshots", f"{last:010d}_{write}_{size}"))
-            self._snapshots[last] = size, self._data(write)
-
-    def _runs(self) -> list[tuple[int, str]]:
-        """The snapshots and single batches that make up the table, newest first, with their number of batches."""
-        paths, runs = list(self._batches.values()), []
-        last = len(paths)
-        while last:
-            runs.append(self._snapshots.get(last, (1, paths[last - 1])))
-            last -= runs[-1][0]
-        return runs
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if self._lookup_by:
-            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        rows.write.options(**_LOOKUP_OPTIONS if self._lookup_by else {}).parquet(path)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._lookup_by), F.lit(_BUCKETS)).cast("int")
-
-    def _merged(self, paths: Sequence[str], wanted: Column | None = None) -> DataFrame:
+        if self._batches_per_snapshot and len(self._batches) - self._compacted[0] >= self._batches_per_snapshot:
+            self.compact()
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return local_table(self.spark, [], self.schema)
-        rows = self._scan(paths) if wanted is None else self._scan(paths).where(wanted | F.isnull("bucket"))
-        rows = rows.select(self.schema.names)
+        rows = self._scan(paths)
         return self._merge(rows).select(self.schema.names) if self._merge and len(paths) > 1 else rows
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        columns = [*self.schema, T.StructField("bucket", T.IntegerType())] if self._lookup_by else self.schema.fields
-        reader = self.spark.read.schema(T.StructType(columns)).option("recursiveFileLookup", True)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(files.literal_glob, paths))
 
     def _data(self, *names: str) -> str:

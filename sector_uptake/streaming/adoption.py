@@ -1,39 +1,46 @@
 """Streams over delivered first uses and predictions, per agent or stacked.
 
+Each job is two queries. The first conforms the arriving files and lands them with equal rows counted, so that a much
+repeated name comes down to a few rows. The second is a stream-stream join of what has landed: both sides wait in
+Spark's state store for as long as it takes, and a micro-batch looks up only its own names.
+
 Every job resumes from its output folder. ``files_per_batch`` limits the size of a micro-batch, and
 ``poll_seconds`` keeps the job running instead of returning once it has caught up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from sector_uptake.functions.dates import month_label
-from sector_uptake.operators.adoptions import REPO_KEY, monthly_counts, pair_copies
-from sector_uptake.operators.reports import DATED_AND_CODED
-from sector_uptake.session import materialize
-from sector_uptake.sources import deliveries, schemas
+from sector_uptake.functions.dates import month_label, utc_month
+from sector_uptake.operators.adoptions import REPO_KEY, repeated
+from sector_uptake.operators.joins import equi_join, filter_by_keys, skew_safe_join
+from sector_uptake.session import materialize_step
+from sector_uptake.sources import deliveries
 from sector_uptake.sources.inputs import Folders, Inputs
+from sector_uptake.sources.landing import Landing
 from sector_uptake.sources.outputs import OutputDir, Outputs
-from sector_uptake.sources.stored import Stored
+from sector_uptake.sources.stored import BATCHES_PER_SNAPSHOT, Stored
 from sector_uptake.streaming import running
 from sector_uptake.streaming.arrivals import Arrivals
 
+# A name with more distinct dates in one batch is crowded: its dates stay in a table, out of any one task's state.
+MAX_DATES_IN_STATE = 1000
+_NAME = "nwo string, agent string"
+
 
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("agent", "month", "code").agg(F.sum("new_repos").alias("new_repos"))
 
 
-def _count_copies(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*REPO_KEY, "is_use", "first_use_date", "code").agg(F.sum("copies").alias("copies"))
-
-
-SECTOR_COUNTS = Stored("live_sector_counts", "agent string, month string, code string, new_repos bigint", _add_up)
-ADOPTIONS = Stored("live_adoptions", "agent string, nwo string, first_use_date timestamp, code string")
-_ARRIVALS = Stored(
-    "live_arrivals", f"{ADOPTIONS.schema}, is_use boolean, copies bigint", _count_copies, lookup_by="nwo"
+SECTOR_COUNTS = Stored(
+    "live_sector_counts", "agent string, month string, code string, new_repos bigint", _add_up, BATCHES_PER_SNAPSHOT
 )
+ADOPTIONS = Stored("live_adoptions", "agent string, nwo string, first_use_date timestamp, code string")
 
 
 def stream_sector_counts(
@@ -46,23 +53,22 @@ def stream_sector_counts(
 ) -> DataFrame:
     """Add arriving first uses to stored counts per agent, month and code.
 
-    The predictions are those present when the job starts. They are stored once by name, so that a batch
-    reads only its own. A month is never closed to late rows.
+    The predictions are read once into the state store, so that a batch looks up only its own. One that is
+    delivered later still finds its first uses. A month is never closed to late rows.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    arrivals, table = Arrivals(data, [deliveries.FIRST_USE]), outputs.stored(SECTOR_COUNTS)
-    name = f"_predictions_{data.fingerprint([schemas.PREDICTIONS])}"
-    predictions = outputs.stored(Stored(name, "agent string, nwo string, predicted_naics string", lookup_by="nwo"))
-    predictions.apply("0", data.predictions)
-
-    def add(batch: str, paths: DataFrame) -> bool:
-        first_use = arrivals.rows(paths, deliveries.FIRST_USE)
-        counts = monthly_counts(first_use, predictions.read_like(first_use)).where(DATED_AND_CODED)
-        added = counts.withColumns({"month": month_label("month_start"), "new_repos": F.col("repo_count")})
-        return table.apply(batch, added)
-
-    counting = running.in_batches(arrivals.stream(files_per_batch), outputs, "sector_counts", add)
-    running.run(spark, [counting], poll_seconds)
+    table = outputs.stored(SECTOR_COUNTS)
+
+    def by_month(batch: str, first_use: DataFrame) -> DataFrame:
+        month = month_label(utc_month("first_use_date")).alias("month")
+        return first_use.where("first_use_date is not null").groupBy(*REPO_KEY, month).agg(F.count("*").alias("uses"))
+
+    def add(batch: str, pairs: DataFrame) -> bool:
+        counted = pairs.where("code is not null").withColumn("new_repos", F.col("uses") * F.col("predictions"))
+        return table.apply(batch, _add_up(counted))
+
+    queries = _pairing(data, outputs, SECTOR_COUNTS.name, "month string", by_month, add, files_per_batch)
+    running.run_in_series(spark, queries, poll_seconds)
     return table.read()
 
 
@@ -76,28 +82,66 @@ def stream_adoption_match(
 ) -> DataFrame:
     """Append an adoption as soon as both its first use and its prediction have been delivered.
 
-    A stream-stream join would keep every row of a much repeated name in one task's state. Here the
-    arrivals are counted and stored by name, and each batch looks up the partners of its own rows.
+    A name that comes with a great many dates, such as null, waits in the state as a single row per batch.
+    Its dates are set aside in a table, and many tasks pair them whenever that row finds a partner.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    arrivals = Arrivals(data, [deliveries.FIRST_USE, deliveries.PREDICTIONS])
-    known, table = outputs.stored(_ARRIVALS), outputs.stored(ADOPTIONS)
-
-    def pair(batch: str, paths: DataFrame) -> bool:
-        uses = arrivals.rows(paths, deliveries.FIRST_USE).selectExpr("*", "true as is_use", "1L as copies")
-        codes = arrivals.rows(paths, deliveries.PREDICTIONS).selectExpr(
-            *REPO_KEY, "predicted_naics as code", "false as is_use", "1L as copies"
-        )
-        new = materialize(_count_copies(uses.unionByName(codes, allowMissingColumns=True)))
-        # New uses meet all codes, and earlier uses meet the new codes. Only then do the new rows become known.
-        old = known.read_like(new)
-        table.apply(batch, _pairs(new, old.unionByName(new)).union(_pairs(old, new)))
-        return known.apply(batch, new)
-
-    pairing = running.in_batches(arrivals.stream(files_per_batch), outputs, "adoption_match", pair)
-    running.run(spark, [pairing], poll_seconds)
+    table = outputs.stored(ADOPTIONS)
+    set_aside = Landing(outputs, "crowded_names", f"{_NAME}, first_use_date timestamp, uses bigint")
+
+    def by_date(batch: str, first_use: DataFrame) -> DataFrame:
+        dates = materialize_step(first_use.groupBy(*REPO_KEY, "first_use_date").agg(F.count("*").alias("uses")))
+        crowded = dates.groupBy(*REPO_KEY).count().where(F.col("count") > MAX_DATES_IN_STATE).drop("count")
+        if crowded.isEmpty():
+            return dates.withColumn("aside_in", F.lit(None).cast("string"))
+        crowded = materialize_step(crowded)
+        set_aside.apply(batch, filter_by_keys(dates, crowded, REPO_KEY, match_nulls=True))
+        others = filter_by_keys(dates, crowded, REPO_KEY, "left_anti", match_nulls=True)
+        return others.unionByName(crowded.withColumn("aside_in", F.lit(batch)), allowMissingColumns=True)
+
+    def append(batch: str, joined: DataFrame) -> bool:
+        pairs = materialize_step(joined)
+        due = pairs.where("aside_in is not null").selectExpr(*REPO_KEY, "aside_in as batch", "code", "predictions")
+        if batches := [row.batch for row in due.select("batch").distinct().collect()]:
+            dates = set_aside.read().where(F.col("batch").isin(batches))
+            crowded = skew_safe_join(dates, due, [*REPO_KEY, "batch"], match_nulls=True)
+            pairs = pairs.where("aside_in is null").unionByName(crowded, allowMissingColumns=True)
+        table.apply(batch, repeated(pairs, F.col("uses") * F.col("predictions")))
+        return True
+
+    of_use = "first_use_date timestamp, aside_in string"
+    queries = _pairing(data, outputs, ADOPTIONS.name, of_use, by_date, append, files_per_batch)
+    running.run_in_series(spark, queries, poll_seconds)
     return table.read()
 
 
-def _pairs(for_uses: DataFrame, for_codes: DataFrame) -> DataFrame:
-    return pair_copies(for_uses.where("is_use"), for_codes.where("not is_use"))
+def _pairing(
+    data: Inputs,
+    outputs: Outputs,
+    name: str,
+    of_use: str,
+    tally: Callable[[str, DataFrame], DataFrame],
+    store: Callable[[str, DataFrame], bool],
+    files_per_batch: int | None,
+) -> list[DataStreamWriter]:
+    """The two queries. ``tally`` counts a batch's first uses as ``uses`` per name and the columns ``of_use``.
+
+    ``store`` gets each pair of such a row with a ``code`` and its number of ``predictions``, exactly once.
+    """
+    arrivals = Arrivals(data, [deliveries.FIRST_USE, deliveries.PREDICTIONS])
+    landing = Landing(outputs, name, f"{_NAME}, {of_use}, uses bigint, code string, predictions bigint")
+
+    def land(batch: str, paths: DataFrame) -> bool:
+        uses = tally(batch, arrivals.rows(paths, deliveries.FIRST_USE))
+        by_code = arrivals.rows(paths, deliveries.PREDICTIONS).groupBy(*REPO_KEY, F.expr("predicted_naics as code"))
+        codes = by_code.agg(F.count("*").alias("predictions"))
+        return landing.apply(batch, uses.unionByName(codes, allowMissingColumns=True))
+
+    landed = landing.stream()
+    waiting_uses = landed.where("predictions is null").drop("code", "predictions")
+    waiting_codes = landed.where("predictions is not null").select(*REPO_KEY, "code", "predictions")
+    pairs = equi_join(waiting_uses, waiting_codes, REPO_KEY, match_nulls=True)
+    return [
+        running.in_batches(arrivals.stream(files_per_batch), outputs, f"{name}_landing", land),
+        running.in_batches(pairs, outputs, f"{name}_state", store, "append"),
+    ]

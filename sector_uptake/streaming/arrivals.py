@@ -21,6 +21,8 @@ from sector_uptake.sources.inputs import Inputs
 from sector_uptake.sources.schemas import Loaded
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A batch's paths pass through the driver. A larger backlog is worked off in several batches.
+MAX_FILES_PER_BATCH = 10_000
 
 
 class Arrivals:
@@ -35,8 +37,7 @@ class Arrivals:
         """``source`` and ``path`` of every file, once. No file's content is read here."""
         reader = self._spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         reader = reader.options(recursiveFileLookup=True, **files.EVERY_NEW_FILE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH)
         return stack(
             reader.load(self._pattern(source)).select(F.lit(source.name).alias("source"), "path")
             for source in self._sources

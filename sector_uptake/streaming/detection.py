@@ -6,8 +6,12 @@ Every job resumes from its output folder. ``files_per_batch`` limits the size of
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from sector_uptake.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from sector_uptake.operators import spells
@@ -15,10 +19,15 @@ from sector_uptake.operators.adoptions import REPO_KEY
 from sector_uptake.operators.matching import DETECTION_COLUMNS, match_rules, with_matched_agents
 from sector_uptake.sources import schemas
 from sector_uptake.sources.inputs import Folders, Inputs
+from sector_uptake.sources.landing import Landing
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import COMMIT, PULL, dating_rules
-from sector_uptake.sources.stored import Stored
+from sector_uptake.sources.stored import BATCHES_PER_SNAPSHOT, Stored
 from sector_uptake.streaming import running
+from sector_uptake.streaming.running import values_of
+
+# In microseconds, an instant after all others; it stands for none, since pandas has no null among integers.
+_NEVER = 2**63 - 1
 
 
 def _earliest_event(rows: DataFrame) -> DataFrame:
@@ -44,7 +53,10 @@ FIRST_USE = Stored(
     _earliest_event,
 )
 DAILY_ACTIVITY = Stored(
-    "live_daily_activity", "agent string, day date, commit_count bigint, repo_count bigint", _add_up_days
+    "live_daily_activity",
+    "agent string, day date, commit_count bigint, repo_count bigint",
+    _add_up_days,
+    BATCHES_PER_SNAPSHOT,
 )
 
 
@@ -153,22 +165,46 @@ def stream_usage_spells(
     matches = match_rules({COMMIT: data.read_stream(schemas.COMMITS, files_per_batch)}, data.rules)
     definition = usage_spells_table(pause_hours)
     table = outputs.stored(definition)
-    tallies = outputs.stored(
-        Stored(f"{definition.name}_tallies", spells.TALLY_SCHEMA, spells.merge_tallies, lookup_by="nwo")
-    )
+    landing = Landing(outputs, definition.name, spells.TALLY_SCHEMA)
 
-    def update(batch: str, changes: DataFrame) -> bool:
-        was_read = tallies.apply(batch, spells.merge_tallies(changes))
-        touched = tallies.read_batches(batch).select(*REPO_KEY)
-        known = tallies.read_like(touched).join(touched, list(REPO_KEY), "left_semi")
-        table.apply(batch, spells.from_tallies(known, pause_hours).withColumn("revision", F.lit(batch)))
-        return was_read
+    def land(batch: str, changes: DataFrame) -> bool:
+        return landing.apply(batch, spells.merge_tallies(changes))
+
+    def update(batch: str, tallies: DataFrame) -> bool:
+        return table.apply(batch, spells.from_tallies(tallies, pause_hours).withColumn("revision", F.lit(batch)))
 
     changes = _tally_changes(matches.where("ts is not null"), pause_hours)
-    running.run(spark, [running.in_batches(changes, outputs, definition.name, update)], poll_seconds)
+    queries = [
+        running.in_batches(changes, outputs, f"{definition.name}_landing", land),
+        running.in_batches(_current_tallies(landing.stream()), outputs, f"{definition.name}_state", update),
+    ]
+    running.run_in_series(spark, queries, poll_seconds)
     return table.read().drop("revision")
 
 
+def _current_tallies(changes: DataFrame) -> DataFrame:
+    """All tallies of each repository that a batch changes."""
+    ends = {"first_ts": F.lit(_NEVER), "last_ts": F.lit(-_NEVER)}
+    in_micros = changes.withColumns({name: F.coalesce(F.unix_micros(name), never) for name, never in ends.items()})
+    tally = "slots array<bigint>, commits bigint, first_ts bigint, last_ts bigint"
+    state, result = f"tallies array<struct<{tally}>>", f"nwo string, agent string, {tally}"
+    merged = running.with_state(in_micros, REPO_KEY, _add_to_tallies, state, result)
+    return merged.withColumns({name: F.timestamp_micros(F.nullif(name, never)) for name, never in ends.items()})
+
+
+def _add_to_tallies(key: tuple[str, str], changes: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    columns = "slots", "commits", "first_ts", "last_ts"
+    merged: dict[tuple[int, ...], tuple[int, int, int]] = {}
+    known = state.get[0] if state.exists else []
+    for listed, commits, first, last in [*known, *values_of(changes, *columns)]:
+        slots = tuple(map(int, listed))
+        so_far, earliest, latest = merged.get(slots, (0, first, last))
+        merged[slots] = so_far + commits, min(earliest, first), max(latest, last)
+    tallies = [(list(slots), *tally) for slots, tally in merged.items() if tally != (0, _NEVER, -_NEVER)]
+    state.update((tallies,))
+    yield pd.DataFrame([(*key, *tally) for tally in tallies], columns=[*REPO_KEY, *columns])
+
+
 def _tally_changes(matches: DataFrame, pause_hours: int) -> DataFrame:
     """What each batch adds to the tallies.
 

@@ -1,27 +1,41 @@
-"""Keeping the dashboard's documents current while deliveries arrive."""
+"""Keeping the dashboard's documents current while deliveries arrive.
+
+One query conforms the arriving files and lands each batch's best row per repository. A second keeps every
+repository's month and code in Spark's state store, and passes on to the counts only the moves that a batch causes.
+"""
 
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from sector_uptake.functions.codes import without_nan
 from sector_uptake.functions.dates import utc_month
 from sector_uptake.operators import series
 from sector_uptake.operators.adoptions import REPO_KEY
-from sector_uptake.session import materialize
+from sector_uptake.session import materialize_step
 from sector_uptake.sources import deliveries, documents, schemas
 from sector_uptake.sources.frames import local_table, settings_rows, stack
 from sector_uptake.sources.inputs import Folders, Inputs
+from sector_uptake.sources.landing import Landing
 from sector_uptake.sources.outputs import OutputDir, Outputs
-from sector_uptake.sources.stored import Stored
+from sector_uptake.sources.stored import BATCHES_PER_SNAPSHOT, Stored
 from sector_uptake.streaming import running
 from sector_uptake.streaming.arrivals import Arrivals
+from sector_uptake.streaming.running import values_of
 
 logger = logging.getLogger(__name__)
 
+_NEWS = "nwo string, agent string, first_use_date timestamp, code string, confidence double"
+# In the state a month is the number of its first day. This one comes after all others.
+_UNDATED = 2**31 - 1
+
 
 def _best_known(rows: DataFrame) -> DataFrame:
     """Each repository's earliest date and most confident code, whatever the order of the rows."""
@@ -36,13 +50,9 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return summed.where("repo_count != 0")
 
 
-KNOWN_REPOS = Stored(
-    "live_repos",
-    "nwo string, agent string, first_use_date timestamp, code string, confidence double",
-    _best_known,
-    lookup_by="nwo",
+REPO_COUNTS = Stored(
+    "live_repo_counts", "agent string, month_start date, code string, repo_count bigint", _add_up, BATCHES_PER_SNAPSHOT
 )
-REPO_COUNTS = Stored("live_repo_counts", "agent string, month_start date, code string, repo_count bigint", _add_up)
 UNREADABLE_DATES = Stored("live_quarantined_dates", "agent string, nwo string, raw_date string")
 
 
@@ -61,42 +71,70 @@ def stream_delivery_publishing(
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     arrivals = Arrivals(data, deliveries.SOURCES)
-    known, counts, quarantine = map(outputs.stored, (KNOWN_REPOS, REPO_COUNTS, UNREADABLE_DATES))
+    counts, quarantine = map(outputs.stored, (REPO_COUNTS, UNREADABLE_DATES))
+    landing = Landing(outputs, REPO_COUNTS.name, _NEWS)
     listed = data.agent_names if data.find(schemas.AGENTS) else None
 
-    def update(batch: str, paths: DataFrame) -> bool:
+    def land(batch: str, paths: DataFrame) -> bool:
         uses = arrivals.load(paths, deliveries.FIRST_USE) + arrivals.load(paths, deliveries.LEGACY_FIRST_USE)
-        new = materialize(_news(uses, arrivals.rows(paths, deliveries.PREDICTIONS)))
+        new = _news(uses, arrivals.rows(paths, deliveries.PREDICTIONS))
         if unreadable := [rows for loaded in uses for rows in loaded.unreadable_dates()]:
             quarantine.apply(batch, stack(unreadable))
             for agent, count in settings_rows(quarantine.read_batches(batch).groupBy("agent").count(), "agents"):
                 logger.warning("%d unreadable dates of %s were quarantined", count, agent)
-        # The counts go first, because their change is measured against what was known before this batch.
-        counts.apply(batch, _moves(known.read_like(new).join(new, list(REPO_KEY), "left_semi"), new))
-        known.apply(batch, new)
+        return landing.apply(batch, new)
 
-        current = materialize(counts.read() if listed is None else data.of_listed_agents(counts.read()))
+    def publish(batch: str, moves: DataFrame) -> bool:
+        was_read = counts.apply(batch, _add_up(moves))
+        current = materialize_step(counts.read() if listed is None else data.of_listed_agents(counts.read()))
         _report_missing(current, listed or [])
         documents.update_documents(Outputs(spark, outputs.folder), series.to_documents(current, data.sector_codes))
-        return True
+        return was_read
 
-    running.run(spark, [running.in_batches(arrivals.stream(files_per_batch), outputs, "web", update)], poll_seconds)
+    queries = [
+        running.in_batches(arrivals.stream(files_per_batch), outputs, f"{REPO_COUNTS.name}_landing", land),
+        running.in_batches(_moves(landing.stream()), outputs, f"{REPO_COUNTS.name}_state", publish),
+    ]
+    running.run_in_series(spark, queries, poll_seconds)
     if not counts.batches:
         _report_missing(counts.read(), listed or [])
     return series.document_cells(documents.read_documents(spark, outputs.path(documents.FOLDER)))
 
 
 def _news(uses: list[schemas.Loaded], predictions: DataFrame) -> DataFrame:
-    dated = stack([loaded.rows for loaded in uses] or [local_table(predictions.sparkSession, [], KNOWN_REPOS.schema)])
+    dated = stack([loaded.rows for loaded in uses] or [local_table(predictions.sparkSession, [], _NEWS)])
     coded = predictions.withColumns({"code": F.col("predicted_naics"), "confidence": without_nan("confidence")})
     return _best_known(dated.unionByName(coded, allowMissingColumns=True).where("nwo is not null"))
 
 
-def _moves(before: DataFrame, new: DataFrame) -> DataFrame:
+def _moves(news: DataFrame) -> DataFrame:
     """Minus one where each repository was counted, and plus one where it now belongs."""
-    after = _best_known(before.unionByName(new))
-    signed = stack(rows.withColumn("repo_count", F.lit(sign)) for rows, sign in ((before, -1), (after, 1)))
-    return _add_up(signed.withColumn("month_start", utc_month("first_use_date")))
+    month = F.coalesce(F.unix_date(utc_month("first_use_date")), F.lit(_UNDATED)).alias("month")
+    signed = running.with_state(
+        news.select(*REPO_KEY, month, "code", "confidence"),
+        REPO_KEY,
+        _move,
+        state="month int, code string, confidence double",
+        result="agent string, month int, code string, repo_count bigint",
+    )
+    return signed.withColumn("month_start", F.date_from_unix_date(F.nullif("month", F.lit(_UNDATED))))
+
+
+def _move(key: tuple[str, str], news: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """``_best_known`` for one repository, between its state and a batch's few rows. NaN stands for no confidence."""
+
+    def preference(offer: tuple) -> tuple:
+        _, code, confidence = offer
+        return code is None, math.isnan(confidence), 0 if math.isnan(confidence) else -confidence, code or ""
+
+    before = [tuple(state.get)] if state.exists else []
+    arrived = values_of(news, "month", "code", "confidence")
+    offers = before + [(month, None if pd.isna(code) else code, confidence) for month, code, confidence in arrived]
+    after = min(offer[0] for offer in offers), *min(offers, key=preference)[1:]
+    state.update(after)
+    if not before or before[0][:2] != after[:2]:
+        signed = [(key[1], *place[:2], sign) for place, sign in zip([after, *before], (1, -1))]
+        yield pd.DataFrame(signed, columns=["agent", "month", "code", "repo_count"])
 
 
 def _report_missing(counts: DataFrame, listed: list[str]) -> None:

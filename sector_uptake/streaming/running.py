@@ -1,45 +1,50 @@
 """Starting the streams, and the pieces that they share.
 
 No stream here has a watermark. A commit can be crawled months late, or carry a clock from 2037, and
-the results must not depend on that. State is therefore kept for good, on disk in RocksDB.
+the results must not depend on that. State is therefore kept for good, on disk in RocksDB, where a
+micro-batch reads and writes only its own keys.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.errors import StreamingQueryException
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sector_uptake.session import session_settings
+from sector_uptake.session import scratch_scope, session_settings, ship_with_tasks
+from sector_uptake.sources.absent import as_schema_errors
 from sector_uptake.sources.outputs import Outputs
-from sector_uptake.sources.schemas import SchemaError
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join then has one RocksDB per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 def in_batches(
-    rows: DataFrame, outputs: Outputs, name: str, apply: Callable[[str, DataFrame], bool]
+    rows: DataFrame, outputs: Outputs, name: str, apply: Callable[[str, DataFrame], bool], mode: str = "update"
 ) -> DataStreamWriter:
     """A sink that hands each micro-batch to ``apply`` under a name that a replay repeats.
 
-    ``apply`` returns false if it left the rows unread because it had stored that batch before.
+    ``apply`` returns false if it left the rows unread because it had stored that batch before. Its scratch
+    tables are freed after each batch.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        if not apply(f"{number:010d}", batch):
-            # The state store only moves on when its rows are read.
-            batch.write.format("noop").mode("append").save()
+        with scratch_scope(outputs.spark):
+            if not apply(f"{number:010d}", batch):
+                # The state store only moves on when its rows are read.
+                batch.write.format("noop").mode("append").save()
 
-    return checkpointed(rows, outputs, name).outputMode("update").foreachBatch(handle)
+    return checkpointed(rows, outputs, name).outputMode(mode).foreachBatch(handle)
 
 
 def checkpointed(rows: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
@@ -56,18 +61,32 @@ def run(spark: SparkSession, writers: Sequence[DataStreamWriter], poll_seconds:
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         waiting = queries
-        while waiting:
-            waiting = [query for query in waiting if not query.awaitTermination(1)]
-    except StreamingQueryException as failure:
-        # A micro-batch's error comes back only as text, but a faulty file should fail as it does in a batch job.
-        if complaint := re.search(rf"\b{SchemaError.__name__}: (.*)", str(failure)):
-            raise SchemaError(complaint[1]) from failure
-        raise
+        with as_schema_errors():
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
 
 
+def run_in_series(spark: SparkSession, writers: Sequence[DataStreamWriter], poll_seconds: int | None) -> None:
+    """``run`` for queries that each read what the one before has landed."""
+    for together in [writers] if poll_seconds else [[writer] for writer in writers]:
+        run(spark, together, poll_seconds)
+
+
+def with_state(rows: DataFrame, keys: Sequence[str], step: Callable, state: str, result: str) -> DataFrame:
+    """Call ``step`` with each key of a micro-batch, its rows and its ``state``, which never expires."""
+    ship_with_tasks()
+    return rows.groupBy(*keys).applyInPandasWithState(step, result, state, "update", GroupStateTimeout.NoTimeout)
+
+
+def values_of(frames: Iterable[pd.DataFrame], *columns: str) -> Iterator[tuple]:
+    """One key's rows as plain values."""
+    for frame in frames:
+        yield from zip(*(frame[name].tolist() for name in columns))
+
+
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first appears.
 

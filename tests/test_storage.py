@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sector_uptake.session import session_settings, shared_folder
+from sector_uptake.session import materialize_step, run_together, scratch_scope, session_settings, shared_folder
 from sector_uptake.sources import files
 from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.outputs import SUPERSEDED, Outputs
@@ -51,13 +51,24 @@ def test_snapshots_shorten_reads_and_leave_old_versions_readable(spark, open_tab
     assert rows(table.read_through("3")) == [("a", 6)]
 
 
-def test_a_snapshot_leaves_longer_ones_alone_and_appended_rows_are_merged_too(spark, output_dir):
-    table, read_files = Stored("appended", SCHEMA, batches_per_snapshot=2).open(spark, output_dir), []
-    for number in range(6):
+def test_a_table_is_rewritten_only_on_request_unless_it_asks_for_snapshots(spark, output_dir):
+    table = Stored("appended", SCHEMA).open(spark, output_dir)
+    for number in range(3):
         table.apply(str(number), local_table(spark, [("a", 1)], SCHEMA))
-        read_files.append(set(table.read().inputFiles()))
-    assert list(map(len, read_files)) == [1, 1, 2, 1, 2, 2] and read_files[3] < read_files[5]
-    assert rows(table.read()) == [("a", 1)] * 6
+    assert len(table.read().inputFiles()) == 3
+    table.compact()
+    table.apply("3", local_table(spark, [("a", 1)], SCHEMA))
+    reopened = Stored("appended", SCHEMA).open(spark, output_dir).read()
+    assert len(reopened.inputFiles()) == 2 and rows(reopened) == [("a", 1)] * 4
+
+
+def test_a_scope_frees_its_own_steps_and_nothing_else(spark, tmp_path):
+    outside = materialize_step(spark.range(1))
+    with scratch_scope(spark):
+        [inside] = run_together(spark, lambda: materialize_step(spark.range(2)).inputFiles())
+    with pytest.raises(FileExistsError), files.scratch_folder(spark, str(tmp_path)):
+        pass
+    assert not files.exists(spark, inside[0]) and outside.count() == 1 and tmp_path.exists()
 
 
 def test_many_batches_are_committed_in_order_and_applied_ones_skipped(spark, open_table):

@@ -2,14 +2,18 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from sector_uptake.plans import terms_sql
-from sector_uptake.session import session_settings
+from sector_uptake.session import shared_folder
+from sector_uptake.sources import files
+from sector_uptake.sources.landing import Landing
 from sector_uptake.sources.schemas import SchemaError
 from sector_uptake.sources.stored import StoredTable
 from sector_uptake.streaming import adoption, adoption_sql, detection, detection_sql, publishing, publishing_sql
@@ -122,14 +126,18 @@ def test_a_polling_stream_takes_files_until_it_is_stopped(spark, input_dir, outp
     write_tables(input_dir, predictions=[("o/a", "alfa", "54")], first_use=[("o/a", "alfa", at("2025-01-01"))])
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(adoption.stream_sector_counts, session, input_dir, output_dir, poll_seconds=1)
-        while not (session.streams.active or job.done()):
+        while len(session.streams.active) < 2 and not job.done():
             wait([job], timeout=0.1)
-        for query in session.streams.active:
-            try:
+        queries = session.streams.active
+        try:
+            # The queries are listed in no order, and one reads what the other lands.
+            for query in queries * 2:
                 query.processAllAvailable()
-                write_tables(input_dir, first_use=[("o/a", "alfa", at("2025-01-31"))])
+            write_tables(input_dir, first_use=[("o/a", "alfa", at("2025-01-31"))])
+            for query in queries * 2:
                 query.processAllAvailable()
-            finally:
+        finally:
+            for query in queries:
                 query.stop()
         assert rows(job.result()) == [("alfa", "2025-01", "54", 2)]
 
@@ -193,28 +201,68 @@ def test_later_deliveries_move_repositories_and_bring_in_waiting_agents(spark, i
     assert read_document(output_dir, "alfa")["months"] == ["2025-01"]
 
 
+@pytest.fixture
+def progress(monkeypatch):
+    """What Spark reports of the last micro-batch of each query, in the order in which the queries end."""
+    reports, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        reports.append(query.lastProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    return reports
+
+
 @pytest.mark.parametrize(
-    "job", [adoption.stream_sector_counts, adoption.stream_adoption_match, detection.stream_usage_spells]
+    ("job", "known", "measure"),
+    [
+        (adoption.stream_sector_counts, 40_000, "sum(new_repos)"),
+        (adoption.stream_adoption_match, 40_000, "count(*)"),
+        (detection.stream_usage_spells, 5000, "count(*)"),
+        (publishing.stream_delivery_publishing, 5000, "sum(cumulative_repos)"),
+    ],
 )
-def test_a_batch_of_one_row_reads_little_of_a_large_stored_table(spark, input_dir, output_dir, monkeypatch, job):
+def test_a_batch_of_a_thousand_late_keys_does_not_scan_the_state(spark, tmp_path, progress, job, known, measure):
     def arrive(names, day):
         uses, commits = [(nwo, "alfa", at(day)) for nwo in names], [commit(day, nwo, day) for nwo in names]
-        return job(spark, write_tables(input_dir, first_use=uses, repo_commits=commits), output_dir)
-
-    def measured(table, keys, read_like=StoredTable.read_like):
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            (found := read_like(table, keys)).collect()
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        scanned.append(scan.metrics().apply("numOutputRows").value())
-        return read_like(table, keys)
-
-    names, scanned = [f"o/r{number}" for number in range(40_000)], []
-    write_tables(input_dir, detection_rules=RULES, predictions=[(nwo, "alfa", "54") for nwo in names])
-    before = arrive(names, "2025-01-01").count()
-    monkeypatch.setattr(StoredTable, "read_like", measured)
-    assert arrive(names[:1], "2025-06-01").count() == before + 1
-    # One page from each of at most four files, and the batch's own row.
-    assert 0 < sum(scanned) <= 4 * 1000 + 1
+        result = job(spark, write_tables(tmp_path / "in", first_use=uses, repo_commits=commits), tmp_path / "out")
+        return result.selectExpr(measure).first()[0]
+
+    names = [f"o/r{number}" for number in range(known)]
+    write_tables(tmp_path / "in", detection_rules=RULES, predictions=[(nwo, "alfa", "54") for nwo in names])
+    assert (arrive(names, "2025-06-01"), arrive(names[:1000], "2021-01-01")) == (known, known + 1000)
+    [state] = progress[-1].stateOperators
+    assert state.numRowsTotal >= known and state.numRowsUpdated == 1000 and progress[-1].numInputRows <= 2000
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert state.customMetrics["rocksdbGetCount"] < known
+
+
+def test_a_much_repeated_name_takes_a_row_of_state_per_batch(spark, input_dir, output_dir, progress):
+    def arrive(**tables):
+        result = adoption.stream_adoption_match(spark, write_tables(input_dir, **tables), output_dir)
+        assert_same_rows(result, run_sql(input_dir, adoption_sql.STREAM_ADOPTION_MATCH))
+        return progress[-1].stateOperators[0].numRowsTotal
+
+    dates = [at("2025-01-01") + timedelta(seconds=second) for second in range(3000)]
+    crowded = [(None, "alfa", day) for day in [*dates, dates[0], None]] + [("o/a", "alfa", dates[0])] * 3000
+    assert arrive(first_use=crowded, predictions=[("o/a", "alfa", "54"), (None, "alfa", "51")]) == 4
+    assert arrive(first_use=crowded[:2000], predictions=[(None, "alfa", "52")] * 2) == 6
+
+
+def test_a_stop_between_landing_and_its_commit_lands_nothing_twice(spark, input_dir, output_dir):
+    def land_then_stop(landing, batch, batch_rows, apply=Landing.apply):
+        apply(landing, batch, batch_rows)
+        raise Stopped()
+
+    write_tables(input_dir, predictions=[("o/a", "alfa", "54")], first_use=[("o/a", "alfa", at("2025-01-01"))])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(Landing, "apply", land_then_stop)
+        adoption.stream_adoption_match(spark, input_dir, output_dir)
+
+    scratch = files.list_names(spark, shared_folder(spark))
+    assert rows(adoption.stream_adoption_match(spark, input_dir, output_dir), "nwo") == [("o/a",)]
+    assert set(files.list_names(spark, shared_folder(spark))) <= set(scratch)
 
 
 def test_a_file_that_lacks_columns_stops_a_running_stream_and_counts_once_mended(spark, input_dir, output_dir):
