@@ -71,7 +71,8 @@ def in_scope(rows: DataFrame, kind: str, outcomes: DataFrame, period: Period) ->
     """The rows that ``scope_outcomes`` counts as kept.
 
     Few repositories are private or unknown. Going by their names, rather than the public ones, lets
-    the list be broadcast up to a much larger size, so that the texts need no shuffle.
+    the list be broadcast up to a much larger size, so that the texts need no shuffle. Beyond that size
+    a Bloom filter of the names lets the kept texts pass, and only those that may be hidden are shuffled.
     """
     hidden = outcomes.where((F.col("kind") == kind) & F.expr("timing = 'kept' and outcome != 'kept'"))
     return filter_by_keys(rows.where(period.contains("ts")), hidden, ["nwo"], "left_anti").select(rows.columns)

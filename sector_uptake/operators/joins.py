@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.operators.bloom import KeyFilter
 from sector_uptake.session import materialize_step, task_count
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -111,11 +112,18 @@ def skew_safe_join(
 def filter_by_keys(
     rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str = "left_semi", match_nulls: bool = False
 ) -> DataFrame:
-    """A semi or anti join. ``listed`` is counted, and broadcast if that shows it to be short."""
+    """A semi or anti join. ``listed`` is counted, and broadcast if that shows it to be short.
+
+    Of a long list only a Bloom filter is broadcast. It settles nearly all unlisted rows at the scan, and just the
+    possible matches are shuffled for the exact join. An anti join then scans ``rows`` twice.
+    """
     lookup = listed.select(*keys)
-    if _has_few_rows(lookup):
+    count = lookup.count()
+    if count <= MAX_BROADCAST_ROWS:
         return equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
-    return skew_safe_join(rows, lookup.distinct(), keys, how, match_nulls)
+    possible, unlisted = KeyFilter.of(lookup, keys, count).split(rows)
+    checked = HotKeys.find(rows, keys).join(possible, lookup.distinct(), how, match_nulls)
+    return checked.unionByName(unlisted) if how == "left_anti" else checked
 
 
 def thin_out(rows: DataFrame, listed: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
