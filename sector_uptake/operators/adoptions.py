@@ -14,6 +14,7 @@ from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.operators.groups import sum_if
 from sector_uptake.operators.joins import HotKeys, hash_if_it_fits, skew_safe_join
 from sector_uptake.session import deal_out
+from sector_uptake.sources import buckets
 
 # The most varied column leads, because Spark's sorts are fast only where the first key decides.
 REPO_KEY = ("nwo", "agent")
@@ -45,13 +46,32 @@ def repo_counts(first_use: DataFrame, predictions: DataFrame, **by: Column) -> D
 def _counted_pairs(
     first_use: DataFrame, predictions: DataFrame, of_use: dict[str, Column], of_prediction: dict[str, Column]
 ) -> DataFrame:
-    uses = hash_if_it_fits(_tally(first_use.withColumns(of_use), [*of_use], "_uses"))
     coded = predictions.withColumns({"code": F.col("predicted_naics"), **of_prediction})
+    if buckets.are_aligned(first_use, predictions):
+        return _pairs_within_buckets(first_use.withColumns(of_use), coded, [*of_use], ["code", *of_prediction])
+    uses = hash_if_it_fits(_tally(first_use.withColumns(of_use), [*of_use], "_uses"))
     pairs = uses.join(_tally(coded, ["code", *of_prediction], "_predictions"), _JOIN_KEY)
     counted = (*of_use, "code", *of_prediction, "_uses * _predictions as repo_count")
     return pairs.selectExpr("if(_unnamed, null, _name) as nwo", "agent", *counted)
 
 
+def _pairs_within_buckets(uses: DataFrame, coded: DataFrame, of_use: list[str], of_prediction: list[str]) -> DataFrame:
+    """Counted pairs of tables that are bucketed by name: each task counts and joins one bucket of either side."""
+
+    def tallies(wanted: Column, *name: str) -> tuple[DataFrame, DataFrame]:
+        left = uses.where(wanted).groupBy(*name, "agent", *of_use).agg(F.count("*").alias("_uses"))
+        right = coded.where(wanted).groupBy(*name, "agent", *of_prediction).agg(F.count("*").alias("_predictions"))
+        return left, right
+
+    left, right = tallies(F.isnotnull("nwo"), "nwo")
+    # As an equality the agent would be a second join key, and Spark would shuffle both sides for its sake.
+    same_agent = F.col("agent").between(F.col("_agent"), F.col("_agent"))
+    named = left.hint("merge").join(right.withColumnRenamed("agent", "_agent"), "nwo").where(same_agent)
+    left, right = tallies(F.isnull("nwo"))
+    pairs = named.unionByName(left.join(right, "agent"), allowMissingColumns=True)
+    return pairs.selectExpr(*REPO_KEY, *of_use, *of_prediction, "_uses * _predictions as repo_count")
+
+
 def _tally(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
     """Count equal rows in the join's own shuffle. Only the rows of hot names take one before it."""
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.operators import events, first_use, predictions
-from sector_uptake.session import materialize, run_together
+from sector_uptake.operators.joins import HotKeys
+from sector_uptake.session import materialize, run_together, task_count
 from sector_uptake.sources import deliveries, schemas
 from sector_uptake.sources.frames import local_table, settings_rows, stack
 from sector_uptake.sources.inputs import Folders, Inputs
@@ -17,16 +18,30 @@ from sector_uptake.sources.outputs import OutputDir, Outputs
 logger = logging.getLogger(__name__)
 
 
-def ingest_deliveries(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
-    """Stack the listed agents' delivery files into first-use and prediction tables, and say what was loaded."""
+def ingest_deliveries(
+    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Stack the listed agents' delivery files into first-use and prediction tables, and say what was loaded.
+
+    Both tables get the same ``buckets`` by name, so that reports join them without a shuffle. The default is the
+    session's number of shuffle partitions, and 0 means none. A table in which one name would swamp its bucket
+    gets none either; reports then split that name as they do for raw deliveries.
+    """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     loaded = {source.name: source.load(spark, data.folders, data.agent_names) for source in deliveries.SOURCES}
-    uses = stack(loaded[source.name].rows for source in (deliveries.FIRST_USE, deliveries.LEGACY_FIRST_USE))
-    run_together(
-        spark,
-        lambda: outputs.write_table(schemas.FIRST_USE.name, uses, ["agent"]),
-        lambda: outputs.write_table(schemas.PREDICTIONS.name, loaded[deliveries.PREDICTIONS.name].rows, ["agent"]),
-    )
+    wanted = task_count(spark) if buckets is None else buckets
+
+    def write(table: schemas.Table) -> None:
+        parts = [loaded[source.name] for source in deliveries.SOURCES if source.table is table]
+        rows = stack(part.with_raw_dates() for part in parts)
+        count = wanted if wanted and HotKeys.find(rows, ["nwo"]).slices is None else None
+        undated = F.isnotnull("raw_date")
+        _, unreadable = outputs.write_counting(table.name, rows, undated, table.schema.names, ["agent"], count)
+        if unreadable:
+            for part in parts:
+                part.reported()
+
+    run_together(spark, lambda: write(schemas.FIRST_USE), lambda: write(schemas.PREDICTIONS))
     return _load_report(spark, loaded, data.agent_names)
 
 
@@ -34,7 +49,7 @@ def _load_report(spark: SparkSession, loaded: dict[str, deliveries.Delivered], a
     lines = []
     for source, delivered in loaded.items():
         for agent in agents:
-            columns = delivered.columns_by_agent.get(agent, [])
+            columns = delivered.by_agent[agent].stored_columns if agent in delivered.by_agent else []
             has_confidence = source == deliveries.PREDICTIONS.name and "confidence" in columns
             lines.append((agent, source, "loaded" if columns else "missing", has_confidence))
     names = stack(found.rows.select("agent", F.lit(source).alias("source"), "nwo") for source, found in loaded.items())

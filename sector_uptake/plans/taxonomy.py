@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sector_uptake.functions.codes import normalize_code
 from sector_uptake.operators import predictions, taxonomy
 from sector_uptake.sources.inputs import Folders, Inputs
+from sector_uptake.sources.outputs import OutputDir, Outputs
 
 logger = logging.getLogger(__name__)
 
@@ -45,15 +46,19 @@ def validate_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return taxonomy.with_validity(data.predictions.select(*CODED_ROW), data.sector_codes, "predicted_naics")
 
 
-def describe_codes(spark: SparkSession, input_dir: Folders) -> DataFrame:
+def describe_codes(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
     """Put the taxonomy's title beside each prediction's code.
 
-    The lookup is exact. Rows without a title stay, and a warning names their codes.
+    The lookup is exact. Rows without a title stay, and a warning names their codes. They are counted
+    as the result is written, so a table without any is read only once.
     """
     data = Inputs(spark, input_dir)
     described = taxonomy.with_titles(data.predictions.select(*CODED_ROW), data.sector_codes, "predicted_naics")
-    _warn_of_unmapped(described.where("naics_description is null"))
-    return described
+    outputs, untitled = Outputs(spark, output_dir), F.isnull("naics_description")
+    written, unmapped = outputs.write_counting("describe_codes", described, untitled, described.columns)
+    if unmapped:
+        _warn_of_unmapped(written.where(untitled))
+    return written
 
 
 def _warn_of_unmapped(rows: DataFrame) -> None:

@@ -26,10 +26,25 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivered:
-    """One source's stacked rows, and the columns that each agent's file came with."""
+    """One source's delivery for each agent that has one."""
 
-    rows: DataFrame
-    columns_by_agent: dict[str, list[str]]
+    empty: DataFrame
+    by_agent: dict[str, schemas.Loaded]
+
+    @property
+    def rows(self) -> DataFrame:
+        return stack([loaded.rows for loaded in self.by_agent.values()] or [self.empty])
+
+    def with_raw_dates(self) -> DataFrame:
+        """The rows with ``raw_date``, the text of a date that is unreadable."""
+        nothing = self.empty.selectExpr("*", "string(null) as raw_date")
+        return stack([loaded.with_raw_dates() for loaded in self.by_agent.values()] or [nothing])
+
+    def reported(self) -> DataFrame:
+        """The rows, after a warning for each delivery with unreadable dates. That scans those with text dates."""
+        for loaded in self.by_agent.values():
+            loaded.warn_of_unreadable_dates()
+        return self.rows
 
 
 @dataclass(frozen=True)
@@ -77,12 +92,8 @@ class DeliverySource:
             for agent in sorted(set(agents) - set(paths)):
                 logger.warning("No %s delivery for %s; skipped", self.name, agent)
             paths = {agent: paths[agent] for agent in agents if agent in paths}
-        tables, columns = [], {}
-        for agent, path in paths.items():
-            loaded = self.table.load(spark, path, agent=agent)
-            tables.append(loaded.reported())
-            columns[agent] = loaded.stored_columns
-        return Delivered(stack(tables) if tables else local_table(spark, [], self.table.schema), columns)
+        loaded = {agent: self.table.load(spark, path, agent=agent) for agent, path in paths.items()}
+        return Delivered(local_table(spark, [], self.table.schema), loaded)
 
 
 FIRST_USE = DeliverySource("first_use", "adoption_timing", schemas.FIRST_USE)

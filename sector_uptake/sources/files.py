@@ -38,6 +38,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``full_uri`` without percent-encoding, as Spark's SQL takes a location."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -92,6 +98,11 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(literal_glob(path)).drop("content")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def describe(spark: SparkSession, path: str) -> str:
     """File count, size and time of change: enough to notice that a table was replaced or extended."""
     system, location = _locate(spark, path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.session import materialize
-from sector_uptake.sources import absent, deliveries, files, schemas
+from sector_uptake.sources import absent, buckets, deliveries, files, schemas
 from sector_uptake.sources.frames import settings_rows
 from sector_uptake.sources.naics import standard_sector_codes
 from sector_uptake.sources.rules import COMMIT, DEFAULT_RULES, PULL, Rule, load_rules
@@ -50,7 +50,10 @@ class Inputs:
 
     def read(self, table: schemas.Table) -> DataFrame:
         """The table with its declared columns. A file without a required column fails by name."""
-        return table.load(self.spark, self.path_of(table)).reported()
+        path = self.path_of(table)
+        delivered = table in (schemas.FIRST_USE, schemas.PREDICTIONS) and files.is_folder(self.spark, path)
+        bucketed = buckets.read(self.spark, path, table.schema) if delivered else None
+        return table.load(self.spark, path).reported() if bucketed is None else bucketed
 
     def read_stream(self, table: schemas.Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has now and gains later.
@@ -165,5 +168,5 @@ class Inputs:
 
     def _stacked_or_delivered(self, source: deliveries.DeliverySource) -> DataFrame:
         if not source.find_stacked(self.spark, self.folders) and source.find(self.spark, self.folders):
-            return source.load(self.spark, self.folders).rows
+            return source.load(self.spark, self.folders).reported()
         return self.read(source.table)

@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.session import shared_folder
-from sector_uptake.sources import files
+from sector_uptake.sources import buckets, files
 from sector_uptake.sources.frames import quoted
 from sector_uptake.sources.stored import Stored, StoredTable
 
@@ -66,8 +67,32 @@ class Outputs:
         An earlier table stays in place until the new one is complete. Rebalancing gives a small partition
         one file and spreads a large one over many tasks.
         """
-        arranged, staged = rows.hint("rebalance", *partition_by) if partition_by else rows, self.staging(name)
-        arranged.write.partitionBy(*partition_by).parquet(staged)
+        return self._write(name, _arranged(rows, partition_by, None), partition_by, None)
+
+    def write_counting(
+        self,
+        name: str,
+        rows: DataFrame,
+        notable: Column,
+        columns: Sequence[str],
+        partition_by: Sequence[str] = (),
+        bucket_count: int | None = None,
+    ) -> tuple[DataFrame, int]:
+        """``write_table`` for some ``columns``, also giving the number of ``notable`` rows that the write came across.
+
+        With ``bucket_count`` the table is divided by agent and bucketed by name.
+        """
+        seen = Observation()
+        # Counted after the shuffle, in the tasks that write, where a task that is repeated counts once.
+        watched = _arranged(rows, partition_by, bucket_count).observe(seen, F.count_if(notable).alias("rows"))
+        return self._write(name, watched.select(*columns), partition_by, bucket_count), seen.get["rows"]
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], bucket_count: int | None) -> DataFrame:
+        staged = self.staging(name)
+        if bucket_count:
+            buckets.write(rows, files.qualified(self.spark, staged), bucket_count)
+        else:
+            rows.write.partitionBy(*partition_by).parquet(staged)
         files.move(self.spark, staged, self.vacant_path(f"{name}.parquet"))
         return self.read_table(name, rows.schema)
 
@@ -125,3 +150,9 @@ class Outputs:
 
     def _superseded(self, *names: str) -> str:
         return files.join(self.folder, SUPERSEDED, self._run, *names)
+
+
+def _arranged(rows: DataFrame, partition_by: Sequence[str], bucket_count: int | None) -> DataFrame:
+    if bucket_count:
+        return rows.repartition(bucket_count, buckets.KEY)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
