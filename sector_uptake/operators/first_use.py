@@ -130,11 +130,12 @@ def _at_both_months(moves: DataFrame) -> DataFrame:
 def restated_changes(known: DataFrame, new: DataFrame) -> DataFrame:
     """What each crawl month changes for the repositories in ``new``: its date and the ``previous_date``.
 
-    Both tables hold offers: the earliest ``first_use_date`` per agent, repository and ``crawl_month``. The history
-    that the ``known`` offers gave comes with ``sign`` -1 and that of all offers with +1, so a late offer for an old
-    month also corrects the months after it. A running minimum catches up on any number of months in one pass.
+    Both tables hold offers for those repositories: the earliest ``first_use_date`` per agent, repository and
+    ``crawl_month``. The history that the ``known`` offers gave comes with ``sign`` -1 and that of all offers with +1,
+    so a late offer for an old month also corrects the months after it. A running minimum catches up on any number of
+    months in one pass.
     """
-    before = known.join(new, list(REPO_KEY), "left_semi").withColumn("sign", F.explode(F.lit([-1, 1])))
+    before = known.withColumn("sign", F.explode(F.lit([-1, 1])))
     earlier = Window.partitionBy(*REPO_KEY, "sign").orderBy("crawl_month").rowsBetween(Window.unboundedPreceding, -1)
     return (
         before.unionByName(new.withColumn("sign", F.lit(1)))

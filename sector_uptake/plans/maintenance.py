@@ -16,6 +16,7 @@ from sector_uptake.operators import first_use, predictions, repos
 from sector_uptake.operators.crawl_months import crawl_month, earlier_batches, next_batch
 from sector_uptake.operators.events import unify
 from sector_uptake.operators.matching import match_rules
+from sector_uptake.operators.offer_shards import SHARDS, OfferShards
 from sector_uptake.operators.rule_store import RuleStore
 from sector_uptake.session import materialize, run_together
 from sector_uptake.sources import schemas
@@ -77,12 +78,18 @@ def repo_snapshot_upsert(
 
 
 def incremental_first_use_refresh(
-    spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, through: str | None = None
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: OutputDir = None,
+    *,
+    through: str | None = None,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Bring the stored first uses and their monthly counts up to date without rereading old crawls.
 
     The result is the history of what each crawl month changed. A file that comes late for an old month
-    corrects it from that month on. ``through`` (``YYYY-MM``) leaves later months for another run.
+    corrects it from that month on, and reads only those of the ``shards`` of earlier offers that hold its
+    repositories. ``through`` (``YYYY-MM``) leaves later months for another run.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     recorded, unread = outputs.stored(REFRESH_OFFERS), UnreadFiles(data, outputs, "refresh", through)
@@ -96,11 +103,11 @@ def incremental_first_use_refresh(
     stored_before = recorded.read_batches(*earlier_batches(unify(events), recorded.batches))
     recorded.apply_all(offers.join(stored_before, recorded.schema.names, "left_anti"))
     unread.mark_as_read()
-    _pass_on(recorded, outputs)
+    _pass_on(recorded, OfferShards(outputs, recorded, shards), outputs)
     return first_use.refresh_history(outputs.stored(REFRESH_LOG).read())
 
 
-def _pass_on(recorded: StoredTable, outputs: Outputs) -> None:
+def _pass_on(recorded: StoredTable, filed: OfferShards, outputs: Outputs) -> None:
     """Upsert recorded offers into the first uses, and adjust the monthly counts and the log.
 
     A batch is decided by its one commit to ``recorded``. Each table then takes the batches that it
@@ -111,17 +118,25 @@ def _pass_on(recorded: StoredTable, outputs: Outputs) -> None:
         if lacking := sorted(set(recorded.batches) - set(table.batches)):
             table.apply_all(recorded.history(*lacking))
 
-    def adjust(table: StoredTable, derive: Transform) -> None:
-        done = recorded.batches.index(table.batches[-1]) + 1 if table.batches else 0
-        if lacking := recorded.batches[done:]:
-            known, new = recorded.read_batches(*recorded.batches[:done]), recorded.read_batches(*lacking)
-            table.apply(lacking[-1], derive(first_use.restated_changes(known, new)))
+    def unadjusted(table: StoredTable) -> tuple[str, ...]:
+        return tuple(recorded.batches[recorded.batches.index(table.batches[-1]) + 1 if table.batches else 0 :])
 
+    def adjust(table: StoredTable, derive: Transform) -> None:
+        if lacking := unadjusted(table):
+            table.apply(lacking[-1], derive(changes[lacking]))
+
+    # Unless a stop came between them, both tables lack the same batches and share one reading of the offers.
+    counts, log = outputs.stored(REFRESHED_COUNTS), outputs.stored(REFRESH_LOG)
+    changes = {
+        lacking: materialize(first_use.restated_changes(filed.known_before(lacking), recorded.read_batches(*lacking)))
+        for lacking in {unadjusted(counts), unadjusted(log)}
+        if lacking
+    }
     run_together(
         outputs.spark,
         lambda: upsert(outputs.stored(REFRESHED_FIRST_USE)),
-        lambda: adjust(outputs.stored(REFRESHED_COUNTS), first_use.monthly_adjustments),
-        lambda: adjust(outputs.stored(REFRESH_LOG), first_use.log_adjustments),
+        lambda: adjust(counts, first_use.monthly_adjustments),
+        lambda: adjust(log, first_use.log_adjustments),
     )
 
 
