@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from sector_uptake.session import materialize
 from sector_uptake.sources import files
-from sector_uptake.sources.frames import local_table, settings_rows, stack
+from sector_uptake.sources.frames import local_table, settings_rows
 from sector_uptake.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def read_documents(
     With ``check_sums``, so is one whose figures contradict each other.
     """
     problem = F.coalesce(_problem(), _contradiction()) if check_sums else _problem()
-    documents = _scan(spark, str(folder)).withColumn("problem", problem)
+    documents = materialize(_scan(spark, str(folder)).withColumn("problem", problem))
     found = settings_rows(documents.select("agent", "problem"), "series documents")
     for agent in sorted(set(expected_agents) - {row.agent for row in found}):
         logger.warning("The series document of %s is missing", agent)
@@ -60,15 +60,19 @@ def read_documents(
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", True)
-    documents = [
-        reader.json(files.literal_glob(files.join(folder, name))).withColumn(
-            "agent", F.lit(unquote(name.removesuffix(FILE_SUFFIX)))
-        )
-        for name in files.list_names(spark, folder)
-        if name.endswith(FILE_SUFFIX)
-    ]
-    return stack(documents) if documents else local_table(spark, [], f"{DOCUMENT_SCHEMA}, agent string")
+    """One scan of all the documents, each under the agent that its file is named for."""
+    if not files.exists(spark, folder):
+        return local_table(spark, [], f"{DOCUMENT_SCHEMA}, agent string")
+    reader = spark.read.schema(DOCUMENT_SCHEMA).options(multiLine=True, pathGlobFilter=f"*{FILE_SUFFIX}")
+    # Spark gives the name as part of a URI, on top of the encoding that makes an agent's name safe for a file.
+    name = _unquoted(_unquoted(F.col("_metadata.file_name")))
+    agent = F.left(name, F.length(name) - len(FILE_SUFFIX))
+    return reader.json(files.literal_glob(folder)).select("months", "industries", "total_repos", agent.alias("agent"))
+
+
+def _unquoted(text: Column) -> Column:
+    """Percent-decoded text, in which a plus stays a plus. Text that isn't well encoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _problem() -> Column:
