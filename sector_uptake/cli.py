@@ -18,10 +18,12 @@ from sector_uptake.plans import (
     classification,
     comparison,
     detection,
+    discovery,
     evaluation,
     intake,
     maintenance,
     monitoring,
+    privacy,
     publishing,
     reports,
     sensitivity,
@@ -46,9 +48,11 @@ JOB_MODULES = (
     adoption,
     intake,
     maintenance,
+    privacy,
     monitoring,
     taxonomy,
     detection,
+    discovery,
     audits,
     classification,
     evaluation,
