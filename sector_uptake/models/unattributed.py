@@ -1,89 +1,121 @@
 """Agent use that leaves no signature, estimated by positive-unlabelled learning (Elkan and Noto, 2008).
 
-If agents sign a fraction c of their work whatever it looks like, each signed event stands for
-(1 - c) / c unsigned ones. A model learns what signed events look like with the signature taken out,
-and c is the signed share of the events that look most like them. Any human work among these lowers
-c, so the estimate is an upper bound. Below an ``auc`` of ``RELIABLE_AUC`` none is given: what little
-likeness there is may then come from false detections, such as commits that quote a signature.
+Suppose that agents sign a share c of their work, whatever it looks like. A model learns from style alone the chance
+that an event is signed, and c is the signed share of the events that look most like signed ones. An unsigned event
+then had an agent's help with the probability (1 - c) / c times its odds of being signed. People's events match a rule
+now and then too, say by quoting a signature. The events that look least alike show those odds, which are taken off.
+
+Where the model's ``auc`` is below ``RELIABLE_AUC``, no group of events is clearly agents' work and c can't be measured.
+An assumed rate then stands in for it, and the limits span everything that is possible.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_label, utc_month
 from sector_uptake.functions.text import any_of, words
-from sector_uptake.models.cross_fitting import HASHED_FEATURES, cross_fitted_chance
+from sector_uptake.models.cross_fitting import cross_fitted_chance
 from sector_uptake.operators.events import unify
-from sector_uptake.operators.groups import latest_per_key, sum_if
-from sector_uptake.operators.joins import HotKeys, skew_safe_join
-from sector_uptake.operators.matching import EVENT_KEY, Events, with_matched_agents
-from sector_uptake.session import materialize, materialize_step
+from sector_uptake.operators.joins import broadcast_if_small
+from sector_uptake.operators.matching import Events, with_matched_agents
+from sector_uptake.session import materialize_step
 from sector_uptake.sources.rules import Rule
 
-MOST_ALIKE_SHARE = 0.02
+# The events that look most alike hold this share of all signed ones, and those least alike of all unsigned ones.
+EXTREME_SHARE = 0.2
 RELIABLE_AUC = 0.7
+ASSUMED_SIGNATURE_RATE = 0.8
+SOLVER_SETTINGS = {"regParam": 0.001, "tol": 0.001}
 # Intervals cover 95%.
 _DEVIATIONS = 1.96
-# A thousand imagined words in all. One for each hash slot, most of them unused, would drown the real ones.
-SMOOTHING = 1000 / HASHED_FEATURES
 _TEXT_FIELDS = ("message", "title", "description")
-_BANDS_PER_LOG_ODDS = 10
+_BANDS_PER_LOG_ODDS = 50
 _MAX_LOG_ODDS = 20
 
 
-def estimate(
-    events: Events, rules: Sequence[Rule], changes: DataFrame | None = None, survey: DataFrame | None = None
+def event_chances(
+    events: Events, rules: Sequence[Rule], changes: DataFrame | None, assumed_rate: float = ASSUMED_SIGNATURE_RATE
 ) -> DataFrame:
-    """Per kind and month: events, those attributed, unsigned ``lookalikes``, and the bound on hidden use.
+    """One row per ``kind`` and ``event_id``, with its ``month``, whether it is ``attributed``, and else ``p_agent``.
 
-    ``bound_low`` and ``bound_high`` allow for the sampling error of c. The survey never informs the model.
+    ``p_low`` and ``p_high`` allow for the sampling error of c. Style is taken from the ``changes``, or without that
+    table from the events' words. No event is scored by a model that saw it.
     """
     fetches = unify({kind: with_matched_agents(rows, kind, rules) for kind, rows in events.items()}, "agents")
-    wording = {"tokens": _words_without_signatures(rules)} if changes is None else {}
-    described = fetches.withColumns({**wording, "month_start": utc_month("ts")})
-    signed = F.expr("bool_or(size(agents) > 0) as signed")
-    once = materialize_step(latest_per_key(described, EVENT_KEY, [*wording, "month_start"], signed).drop("nwo"))
-    rows = once.withColumn("used_agent", F.lit(None).cast("boolean"))
-    if survey is not None:
-        rows = skew_safe_join(once, survey, ["event_id"], "left")
-    if changes is not None:
-        styles = changes.select("event_id", _style().alias("tokens"))
-        rows = HotKeys.find(once, ["event_id"]).join(rows, styles, "left")
-        rows = rows.withColumn("tokens", F.coalesce("tokens", F.array()))
-    # Naive Bayes learns in a single pass, which matters when every event is a training row.
-    scored = cross_fitted_chance(rows, "signed", "event_id", NaiveBayes(smoothing=SMOOTHING), folds=2)
-    bands = materialize(
-        scored.groupBy("kind", "month_start", _band("chance").alias("band")).agg(
-            F.count_if("signed").alias("signed"),
-            F.expr("count_if(not signed) as unsigned"),
-            F.expr("count_if(not signed and used_agent is not null) as answered"),
-            F.expr("count_if(not signed and used_agent) as admitted"),
-        )
+    facts = month_label(utc_month(F.min("ts"))).alias("month"), F.expr("bool_or(size(agents) > 0) as attributed")
+    by_event = fetches.groupBy("event_id", "kind")
+    if changes is None:
+        described = by_event.agg(*facts, F.max(_words_without_signatures(rules)).alias("tokens"))
+    else:
+        described = by_event.agg(*facts).join(changes.select("event_id", _style().alias("tokens")), "event_id", "left")
+    described = described.withColumn("tokens", F.array_append(F.coalesce("tokens", F.array()), F.upper("kind")))
+    learner = LogisticRegression(**SOLVER_SETTINGS)
+    scored = materialize_step(cross_fitted_chance(described, "attributed", "event_id", learner, folds=2))
+    bands = materialize_step(_in_bands(scored, ["kind"], "chance", "attributed"))
+    model = materialize_step(_calibrated(bands).join(_ranking_summary(bands, ["kind"]), "kind"))
+
+    def chance(deviations: float, unmeasured: Column) -> Column:
+        measured = _helped(_signature_rate(deviations), F.col("bottom_rate"))
+        return F.when(F.col("attributed"), None).when(F.col("reliable"), measured).otherwise(unmeasured)
+
+    return (
+        scored.withColumn("band", _band("chance"))
+        .join(broadcast_if_small(model), ["kind", "band"])
+        .withColumn("reliable", (F.col("auc") >= RELIABLE_AUC).eqNullSafe(True))
+        .withColumn("p_agent", chance(0, _helped(F.lit(assumed_rate), F.lit(0))))
+        .withColumns({"p_low": chance(_DEVIATIONS, F.lit(0)), "p_high": chance(-_DEVIATIONS, F.lit(1))})
+        .select("kind", "event_id", "month", "attributed", "p_agent", "p_low", "p_high", "reliable")
     )
-    months = bands.groupBy("kind", month_label("month_start").alias("month")).agg(
-        F.expr("sum(signed + unsigned) as event_count"),
-        F.sum("signed").alias("attributed"),
-        sum_if(F.col("band") >= 0, "unsigned").alias("lookalikes"),
-        F.expr("sum(unsigned) * try_divide(sum(admitted), sum(answered)) as surveyed_estimate"),
+
+
+def monthly_estimate(answered: DataFrame) -> DataFrame:
+    """``event_chances`` with any survey reply as ``used_agent``, added up per kind and month."""
+    sums = {"unsigned_agent_events": "p_agent", "low": "p_low", "high": "p_high"}
+    return answered.groupBy("kind", "month", "reliable").agg(
+        F.count("*").alias("event_count"),
+        F.count_if("attributed").alias("attributed"),
+        *(F.zeroifnull(F.sum(chance)).alias(name) for name, chance in sums.items()),
+        F.expr("count_if(not attributed) * avg(if(attributed, null, int(used_agent))) as surveyed_estimate"),
     )
-    shifts = {"unattributed_at_most": 0, "bound_low": _DEVIATIONS, "bound_high": -_DEVIATIONS}
-    bounds = {name: _hidden(deviations) for name, deviations in shifts.items()}
-    summary = _model_summary(bands).withColumn("reliable", (F.col("auc") >= RELIABLE_AUC).eqNullSafe(True))
-    return months.join(summary, "kind").withColumns(bounds).drop("most_alike")
 
 
-def _hidden(deviations: float) -> Column:
-    """The unsigned events that the signed ones stand for, with c moved along its Wilson interval."""
-    rate, size = F.col("signature_rate"), F.col("most_alike")
+def overall_checks(answered: DataFrame) -> DataFrame:
+    """One row: the estimated ``signed_share`` of agents' work, and ``survey_auc``, how well the replies are ranked."""
+    signed = F.count_if("attributed")
+    share = answered.agg(F.try_divide(signed, signed + F.zeroifnull(F.sum("p_agent"))).alias("signed_share"))
+    replies = answered.where("not attributed and used_agent is not null").withColumn("all", F.lit(True))
+    ranking = _ranking_summary(_in_bands(replies, ["all"], "p_agent", "used_agent"), ["all"])
+    both = share.unionByName(ranking.selectExpr("auc as survey_auc"), allowMissingColumns=True)
+    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+
+
+def _calibrated(bands: DataFrame) -> DataFrame:
+    """Each band's ``signed_share``: as counted, but smoothed so that it never falls while the score rises."""
+    counted = bands.selectExpr("*", "double(band) as score", "yes / (yes + no) as label", "double(yes + no) as size")
+    if bands.isEmpty():
+        return counted.selectExpr("kind", "band", "label as signed_share")
+    smoothing = IsotonicRegression(featuresCol="score", weightCol="size", predictionCol="signed_share").fit(counted)
+    return smoothing.transform(counted).select("kind", "band", "signed_share")
+
+
+def _helped(signed_by_agents: Column, signed_by_people: Column) -> Column:
+    """Where an event's odds of being signed lie between those of people's work and those of agents' work."""
+    share = F.col("signed_share")
+    of_agents = F.try_divide(share - signed_by_people, signed_by_agents - signed_by_people)
+    return F.greatest(F.least(F.try_divide(of_agents * (1 - signed_by_agents), 1 - share), F.lit(1.0)), F.lit(0.0))
+
+
+def _signature_rate(deviations: float) -> Column:
+    """c, moved along its Wilson interval."""
+    rate, size = F.col("top_rate"), F.col("top_size")
     spread = deviations * F.sqrt(size * rate * (1 - rate) + deviations**2 / 4)
-    moved = (size * rate + deviations**2 / 2 + spread) / (size + deviations**2)
-    implied = F.col("attributed") * F.try_divide(1 - moved, F.greatest(moved, F.lit(0)))
-    return F.when(F.col("reliable"), F.least(F.expr("event_count - attributed"), implied))
+    return (size * rate + deviations**2 / 2 + spread) / (size + deviations**2)
 
 
 def _style() -> Column:
@@ -109,20 +141,23 @@ def _band(chance: str) -> Column:
     return F.floor(F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS)) * _BANDS_PER_LOG_ODDS)
 
 
-def _model_summary(bands: DataFrame) -> DataFrame:
-    """Per kind: ``signature_rate``, the c above, and the area under the ROC curve."""
-    kind = Window.partitionBy("kind")
-    higher = kind.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    size = F.col("signed") + F.col("unsigned")
-    share_above = F.coalesce(F.sum(size).over(higher), F.lit(0)) / F.sum(size).over(kind)
+def _in_bands(rows: DataFrame, groups: Sequence[str], chance: str, label: str) -> DataFrame:
+    counts = F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no")
+    return rows.groupBy(*groups, _band(chance).alias("band")).agg(*counts)
+
+
+def _ranking_summary(bands: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the area under the ROC curve, and the true share of the best-scored and the worst-scored rows."""
+    group = Window.partitionBy(*groups)
+    higher, lower = (group.orderBy(by("band")).rowsBetween(Window.unboundedPreceding, -1) for by in (F.desc, F.asc))
     placed = (
-        bands.groupBy("kind", "band")
-        .agg(F.sum("signed").alias("signed"), F.sum("unsigned").alias("unsigned"))
-        .withColumn("signed_above", F.coalesce(F.sum("signed").over(higher), F.lit(0)))
-        .withColumn("most_alike", share_above < MOST_ALIKE_SHARE)
+        bands.withColumn("yes_above", F.zeroifnull(F.sum("yes").over(higher)))
+        .withColumn("is_top", F.col("yes_above") <= EXTREME_SHARE * F.sum("yes").over(group))
+        .withColumn("is_bottom", F.zeroifnull(F.sum("no").over(lower)) <= EXTREME_SHARE * F.sum("no").over(group))
     )
-    return placed.groupBy("kind").agg(
-        F.expr("sum(if(most_alike, signed, 0)) / sum(if(most_alike, signed + unsigned, 0)) as signature_rate"),
-        F.expr("sum(if(most_alike, signed + unsigned, 0)) as most_alike"),
-        F.expr("try_divide(sum(unsigned * (signed_above + signed / 2)), double(sum(signed)) * sum(unsigned)) as auc"),
+    return placed.groupBy(*groups).agg(
+        F.expr("sum(if(is_top, yes, 0)) / sum(if(is_top, yes + no, 0)) as top_rate"),
+        F.expr("sum(if(is_top, yes + no, 0)) as top_size"),
+        F.expr("sum(if(is_bottom, yes, 0)) / sum(if(is_bottom, yes + no, 0)) as bottom_rate"),
+        F.expr("try_divide(sum(no * (yes_above + yes / 2)), double(sum(yes)) * sum(no)) as auc"),
     )

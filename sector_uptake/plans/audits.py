@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.models import false_detections, unattributed
 from sector_uptake.operators import audits, detections, events
-from sector_uptake.operators.joins import filter_by_keys
+from sector_uptake.operators.joins import broadcast_if_small, filter_by_keys
 from sector_uptake.operators.matching import DETECTION_COLUMNS, DETECTION_KEY, EVENT_KEY, match_rules
 from sector_uptake.operators.sampling import SAMPLE_SIZE, sample_per_agent
-from sector_uptake.session import materialize
+from sector_uptake.session import materialize, materialize_step, run_together
 from sector_uptake.sources import schemas
+from sector_uptake.sources.frames import local_table
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import dating_rules
 
+logger = logging.getLogger(__name__)
+
 
 def detection_audit_sample(
     spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None, *, size: int = SAMPLE_SIZE, seed: int = 0
@@ -93,15 +98,29 @@ def false_detection_model(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return false_detections.score_detections(data.events, data.rules, data.detection_audits)
 
 
-def unattributed_use_estimate(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Gauge how many events agents wrote without signing them.
+def unattributed_use_estimate(
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: OutputDir = None,
+    *,
+    assumed_signature_rate: float = unattributed.ASSUMED_SIGNATURE_RATE,
+) -> DataFrame:
+    """Give every unsigned event the chance that an agent helped with it, and write the monthly sums with limits.
 
     It rests on signed work having a recognisable style: in what it changes if there is ``event_changes``, else
-    in its words. Where it hasn't, ``reliable`` is false and no figure is given. With ``author_survey``,
-    ``surveyed_estimate`` shows for comparison what the authors' own answers imply.
+    in its words. Where it hasn't, ``reliable`` is false and ``assumed_signature_rate`` stands in for the share of
+    their work that agents sign. ``author_survey`` never informs the model; its replies are only set beside it.
     """
-    data = Inputs(spark, input_dir)
-    changes, survey = (
-        data.read(table) if data.find(table) else None for table in (schemas.EVENT_CHANGES, schemas.AUTHOR_SURVEY)
+    data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    changes = data.read(schemas.EVENT_CHANGES) if data.find(schemas.EVENT_CHANGES) else None
+    survey = schemas.AUTHOR_SURVEY
+    replies = data.read(survey) if data.find(survey) else local_table(spark, [], survey.schema)
+    chances = unattributed.event_chances(data.events, data.rules, changes, assumed_signature_rate)
+    answered = materialize_step(chances.join(broadcast_if_small(replies), "event_id", "left"))
+    _, checks = run_together(
+        spark,
+        lambda: outputs.write_table("unattributed_use", unattributed.monthly_estimate(answered)),
+        lambda: outputs.write_table("unattributed_use_checks", unattributed.overall_checks(answered)).first(),
     )
-    return unattributed.estimate(data.events, data.rules, changes, survey)
+    logger.info("Estimated signed share of agents' work: %s; area under the ROC curve on the survey: %s", *checks)
+    return answered.select("kind", "event_id", "month", "attributed", "p_agent")

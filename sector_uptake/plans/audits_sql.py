@@ -82,3 +82,11 @@ AUDIT_ADJUSTED_ADOPTION = f"""
     )
     select *, sum(expected_new_repos) over (partition by agent order by month) as expected_cumulative from monthly
 """
+
+# The events that ``unattributed_use_estimate`` scores, without the model's part.
+DISTINCT_EVENTS = f"""
+    with {terms.MATCHES}
+    select kind, event_id, strftime(min(ts), '%Y-%m') as month,
+           (kind, event_id) in (select (kind, event_id) from matches) as attributed
+    from event_rows group by kind, event_id
+"""
