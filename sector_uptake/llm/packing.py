@@ -57,17 +57,19 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     All other columns are carried along, except earlier ones of those two names. A hash of the row decides between
     pieces of equal length, so reruns agree; repeated rows each get a place. A row whose length is null or not
-    between 1 and ``capacity`` is returned without one.
+    between 1 and ``capacity`` is returned without one, and an empty table gives an empty one. Rows are
+    shuffled once.
     """
     carried = pieces.drop("sequence_id", "offset")
-    length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
+    length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(0)
     lot = F.xxhash64(*[quoted(name) for name, kind in carried.dtypes if "map<" not in kind])
     rows = materialize_step(carried.select(length.alias("length"), lot.alias("lot"), F.struct("*").alias("row")))
-    counts = dict(rows.where("length is not null").groupBy("length").count().collect())
+    counts = dict(rows.where("length > 0").groupBy("length").count().collect())
     schema = ", ".join(f"{name} long" for name in Slot._fields)
     slots = local_table(pieces.sparkSession, BinPlan(counts, capacity).slots, schema)
 
-    ranked = with_total_before(in_hashed_stretches(rows, F.col("lot")), ["length"], ["lot"], F.lit(1), "rank")
+    stretches = in_hashed_stretches(rows, F.col("lot"))
+    ranked = with_total_before(stretches, ["length"], ["lot"], F.lit(1), "rank", has_null_groups=False)
     number = F.col("rank") - F.col("first_rank")
     in_slot = (ranked["length"] == slots["length"]) & (number >= 0) & (number < F.col("pieces"))
     return ranked.join(broadcast_if_small(slots), in_slot, "left").select(

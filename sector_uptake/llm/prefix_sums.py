@@ -12,19 +12,25 @@ from sector_uptake.session import materialize_step, task_count
 
 
 def with_total_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    name: str,
+    has_null_groups: bool = True,
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same group. Null is a group like any other.
 
     ``rows`` is read twice and needs a column ``stretch`` that cuts the order into numbered parts. Each
-    stretch is summed in its own task, and only the stretches' totals are accumulated per group.
+    stretch is summed in its own task, and only the stretches' totals are accumulated per group. A caller that
+    can rule out null groups has its rows shuffled once instead of twice.
     """
     keys = [*group, "stretch"]
     totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
     across = _earlier(Window.partitionBy(*group).orderBy("stretch"))
     carried = totals.select(*keys, F.sum("_total").over(across).alias("_carried"))
     within = F.sum(value).over(_earlier(Window.partitionBy(*keys).orderBy(*order)))
-    joined = equi_join(rows.withColumn("_within", within), carried, keys, match_nulls=True)
+    joined = equi_join(rows.withColumn("_within", within), carried, keys, match_nulls=has_null_groups)
     return joined.withColumn(name, F.zeroifnull("_carried") + F.zeroifnull("_within")).drop("_carried", "_within")
 
 

@@ -108,3 +108,14 @@ def test_other_columns_are_carried_and_unusable_lengths_get_no_place(spark):
 
 def test_an_empty_table(spark, word_tokenizer):
     assert rows_of(assemble_sequences(pack(cut_pieces(documents(spark, []), word_tokenizer)))) == []
+
+
+def test_the_ids_cross_only_one_exchange(spark):
+    pieces = spark.range(500).selectExpr("id % 7 + 1 as length", "binary(string(id)) as ids")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        waiting, shuffled = [pack(pieces, 16)._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        waiting += [step.children().apply(place) for place in range(step.children().size())]
+        shuffled += [step.schema().catalogString()] * (step.nodeName() == "Exchange")
+    assert sum("ids:binary" in columns for columns in shuffled) == 1
