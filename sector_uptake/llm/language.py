@@ -10,8 +10,12 @@ Weights are whole numbers, which makes every sum exact and the result independen
 
 from __future__ import annotations
 
+import logging
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,8 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sector_uptake.llm.arrays import owners_of, random_bits
-from sector_uptake.llm.texts import letters, map_batches, slices, text_function, whole_text
+from sector_uptake.llm.arrays import owners_of, places_in, random_bits
+from sector_uptake.llm.texts import letter_windows, map_batches, slices, text_function, whole_text
+from sector_uptake.operators.joins import broadcast_if_small, filter_by_keys
+from sector_uptake.session import materialize_step
+from sector_uptake.sources.frames import local_table
+
+logger = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -30,7 +39,11 @@ _POINT_BITS = 21
 _CELLS_AT_ONCE = 1 << 21
 # A text's length is its number of distinct trigrams. There are two classes of length to each doubling.
 _LENGTH_CLASSES = 64
-_FEWEST_PEERS = 10
+# Multiplying a trigram into every text of a slice costs as much as adding it to one text in so many.
+_TEXTS_PER_ADDITION = 32
+# The sum of this many bits fits a byte.
+_ADDITIONS_AT_ONCE = 255
+_TEXT_KEY = ["hash", "checksum"]
 
 
 @dataclass(frozen=True)
@@ -45,19 +58,23 @@ class LanguageProfiles:
         """Bundle the trigrams of every ``text`` by its ``lang``. Rows without a language or letter teach nothing.
 
         Tasks count trigrams before the shuffle, which goes by language and trigram, so a large language is spread.
+        Texts of any length are read whole, a repeated row counts again, and other columns are ignored. An empty table
+        teaches no language.
         """
         if dimensions < 64 or dimensions % 64:
             raise ValueError("The dimensions must be a multiple of 64")
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language, rows in _by_language(slices(batches)):
-                codes, grams = pd.factorize(_trigrams(rows["text"])[0])
-                yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": np.bincount(codes)})
+                for trigrams, _ in _trigrams(rows["text"]):
+                    codes, grams = pd.factorize(trigrams)
+                    counted = {"lang": pa.repeat(language, len(grams)), "gram": grams, "n": np.bincount(codes)}
+                    yield pa.record_batch(counted)
 
         def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language, rows in _by_language(batches):
                 grams, owners = rows["gram"].to_numpy(), np.zeros(len(rows), np.int64)
-                vector = _bundle(grams, np.arange(len(rows)), owners, rows["n"].to_numpy(), 1, dimensions)[0]
+                vector = Holdings(grams, np.arange(len(rows)), owners, rows["n"].to_numpy(), 1).vectors(dimensions)[0]
                 yield pa.record_batch({"lang": pa.repeat(language, 1), "vector": [vector]})
 
         labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang is not null")
@@ -84,39 +101,29 @@ class LanguageProfiles:
         """
         return text_function(self._identify, text, "struct<lang: string, score: double>")
 
-    def usual_scores(self, docs: DataFrame) -> np.ndarray:
-        """For each language and class of length, the score that three in four of its texts in ``docs`` reach.
+    def grade(self, docs: DataFrame) -> DataFrame:
+        """Per row: its text's key, ``nearest`` language, ``score``, main ``script`` and class of length (``size``).
 
-        Only texts that are identified as their ``lang`` count, and copies count once. A class with too few takes
-        the score of the nearest one, scaled by the root of their lengths if that one is longer. Without any it is 0.
+        ``lang`` is passed through if there is one. The script is null for a text without letters.
         """
-        usual, classes = np.zeros((len(self.languages), _LENGTH_CLASSES)), np.arange(_LENGTH_CLASSES)
-        if not self.languages or "lang" not in docs.columns:
-            return usual
 
-        def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def graded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = pa.array(self.languages)
             for rows in slices(batches):
-                nearest, sizes, scores = self._grades(rows["text"])
-                graded = pa.record_batch({"language": nearest, "size": sizes, "score": scores})
-                yield graded.filter(pc.equal(names.take(nearest), rows["lang"]))
-
-        labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang is not null")
-        peers = map_batches(labelled, grade, "language long, size long, score double").where("score > 0").distinct()
-        # Rounding leaves the exact percentile at most 101 values to count.
-        totals = F.percentile(F.round("score", 2), 0.25).alias("usual"), F.count("*").alias("n")
-        quartiles = peers.groupBy("language", "size").agg(*totals).where(F.col("n") >= _FEWEST_PEERS)
-        for language, known in quartiles.toArrow().sort_by("size").to_pandas().groupby("language"):
-            nearest = known.iloc[np.abs(classes[:, None] - known["size"].to_numpy()).argmin(axis=1)]
-            shorter = np.minimum(classes - nearest["size"].to_numpy(), 0)
-            usual[language] = nearest["usual"].to_numpy() * 2 ** (shorter / 4)
-        return usual
-
-    def _grades(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's nearest language by number, its class of length, and its score."""
-        vectors, lengths = _vectors_and_lengths(texts, self.prototypes.shape[1])
-        cosines = self._cosines(vectors)
-        return cosines.argmax(axis=1), (2 * np.log2(lengths.clip(1))).astype(np.int64), cosines.max(axis=1).clip(0, 1)
+                held = Holdings.of(rows["text"])
+                cosines = self._cosines(held.vectors(self.prototypes.shape[1]))
+                lengths = np.bincount(held.owners, minlength=len(rows))
+                grades = {
+                    "nearest": names.take(cosines.argmax(axis=1)),
+                    "score": cosines.max(axis=1).clip(0, 1),
+                    "script": held.scripts(),
+                    "size": (2 * np.log2(lengths.clip(1))).astype(np.int64),
+                }
+                yield pa.record_batch({**{name: rows[name] for name in (*_TEXT_KEY, "lang")}, **grades})
+
+        label = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+        schema = "hash long, checksum long, lang string, nearest string, score double, script string, size long"
+        return map_batches(docs.select(*_text_key(), label, whole_text()), graded, schema)
 
     def _cosines(self, vectors: np.ndarray) -> np.ndarray:
         lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(self.prototypes, axis=1))
@@ -138,39 +145,141 @@ def keep_identified(
     deviations: float = 3.0,
     share: float = 0.6,
     labelled: DataFrame | None = None,
+    quantile: float = 0.25,
+    fewest_peers: int = 10,
 ) -> DataFrame:
     """The rows whose ``text`` scores like the texts of a learned language, with all their columns.
 
-    A text must reach ``share`` of the usual score for its nearest language and its length, less ``deviations`` times
-    chance, and must exceed that much chance. Usual scores come from ``labelled``, by default from the rows of ``docs``
-    that have a ``lang``; for a language with too few such rows, chance is the only bar.
+    The bar comes from a language's own scores, so it is low where those are low, as in a script of thousands of signs.
+    A text must exceed ``share`` of the ``quantile`` that its nearest language has in its script and at its length,
+    less ``deviations`` times chance. Those scores come from ``labelled``, by default from the rows of ``docs`` that
+    have a ``lang``. If that language has fewer than ``fewest_peers`` such texts at any length, the text must exceed
+    that much chance, or the lowest bar of any language in its script.
 
-    If no language was learned there is nothing to compare with, and only texts without a letter go.
+    Texts that are null or have no letter go, and are the only ones to go if no language was learned. Equal texts go
+    or stay together. Each is scored once, and the drops are logged per language.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    noise = deviations * profiles.chance
-    cuts = np.maximum(share * profiles.usual_scores(docs if labelled is None else labelled) - noise, noise)
-
-    def passes(texts: pa.Array) -> pa.Array:
-        nearest, classes, scores = profiles._grades(texts)
-        return pa.array(scores > cuts[nearest, classes])
-
-    return docs.where(text_function(passes, "text", "boolean"))
+    noise, graded = deviations * profiles.chance, materialize_step(profiles.grade(docs))
+    usual = _usual_scores(graded if labelled is None else profiles.grade(labelled), quantile, fewest_peers)
+    own = usual.withColumn("own_bar", share * F.col("usual") - noise)
+    lowest = own.groupBy("script", "size").agg(F.min("own_bar").alias("lowest_bar"))
+    barred = graded.join(broadcast_if_small(own), ["nearest", "script", "size"], "left")
+    barred = barred.join(broadcast_if_small(lowest), ["script", "size"], "left")
+    fails = F.isnull("script") | (F.col("score") <= F.coalesce("own_bar", F.least("lowest_bar", F.lit(noise))))
+    dropped = materialize_step(barred.where(fails).groupBy(*_TEXT_KEY, "lang").count())
+    for language, count in dropped.groupBy("lang").sum("count").toLocalIterator():
+        logger.info("%d texts labelled %s resemble no learned language and are dropped", count, language)
+    keyed = docs.select(F.struct("*").alias("row"), *_text_key())
+    return filter_by_keys(keyed, dropped, _TEXT_KEY, "left_anti").select("row.*")
+
+
+def _text_key() -> list[Column]:
+    text = F.coalesce("text", F.lit(""))
+    return [digest(text).alias(name) for digest, name in zip((F.xxhash64, F.crc32), _TEXT_KEY)]
+
+
+def _usual_scores(graded: DataFrame, quantile: float, fewest_peers: int) -> DataFrame:
+    """The ``usual`` score per ``nearest`` language, ``script`` and ``size``, from texts identified as their label.
+
+    Copies count once. A class with too few takes the score of the nearest one, scaled by the root of their lengths if
+    that one is longer. Languages, scripts and classes are all bounded in number.
+    """
+    peers = graded.where("nearest = lang and score > 0").select("nearest", "script", "size", "score").distinct()
+    # Rounding leaves the exact percentile at most 101 values to count.
+    totals = F.percentile(F.round("score", 2), quantile).alias("usual"), F.count("*").alias("n")
+    measured = peers.groupBy("nearest", "script", "size").agg(*totals).where(F.col("n") >= fewest_peers)
+    filled, classes = [], np.arange(_LENGTH_CLASSES)
+    for key, known in measured.toArrow().sort_by("size").to_pandas().groupby(["nearest", "script"]):
+        nearest = known.iloc[np.abs(classes[:, None] - known["size"].to_numpy()).argmin(axis=1)]
+        usual = nearest["usual"].to_numpy() * 2 ** (np.minimum(classes - nearest["size"].to_numpy(), 0) / 4)
+        filled += [(*key, size, score) for size, score in enumerate(usual.tolist())]
+    return local_table(graded.sparkSession, filled, "nearest string, script string, size long, usual double")
 
 
 def text_vectors(texts: pa.Array, dimensions: int) -> np.ndarray:
     """One hypervector per text; all zeros for a text without letters."""
-    return _vectors_and_lengths(texts, dimensions)[0]
+    return Holdings.of(texts).vectors(dimensions)
 
 
-def _vectors_and_lengths(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    trigrams, sizes = _trigrams(texts)
-    codes, grams = pd.factorize(trigrams)
-    repeats, cells = pd.factorize(codes * len(texts) + owners_of(sizes))
-    codes, owners = np.divmod(cells, len(texts))
-    vectors = _bundle(grams, codes, owners, np.bincount(repeats), len(texts), dimensions)
-    return vectors, np.bincount(owners, minlength=len(texts))
+class Holdings(NamedTuple):
+    """The trigrams of so many ``texts``: number ``owners[i]`` holds ``grams[codes[i]]``, ``counts[i]`` times."""
+
+    grams: np.ndarray
+    codes: np.ndarray
+    owners: np.ndarray
+    counts: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Holdings:
+        """Counts are merged window by window, so a long text takes memory only for its distinct trigrams."""
+        held = cls(*np.empty((4, 0), np.int64), len(texts))
+        for trigrams, sizes in _trigrams(texts):
+            codes, grams = pd.factorize(np.append(held.grams[held.codes], trigrams))
+            repeats, cells = pd.factorize(codes * len(texts) + np.append(held.owners, owners_of(sizes)))
+            counts = np.bincount(repeats)
+            counts[: len(held.counts)] += held.counts - 1
+            held = cls(grams, *np.divmod(cells, len(texts)), counts, len(texts))
+        return held
+
+    def scripts(self) -> pa.Array:
+        """The script of most of each text's trigrams, as the first word of their middle letter's Unicode name."""
+        letter_of, points = pd.factorize(_letters_at(self.grams, 1))
+        named = [unicodedata.name(chr(point), "").partition(" ")[0] for point in points]
+        names, script_of = np.unique([*named, ""], return_inverse=True)
+        cells = self.owners * len(names) + script_of[letter_of][self.codes]
+        votes = np.bincount(cells, minlength=self.texts * len(names)).reshape(self.texts, -1)
+        return pa.array(names[votes.argmax(axis=1)].tolist(), pa.string(), mask=~votes.any(axis=1))
+
+    def vectors(self, dimensions: int) -> np.ndarray:
+        """Each text's sum of trigram vectors.
+
+        Trigrams that many of the texts hold go through one matrix product. The others, which are nearly all in a
+        script of thousands of signs, are added only to the texts that hold them.
+        """
+        weights, binder = np.rint(2 * np.sqrt(self.counts)), Binder(self.grams, dimensions)
+        totals = np.bincount(self.owners, weights, minlength=self.texts)
+        negative = np.zeros((self.texts, dimensions), np.float32 if totals.max() < 2**24 else np.float64)
+        is_common = np.bincount(self.codes, minlength=len(self.grams)) > 2 + self.texts / _TEXTS_PER_ADDITION
+        self._multiply(negative, is_common, weights, binder)
+        self._add(negative, np.flatnonzero(~is_common[self.codes]), weights, binder)
+        return totals[:, None] - 2.0 * negative
+
+    def _multiply(self, negative: np.ndarray, is_common: np.ndarray, weights: np.ndarray, binder: Binder) -> None:
+        common, step = np.flatnonzero(is_common), _CELLS_AT_ONCE // max(negative.shape)
+        blocks, columns = np.divmod(np.where(is_common, is_common.cumsum() - 1, -1), step)
+        block_of = blocks[self.codes]
+        for block, start in enumerate(range(0, len(common), step)):
+            bound, here = binder.bits(common[start : start + step]), np.flatnonzero(block_of == block)
+            weighted = np.zeros((self.texts, len(bound)), negative.dtype)
+            weighted[self.owners[here], columns[self.codes[here]]] = weights[here]
+            negative += weighted @ bound.astype(negative.dtype)
+
+    def _add(self, negative: np.ndarray, cells: np.ndarray, weights: np.ndarray, binder: Binder) -> None:
+        """A text's trigrams of equal weight are summed as bytes."""
+        runs = weights[cells].astype(np.int64) * self.texts + self.owners[cells]
+        cells, sizes = cells[runs.argsort()], np.unique(runs, return_counts=True)[1]
+        codes, owners, weights = self.codes[cells], self.owners[cells], weights[cells].astype(negative.dtype)
+        starts = np.flatnonzero(places_in(sizes) % _ADDITIONS_AT_ONCE == 0)
+        for start, stop in pairwise([*starts.tolist(), len(cells)]):
+            negative[owners[start]] += weights[start] * binder.bits(codes[start:stop]).sum(axis=0, dtype=np.uint8)
+
+
+class Binder:
+    """Binds letters into trigrams. Each letter's rotated vectors are made once, and kept as packed bits."""
+
+    def __init__(self, grams: np.ndarray, dimensions: int) -> None:
+        rows, points = pd.factorize(np.concatenate([_letters_at(grams, distance) for distance in range(3)]))
+        bits = letter_bits(points, dimensions)
+        self._rotated = np.vstack([np.packbits(np.roll(bits, distance, axis=1), axis=1) for distance in range(3)])
+        self._rows = rows.reshape(3, -1) + len(points) * np.arange(3)[:, None]
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """These trigrams' vectors, with 1 standing for -1, so that multiplying is exclusive or."""
+        last, middle, first = self._rotated.take(self._rows.take(codes, axis=1), axis=0)
+        return np.unpackbits(last ^ middle ^ first, axis=1)
 
 
 def letter_bits(points: np.ndarray, dimensions: int) -> np.ndarray:
@@ -179,39 +288,17 @@ def letter_bits(points: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(random_bits(seeds).astype("<u8").view(np.uint8), axis=1)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every letter with its two neighbours in one number, and how many each text has."""
-    points, bounds = letters(texts)
-    before_letter = np.flatnonzero(points[1:-1])
-    trigrams = (points[:-2] << _POINT_BITS | points[1:-1]) << _POINT_BITS | points[2:]
-    return trigrams[before_letter], np.diff(np.searchsorted(before_letter, bounds))
-
-
-def _bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
-    """The trigrams' vectors, with 1 standing for -1, so that multiplying is exclusive or."""
-    bound = np.zeros((len(grams), dimensions // 8), np.uint8)
-    for distance in range(3):
-        points, places = np.unique(grams >> (distance * _POINT_BITS) & (2**_POINT_BITS - 1), return_inverse=True)
-        bound ^= np.packbits(np.roll(letter_bits(points, dimensions), distance, axis=1), axis=1)[places]
-    return np.unpackbits(bound, axis=1)
-
-
-def _bundle(
-    grams: np.ndarray, codes: np.ndarray, owners: np.ndarray, counts: np.ndarray, vectors: int, dimensions: int
-) -> np.ndarray:
-    """Sum up ``vectors`` hypervectors, where number ``owners[i]`` has ``counts[i]`` of ``grams[codes[i]]``."""
-    weights = np.rint(2 * np.sqrt(counts))
-    totals = np.bincount(owners, weights, minlength=vectors)
-    exact = np.float32 if totals.max() < 2**24 else np.float64
-    negative = np.zeros((vectors, dimensions), exact)
-    step = _CELLS_AT_ONCE // max(vectors, dimensions)
-    for start in range(0, len(grams), step):
-        bound = _bind(grams[start : start + step], dimensions)
-        here = np.flatnonzero((codes >= start) & (codes < start + step))
-        weighted = np.zeros((vectors, len(bound)), exact)
-        weighted[owners[here], codes[here] - start] = weights[here]
-        negative += weighted @ bound.astype(exact)
-    return totals[:, None] - 2.0 * negative
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window: every letter with its two neighbours in one number, and how many each text has there."""
+    for points, bounds in letter_windows(texts):
+        before_letter = np.flatnonzero(points[1:-1])
+        trigrams = (points[:-2] << _POINT_BITS | points[1:-1]) << _POINT_BITS | points[2:]
+        yield trigrams[before_letter], np.diff(np.searchsorted(before_letter, bounds))
+
+
+def _letters_at(grams: np.ndarray, distance: int) -> np.ndarray:
+    """The code point that lies so far from the end of each trigram."""
+    return grams >> (distance * _POINT_BITS) & (2**_POINT_BITS - 1)
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 
 from sector_uptake.llm.arrays import bounds_of, owners_of, places_in, random_bits
-from sector_uptake.llm.texts import letters
+from sector_uptake.llm.texts import letter_windows
 
 logger = logging.getLogger(__name__)
 
@@ -23,20 +24,20 @@ _PATIENCE = 50
 _BASE = 0x100000001B3
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash slot of every feature, the number of the word that has it, and each text's count of words."""
-    points, bounds = letters(texts)
-    starts, ends = np.flatnonzero(np.diff(points > 0)).reshape(-1, 2).T + 1
-    # With running sums of a polynomial hash, any stretch of letters is hashed by one subtraction.
-    sums = np.cumsum(points.view(np.uint64) * np.cumprod(np.full(len(points), _BASE, np.uint64)))
-    undo = np.cumprod(np.full(len(points), pow(_BASE, -1, 2**64), np.uint64))[starts]
-    before = sums[starts - 1]
-    words, hashes = [np.arange(len(starts))], [~((sums[ends - 1] - before) * undo)]
-    for length in STEM_LENGTHS:
-        words.append(long := np.flatnonzero(ends - starts >= length))
-        hashes.append((sums[starts[long] + length - 1] - before[long]) * undo[long])
-    slots = (random_bits(np.concatenate(hashes)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-    return slots, np.concatenate(words), np.diff(np.searchsorted(starts, bounds))
+def word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Window by window: every feature's hash slot, its word's number there, and each text's count of words there."""
+    for points, bounds in letter_windows(texts, whole_words=True):
+        starts, ends = np.flatnonzero(np.diff(points > 0)).reshape(-1, 2).T + 1
+        # With running sums of a polynomial hash, any stretch of letters is hashed by one subtraction.
+        sums = np.cumsum(points.view(np.uint64) * np.cumprod(np.full(len(points), _BASE, np.uint64)))
+        undo = np.cumprod(np.full(len(points), pow(_BASE, -1, 2**64), np.uint64))[starts]
+        before = sums[starts - 1]
+        words, hashes = [np.arange(len(starts))], [~((sums[ends - 1] - before) * undo)]
+        for length in STEM_LENGTHS:
+            words.append(long := np.flatnonzero(ends - starts >= length))
+            hashes.append((sums[starts[long] + length - 1] - before[long]) * undo[long])
+        slots = (random_bits(np.concatenate(hashes)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        yield slots, np.concatenate(words), np.diff(np.searchsorted(starts, bounds))
 
 
 @dataclass(frozen=True)
@@ -60,12 +61,16 @@ def passage_matrix(texts: pa.Array, vocabulary: pd.Index) -> tuple[Sparse, np.nd
 
     A text is divided evenly into as few passages of up to ``PASSAGE_WORDS`` words as it takes, at least one.
     """
-    slots, words, lengths = word_features(texts)
-    counts = np.maximum(1, -(-lengths // PASSAGE_WORDS))
-    owners = owners_of(lengths)
-    passages = bounds_of(counts)[owners] + places_in(lengths) * counts[owners] // lengths[owners]
-    columns = vocabulary.get_indexer(slots)
-    cells, repeats = np.unique(passages[words[columns >= 0]] << SLOT_BITS | columns[columns >= 0], return_counts=True)
+    lengths, known = np.zeros(len(texts), np.int64), []
+    for slots, words, sizes in word_features(texts):
+        columns = vocabulary.get_indexer(slots)
+        known.append(np.stack([lengths.sum() + words[columns >= 0], columns[columns >= 0]]))
+        lengths += sizes
+    words, columns = np.hstack(known)
+    counts, firsts = np.maximum(1, -(-lengths // PASSAGE_WORDS)), bounds_of(lengths)
+    owners = np.searchsorted(firsts, words, "right") - 1
+    passages = bounds_of(counts)[owners] + (words - firsts[owners]) * counts[owners] // lengths[owners]
+    cells, repeats = np.unique(passages << SLOT_BITS | columns, return_counts=True)
     return Sparse(cells >> SLOT_BITS, cells & (2**SLOT_BITS - 1), np.sqrt(repeats), int(counts.sum())), counts
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from sector_uptake.session import ship_with_tasks
 
 SLICE_BYTES = 1 << 20
+# Room for an ordinary slice, so that only very long texts take several windows.
+WINDOW_CHARACTERS = 5 << 18
+_NO_LETTER = re.compile(r"[\W\d_]")
 # Each row counts as this much more than its text, which also bounds the rows of a slice.
 _ROW_BYTES = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -64,18 +68,27 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts in a row, and the bounds of each text in them.
+def letter_windows(texts: pa.Array, whole_words: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The code points of all texts in a row, a window at a time, each with the bounds of every text relative to it.
 
-    Letters are lower-cased and everything else is 0. There is a 0 before and after every text.
+    Letters are lower-cased and everything else is 0. There is a 0 before and after every text. Each place is inside
+    exactly one window, which also holds its two neighbours; with ``whole_words``, so is each run of letters.
     """
     strings = texts.to_pylist()
-    points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
-    folded = np.bincount(points)
-    for point in np.flatnonzero(folded):
-        character = chr(point)
-        folded[point] = ord(character.lower()[0]) if character.isalpha() else 0
-    return folded[points], np.cumsum([0, *(len(string) + 1 for string in strings)])
+    joined, bounds, start = " ".join(["", *strings, ""]), np.cumsum([0, *(len(text) + 1 for text in strings)]), 0
+    while True:
+        last = min(start + WINDOW_CHARACTERS, len(joined) - 1)
+        if whole_words:
+            last = _NO_LETTER.search(joined, last).start()
+        points = np.frombuffer(joined[start : last + 1].encode("utf-32-le"), np.uint32).astype(np.int64)
+        folded = np.bincount(points)
+        for point in np.flatnonzero(folded):
+            character = chr(point)
+            folded[point] = ord(character.lower()[0]) if character.isalpha() else 0
+        yield folded[points], bounds - start
+        if last == len(joined) - 1:
+            return
+        start = last if whole_words else last - 1
 
 
 def _prepare(spark: SparkSession) -> None:

@@ -9,7 +9,7 @@ A document is as toxic as its worst passage, so length neither hides abuse nor a
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_uptake.llm.arrays import bounds_of, owners_of
@@ -32,9 +32,10 @@ from sector_uptake.llm.passages import (
 )
 from sector_uptake.llm.texts import ids_and_texts, map_batches, slices, text_function
 from sector_uptake.operators.joins import broadcast_if_small
-from sector_uptake.session import materialize_step, task_count
+from sector_uptake.session import materialize_step
+
+logger = logging.getLogger(__name__)
 
-CELLS_PER_SHARD = 400_000
 _CELLS = "array<struct<passage: int, column: int, value: float>>"
 
 
@@ -54,6 +55,7 @@ class ToxicityModel:
         pairing: float = 1.0,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         max_labels: int = 50_000,
+        max_cells: int = 2_000_000,
         enrichment: float = 2.0,
         significance: float = 6.63,
     ) -> ToxicityModel:
@@ -61,8 +63,9 @@ class ToxicityModel:
 
         ``pairing`` weighs the counterfactual penalty. The fit uses at most ``max_labels`` labelled documents,
         picked by a hash of their ids. Its features are those that are at least ``enrichment`` times as common in
-        toxic texts, with a G-test that reaches ``significance``, by default the 1% level. It runs in tasks, on
-        random shards of the examples that each fit in memory, and the shards' weights are averaged.
+        toxic texts, with a G-test that reaches ``significance``, by default the 1% level. Many tasks reduce the
+        texts to their passages' features, and one then minimises the loss, in the same way at every size. It gets
+        whole examples, in the order of a hash, up to ``max_cells`` passages and features in all.
 
         Other labels, null ones and those without a document are ignored, as are other columns. Equal texts count
         once, as toxic if any label says so. Without any telling feature, all texts score the smoothed share of
@@ -75,7 +78,7 @@ class ToxicityModel:
             return cls(slots, np.zeros(0), float(np.log((toxic + 0.5) / (clean + 0.5))))
 
         encoded = materialize_step(_encoded(examples, slots, IdentitySwap(identity_terms)))
-        fitted = _fit_in_shards(encoded, len(slots), pairing)
+        fitted = _fit(_within(encoded, max_cells), len(slots), pairing)
         used = np.flatnonzero(fitted[:-1])
         return cls(slots[used], fitted[used], float(fitted[-1]))
 
@@ -106,8 +109,10 @@ def _telling_slots(examples: DataFrame, toxic: int, clean: int, enrichment: floa
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic_texts = np.zeros((2, 2**SLOT_BITS), np.int32)
         for batch in slices(batches):
-            slots, words, lengths = word_features(batch["text"])
-            owners, slots = np.divmod(pd.unique(owners_of(lengths)[words] << SLOT_BITS | slots), 2**SLOT_BITS)
+            held = np.empty(0, np.int64)
+            for slots, words, lengths in word_features(batch["text"]):
+                held = pd.unique(np.append(held, owners_of(lengths)[words] << SLOT_BITS | slots))
+            owners, slots = np.divmod(held, 2**SLOT_BITS)
             np.add.at(texts, slots, np.int32(1))
             np.add.at(toxic_texts, slots[batch["toxic"].to_numpy()[owners] == 1], np.int32(1))
         seen = np.flatnonzero(texts)
@@ -149,22 +154,31 @@ def _encoded(examples: DataFrame, slots: np.ndarray, swap: IdentitySwap) -> Data
     return map_batches(examples.withColumn("lot", F.xxhash64("text")), encode, schema)
 
 
-def _fit_in_shards(encoded: DataFrame, width: int, pairing: float) -> np.ndarray:
-    """The weights and, last, the bias, averaged over the shards by their number of examples."""
+def _within(encoded: DataFrame, max_cells: int) -> DataFrame:
+    """The examples that the fit has room for. Only their sizes meet to decide that."""
+    size = F.expr("passages + size(cells) + size(twin_cells)")
+    sizes = encoded.select("lot", size.alias("size")).where(F.col("size") <= max_cells)
+    so_far = F.sum("size").over(Window.orderBy("lot"))
+    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_cells)
+    return encoded.join(fitting, "lot", "left_semi")
+
+
+def _fit(encoded: DataFrame, width: int, pairing: float) -> np.ndarray:
+    """The weights and, last, the bias."""
 
-    def fit(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("lot").combine_chunks()
-        counts = shard["passages"].to_numpy()
-        passages, twins = _matrix(shard["cells"], counts), _matrix(shard["twin_cells"], counts)
-        swaps = _differences(passages, twins, np.repeat(shard["has_twin"].to_numpy(), counts))
-        point = np.append(*fit_worst_passage(passages, counts, shard["toxic"].to_numpy(), swaps, width, pairing))
-        return pa.table({"column": np.flatnonzero(point), "share": point[point != 0] * len(shard) / examples})
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("lot").combine_chunks()
+        counts, has_twin = examples["passages"].to_numpy(), examples["has_twin"].to_numpy()
+        passages, twins = _matrix(examples["cells"], counts), _matrix(examples["twin_cells"], counts)
+        swaps = _differences(passages, twins, np.repeat(has_twin, counts))
+        point = np.append(*fit_worst_passage(passages, counts, examples["toxic"].to_numpy(), swaps, width, pairing))
+        return pa.table({"point": [point], "texts": [len(examples)], "twins": [has_twin.sum()]})
 
-    examples, cells = encoded.selectExpr("count(*)", "sum(passages + size(cells) + size(twin_cells))").first()
-    sharded = encoded.withColumn("shard", F.pmod("lot", F.lit(math.ceil(cells / CELLS_PER_SHARD))))
-    shards = sharded.repartition(task_count(encoded.sparkSession), "shard").groupBy("shard")
-    sums = shards.applyInArrow(fit, "column long, share double").groupBy("column").sum("share").toArrow()
-    return np.bincount(sums["column"].to_numpy(), sums["sum(share)"].to_numpy(), width + 1)
+    fitted = encoded.groupBy(F.lit("all")).applyInArrow(fit, "point array<double>, texts long, twins long").collect()
+    if not fitted:
+        raise ValueError("No labelled text is short enough for max_cells")
+    logger.info("Toxicity was learned from %d texts, %d of them with a counterfactual twin", *fitted[0][1:])
+    return np.array(fitted[0].point)
 
 
 def _matrix(cells: pa.ChunkedArray, counts: np.ndarray) -> Sparse:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from functools import cache
 
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "key lot load left right leader band stretch row copies size count rank score kept component_id found node "
-    "weight target place n sequence_id offset first_rank fingerprint n_tokens tokenizer with.dot"
+    "weight target place n sequence_id offset first_rank fingerprint n_tokens tokenizer with.dot hash script"
 ).split()
 
 
@@ -51,6 +52,16 @@ def rows_of(table, *columns):
     return ordered(map(tuple, rows))
 
 
+def peak_bytes(action):
+    """The most memory that Python and numpy take at once during an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def ordered(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

@@ -1,12 +1,14 @@
+import logging
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sector_uptake.llm.language import LanguageProfiles, keep_identified, letter_bits
-from tests.llm.corpus import SYLLABLES, documents, prose, rows_of, with_clashing_columns
+from sector_uptake.llm.language import LanguageProfiles, keep_identified, letter_bits, text_vectors
+from tests.llm.corpus import SYLLABLES, documents, peak_bytes, prose, rows_of, with_clashing_columns
 
 TRAINING = [(seed, prose(seed, 60, lang), lang) for lang in SYLLABLES for seed in range(20)]
 
@@ -80,6 +82,35 @@ def test_foreign_text_in_a_known_alphabet_goes_and_short_clean_texts_stay(spark,
     assert rows_of(kept.where("doc_id >= 100"), "doc_id", "text") == rows[: len(clean)]
 
 
+def in_many_signs(count):
+    """Texts of 10 to 30 words in a made-up language of 3,500 signs, which hardly ever repeats a trigram."""
+    pick = random.Random(1)
+    words = ["".join(chr(0x4E00 + pick.randrange(3500)) for _ in range(pick.randint(1, 4))) for _ in range(20_000)]
+    return [" ".join(pick.choices(words, k=pick.randint(10, 30))) for _ in range(count)]
+
+
+def test_a_language_of_thousands_of_signs_keeps_its_texts_and_drops_are_logged(spark, caplog):
+    caplog.set_level(logging.INFO, "sector_uptake")
+    signs = [(1000 + place, text, "zz" if place % 3 else None) for place, text in enumerate(in_many_signs(3000))]
+    docs = with_clashing_columns(documents(spark, [*TRAINING, *signs, (-1, "καλημέρα κόσμε", None), (-2, "404", "zz")]))
+    kept = keep_identified(docs, LanguageProfiles.learn(docs))
+    assert kept.columns == docs.columns and kept.where("doc_id < 0").isEmpty()
+    assert kept.where("doc_id >= 1000").count() >= 0.99 * len(signs)
+    assert "1 texts labelled zz" in caplog.text
+
+
+def test_common_and_rare_trigrams_in_any_windows_add_up_to_the_plain_vectors(monkeypatch):
+    texts = [*in_many_signs(5), "", " ".join(in_many_signs(20)), *(prose(seed, 30) for seed in range(12)), "7"]
+    for window in (1 << 20, 37):
+        monkeypatch.setattr("sector_uptake.llm.texts.WINDOW_CHARACTERS", window)
+        assert np.array_equal(text_vectors(pa.array(texts), 2048), [hypervector(text) for text in texts])
+
+
+def test_a_text_of_twenty_million_characters_takes_little_memory():
+    texts = pa.array([(prose(0, 20_000) * 200)[:20_000_000]])
+    assert peak_bytes(lambda: text_vectors(texts, 2048)) < 200 << 20
+
+
 def test_an_empty_table_teaches_no_language(spark):
     nothing = LanguageProfiles.learn(documents(spark, []))
     assert identified(spark, nothing, ["word"]) == [("und", 0.0)] and identified(spark, nothing, []) == []

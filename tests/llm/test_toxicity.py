@@ -1,14 +1,21 @@
 """The labelled sentences are made up for the tests, and biased on purpose; the insults are nonsense words."""
 
+import logging
+import math
+import re
+from collections import Counter
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sector_uptake.llm import toxicity
+from sector_uptake.llm import passages
 from sector_uptake.llm.identities import IdentitySwap
 from sector_uptake.llm.toxicity import ToxicityModel
+from sector_uptake.session import session_settings
 from sector_uptake.sources.frames import local_table
-from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import documents, peak_bytes, prose, rows_of, with_clashing_columns
 
 INSULTS = ["zorkface", "gribbler", "mudgeon", "voxwit"]
 
@@ -38,11 +45,55 @@ def test_held_out_accuracy(spark, model):
     assert scores(spark, model, [prose(seed, 42) for seed in range(2000, 2200)]).max() < 0.3
 
 
-def test_a_fit_in_many_shards_is_as_accurate(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "CELLS_PER_SHARD", 800)
-    sharded = learn(spark, [insulting(seed) for seed in range(200)], [prose(500 + seed, 42) for seed in range(900)])
-    assert scores(spark, sharded, [insulting(seed) for seed in range(3000, 3050)]).min() >= 0.7
-    assert scores(spark, sharded, [prose(seed, 42) for seed in range(2000, 2200)]).max() < 0.3
+def test_the_model_is_the_same_however_the_examples_are_partitioned(spark):
+    def fitted(tasks):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": "false"}):
+            return learn(spark, [*map(insulting, range(200))], [prose(500 + seed, 42) for seed in range(900)])
+
+    one, many = fitted("1"), fitted("7")
+    assert np.array_equal(one.weights, many.weights) and one.bias == many.bias
+    assert scores(spark, many, [insulting(seed) for seed in range(3000, 3050)]).min() >= 0.7
+    assert scores(spark, many, [prose(seed, 42) for seed in range(2000, 2200)]).max() < 0.3
+
+
+@cache
+def slots_of(word):
+    return next(passages.word_features(pa.array([word])))[0].tolist()
+
+
+def plain_logit(text, weights, bias):
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    parts = [Counter() for _ in range(max(1, math.ceil(len(words) / passages.PASSAGE_WORDS)))]
+    for place, word in enumerate(words):
+        parts[place * len(parts) // len(words)].update(slots_of(word))
+    return bias + max(sum(weights.get(slot, 0) * count**0.5 for slot, count in part.items()) for part in parts)
+
+
+def test_scores_in_any_windows_equal_those_of_a_plain_scorer(model, monkeypatch):
+    texts = ["", insulting(7), prose(7, 42), f"{prose(8, 900)} {insulting(9)} {prose(9, 300)} voxwit", "1 2"]
+    logits = [plain_logit(text, dict(zip(model.slots, model.weights)), model.bias) for text in texts]
+    for window in (1 << 20, 5):
+        monkeypatch.setattr("sector_uptake.llm.texts.WINDOW_CHARACTERS", window)
+        assert model._score(pa.array(texts)).to_pylist() == pytest.approx([1 / (1 + math.exp(-x)) for x in logits])
+
+
+def test_the_fit_ends_near_the_least_plain_loss(model):
+    classes = {1: [insulting(seed) for seed in range(40)], -1: [prose(100 + seed, 42) for seed in range(300)]}
+
+    def loss(scale=1.0, shift=0.0):
+        weights, bias = dict(zip(model.slots, scale * model.weights)), model.bias + shift
+        errors = [
+            np.mean([math.log1p(math.exp(-sign * plain_logit(text, weights, bias))) for text in texts])
+            for sign, texts in classes.items()
+        ]
+        return np.mean(errors) + 0.3 / 340 * sum(weight + weight**2 / 2 for weight in weights.values())
+
+    assert loss() < min(loss(scale=0.8), loss(scale=1.25), loss(shift=-0.5), loss(shift=0.5))
+
+
+def test_a_text_of_twenty_million_characters_takes_little_memory(model):
+    texts = pa.array([(prose(0, 20_000) * 200)[:20_000_000]])
+    assert peak_bytes(lambda: model._score(texts)) < 200 << 20
 
 
 def test_a_score_does_not_depend_on_how_rare_the_toxic_labels_are(spark):
@@ -61,13 +112,15 @@ def test_length_neither_hides_abuse_nor_adds_up_to_it(spark, model):
     assert 0 < null == empty == digits <= clean < 0.3 and 0.7 <= abusive <= 1
 
 
-def test_pairing_removes_false_positives_on_neutral_mentions(spark):
+def test_pairing_removes_false_positives_on_neutral_mentions(spark, caplog):
+    caplog.set_level(logging.INFO, "sector_uptake")
     groups = ["muslim", "gay"]
     toxic = [f"{insulting(seed)} {groups[seed % 2]}" for seed in range(60)]
     toxic += [f"{prose(500 + seed, 40)} {groups[seed % 2]}" for seed in range(12)]
     clean = [prose(100 + seed, 42) for seed in range(300)]
     neutral = [f"{prose(900 + seed, 20)} {groups[seed % 2]}" for seed in range(20)]
     plain, paired = learn(spark, toxic, clean, pairing=0), learn(spark, toxic, clean)
+    assert "372 texts, 72 of them with a counterfactual twin" in caplog.text
     assert scores(spark, plain, neutral).min() >= 0.7
     assert scores(spark, paired, neutral).max() < 0.3
     assert scores(spark, paired, [insulting(seed) for seed in range(1000, 1020)]).min() >= 0.7
