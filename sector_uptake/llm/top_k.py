@@ -8,6 +8,7 @@ is left is multiplied out, so the result is that of comparing everything.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 from sector_uptake.llm.arrays import places_in
 from sector_uptake.llm.texts import map_batches
-from sector_uptake.llm.tiles import compare_in_tiles
 from sector_uptake.llm.vectors import as_matrix, is_finite
-from sector_uptake.session import materialize_step
+from sector_uptake.session import materialize_step, task_count
+from sector_uptake.sources.frames import local_table, stack
 
-# Lengths within a bucket differ by at most this factor, so 64-bit components give at most some 500 buckets.
+# Lengths within a bucket differ by at most this factor.
 LENGTH_RATIO = 1.1
-BLOCK_COMPONENTS = 1 << 20
+BLOCK_COMPONENTS = 1 << 23
 COORDINATE_PRUNING_FROM = 0.9
 FOCUS_COORDINATES = 8
 _ROWS_AT_ONCE = 1024
@@ -44,49 +45,62 @@ def top_products(queries: DataFrame, items: DataFrame, k: int, block_components:
     Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. An item with the
     query's own id is left out, and ties go to the smaller id. Rows with a null id, vector or component take no
     part, and of rows that share an id only the greatest vector does. A short vector ends in zeros. With fewer
-    than ``k`` items, all are returned. Vectors so long that a product could overflow 64 bits are refused.
+    than ``k`` items, all are returned, and an empty table gives an empty result. Vectors so long that a product could
+    overflow 64 bits are refused.
 
-    A task holds about ``block_components`` numbers of each side, and as many are broadcast.
+    Items are shuffled once, to settle shared ids, and then stay in place, ordered by length. Queries are broadcast to
+    them in waves of at most ``block_components`` numbers, and each task sends back only its ``k`` best for each.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, items = materialize_step(_measured(queries)), materialize_step(_measured(items))
+    queries = materialize_step(_measured(queries))
+    items = materialize_step(_measured(items).sortWithinPartitions(F.desc("length")))
     width = queries.union(items).agg(F.max("width")).first()[0] or 1
-    block_rows = max(1, block_components // width)
-    items = items.withColumn("key", F.floor(F.log(LENGTH_RATIO, F.col("length") + 1)))
-    buckets = items.groupBy("key").agg(F.max("length").alias("longest")).collect()
-    longest = items.orderBy(F.desc("length"), "vec_id").limit(min(block_rows, _ROWS_AT_ONCE)).toArrow()
-
-    def with_floors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wave_rows = max(1, block_components // width)
+    longest = items.orderBy(F.desc("length"), "vec_id").limit(min(wave_rows, _ROWS_AT_ONCE)).toArrow()
+    waves = (Vectors.of(wave.toArrow(), width) for wave in _in_waves(queries, wave_rows))
+    found = [_best_of_wave(wave, items, Vectors.of(longest, width), k) for wave in waves]
+    return stack(found or [local_table(items.sparkSession, [], "query_id long, rank int, vec_id long, score long")])
+
+
+def _in_waves(queries: DataFrame, most: int) -> list[DataFrame]:
+    """Parts of the queries, each of which has been counted to hold at most so many."""
+    count = math.ceil(queries.count() / most)
+    while count:
+        wave = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+        sizes = queries.groupBy(wave).count().collect()
+        if max(size for _, size in sizes) <= most:
+            return [queries.where(wave == number) for number, _ in sizes]
+        count = math.ceil(1.25 * count)
+    return []
+
+
+def _best_of_wave(wave: Vectors, items: DataFrame, longest: Vectors, k: int) -> DataFrame:
+    """The ``longest`` items of all give each task the floors to start from."""
+    shared, width = items.sparkSession.sparkContext.broadcast((wave.narrow(), longest.narrow())), wave.values.shape[1]
+
+    def best_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, first = (vectors.wide() for vectors in shared.value)
+        trial = Search(asking, np.full(len(asking.ids), _NO_FLOOR), k)
+        trial.scan(first)
+        search = Search(asking, trial.floors, k)
         for batch in batches:
-            search = Search(Vectors.of(batch, width), np.full(len(batch), _NO_FLOOR), k)
-            search.scan(Vectors.of(longest, width))
-            yield batch.append_column("floor", pa.array(search.floors))
-
-    def best_in_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        search = Search(Vectors.of(asking, width), asking["floor"].to_numpy().copy(), k)
-        search.scan(Vectors.of(stored, width))
-        return search.best()
-
-    floored = map_batches(queries, with_floors, f"{queries.schema.toDDL()}, floor long")
-    keys = F.lit([bucket.key for bucket in buckets]).cast("array<long>")
-    reach = F.lit([bucket.longest * (1 + _SLACK) for bucket in buckets]).cast("array<double>")
-    reachable = F.filter(keys, lambda _, place: reach[place] * F.col("length") >= F.col("floor"))
-    placing = {"lot": F.xxhash64("vec_id"), "load": F.lit(1 / block_rows)}
-    found = compare_in_tiles(
-        materialize_step(floored).withColumn("key", F.explode(reachable)).withColumns(placing),
-        items.withColumns(placing),
-        best_in_tile,
-        "query_id long, vec_id long, score long",
-    )
+            search.scan(Vectors.of(batch, width))
+        yield from search.best().to_batches()
+
+    found = map_batches(items, best_in_task, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = materialize_step(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+    shared.destroy()
+    return best
 
 
 def _measured(rows: DataFrame) -> DataFrame:
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite("vector"))
-    single = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("vector").alias("vector"))
+    usable = rows.select(F.col("vec_id").cast("long"), "vector").where(F.isnotnull("vec_id") & is_finite("vector"))
+    # An explicit count, because searching costs far more than the bytes by which Spark merges tasks.
+    by_id = usable.repartition(task_count(rows.sparkSession), "vec_id").groupBy("vec_id")
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    single = by_id.agg(F.max("vector").alias("vector"))
     return single.withColumns({"length": F.sqrt(squares), "width": F.size("vector")})
 
 
@@ -103,6 +117,14 @@ class Vectors:
     def take(self, rows: np.ndarray) -> Vectors:
         return Vectors(self.ids[rows], self.values[rows], self.lengths[rows])
 
+    def narrow(self) -> Vectors:
+        """In the smallest integers that hold the components, for sending."""
+        kind = np.min_scalar_type(min(self.values.min(initial=0), -1 - self.values.max(initial=0)))
+        return Vectors(self.ids, self.values.astype(kind), self.lengths)
+
+    def wide(self) -> Vectors:
+        return Vectors(self.ids, self.values.astype(np.int64), self.lengths)
+
     def directions(self) -> np.ndarray:
         return np.clip(self.values / np.maximum(self.lengths, 1)[:, None], -1, 1)
 
@@ -113,15 +135,18 @@ class Search:
     def __init__(self, queries: Vectors, floors: np.ndarray, k: int) -> None:
         self.floors = floors
         self._queries, self._k = queries, k
-        self._found = [np.empty((3, 0), np.int64)]
+        self._found = [np.empty((3, 0), np.int64)] * (1 + len(floors) // _ROWS_AT_ONCE)
 
     def scan(self, items: Vectors) -> None:
-        """Go through the items from long to short, in buckets small enough for the processor's cache."""
+        """Go through the items from long to short, in buckets of like length that fit the processor's cache."""
         if self._queries.lengths.max(initial=0) * items.lengths.max(initial=0) * (1 + _SLACK) >= 2**63:
             raise OverflowError("These vectors are too long for their products to fit 64 bits")
-        buckets = [items.take(rows) for rows in _in_runs(np.lexsort((items.ids, -items.lengths)))]
-        for asking in _in_runs(np.arange(len(self.floors))):
-            best = np.empty((3, 0), np.int64)
+        order = np.lexsort((items.ids, -items.lengths))
+        classes = np.log1p(items.lengths[order]) // math.log(LENGTH_RATIO)
+        alike = np.split(order, 1 + np.flatnonzero(np.diff(classes)))
+        buckets = [items.take(rows) for members in alike for rows in _in_runs(members)]
+        for run, asking in enumerate(_in_runs(np.arange(len(self.floors)))):
+            best = self._found[run]
             for bucket in buckets:
                 most = np.maximum(self._queries.lengths[asking] * bucket.lengths[0], _SLACK)
                 cosines = self.floors[asking] / most - _SLACK
@@ -129,7 +154,7 @@ class Search:
                 by_length = self._by_length(asking[cosines < COORDINATE_PRUNING_FROM], bucket)
                 by_coordinates = self._by_coordinates(asking[narrow], bucket, cosines[narrow]) if narrow.any() else []
                 best = self._keep_best(np.hstack([best, by_length, *by_coordinates]))
-            self._found.append(best)
+            self._found[run] = best
 
     def best(self) -> pa.Table:
         rows, ids, scores = np.hstack(self._found)

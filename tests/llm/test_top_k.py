@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
+from sector_uptake.llm import top_k
 from sector_uptake.llm.top_k import Search, Vectors, quantized, top_products
 from sector_uptake.sources.frames import local_table
 from tests.llm.corpus import rows_of, with_clashing_columns
@@ -26,7 +28,7 @@ def clustered(count, width, spread, seed):
 
 
 @pytest.mark.parametrize("spread", [0.01, 1.0])
-def test_tiles_of_any_size_give_the_brute_force_result(spark, spread):
+def test_waves_of_any_size_give_the_brute_force_result(spark, spread):
     items = clustered(1000, 8, spread, seed=1) + [(2000 + copy, [30] * 8) for copy in range(500)]
     queries = [*items[::20], (-1, [0] * 8)]
     found = top_products(table(spark, queries), table(spark, items), k=4, block_components=8 * 50)
@@ -66,3 +68,28 @@ def test_odd_rows(spark):
 def test_products_beyond_double_precision_are_exact(spark):
     items = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3])]
     assert rows_of(top_products(table(spark, items), table(spark, items), k=1)) == brute_force(items, items, 1)
+
+
+def test_items_are_shuffled_once_however_many_waves_there_are(spark, monkeypatch):
+    def noted(step, materialize=top_k.materialize_step):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return materialize(step)
+
+    plans, items = [], clustered(300, 8, 0.3, seed=3)
+    monkeypatch.setattr(top_k, "materialize_step", noted)
+    found = top_products(table(spark, items[:30]), table(spark, items), k=3, block_components=8 * 10)
+    assert rows_of(found) == brute_force(items[:30], items, 3)
+    _, storing, *waves = plans
+    assert storing.count("Exchange") == 1 and len(waves) >= 3
+    assert not any("Exchange" in plan.partition("MapInArrow")[2] for plan in waves)
+
+
+def test_of_different_vectors_under_one_id_the_greatest_counts(spark):
+    items = table(spark, [(1, [1, 9]), (1, [2, 0]), (2, [1, 1])])
+    assert rows_of(top_products(items, items, k=2)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
+def test_products_that_could_overflow_are_refused(spark):
+    items = table(spark, [(1, [2**32]), (2, [2**32])])
+    with pytest.raises(PythonException, match="too long for their products"):
+        top_products(items, items, k=1).collect()
