@@ -9,7 +9,8 @@
    So every pair that shares a band is verified, already connected, or provably below the threshold.
 5. Union-find in each tile and contraction across tiles turn the links into groups.
 
-Only the texts of documents that share a band are ever shuffled.
+The texts that are shuffled are those that share a band and, if their ids are too many to broadcast, the one in a
+thousand others that a Bloom filter of these ids lets through.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from sector_uptake.llm.shingles import ShingleSets, band_keys
 from sector_uptake.llm.texts import ids_and_texts, map_batches, slices
 from sector_uptake.llm.tiles import compare_in_tiles
 from sector_uptake.llm.vectors import as_lists
-from sector_uptake.operators.joins import broadcast_if_small
+from sector_uptake.operators.joins import broadcast_if_small, filter_by_keys
 from sector_uptake.session import materialize_step
 
 SLOTS_PER_BAND = 5
@@ -50,7 +51,7 @@ def group_near_duplicates(
     ``miss_rate``. ``component_id`` is the smallest id that links lead to, and that document is kept.
 
     A null or blank text has no shingles and links with nothing, nor does a row with a null id; both are kept.
-    Rows that share an id are always in one group. Other columns are ignored.
+    Rows that share an id are always in one group. Other columns are ignored, and an empty table gives an empty one.
     """
     if width < 1 or not 0.5 <= threshold < 1:
         raise ValueError("Shingles need at least one word, and a threshold from 0.5 to below 1")
@@ -71,10 +72,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """The rows with the smallest id of each group, with all their columns. Equal rows of that id come once."""
     groups = group_near_duplicates(docs, width, threshold).where("doc_id is not null")
     tallies = groups.groupBy("doc_id", "kept").count()
-    listed = broadcast_if_small(materialize_step(tallies.where("not kept or count > 1")))
-    repeated = docs.join(listed.where("kept").select("doc_id"), "doc_id", "left_semi")
-    single = docs.join(listed.select("doc_id"), "doc_id", "left_anti")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"])).select(docs["*"])
+    listed = materialize_step(tallies.where("not kept or count > 1"))
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
+    single = filter_by_keys(whole, listed, ["doc_id"], "left_anti").select("row.*")
+    if listed.where("kept").isEmpty():
+        return single
+    repeated = filter_by_keys(whole, listed.where("kept"), ["doc_id"]).select("row.*")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(texts: DataFrame, width: int, bands: int) -> DataFrame:
@@ -101,7 +105,7 @@ def _verified_links(
 ) -> DataFrame:
     """Pairs of ids that connect all similar documents among each leader and its followers."""
     involved = materialize_step(followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct())
-    needed = texts.join(broadcast_if_small(involved), "doc_id", "left_semi").distinct()
+    needed = filter_by_keys(texts, involved, ["doc_id"]).distinct()
     placing = {"lot": F.xxhash64("text"), "load": (F.octet_length("text") + _ROW_BYTES) / block_bytes}
     needed = materialize_step(needed.withColumns(placing))
     least = Fraction(threshold).limit_denominator(10_000)
