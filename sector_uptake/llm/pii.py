@@ -24,7 +24,7 @@ def personal_spans(text: Column | str) -> Column:
     """An array of ``kind``, ``start`` and ``end``, ordered as in ``KINDS`` and then by start.
 
     Places count code points from 0, and the end is exclusive. Spans of different kinds may overlap.
-    Texts of any length are read whole; a null or empty one has no spans.
+    Texts of any length are read whole; a null or empty one has no spans, and an empty table gives no rows.
     """
 
     def find(texts: pa.Array) -> pa.Array:

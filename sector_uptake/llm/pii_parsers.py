@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
 
 Span = tuple[str, int, int]
 Parsed = tuple[int, list[Span]]
 
 BASE_KINDS = "email", "ip", "card", "phone"
 KINDS = *BASE_KINDS, "other_card", "other_phone", "ipv6", "street", "iban", "account", "ssn", "login", "secret"
+# The last words of English street names, each followed by its usual abbreviation if that is unambiguous.
+STREET_ENDINGS = "avenue ave boulevard blvd drive highway hwy lane ln parkway pkwy road rd street st terrace".split()
 
 _MAILBOX = frozenset(ascii_letters + digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,7 +35,7 @@ _BEARER = re.compile(r" +([\w+/=~.-]{15,}[\w=])", re.ASCII)
 # What may stand between a cue word and its number.
 _LEAD = r"(?i: (?:number|no\.?))?[ .:#=]{1,4}"
 _LOCAL_PHONE = re.compile(_LEAD + r"(\(?[0-9][ ().0-9-]{5,18}[0-9])(?![0-9])")
-_IBAN = re.compile(_LEAD + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _ACCOUNT = re.compile(_LEAD + r"([0-9]{8,17})\b")
 _SSN = re.compile(_LEAD + r"((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})\b")
 
@@ -102,20 +104,22 @@ def _ipv6(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def _street(text: str, start: int, end: int, floor: int) -> Parsed:
+    """Turning down an abbreviation reads nothing, since the word that it begins may be an anchor too."""
     named = text[start + 1].isupper() and not text[end : end + 1].isalpha()
     house = named and _HOUSE.search(text, max(floor, start - _LONGEST_HOUSE), start)
-    return end, [("street", house.start(), end)] if house else []
+    return (end, [("street", house.start(), end)]) if house else (floor, [])
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Parsed:
-    """The longest run of groups with right check digits, as a word in capitals may follow the number."""
-    found = _after_cue(_IBAN, text, start, end)
-    written = found[1] if found else ""
+    """Anchored where the country meets the check digits. The longest run of groups that these confirm is taken."""
+    first = start - 1
+    found = first >= floor and _IBAN.match(text, first)
+    written = found[0] if found else ""
     while len(code := written.replace(" ", "")) >= 15:
         if int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1:
-            return found.start(1) + len(written), [("iban", found.start(1), found.start(1) + len(written))]
+            return first + len(written), [("iban", first, first + len(written))]
         written = written.rpartition(" ")[0]
-    return end, []
+    return floor, []
 
 
 def _account(text: str, start: int, end: int, floor: int) -> Parsed:
@@ -169,8 +173,8 @@ ANCHORS = (
     (_phone, [f"+{digit}" for digit in digits]),
     (_local_phone, ["fax", "mobile", "phone", "tel", "telephone"]),
     (_ipv6, [f"{digit}:" for digit in digits]),
-    (_street, [" avenue", " boulevard", " lane", " road", " street"]),
-    (_iban, ["iban"]),
+    (_street, [f" {ending}" for ending in STREET_ENDINGS]),
+    (_iban, [letter + digit for letter in ascii_lowercase for digit in digits]),
     (_account, ["account", "acct"]),
     (_ssn, ["social security", "ssn"]),
     (_login, ["://"]),

@@ -50,6 +50,8 @@ def test_expanding_anchors_finds_what_a_search_finds_and_masking_leaves_nothing(
         ("from 2001:db8::8a2e:370:7334 today", "from [IPV6] today"),
         ("at 221B Old Mill Road, near", "at [STREET], near"),
         ("IBAN: BE71 0961 2345 6769 BIC", "IBAN: [IBAN] BIC"),
+        ("pay to DE89370400440532013000 now", "pay to [IBAN] now"),
+        ("12 Main St, 5 Oak Drive and 7 High Street", "[STREET], [STREET] and [STREET]"),
         ("Account no. 00012345678", "Account no. [ACCOUNT]"),
         ("SSN 123-45-6789", "SSN [SSN]"),
         ("ftp://jo:hunter2@host/x", "ftp://[LOGIN]@host/x"),
@@ -68,7 +70,7 @@ def test_each_parser_finds_its_boundaries(text, masked):
         "Licensed under Version 2.0. See https://example.org:8080/a@b for 1.2.3 and 1.2.3.456",
         "@property and user@localhost at 12:30:45, std::vector, a[1::2]",
         "4111111111111112, IBAN BE71 0961 2345 6768, hotel 12345678, SSN 000-12-3456",
-        "the password: incorrect, token = next_token, 3 men on the street, 10 Red Roadsters",
+        "the password: incorrect, token = next_token, 3 men on the street, 10 Red Roadsters, 2 Big Stones",
         "9" * 10_000 + ".1.1.1",
     ],
     ids=range(5),
