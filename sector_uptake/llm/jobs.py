@@ -7,13 +7,14 @@ Results carry checksums in place of bulky outputs.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.llm.conversations import repair_conversations
 from sector_uptake.llm.embedding_duplicates import group_embeddings
+from sector_uptake.llm.identities import IDENTITY_TERMS
 from sector_uptake.llm.language import LanguageProfiles
 from sector_uptake.llm.mixing import plan_mix
 from sector_uptake.llm.near_duplicates import group_near_duplicates
@@ -50,11 +51,10 @@ def is_held_out(folds: int = 3, fold: int = 1) -> Column:
 def token_totals(
     spark: SparkSession, input_dir: str, output_dir: OutputDir = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Add a delivery of documents to the token totals in ``output_dir``. The same input folder counts only once."""
+    """Add the documents of new files to the token totals in ``output_dir``. Each file counts exactly once."""
     tokenizer = SharedTokenizer(spark, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     rollup = TokenRollup(spark, Outputs(spark, output_dir).folder)
-    delivery = hashlib.sha256(f"{files.full_uri(spark, str(input_dir))} {tokenizer.version}".encode()).hexdigest()
-    rollup.commit(delivery, inserted=count_tokens(read_table(spark, input_dir, "documents"), tokenizer))
+    rollup.add_new_files(files.join(input_dir, "documents.parquet"), tokenizer)
     return rollup.totals()
 
 
@@ -87,10 +87,12 @@ def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return group_embeddings(read_table(spark, input_dir, "embeddings"), threshold=0.9)
 
 
-def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, input_dir: str, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
+) -> DataFrame:
     """Score every document with a model that has seen no label of a held-out one."""
-    docs = read_table(spark, input_dir, "documents")
-    model = ToxicityModel.learn(docs, read_table(spark, input_dir, "labels").where(~is_held_out()))
+    docs, labels = read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels")
+    model = ToxicityModel.learn(docs, labels.where(~is_held_out()), identity_terms=identity_terms)
     scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

@@ -6,6 +6,7 @@ nor rewrites earlier documents: it costs as much as the batch.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -17,13 +18,16 @@ from sector_uptake.llm.texts import text_function
 from sector_uptake.llm.tokenizing import ENCODING_SLICE_BYTES, SharedTokenizer
 from sector_uptake.sources import files
 from sector_uptake.sources.frames import local_table, stack
-from sector_uptake.sources.stored import Stored
+from sector_uptake.sources.stored import BATCHES_PER_SNAPSHOT, Stored
 
 KEYS = "source", "lang", "tokenizer"
 
 
 def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row. A null text has 0 tokens."""
+    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row, repeated ones included.
+
+    A null or empty text has 0 tokens, and one of any length is counted whole. An empty table gives an empty one.
+    """
 
     def count(texts: pa.Array) -> pa.Array:
         _, bounds = tokenizer.encode(texts)
@@ -38,8 +42,12 @@ def _summed(deltas: DataFrame) -> DataFrame:
 
 
 _DELTAS = Stored(
-    "token_totals", "source string, lang string, tokenizer string, n_documents long, n_tokens long", _summed
+    "token_totals",
+    "source string, lang string, tokenizer string, n_documents long, n_tokens long",
+    _summed,
+    BATCHES_PER_SNAPSHOT,
 )
+_CLAIMS = Stored("token_totals_files", "path string, tokenizer string")
 
 
 class TokenRollup:
@@ -70,6 +78,25 @@ class TokenRollup:
         summed = _summed(stack([local_table(self._spark, [], _DELTAS.schema), *deltas]))
         return _DELTAS.open(self._spark, self._folder).apply(files.safe_name(batch), summed)
 
+    def add_new_files(self, table: str, tokenizer: SharedTokenizer) -> None:
+        """Insert the documents of those Parquet files of a ``table`` that this tokenizer hasn't counted yet.
+
+        A file is known by its path. New ones are first claimed for a batch, which is then committed under that name, so
+        after a stop between the two each still counts exactly once, even if more have arrived.
+        """
+        spark, version = self._spark, F.lit(tokenizer.version).alias("tokenizer")
+        claims, home = _CLAIMS.open(spark, self._folder), files.qualified(spark, table)
+        present = files.listing(spark, table).select("path", version)
+        new = present.join(claims.read(), ["path", "tokenizer"], "left_anti")
+        prefix = hashlib.sha256(f"{home} {tokenizer.version}".encode()).hexdigest()
+        if not new.isEmpty():
+            claims.apply(f"{prefix}-{len(claims.batches)}", new)
+        reader = spark.read.option("basePath", home) if files.is_folder(spark, table) else spark.read
+        for batch in sorted(set(claims.batches) - set(_DELTAS.open(spark, self._folder).batches)):
+            if batch.startswith(prefix):
+                paths = claims.read_batches(batch).toArrow()["path"].to_pylist()
+                self.commit(batch, inserted=count_tokens(reader.parquet(*map(files.literal_glob, paths)), tokenizer))
+
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` per key, without keys that have come back to zero.
 

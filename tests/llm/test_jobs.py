@@ -7,16 +7,20 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sector_uptake.llm import jobs, jobs_sql
 from sector_uptake.llm.__main__ import main
 from sector_uptake.llm.conversations import repair_summary
+from sector_uptake.llm.token_counts import TokenRollup
 from tests.llm.corpus import library_ids, rows_of, words_of
 from tests.llm.test_conversations import brute_force as repairs_by_brute_force
+from tests.llm.test_embedding_duplicates import brute_force as groups_by_brute_force
 from tests.llm.test_near_duplicates import brute_force as near_duplicates_by_brute_force
 from tests.llm.test_pii import spans_by_search
+from tests.support import Stopped, stop_at
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +49,26 @@ def test_a_delivery_counts_once_also_from_the_command_line(spark, folder, docs,
     assert {(row.source, row.lang): row.n_tokens for row in totals} == expected
 
 
+def test_a_file_added_to_a_counted_folder_counts_exactly_once_also_after_a_stop(spark, docs, tmp_path):
+    def count_with(name, rows):
+        (tmp_path / "documents.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet" / name)
+        return sum(row.n_documents for row in jobs.token_totals(spark, str(tmp_path), tmp_path / "out").collect())
+
+    assert count_with("first.parquet", docs[:10]) == 10
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, TokenRollup, "commit", lambda *_, **__: True)
+        count_with("second.parquet", docs[10:30])
+    assert count_with("third.parquet", docs[30:70]) == 70
+
+
+def test_embedding_groups_equal_those_of_all_pairs(spark, folder):
+    given = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
+    ids, expected = given["vec_id"].to_pylist(), groups_by_brute_force(np.array(given["embedding"].to_pylist()))
+    named = [(ids[row], links, ids[group], kept) for row, links, group, kept in expected]
+    assert rows_of(jobs.embedding_groups(spark, folder)) == named and any(links for _, links, *_ in named)
+
+
 def test_personal_data_report(spark, folder, docs):
     expected = []
     for doc in docs:
