@@ -36,6 +36,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies:
 
     A null source is a source like any other. A document without words is never taken. Rows that share id and source,
     null ids included, are one document with their summed size. Ties in size go by id. Other columns are ignored.
+    Texts of any length are counted whole, and an empty table gives an empty plan.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget < 0 or max_copies < 1:

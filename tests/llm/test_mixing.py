@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -59,3 +60,14 @@ def test_odd_rows(spark):
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
     assert rows_of(apply_mix(nothing, plan_mix(nothing, (1,)))) == []
+
+
+def test_every_documents_copies_equal_those_of_a_plain_systematic_sampler(spark):
+    sizes = {"hot": [n % 31 for n in range(700)], None: [3] * 50, "long": [5000, 1, 1, 40]}
+    plan = plan_mix(sized(spark, sizes), (5, 2, 1), budget=1.2, seed=7)
+    offsets = dict(rows_of(plan.selectExpr("source", "pmod(xxhash64(7, source), 1 << 24)").distinct()))
+    reached = {source: Fraction(offset, 2**24) for source, offset in offsets.items()}
+    for size, _, source, source_size, target, copies in rows_of(plan, "size", *plan.drop("size").columns):
+        before = reached[source]
+        reached[source] += Fraction(round(target / source_size * 2**24), 2**24) * (size > 0)
+        assert copies == math.floor(reached[source]) - math.floor(before)
