@@ -15,13 +15,14 @@ from sector_uptake.llm.language import LanguageProfiles, keep_identified
 from sector_uptake.llm.mixing import apply_mix, plan_mix
 from sector_uptake.llm.near_duplicates import drop_near_duplicates
 from sector_uptake.llm.pii import redact
+from sector_uptake.session import scratch_scope
 from sector_uptake.sources.outputs import OutputDir, Outputs
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` labels.
 
-    A row with a null ``lang`` teaches nothing but is judged like any other.
+    A row with a null ``lang`` teaches nothing but is judged like any other. Drops are logged per language.
     """
     return keep_identified(docs, LanguageProfiles.learn(docs))
 
@@ -68,9 +69,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: OutputDir = None) -> DataFrame:
     """Apply the stages to ``documents``, write each as ``<stage>.parquet`` and return the last.
 
-    Without ``output_dir`` they go to a new folder in ``spark.checkpoint.dir``.
+    Without ``output_dir`` they go to a new folder in ``spark.checkpoint.dir``. A stage's scratch tables are freed
+    once it is written.
     """
     docs, outputs = read_table(spark, sf_dir, "documents"), Outputs(spark, output_dir)
     for name, stage in STAGES:
-        docs = outputs.write_table(name, stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = outputs.write_table(name, stage(spark, docs, sf_dir))
     return docs
