@@ -58,6 +58,7 @@ def stream_sector_counts(
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.stored(SECTOR_COUNTS)
+    running.require_checkpoint(outputs, f"{SECTOR_COUNTS.name}_state", table.batches)
 
     def by_month(batch: str, first_use: DataFrame) -> DataFrame:
         month = month_label(utc_month("first_use_date")).alias("month")
@@ -87,6 +88,7 @@ def stream_adoption_match(
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     table = outputs.stored(ADOPTIONS)
+    running.require_checkpoint(outputs, f"{ADOPTIONS.name}_state", table.batches)
     set_aside = Landing(outputs, "crowded_names", f"{_NAME}, first_use_date timestamp, uses bigint")
 
     def by_date(batch: str, first_use: DataFrame) -> DataFrame:

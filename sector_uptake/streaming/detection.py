@@ -165,6 +165,7 @@ def stream_usage_spells(
     matches = match_rules({COMMIT: data.read_stream(schemas.COMMITS, files_per_batch)}, data.rules)
     definition = usage_spells_table(pause_hours)
     table = outputs.stored(definition)
+    running.require_checkpoint(outputs, f"{definition.name}_state", table.batches)
     landing = Landing(outputs, definition.name, spells.TALLY_SCHEMA)
 
     def land(batch: str, changes: DataFrame) -> bool:

@@ -72,6 +72,7 @@ def stream_delivery_publishing(
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     arrivals = Arrivals(data, deliveries.SOURCES)
     counts, quarantine = map(outputs.stored, (REPO_COUNTS, UNREADABLE_DATES))
+    running.require_checkpoint(outputs, f"{REPO_COUNTS.name}_state", counts.batches)
     landing = Landing(outputs, REPO_COUNTS.name, _NEWS)
     listed = data.agent_names if data.find(schemas.AGENTS) else None
 

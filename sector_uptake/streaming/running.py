@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sector_uptake.session import scratch_scope, session_settings, ship_with_tasks
+from sector_uptake.sources import files
 from sector_uptake.sources.absent import as_schema_errors
 from sector_uptake.sources.outputs import Outputs
 
@@ -47,9 +48,19 @@ def in_batches(
     return checkpointed(rows, outputs, name).outputMode(mode).foreachBatch(handle)
 
 
+def require_checkpoint(outputs: Outputs, name: str, batches: Sequence[str]) -> None:
+    """Refuse to add to ``batches`` without their checkpoint: numbering would start again, and new rows be skipped."""
+    if batches and not files.exists(outputs.spark, _checkpoint(outputs, name)):
+        raise FileNotFoundError(f"{_checkpoint(outputs, name)} is missing; start again in a new output folder")
+
+
+def _checkpoint(outputs: Outputs, name: str) -> str:
+    return outputs.path(f"_checkpoints/{name}")
+
+
 def checkpointed(rows: DataFrame, outputs: Outputs, name: str) -> DataStreamWriter:
     """A writer whose progress is kept in the output folder, so that the next run resumes from it."""
-    return rows.writeStream.option("checkpointLocation", outputs.path(f"_checkpoints/{name}"))
+    return rows.writeStream.option("checkpointLocation", _checkpoint(outputs, name))
 
 
 def run(spark: SparkSession, writers: Sequence[DataStreamWriter], poll_seconds: int | None) -> None:

@@ -128,7 +128,7 @@ def test_files_that_give_one_column_different_types_are_read_apart(spark, input_
 
 @pytest.mark.parametrize("column", ["nwo", "stars", "created_at", "is_public", "readme", "repo_topics"])
 def test_one_file_without_a_column_of_any_type_fails_by_name(spark, input_dir, column):
-    crawled = [{"nwo": "o/a", "is_public": visible, "collected_at": at("2025-01-01")} for visible in (True, False, None)]
+    crawled = [{"nwo": "o/a", "is_public": flag, "collected_at": at("2025-01-01")} for flag in (True, False, None)]
     folder = write_tables(input_dir, files=3, repos=crawled) / "repos.parquet"
     assert len(rows(Inputs(spark, input_dir).repos)) == 3
     pq.write_table(pq.read_table(folder).drop_columns(column), folder / "faulty.parquet")

@@ -265,6 +265,22 @@ def test_a_stop_between_landing_and_its_commit_lands_nothing_twice(spark, input_
     assert set(files.list_names(spark, shared_folder(spark))) <= set(scratch)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (adoption.stream_sector_counts, adoption.SECTOR_COUNTS),
+        (adoption.stream_adoption_match, adoption.ADOPTIONS),
+        (publishing.stream_delivery_publishing, publishing.REPO_COUNTS),
+        (detection.stream_usage_spells, detection.usage_spells_table()),
+    ],
+)
+def test_a_table_without_its_state_is_not_added_to(spark, awkward_dir, output_dir, job, table):
+    orphan = table.open(spark, output_dir)
+    orphan.apply("0000000000", orphan.read())
+    with pytest.raises(FileNotFoundError, match="start again in a new output folder"):
+        job(spark, awkward_dir, output_dir)
+
+
 def test_a_file_that_lacks_columns_stops_a_running_stream_and_counts_once_mended(spark, input_dir, output_dir):
     write_tables(input_dir, repo_commits=[commit("c1", "o/a", "2025-03-01")], pull_requests=[], **SETTINGS)
     folder = input_dir / "repo_commits.parquet"
