@@ -92,7 +92,8 @@ def in_many_signs(count):
 def test_a_language_of_thousands_of_signs_keeps_its_texts_and_drops_are_logged(spark, caplog):
     caplog.set_level(logging.INFO, "sector_uptake")
     signs = [(1000 + place, text, "zz" if place % 3 else None) for place, text in enumerate(in_many_signs(3000))]
-    docs = with_clashing_columns(documents(spark, [*TRAINING, *signs, (-1, "καλημέρα κόσμε", None), (-2, "404", "zz")]))
+    strangers = [(-1, "καλημέρα κόσμε", None), (-2, "404", "zz")]
+    docs = with_clashing_columns(documents(spark, TRAINING + signs + strangers))
     kept = keep_identified(docs, LanguageProfiles.learn(docs))
     assert kept.columns == docs.columns and kept.where("doc_id < 0").isEmpty()
     assert kept.where("doc_id >= 1000").count() >= 0.99 * len(signs)
