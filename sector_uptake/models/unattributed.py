@@ -44,8 +44,8 @@ def event_chances(
 ) -> DataFrame:
     """One row per ``kind`` and ``event_id``, with its ``month``, whether it is ``attributed``, and else ``p_agent``.
 
-    ``p_low`` and ``p_high`` allow for the sampling error of c. Style is taken from the ``changes``, or without that
-    table from the events' words. No event is scored by a model that saw it.
+    ``p_low`` and ``p_high`` allow for the sampling error at both ends of the ranking. Style is taken from the
+    ``changes``, or without that table from the events' words. No event is scored by a model that saw it.
     """
     fetches = unify({kind: with_matched_agents(rows, kind, rules) for kind, rows in events.items()}, "agents")
     facts = month_label(utc_month(F.min("ts"))).alias("month"), F.expr("bool_or(size(agents) > 0) as attributed")
@@ -61,14 +61,15 @@ def event_chances(
     model = materialize_step(_calibrated(bands).join(_ranking_summary(bands, ["kind"]), "kind"))
 
     def chance(deviations: float, unmeasured: Column) -> Column:
-        measured = _helped(_signature_rate(deviations), F.col("bottom_rate"))
+        share = F.greatest("signed_share", _rate_at("bottom", -deviations))
+        measured = _helped(share, _rate_at("top", deviations), _rate_at("bottom", deviations))
         return F.when(F.col("attributed"), None).when(F.col("reliable"), measured).otherwise(unmeasured)
 
     return (
         scored.withColumn("band", _band("chance"))
         .join(broadcast_if_small(model), ["kind", "band"])
         .withColumn("reliable", (F.col("auc") >= RELIABLE_AUC).eqNullSafe(True))
-        .withColumn("p_agent", chance(0, _helped(F.lit(assumed_rate), F.lit(0))))
+        .withColumn("p_agent", chance(0, _helped(F.col("signed_share"), F.lit(assumed_rate), F.lit(0))))
         .withColumns({"p_low": chance(_DEVIATIONS, F.lit(0)), "p_high": chance(-_DEVIATIONS, F.lit(1))})
         .select("kind", "event_id", "month", "attributed", "p_agent", "p_low", "p_high", "reliable")
     )
@@ -104,16 +105,15 @@ def _calibrated(bands: DataFrame) -> DataFrame:
     return smoothing.transform(counted).select("kind", "band", "signed_share")
 
 
-def _helped(signed_by_agents: Column, signed_by_people: Column) -> Column:
+def _helped(share: Column, signed_by_agents: Column, signed_by_people: Column) -> Column:
     """Where an event's odds of being signed lie between those of people's work and those of agents' work."""
-    share = F.col("signed_share")
     of_agents = F.try_divide(share - signed_by_people, signed_by_agents - signed_by_people)
     return F.greatest(F.least(F.try_divide(of_agents * (1 - signed_by_agents), 1 - share), F.lit(1.0)), F.lit(0.0))
 
 
-def _signature_rate(deviations: float) -> Column:
-    """c, moved along its Wilson interval."""
-    rate, size = F.col("top_rate"), F.col("top_size")
+def _rate_at(end: str, deviations: float) -> Column:
+    """The signed share at the ``top`` of the ranking, which is c, or at its ``bottom``, along its Wilson interval."""
+    rate, size = F.col(f"{end}_rate"), F.col(f"{end}_size")
     spread = deviations * F.sqrt(size * rate * (1 - rate) + deviations**2 / 4)
     return (size * rate + deviations**2 / 2 + spread) / (size + deviations**2)
 
@@ -159,5 +159,6 @@ def _ranking_summary(bands: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.expr("sum(if(is_top, yes, 0)) / sum(if(is_top, yes + no, 0)) as top_rate"),
         F.expr("sum(if(is_top, yes + no, 0)) as top_size"),
         F.expr("sum(if(is_bottom, yes, 0)) / sum(if(is_bottom, yes + no, 0)) as bottom_rate"),
+        F.expr("sum(if(is_bottom, yes + no, 0)) as bottom_size"),
         F.expr("try_divide(sum(no * (yes_above + yes / 2)), double(sum(yes)) * sum(no)) as auc"),
     )
