@@ -18,13 +18,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sector_uptake.llm.phrase_counts import count_phrases, filter_cells, phrase_keys
 from sector_uptake.llm.texts import map_batches, slices, whole_text
 from sector_uptake.operators.groups import top_per_group
-from sector_uptake.operators.joins import skew_safe_join
+from sector_uptake.operators.joins import broadcast_if_small, skew_safe_join
 from sector_uptake.session import materialize_step
 from sector_uptake.sources.frames import stack
 
@@ -37,6 +37,8 @@ LOWERING = 0.8
 MAX_FILTER_CELLS = 1 << 22
 PHRASES_PER_CELL = 4
 _BYTES_AT_ONCE = 6 << 20
+# Scores reach a million, which makes at most 320 bands.
+_BANDS_PER_DOUBLING = 16
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, sample: float = 0.2) -> DataFrame:
@@ -128,7 +130,8 @@ def collocations(phrases: DataFrame, top: int = 2000, absorbed_pct: int = 50) ->
         sides = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
         cuts = materialize_step(skew_safe_join(sides, counts, ["part", "lang"]).drop("part"))
     exact = "(1000000 * cast(a as decimal(19)) * a) div (cast(l as decimal(19)) * r)"
-    scored = cuts.select("lang", "phrase", F.struct(F.expr(exact).alias("score"), "cut", "a", "l", "r").alias("weakest"))
+    judged = F.struct(F.expr(exact).alias("score"), "cut", "a", "l", "r")
+    scored = cuts.select("lang", "phrase", judged.alias("weakest"))
 
     # No phrase is commoner than those within it, so it is enough to look one word further.
     within = F.expr("explode(array(substring_index(phrase, ' ', words - 1), substring_index(phrase, ' ', 1 - words)))")
@@ -140,6 +143,15 @@ def collocations(phrases: DataFrame, top: int = 2000, absorbed_pct: int = 50) ->
         .where(100 * F.col("longer") < absorbed_pct * F.col("weakest.a"))
         .select("lang", "phrase", "weakest.*")
     )
-    ranked = top_per_group(kept, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
+    ranked = top_per_group(_contenders(kept, top), ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top)
     totals = phrases.where("words = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def _contenders(phrases: DataFrame, top: int) -> DataFrame:
+    """The phrases that a histogram of scores leaves a chance, so that a language's ranking sorts little beyond them."""
+    banded = materialize_step(phrases.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1))))
+    higher = Window.partitionBy("lang").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    histogram = banded.groupBy("lang", "band").count().withColumn("above", F.zeroifnull(F.sum("count").over(higher)))
+    open_bands = materialize_step(histogram.where(F.col("above") < top))
+    return banded.join(broadcast_if_small(open_bands), ["lang", "band"], "left_semi")
