@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sector_uptake.llm.arrays import bounds_of, owners_of
@@ -36,6 +36,7 @@ from sector_uptake.session import materialize_step
 
 logger = logging.getLogger(__name__)
 
+_PILES = 256
 _CELLS = "array<struct<passage: int, column: int, value: float>>"
 
 
@@ -65,7 +66,7 @@ class ToxicityModel:
         picked by a hash of their ids. Its features are those that are at least ``enrichment`` times as common in
         toxic texts, with a G-test that reaches ``significance``, by default the 1% level. Many tasks reduce the
         texts to their passages' features, and one then minimises the loss, in the same way at every size. It gets
-        whole examples, in the order of a hash, up to ``max_cells`` passages and features in all.
+        whole examples, picked by a hash, up to ``max_cells`` passages and features in all.
 
         Other labels, null ones and those without a document are ignored, as are other columns. Equal texts count
         once, as toxic if any label says so. Without any telling feature, all texts score the smoothed share of
@@ -155,12 +156,15 @@ def _encoded(examples: DataFrame, slots: np.ndarray, swap: IdentitySwap) -> Data
 
 
 def _within(encoded: DataFrame, max_cells: int) -> DataFrame:
-    """The examples that the fit has room for. Only their sizes meet to decide that."""
-    size = F.expr("passages + size(cells) + size(twin_cells)")
-    sizes = encoded.select("lot", size.alias("size")).where(F.col("size") <= max_cells)
-    so_far = F.sum("size").over(Window.orderBy("lot"))
-    fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_cells)
-    return encoded.join(fitting, "lot", "left_semi")
+    """The examples that the fit has room for. They are dealt into piles, and only the piles' sizes come back."""
+    size, pile = F.expr("passages + size(cells) + size(twin_cells)"), F.pmod("lot", F.lit(_PILES))
+    fitting, room, left_out = encoded.where(size <= max_cells), max_cells, []
+    for number, cells in sorted(fitting.groupBy(pile).agg(F.sum(size)).collect()):
+        if cells <= room:
+            room -= cells
+        else:
+            left_out.append(number)
+    return fitting.where(~pile.isin(left_out))
 
 
 def _fit(encoded: DataFrame, width: int, pairing: float) -> np.ndarray:
