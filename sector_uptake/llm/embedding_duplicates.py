@@ -61,7 +61,7 @@ def group_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: CellI
 
     A row links with nothing if its id is null, or its vector is null, empty or zero or has a null or non-finite
     component. A short vector ends in zeros. Repeated rows link with each other, rows that share an id are always
-    in one group, and other columns are ignored.
+    in one group, and other columns are ignored. An empty table gives an empty one.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")

@@ -62,11 +62,14 @@ def test_a_file_added_to_a_counted_folder_counts_exactly_once_also_after_a_stop(
     assert count_with("third.parquet", docs[30:70]) == 70
 
 
-def test_embedding_groups_equal_those_of_all_pairs(spark, folder):
-    given = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
-    ids, expected = given["vec_id"].to_pylist(), groups_by_brute_force(np.array(given["embedding"].to_pylist()))
-    named = [(ids[row], links, ids[group], kept) for row, links, group, kept in expected]
-    assert rows_of(jobs.embedding_groups(spark, folder)) == named and any(links for _, links, *_ in named)
+def test_embedding_groups_equal_those_of_all_pairs(spark, folder, tmp_path):
+    given = np.array(pq.read_table(f"{folder}/embeddings.parquet")["embedding"].to_pylist())
+    # The given vectors are all far apart, so blends of them are added, on both sides of the threshold.
+    vectors = np.vstack([given, given[:80] + 0.48 * given[80:160]])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    expected = groups_by_brute_force(vectors)
+    assert rows_of(jobs.embedding_groups(spark, str(tmp_path))) == expected and any(row[1] for row in expected)
 
 
 def test_personal_data_report(spark, folder, docs):
