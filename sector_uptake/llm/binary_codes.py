@@ -33,8 +33,9 @@ class Rotation:
     matrix: np.ndarray
 
     @classmethod
-    def random(cls, width: int, seed: int) -> Rotation:
-        basis, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((64 * math.ceil(width / 64), width)))
+    def random(cls, width: int, seed: int, least_bits: int = 64) -> Rotation:
+        bits = 64 * math.ceil(max(width, least_bits) / 64)
+        basis, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, width)))
         return cls(basis.T.astype(np.float32))
 
     @property

@@ -1,9 +1,12 @@
 """Groups of embeddings that point in nearly the same direction.
 
-Equal vectors are merged first. Every distinct vector then resides in its nearest cell, and only its binary
-code and correction factor visit the cells within reach, however many: of two linked vectors, one always visits
-the other's cell. There the code gives unbiased estimates of its cosines with the residents. The vector itself
-follows only where a confidence bound reaches the threshold, and just those pairs are recomputed exactly.
+Equal vectors are merged first, and each distinct one gets a binary code and a correction factor. These give unbiased
+estimates of cosines, and just the pairs whose confidence bound reaches the threshold are recomputed exactly. There are
+two ways of bringing the vectors together:
+
+- ``BandIndex``, the default, sends a code to one bucket per band of its signs; see ``band_links``.
+- With ``CellIndex`` every vector resides in its nearest cell, and its code visits the cells within reach, however
+  many: of two linked vectors, one always visits the other's cell. The vector follows only where a bound asks for it.
 
 A tile reports link counts and one link per vector, so a dense group never becomes a list of pairs.
 """
@@ -20,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sector_uptake.llm.band_links import LINKS, BandIndex, links_by_bands
 from sector_uptake.llm.binary_codes import Rotation, fit_cells, nearest_cells, rescaled, unit_rows, within_reach
 from sector_uptake.llm.grouping import union_find, with_groups
 from sector_uptake.llm.texts import map_batches
@@ -33,13 +37,13 @@ _VISITORS_AT_ONCE = 512
 _VISITS_AT_ONCE = 1 << 20
 _MOST_SMALL_BLOCKS = 8
 _SUSPECTS = "name long, key int, is_visitor boolean"
-_LINKS = "fingerprint struct<high: long, low: long>, vec_id long, root long, met long"
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """How the search is laid out. None of this can make a pair below the threshold a link.
+    """A search by cells, which loses no pair on the way. None of this can make a pair below the threshold a link.
 
+    Unless the vectors form clusters, a code visits a large share of all cells, and the cost is nearly quadratic.
     ``cell_rows`` is the intended size of a cell; larger ones are cut into blocks. The centres are fitted on at
     most ``sample_components`` numbers, 65,536 vectors of 64, and there is at most one for every two of those
     vectors. A vector visits its ``probes`` nearest cells on top of those within reach; no link depends on that.
@@ -53,11 +57,13 @@ class CellIndex:
     seed: int = 0
 
 
-def group_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: CellIndex = CellIndex()) -> DataFrame:
+def group_embeddings(
+    embeddings: DataFrame, threshold: float = 0.9, index: BandIndex | CellIndex = BandIndex()
+) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
-    A link is a cosine of at least ``threshold`` in double precision. It is missed only if its confidence bound
-    fails. ``component_id`` is the smallest id that links lead to, and that row is kept.
+    A link is a cosine of at least ``threshold`` in double precision. It is missed only with the small chance that
+    the ``index`` states. ``component_id`` is the smallest id that links lead to, and that row is kept.
 
     A row links with nothing if its id is null, or its vector is null, empty or zero or has a null or non-finite
     component. A short vector ends in zeros. Repeated rows link with each other, rows that share an id are always
@@ -77,13 +83,18 @@ def group_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: CellI
     return with_groups(rows.select("vec_id", F.zeroifnull("n_links").alias("n_links")), "vec_id", edges)
 
 
-def _links(rows: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+def _links(rows: DataFrame, threshold: float, index: BandIndex | CellIndex) -> DataFrame:
     """Per distinct vector, the rows that it ``met`` and one to link to: once for its copies, and once per tile."""
-    spark = rows.sparkSession
     count, width = rows.agg(F.approx_count_distinct("fingerprint.high"), F.max(F.size("embedding"))).first()
     if not width:
-        return local_table(spark, [], _LINKS)
-    centres = _fit_centres(rows, count, width, index)
+        return local_table(rows.sparkSession, [], LINKS)
+    if isinstance(index, BandIndex):
+        return links_by_bands(_merge_copies(rows), count, width, threshold, index)
+    return _links_by_cells(rows, count, width, threshold, index)
+
+
+def _links_by_cells(rows: DataFrame, count: int, width: int, threshold: float, index: CellIndex) -> DataFrame:
+    spark, centres = rows.sparkSession, _fit_centres(rows, count, width, index)
     probes = min(len(centres), index.probes or 1)
     shared = spark.sparkContext.broadcast((Rotation.random(width, index.seed).matrix, centres))
 
@@ -123,7 +134,7 @@ def _links(rows: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     residents = suspects.where("not away").withColumn("key", F.col("home")).drop("code", "factor", "keys", "away")
     # Small blocks copy vectors, which pays only while there are too few cells to keep every task busy.
     spread = min(_MOST_SMALL_BLOCKS, math.ceil(task_count(spark) / len(centres)))
-    others = compare_in_tiles(in_blocks(visitors, 1), in_blocks(residents, 1), verify, _LINKS, spread)
+    others = compare_in_tiles(in_blocks(visitors, 1), in_blocks(residents, 1), verify, LINKS, spread)
     return materialize_step(others).union(coded.select("fingerprint", "vec_id", "vec_id", "copies"))
 
 

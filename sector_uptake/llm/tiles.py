@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -48,3 +49,28 @@ def compare_in_tiles(
     ship_with_tasks()
     nothing = to_arrow_schema(as_struct(schema)).empty_table()
     return tiled(left, "left", "right").cogroup(tiled(right, "right", "left")).applyInArrow(in_tile, schema)
+
+
+def compare_among(
+    rows: DataFrame, compare: Callable[[int, pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """``compare_in_tiles`` for rows among themselves, at half the copies: every two blocks of a key share one tile.
+
+    ``compare`` gets the key, the tile, and the row numbers of its first block and of its second, which come later.
+    Where a block meets itself, both are the whole tile. The rows of a key that fills one block are shuffled once.
+    """
+    large = materialize_step(rows.groupBy("key").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = rows.join(broadcast_if_small(large), "key", "left").withColumn("block", F.pmod("lot", blocks))
+    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    sides = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
+    tiled = copied.withColumns(sides).drop("load", "lot", "blocks", "other")
+
+    def in_tile(tile: pa.Table) -> pa.Table:
+        key, left, right = (tile[name][0].as_py() for name in _TILE)
+        ordered = tile if left == right else tile.sort_by("block")
+        block = ordered["block"].to_numpy()
+        return compare(key, ordered, np.flatnonzero(block == left), np.flatnonzero(block == right))
+
+    ship_with_tasks()
+    return tiled.repartition(task_count(rows.sparkSession), *_TILE).groupBy(*_TILE).applyInArrow(in_tile, schema)

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
+from sector_uptake.llm import band_links
+from sector_uptake.llm.band_links import BandIndex
 from sector_uptake.llm.binary_codes import Rotation, nearest_cells, unit_rows, within_reach
 from sector_uptake.llm.embedding_duplicates import CellIndex, group_embeddings
+from sector_uptake.llm.sign_bands import SIGN_WORDS, SIGNS, SignBands
 from sector_uptake.sources.frames import local_table
 from tests.llm.corpus import rows_of, smallest_reachable, with_clashing_columns
 
@@ -39,14 +42,15 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     assert 0.9 < np.std(np.divide(errors, margins)) < 1.1
 
 
-def test_visiting_every_cell_gives_the_brute_force_result(spark):
+@pytest.mark.parametrize("index", [CellIndex(cell_rows=40, probes=100), BandIndex(bucket_rows=40)])
+def test_chains_copies_and_near_misses_give_the_brute_force_result(spark, index):
     random = np.random.default_rng(1)
     singles = unit_rows(random.normal(size=(300, 32))).astype(float)
     chain = at_cosine(singles[:60], 0.9001, random)
     dense = at_cosine(np.repeat(singles[100:101], 250, axis=0), 0.95, random)
     below = at_cosine(singles[200:260], 0.8999, random)
     vectors = np.vstack([singles, chain * 7, at_cosine(chain, 0.91, random), dense, below, dense[:1].repeat(80, 0)])
-    found = group_embeddings(table(spark, enumerate(vectors.tolist())), index=CellIndex(cell_rows=40, probes=100))
+    found = group_embeddings(table(spark, enumerate(vectors.tolist())), index=index)
     assert rows_of(found) == brute_force(vectors)
 
 
@@ -61,12 +65,13 @@ def test_recall_at_the_threshold_with_many_cells(spark):
     assert np.mean([row[1] for row in found]) > 0.99
 
 
-def test_a_dense_group_that_spans_many_cells_keeps_every_link(spark):
+@pytest.mark.parametrize("index", [CellIndex(cell_rows=16), BandIndex(), BandIndex(bucket_rows=12)])
+def test_a_dense_group_that_spans_many_cells_or_blocks_keeps_every_link(spark, index):
     random = np.random.default_rng(3)
     singles = unit_rows(random.normal(size=(400, 64))).astype(float)
     dense = at_cosine(np.repeat(singles[:1], 800, axis=0), 0.955, random)
     vectors = np.vstack([singles, dense, at_cosine(singles, 0.9001, random), dense[:20]])
-    found = group_embeddings(table(spark, enumerate(vectors.tolist())), index=CellIndex(cell_rows=16))
+    found = group_embeddings(table(spark, enumerate(vectors.tolist())), index=index)
     assert rows_of(found) == brute_force(vectors)
 
 
@@ -82,12 +87,68 @@ def test_one_of_two_linked_vectors_reaches_the_other_without_visiting_every_cell
     assert there[rows, homes[0]].all() and there.mean() < 0.5
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("width", [64, 768])
+def test_bands_find_the_pairs_right_at_the_threshold(spark, width):
+    random = np.random.default_rng(5)
+    singles = unit_rows(random.normal(size=(1000, width))).astype(float)
+    vectors = np.vstack([singles, at_cosine(singles[:800], 0.9001, random), at_cosine(singles[800:], 0.8999, random)])
+    assert rows_of(group_embeddings(table(spark, enumerate(vectors.tolist())))) == brute_force(vectors)
+
+
+@pytest.mark.parametrize("width", [8, 64, 768])
+@pytest.mark.parametrize("bits", [8, 14])
+def test_bands_miss_no_more_than_their_miss_rate(width, bits):
+    random = np.random.default_rng(6)
+    ours = unit_rows(random.normal(size=(10_000, width)))
+    theirs = unit_rows(at_cosine(ours.astype(float), 0.9, random))
+    rotation, bands = Rotation.random(width, 0, SIGNS), SignBands.plan(0.9, bits, miss_rate=0.02, seed=0)
+    left, right = (rotation.encode(side)[0] for side in (ours, theirs))
+    near = np.bitwise_count((left ^ right)[:, :SIGN_WORDS].view(np.uint64)).sum(axis=1) <= bands.reach
+    found = near & (bands.buckets(left) == bands.buckets(right)).any(axis=1)
+    assert 0.98 <= found.mean() < 0.999
+
+
+def test_the_copies_of_a_code_stay_flat_up_to_a_million_vectors_and_then_grow_less_than_a_square_root():
+    few, more, many = (len(BandIndex().layout(count, 0.9)[0].places) for count in (50_000, 1_000_000, 100_000_000))
+    assert few == more < 64 and many < np.sqrt(100) * more
+
+
+def test_only_suspects_send_their_vectors_and_a_lone_pair_does_so_once(spark, monkeypatch):
+    sent, compare_among = [], band_links.compare_among
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return compare_among(rows, *arguments)
+
+    monkeypatch.setattr(band_links, "compare_among", counting)
+    random = np.random.default_rng(7)
+    singles = unit_rows(random.normal(size=(900, 256))).astype(float)
+    group_embeddings(table(spark, enumerate(np.vstack([singles, at_cosine(singles[:100], 0.99, random)]).tolist())))
+    assert sent == [1000 * len(BandIndex().layout(1000, 0.9)[0].places), 200]
+
+
+def test_confidence_bounds_decide_which_suspects_are_recomputed(spark):
+    random = np.random.default_rng(8)
+    singles = unit_rows(random.normal(size=(300, 64))).astype(float)
+    vectors = table(spark, enumerate(np.vstack([singles, at_cosine(singles, 0.9001, random)]).tolist()))
+    # Without a margin, an unbiased estimate falls short half of the time.
+    assert 0.4 < np.mean([row[1] for row in rows_of(group_embeddings(vectors, index=BandIndex(deviations=0)))]) < 0.6
+
+
+def test_settings_that_bands_cannot_serve_are_refused():
+    with pytest.raises(ValueError, match="miss rate"):
+        BandIndex(miss_rate=0)
+    with pytest.raises(ValueError, match="bands"):
+        BandIndex().layout(10**9, 0.2)
+
+
+@pytest.mark.parametrize("index", [BandIndex(), CellIndex()])
+def test_odd_rows(spark, index):
     nan, infinity = float("nan"), float("inf")
     alike = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1e-300])]
     lone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [nan, 0.0], [infinity, 0.0], [-1.0, 0.0]]
     rows = [*alike, (None, [1.0, 0.0]), *enumerate(lone, 4)]
     expected = [(None, 0, None, True), (1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (3, 3, 1, False)]
-    found = group_embeddings(with_clashing_columns(table(spark, rows)))
+    found = group_embeddings(with_clashing_columns(table(spark, rows)), index=index)
     assert rows_of(found) == expected + [(vec_id, 0, vec_id, True) for vec_id in range(4, 12)]
-    assert rows_of(group_embeddings(table(spark, []))) == []
+    assert rows_of(group_embeddings(table(spark, []), index=index)) == []
