@@ -89,7 +89,11 @@ def counted_codes(predictions: DataFrame) -> DataFrame:
 
 def adoption_rows(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per adoption: ``agent``, ``nwo``, ``first_use_date``, ``month`` and ``code``."""
-    pairs = pair_copies(first_use.withColumn("copies", F.lit(1)), counted_codes(predictions))
+    if buckets.are_aligned(first_use, predictions):
+        coded = predictions.withColumn("code", F.col("predicted_naics"))
+        pairs = repeated(_pairs_within_buckets(first_use, coded, ["first_use_date"], ["code"]), F.col("repo_count"))
+    else:
+        pairs = pair_copies(first_use.withColumn("copies", F.lit(1)), counted_codes(predictions))
     month = month_label(utc_month("first_use_date")).alias("month")
     return pairs.select("agent", "nwo", "first_use_date", month, "code")
 
@@ -116,7 +120,10 @@ def repeated(rows: DataFrame, times: Column) -> DataFrame:
 
 
 def coverage(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per agent, how many rows of each side find a partner, and the months that the pairs span."""
+    """Per agent, how many rows of each side find a partner, and the months that the pairs span.
+
+    A union of tables with the same buckets keeps them, so ingested deliveries are counted per name without a shuffle.
+    """
     uses = first_use.selectExpr(*REPO_KEY, "first_use_date", "true as is_use")
     sides = uses.unionByName(predictions.selectExpr(*REPO_KEY, "false as is_use"), allowMissingColumns=True)
     per_name = sides.groupBy(*REPO_KEY).agg(

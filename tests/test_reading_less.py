@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import STUDY_PERIOD
 from sector_uptake.operators import bloom, events, joins
-from sector_uptake.operators.adoptions import monthly_counts, repo_counts
+from sector_uptake.operators.adoptions import adoption_rows, coverage, monthly_counts, repo_counts
 from sector_uptake.operators.offer_shards import OfferShards
 from sector_uptake.plans import intake, maintenance, maintenance_sql, taxonomy
 from sector_uptake.session import session_settings
@@ -91,6 +91,18 @@ def test_ingested_tables_are_joined_without_an_exchange(spark, delivered, tmp_pa
     assert len(counts_in(spark, ingested)) == len(counts_in(spark, delivered)) + 1
 
 
+def test_adoption_rows_and_coverage_leave_ingested_names_in_their_buckets(spark, delivered, output_dir):
+    intake.ingest_deliveries(spark, delivered, output_dir)
+    raw, ingested = Inputs(spark, delivered), Inputs(spark, output_dir)
+    for operator in (adoption_rows, coverage):
+        with session_settings(spark, ONLY_SHUFFLES):
+            exchanges = steps(executed(operator(ingested.first_use, ingested.predictions)), "Exchange")
+        # What does travel is each task's totals per agent, and its tallies of the unnamed rows.
+        assert sum(step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges) < 20
+        expected = rows(operator(raw.first_use, raw.predictions))
+        assert rows(operator(ingested.first_use, ingested.predictions)) == expected
+
+
 def test_a_table_with_a_hot_name_is_not_bucketed(spark, delivered, output_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 50)
