@@ -23,9 +23,16 @@ NEED_TRAINING_LABELS = ("train_sector_classifier", "sector_classification_job")
 Study = namedtuple("Study", "kind folder outcomes")
 
 
+def selected_jobs(request):
+    """The jobs that this run's tests of the study ask for. A test that names no job needs them all."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = {case.get("name") for case in cases if case["study"] == request.param}
+    return {name: job for name, job in JOBS.items() if names & {name, None}}
+
+
 @pytest.fixture(scope="module", params=["given", "awkward", "empty"])
 def study(request, spark, data_root, awkward_dir, tmp_path_factory):
-    """A folder, and every job's outcome on it. The jobs run side by side to keep the suite short."""
+    """A folder, and each selected job's outcome on it. The jobs run side by side to keep the suite short."""
     empty = {name: SETTINGS.get(name, []) for name in TABLES}
     folder = {
         "given": data_root / "sf0.001",
@@ -49,7 +56,7 @@ def study(request, spark, data_root, awkward_dir, tmp_path_factory):
         patch.setattr(frame, "checkpoint", lambda table, checkpoint=frame.checkpoint: checkpoint(noted(table)))
         if request.param == "awkward":
             lower_size_limits(patch)
-        outcomes = {name: pool.submit(run, job) for name, job in JOBS.items()}
+        outcomes = {name: pool.submit(run, job) for name, job in selected_jobs(request).items()}
         wait(outcomes.values())
     return Study(request.param, folder, outcomes)
 
