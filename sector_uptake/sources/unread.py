@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import month_period
+from sector_uptake.session import materialize_step
 from sector_uptake.sources import files, schemas
-from sector_uptake.sources.frames import local_table
+from sector_uptake.sources.frames import stack
 from sector_uptake.sources.inputs import Inputs
 from sector_uptake.sources.outputs import Outputs
 from sector_uptake.sources.stored import Stored
 
+MAX_NAMED_FILES = 10_000
 _FILE = ["path", "length", "changed"]
 _ALL_MONTHS = "9999-12"
 
@@ -21,24 +25,39 @@ class UnreadFiles:
 
     A file is unread if it is new or changed, whatever the dates in it, or was read only up to an earlier month
     than ``through`` (``YYYY-MM``). After a stop, files may be offered again, so taking in a row twice must be harmless.
+
+    The list stays a table. Up to ``MAX_NAMED_FILES`` unread files are opened by name. More than that, as on a first
+    run, are picked by Spark's scan from their span of modification times, with any other files of that span.
     """
 
     def __init__(self, data: Inputs, outputs: Outputs, job: str, through: str | None = None) -> None:
         self._data, self._through = data, through
         self._read = outputs.stored(Stored(f"_read_by_{job}", "path string, length long, changed long, through string"))
-        self._offered: list[tuple] = []
+        self._offered: list[DataFrame] = []
 
     def rows(self, table: schemas.Table) -> DataFrame:
         """The rows of the table's unread files, up to the end of the month ``through``."""
         spark, path, through = self._data.spark, self._data.path_of(table), self._through or _ALL_MONTHS
         present = files.listing(spark, path).select("path", "length", F.unix_micros("modificationTime")).toDF(*_FILE)
-        unread = present.join(self._read.read().where(F.col("through") >= through), _FILE, "left_anti").collect()
-        self._offered += [(*file, through) for file in unread]
-        rows = table.load(spark, path, only=[file.path for file in unread]).reported()
+        done = self._read.read().where(F.col("through") >= through)
+        unread = materialize_step(present.join(done, _FILE, "left_anti").withColumn("through", F.lit(through)))
+        named = [file.path for file in unread.select("path").take(MAX_NAMED_FILES + 1)]
+        if named:
+            self._offered.append(unread)
+        if len(named) <= MAX_NAMED_FILES:
+            rows = table.load(spark, path, only=named).reported()
+        else:
+            rows = _changed_with(table.load(spark, path), unread).reported()
         return rows.where(~month_period(self._through).is_past("collected_at")) if self._through else rows
 
     def mark_as_read(self) -> None:
         """Call this once all the offered rows are safely stored."""
         if self._offered:
-            offered = local_table(self._data.spark, self._offered, self._read.schema)
-            self._read.apply(str(len(self._read.batches)), offered)
+            self._read.apply(str(len(self._read.batches)), stack(self._offered))
+
+
+def _changed_with(whole: schemas.Loaded, unread: DataFrame) -> schemas.Loaded:
+    """Spark tests a condition on ``_metadata`` against its listing, so it reads no row of the other files."""
+    span = unread.agg(F.min("changed"), F.max("changed")).first()
+    in_span = F.unix_micros(F.col("_metadata.file_modification_time")).between(*span)
+    return replace(whole, parts=[part.where(in_span) for part in whole.parts])
