@@ -12,6 +12,7 @@ from sector_uptake.operators import repos as repo_rows
 from sector_uptake.operators.groups import latest_per_key
 from sector_uptake.operators.joins import filter_by_keys
 from sector_uptake.operators.matching import DETECTION_KEY, EVENT_KEY, Events, with_matches
+from sector_uptake.operators.placement import TASK, placed_by_month
 from sector_uptake.sources.frames import stack
 from sector_uptake.sources.rules import COMMIT, PULL, Rule
 
@@ -32,11 +33,20 @@ def unify(events: Events, *more: str) -> DataFrame:
 
 def latest_fetches(events: Events) -> DataFrame:
     """One row per event, as last fetched, with how often and since when it has been fetched. One scan, one shuffle."""
+    return _latest(unify(events), EVENT_KEY)
+
+
+def latest_fetches_by_month(events: Events) -> DataFrame:
+    """``latest_fetches`` in even tasks that each hold few kinds and months. The texts are still shuffled only once."""
+    return _latest(placed_by_month(unify(events).drop("head_branch")), [*EVENT_KEY, TASK])
+
+
+def _latest(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A distinct count would shuffle the texts twice. The set has one instant per crawl, however many rows repeat it.
     history = F.size(F.collect_set("collected_at")).cast("long").alias("fetches")
     since = F.min("collected_at").alias("first_collected_at")
     month = month_label(utc_month("ts")).alias("month")
-    return latest_per_key(unify(events), EVENT_KEY, ["ts", "author", "title", "body"], history, since).select(
+    return latest_per_key(fetches, keys, ["ts", "author", "title", "body"], history, since).select(
         "kind", "nwo", "event_id", "ts", month, "author", "title", "body", "fetches", "first_collected_at"
     )
 

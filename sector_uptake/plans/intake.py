@@ -103,5 +103,5 @@ def validate_predictions(spark: SparkSession, input_dir: Folders, output_dir: Ou
 
 def land_events(spark: SparkSession, input_dir: Folders, output_dir: OutputDir = None) -> DataFrame:
     """Store each crawled commit and pull request once, as last fetched, divided by kind and month."""
-    landed = events.latest_fetches(Inputs(spark, input_dir).events)
-    return Outputs(spark, output_dir).write_table("landed_events", landed, ["kind", "month"])
+    landed = events.latest_fetches_by_month(Inputs(spark, input_dir).events)
+    return Outputs(spark, output_dir).write_placed("landed_events", landed, ["kind", "month"])

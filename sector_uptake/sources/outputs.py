@@ -69,6 +69,10 @@ class Outputs:
         """
         return self._write(name, _arranged(rows, partition_by, None), partition_by, None)
 
+    def write_placed(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """``write_table`` without its shuffle, for rows whose tasks already hold few partitions each."""
+        return self._write(name, rows, partition_by, None)
+
     def write_counting(
         self,
         name: str,

@@ -1,18 +1,19 @@
 """Plans that leave most of the data where it is: Bloom filters, buckets, pruned folders and shared passes."""
 
 import json
+import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from sector_uptake.functions.dates import STUDY_PERIOD
-from sector_uptake.operators import bloom, events, joins
+from sector_uptake.operators import bloom, events, joins, placement
 from sector_uptake.operators.adoptions import adoption_rows, coverage, monthly_counts, repo_counts
 from sector_uptake.operators.offer_shards import OfferShards
-from sector_uptake.plans import intake, maintenance, maintenance_sql, taxonomy
+from sector_uptake.plans import intake, intake_sql, maintenance, maintenance_sql, taxonomy
 from sector_uptake.session import session_settings
-from sector_uptake.sources import buckets, documents, files, schemas
+from sector_uptake.sources import buckets, documents, files, schemas, unread
 from sector_uptake.sources.inputs import Inputs
 from sector_uptake.sources.outputs import Outputs
 from tests.support import AGENTS, RULES, assert_same_rows, at, commit, deliver, rows, run_sql, stop_at, write_tables
@@ -144,6 +145,81 @@ def test_a_small_late_file_reads_a_small_share_of_the_earlier_offers(spark, inpu
     assert scan.metrics().apply("numOutputRows").value() < len(crawled) / 10
 
 
+def crawl(folder, second, **tables):
+    """Add each table's rows in three files that were last changed so many seconds into 1970."""
+    before = set(folder.glob("*/*.parquet"))
+    for file in set(write_tables(folder, files=3, **tables).glob("*/*.parquet")) - before:
+        os.utime(file, (second, second))
+    return folder
+
+
+def test_more_unread_files_than_can_be_named_are_picked_by_the_scan(spark, input_dir, output_dir, monkeypatch):
+    def read(second, *names):
+        if names:
+            crawl(input_dir, second, repo_commits=[commit("c", nwo, "2025-03-05") for nwo in names])
+        with session_settings(spark, ONLY_SHUFFLES):
+            tracked = unread.UnreadFiles(Inputs(spark, input_dir), Outputs(spark, output_dir), "job")
+            offered = tracked.rows(schemas.COMMITS)
+            opened = sum(scan.metrics().apply("numFiles").value() for scan in steps(executed(offered), "Scan parquet"))
+        tracked.mark_as_read()
+        return "".join(nwo for (nwo,) in rows(offered, "nwo")), opened
+
+    monkeypatch.setattr(unread, "MAX_NAMED_FILES", 2)
+    assert read(2000, *"abc") == ("abc", 3)
+    assert read(3000, *"def") == ("def", 3)
+    assert read(1000, *"ghi") == ("ghi", 3)
+    assert read(4000) == ("", 0)
+
+
+def test_files_that_are_offered_again_within_a_span_change_nothing(spark, input_dir, output_dir, monkeypatch):
+    def arrive(second, day, collected):
+        names = [f"o/r{second // 1000 + number}" for number in range(3)]
+        repos = [{"nwo": nwo, "stars": second, "collected_at": at(collected)} for nwo in names]
+        crawl(input_dir, second, repos=repos, repo_commits=[commit(day, it, day, collected=collected) for it in names])
+
+    def refresh():
+        for job in (maintenance.incremental_first_use_refresh, maintenance.repo_snapshot_upsert):
+            expected = run_sql(input_dir, getattr(maintenance_sql, job.__name__.upper()))
+            assert_same_rows(job(spark, input_dir, output_dir), expected)
+
+    monkeypatch.setattr(unread, "MAX_NAMED_FILES", 2)
+    write_tables(input_dir, pull_requests=[], detection_rules=RULES)
+    arrive(2000, "2025-03-05", "2025-03-06")
+    refresh()
+    arrive(1000, "2025-01-05", "2025-03-09")
+    arrive(3000, "2025-02-05", "2025-04-02")
+    refresh()
+
+
+@pytest.fixture
+def refetched(input_dir):
+    """A crowded month, a much repeated commit, and commits that a later fetch moves to another month or to none."""
+    crowded = [commit(f"c{number}", "o/a", "2025-03-05") for number in range(3000)]
+    others = [commit(f"d{number}", "o/b", f"2025-0{4 + number % 5}-05") for number in range(1000)]
+    moved = [commit(f"c{number}", "o/a", "2025-08-01", "redated", collected="2025-09-01") for number in range(100)]
+    undated = [commit(f"d{number}", "o/b", None, None, collected="2025-09-01") for number in range(100)]
+    fetches = crowded + others + moved + undated + crowded[:1] * 2000
+    return write_tables(input_dir, files=3, repo_commits=fetches, pull_requests=[])
+
+
+def test_landed_texts_are_shuffled_once_into_even_tasks_of_few_months(spark, refetched, monkeypatch):
+    monkeypatch.setattr(placement, "EVENTS_PER_TASK", 250)
+    with session_settings(spark, ONLY_SHUFFLES):
+        landed = events.latest_fetches_by_month(Inputs(spark, refetched).events)
+        assert len(steps(executed(landed), "Exchange")) == 1
+        per_task = landed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct(F.array("month")))
+        _, sizes, months = zip(*per_task.collect())
+    assert len(sizes) >= 16 and max(sizes) < 1.3 * 250
+    assert sum(months) < len(sizes) + 7
+
+
+@pytest.mark.parametrize("most_broadcast", [joins.MAX_BROADCAST_BYTES, -1])
+def test_an_event_lands_once_in_the_month_of_its_latest_fetch(spark, refetched, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", most_broadcast)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
+    assert_same_rows(intake.land_events(spark, refetched), run_sql(refetched, intake_sql.LAND_EVENTS))
+
+
 def test_five_hundred_documents_take_one_scan_and_a_bad_one_is_named(spark, tmp_path, caplog, monkeypatch):
     agents = [f"agent{number}" for number in range(496)] + ["c++ é/50%", "_hidden", "a%20b"]
     document = {"months": ["2025-01"], "industries": [{"code": "54", "values": [1], "monthly": [1]}], "total_repos": 1}
