@@ -15,6 +15,7 @@ from sector_uptake.operators.groups import sum_if
 from sector_uptake.operators.joins import HotKeys, hash_if_it_fits, skew_safe_join
 from sector_uptake.session import deal_out
 from sector_uptake.sources import buckets
+from sector_uptake.sources.frames import stack
 
 # The most varied column leads, because Spark's sorts are fast only where the first key decides.
 REPO_KEY = ("nwo", "agent")
@@ -45,6 +46,12 @@ def repo_counts(first_use: DataFrame, predictions: DataFrame, **by: Column) -> D
 
 def _counted_pairs(
     first_use: DataFrame, predictions: DataFrame, of_use: dict[str, Column], of_prediction: dict[str, Column]
+) -> DataFrame:
+    return stack(_pairs_in_part(*part, of_use, of_prediction) for part in buckets.parts(first_use, predictions))
+
+
+def _pairs_in_part(
+    first_use: DataFrame, predictions: DataFrame, of_use: dict[str, Column], of_prediction: dict[str, Column]
 ) -> DataFrame:
     coded = predictions.withColumns({"code": F.col("predicted_naics"), **of_prediction})
     if buckets.are_aligned(first_use, predictions):
@@ -89,6 +96,10 @@ def counted_codes(predictions: DataFrame) -> DataFrame:
 
 def adoption_rows(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per adoption: ``agent``, ``nwo``, ``first_use_date``, ``month`` and ``code``."""
+    return stack(_rows_in_part(*part) for part in buckets.parts(first_use, predictions))
+
+
+def _rows_in_part(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     if buckets.are_aligned(first_use, predictions):
         coded = predictions.withColumn("code", F.col("predicted_naics"))
         pairs = repeated(_pairs_within_buckets(first_use, coded, ["first_use_date"], ["code"]), F.col("repo_count"))
@@ -119,19 +130,21 @@ def repeated(rows: DataFrame, times: Column) -> DataFrame:
     return few.union(many).select(*rows.columns, F.explode(numbers).alias("number"))
 
 
-def coverage(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per agent, how many rows of each side find a partner, and the months that the pairs span.
-
-    A union of tables with the same buckets keeps them, so ingested deliveries are counted per name without a shuffle.
-    """
+def _rows_per_name(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+    """A union of tables with the same buckets keeps them, so ingested deliveries are counted without a shuffle."""
     uses = first_use.selectExpr(*REPO_KEY, "first_use_date", "true as is_use")
     sides = uses.unionByName(predictions.selectExpr(*REPO_KEY, "false as is_use"), allowMissingColumns=True)
-    per_name = sides.groupBy(*REPO_KEY).agg(
+    return sides.groupBy(*REPO_KEY).agg(
         F.count_if("is_use").alias("uses"),
         F.count_if(~F.col("is_use")).alias("predictions"),
         F.min("first_use_date").alias("earliest"),
         F.max("first_use_date").alias("latest"),
     )
+
+
+def coverage(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per agent, how many rows of each side find a partner, and the months that the pairs span."""
+    per_name = stack(_rows_per_name(*part) for part in buckets.parts(first_use, predictions))
     predicted = F.col("predictions") > 0
     return per_name.groupBy("agent").agg(
         F.sum("uses").alias("first_use_rows"),

@@ -49,7 +49,7 @@ def placed_by_month(fetches: DataFrame) -> DataFrame:
 
 
 def _census(marked: DataFrame) -> DataFrame:
-    """The ``_events`` per kind and month of their latest fetch. One whose fetches differ in month keeps its ``_lot``."""
+    """The ``_events`` per kind and month of their latest fetch. One that changed its month keeps its ``_lot``."""
     events = marked.groupBy("_lot", "kind").agg(
         F.max_by("_month", "collected_at").alias("latest"), (F.min("_month") < F.max("_month")).alias("moved")
     )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sector_uptake.operators import events, first_use, predictions
-from sector_uptake.operators.joins import HotKeys
-from sector_uptake.session import materialize, run_together, task_count
+from sector_uptake.operators.joins import HotKeys, broadcast_if_small, equi_join
+from sector_uptake.session import materialize, materialize_step, run_together, task_count
 from sector_uptake.sources import deliveries, schemas
+from sector_uptake.sources.buckets import CROWDED
 from sector_uptake.sources.frames import local_table, settings_rows, stack
 from sector_uptake.sources.inputs import Folders, Inputs
 from sector_uptake.sources.outputs import OutputDir, Outputs
@@ -24,27 +26,39 @@ def ingest_deliveries(
     """Stack the listed agents' delivery files into first-use and prediction tables, and say what was loaded.
 
     Both tables get the same ``buckets`` by name, so that reports join them without a shuffle. The default is the
-    session's number of shuffle partitions, and 0 means none. A table in which one name would swamp its bucket
-    gets none either; reports then split that name as they do for raw deliveries.
+    session's number of shuffle partitions, and 0 means none. A name that would swamp its bucket in either table is
+    kept apart in both, and only such names are shuffled by the reports.
     """
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     loaded = {source.name: source.load(spark, data.folders, data.agent_names) for source in deliveries.SOURCES}
     wanted = task_count(spark) if buckets is None else buckets
 
-    def write(table: schemas.Table) -> None:
-        parts = [loaded[source.name] for source in deliveries.SOURCES if source.table is table]
-        rows = stack(part.with_raw_dates() for part in parts)
-        count = wanted if wanted and HotKeys.find(rows, ["nwo"]).slices is None else None
-        undated = F.isnotnull("raw_date")
-        _, unreadable = outputs.write_counting(table.name, rows, undated, table.schema.names, ["agent"], count)
+    def parts_of(table: schemas.Table) -> list[deliveries.Delivered]:
+        return [loaded[source.name] for source in deliveries.SOURCES if source.table is table]
+
+    def write(table: schemas.Table, rows: DataFrame) -> None:
+        undated, columns = F.isnotnull("raw_date"), rows.drop("raw_date").columns
+        _, unreadable = outputs.write_counting(table.name, rows, undated, columns, ["agent"], wanted)
         if unreadable:
-            for part in parts:
+            for part in parts_of(table):
                 part.reported()
 
-    run_together(spark, lambda: write(schemas.FIRST_USE), lambda: write(schemas.PREDICTIONS))
+    tables = schemas.FIRST_USE, schemas.PREDICTIONS
+    stacked = [stack(part.with_raw_dates() for part in parts_of(table)) for table in tables]
+    marked = _with_crowded_names(stacked) if wanted else stacked
+    run_together(spark, *(partial(write, table, rows) for table, rows in zip(tables, marked)))
     return _load_report(spark, loaded, data.agent_names)
 
 
+def _with_crowded_names(tables: list[DataFrame]) -> list[DataFrame]:
+    """If a name has too many rows for one task in any of the tables, mark its rows in all of them."""
+    hot = [found.select("nwo") for rows in tables if (found := HotKeys.find(rows, ["nwo"]).slices) is not None]
+    if not hot:
+        return tables
+    names = broadcast_if_small(materialize_step(stack(hot).distinct().withColumn(CROWDED, F.lit(True))))
+    return [equi_join(rows, names, ["nwo"], "left", match_nulls=True).fillna({CROWDED: False}) for rows in tables]
+
+
 def _load_report(spark: SparkSession, loaded: dict[str, deliveries.Delivered], agents: list[str]) -> DataFrame:
     lines = []
     for source, delivered in loaded.items():

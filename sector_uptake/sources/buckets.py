@@ -3,54 +3,92 @@
 Spark learns of buckets only from its catalog. So that the folder alone is enough, an empty file in it records the
 number of buckets and the table's size, and a session that finds it declares the folder as an external table. A folder
 that has changed since, say by a file added by hand, no longer matches its record and is read as plain Parquet.
+
+One task reads a whole bucket, so a name with a large share of the rows mustn't be in one. Such *crowded* names are
+kept apart, in folders ``crowded=true`` that many tasks write and read, and all other names keep their buckets.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sector_uptake.sources import files
 
-KEY, PARTITION = "nwo", "agent"
+KEY, PARTITION, CROWDED = "nwo", "agent", "crowded"
 _RECORD = "_buckets"
-_NOTE = "buckets"
+# Notes on the key column: the rows are all in so many buckets, or only those whose names aren't crowded.
+_NOTE, _SPLIT_NOTE = "buckets", "split_buckets"
+_APART = "_apart_from_buckets"
+
 
+def arranged(rows: DataFrame, count: int) -> DataFrame:
+    """A task for each bucket, which gives one file per agent and bucket. Rows marked ``CROWDED`` go to all tasks."""
+    if CROWDED not in rows.columns:
+        return rows.repartition(count, KEY)
+    return rows.repartition(count, F.when(F.col(CROWDED), F.spark_partition_id().cast("string")).otherwise(F.col(KEY)))
 
-def write(rows: DataFrame, path: str, count: int) -> None:
-    """Write a new folder, divided by agent. Rows in ``repartition(count, KEY)`` give a file per agent and bucket."""
-    spark, name = rows.sparkSession, f"sector_uptake_{uuid.uuid4().hex}"
+
+def write(rows: DataFrame, path: str, count: int, run: str) -> None:
+    """Write ``arranged`` rows to a new folder, divided by agent. All tables of a ``run`` must mark the same names."""
+    spark, name, is_split = rows.sparkSession, f"sector_uptake_{uuid.uuid4().hex}", CROWDED in rows.columns
+    folders = [PARTITION, CROWDED] if is_split else [PARTITION]
     try:
-        rows.write.partitionBy(PARTITION).bucketBy(count, KEY).sortBy(KEY).saveAsTable(name, "parquet", path=path)
+        rows.write.partitionBy(*folders).bucketBy(count, KEY).sortBy(KEY).saveAsTable(name, "parquet", path=path)
     finally:
         # The table is external, so this only forgets its name.
         spark.sql(f"drop table if exists {name}")
-    record = f"{count}_{files.total_bytes(spark, path)}_{uuid.uuid4().hex}"
+    record = f"{count}_{files.total_bytes(spark, path)}_{uuid.uuid4().hex}" + (f"_{run}" if is_split else "")
     files.create_marker(spark, files.join(path, _RECORD, record))
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path`` with its buckets known to Spark; nothing unless it is just as ``write`` left it."""
     for record in files.list_names(spark, files.join(path, _RECORD)):
-        count, size, _ = record.split("_")
+        count, size, _, *run = record.split("_")
         if int(size) == files.total_bytes(spark, path):
             location = files.qualified(spark, path)
             name = f"sector_uptake_{hashlib.sha256(f'{location} {record}'.encode()).hexdigest()[:32]}"
             literal = location.replace("\\", "\\\\").replace("'", "\\'")
+            stored = f"{schema.toDDL()}, {CROWDED} boolean" if run else schema.toDDL()
+            folders = f"{PARTITION}, {CROWDED}" if run else PARTITION
             spark.sql(
-                f"create table if not exists {name} ({schema.toDDL()}) using parquet partitioned by ({PARTITION}) "
+                f"create table if not exists {name} ({stored}) using parquet partitioned by ({folders}) "
                 f"clustered by ({KEY}) into {int(count)} buckets location '{literal}'"
             )
             spark.catalog.recoverPartitions(name)
-            noted = F.col(KEY).alias(KEY, metadata={_NOTE: int(count)})
-            return spark.table(name).select(*(noted if column == KEY else column for column in schema.names))
+            if not run:
+                return spark.table(name).select(schema.names).withMetadata(KEY, {_NOTE: int(count)})
+            inside = spark.table(name).where(~F.col(CROWDED)).withColumn(_APART, F.lit(False))
+            apart = spark.read.schema(stored).parquet(files.literal_glob(path)).where(CROWDED)
+            rows = inside.unionByName(apart.withColumn(_APART, F.lit(True)))
+            return rows.select(schema.names).withMetadata(KEY, {_SPLIT_NOTE: f"{count}_{run[0]}"})
     return None
 
 
+def parts(*tables: DataFrame) -> list[Sequence[DataFrame]]:
+    """The tables cut alike by name: into their bucketed rows and their crowded ones, or else not at all.
+
+    Work by name can be done on each part and stacked. Like ``are_aligned``, this only ever picks a plan.
+    """
+    note, *others = {table.schema[KEY].metadata.get(_SPLIT_NOTE) for table in tables}
+    if others or note is None:
+        return [tables]
+    try:
+        # A filter may name a column that an earlier ``select`` left out, and Spark then drops the other scan.
+        inside = [table.where(~F.col(_APART)).withMetadata(KEY, {_NOTE: note}) for table in tables]
+    except AnalysisException:
+        # The rows have since been through a step, such as a checkpoint, that keeps neither that column nor buckets.
+        return [tables]
+    return [inside, [table.where(F.col(_APART)) for table in tables]]
+
+
 def are_aligned(*tables: DataFrame) -> bool:
     """Whether these rows come from tables with the same buckets. This only ever picks a plan, not a result."""
     counts = {table.schema[KEY].metadata.get(_NOTE) for table in tables}

@@ -94,7 +94,7 @@ class Outputs:
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], bucket_count: int | None) -> DataFrame:
         staged = self.staging(name)
         if bucket_count:
-            buckets.write(rows, files.qualified(self.spark, staged), bucket_count)
+            buckets.write(rows, files.qualified(self.spark, staged), bucket_count, self._run)
         else:
             rows.write.partitionBy(*partition_by).parquet(staged)
         files.move(self.spark, staged, self.vacant_path(f"{name}.parquet"))
@@ -158,5 +158,5 @@ class Outputs:
 
 def _arranged(rows: DataFrame, partition_by: Sequence[str], bucket_count: int | None) -> DataFrame:
     if bucket_count:
-        return rows.repartition(bucket_count, buckets.KEY)
+        return buckets.arranged(rows, bucket_count)
     return rows.hint("rebalance", *partition_by) if partition_by else rows

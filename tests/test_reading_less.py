@@ -12,10 +12,11 @@ from sector_uptake.operators import bloom, events, joins, placement
 from sector_uptake.operators.adoptions import adoption_rows, coverage, monthly_counts, repo_counts
 from sector_uptake.operators.offer_shards import OfferShards
 from sector_uptake.plans import intake, intake_sql, maintenance, maintenance_sql, taxonomy
-from sector_uptake.session import session_settings
+from sector_uptake.session import materialize, session_settings
 from sector_uptake.sources import buckets, documents, files, schemas, unread
 from sector_uptake.sources.inputs import Inputs
 from sector_uptake.sources.outputs import Outputs
+from sector_uptake.streaming.adoption import stream_adoption_match
 from tests.support import AGENTS, RULES, assert_same_rows, at, commit, deliver, rows, run_sql, stop_at, write_tables
 
 ONLY_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -104,13 +105,49 @@ def test_adoption_rows_and_coverage_leave_ingested_names_in_their_buckets(spark,
         assert rows(operator(ingested.first_use, ingested.predictions)) == expected
 
 
-def test_a_table_with_a_hot_name_is_not_bucketed(spark, delivered, output_dir, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 50)
+@pytest.fixture
+def crowded(spark, delivered, output_dir):
+    """The raw and the ingested tables, where one name floods the first uses and the null name the predictions."""
     deliver(delivered, "legacy_timing/alfa_first_use.parquet", nwo=["o/r30"] * 200, first_use_date=["2025-01-01"] * 200)
-    intake.ingest_deliveries(spark, delivered, output_dir)
-    data = Inputs(spark, output_dir)
-    assert buckets.are_aligned(data.predictions) and not buckets.are_aligned(data.first_use, data.predictions)
+    names = [None] * 200 + [f"o/r{number}" for number in range(100)]
+    deliver(delivered, "predictions/brio_predictions.parquet", nwo=names, predicted_naics=["51"] * 300)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(joins, "ROWS_PER_SLICE", 50)
+        intake.ingest_deliveries(spark, delivered, output_dir)
+    return Inputs(spark, delivered), Inputs(spark, output_dir)
+
+
+def test_hot_names_are_kept_apart_and_the_others_stay_in_their_buckets(spark, crowded):
+    _, ingested = crowded
+    plain = [table.load(spark, ingested.path_of(table)).rows for table in (schemas.FIRST_USE, schemas.PREDICTIONS)]
+    assert [table.count() for table in plain] == [2 * 203 + 200, 183 + 300]
+    assert [rows(ingested.first_use), rows(ingested.predictions)] == [rows(table) for table in plain]
+    inside, apart = buckets.parts(ingested.first_use, ingested.predictions.where("agent != 'cato'"))
+    assert buckets.are_aligned(*inside) and not buckets.are_aligned(*apart)
+    assert all(set(rows(table, "nwo")) == {(None,), ("o/r30",)} for table in apart)
+
+    for operator in (monthly_counts, coverage):
+        with session_settings(spark, ONLY_SHUFFLES):
+            exchanges = steps(executed(operator(*inside)), "Exchange")
+        by_name = [step for step in exchanges if "nwo" in step.output().toString()]
+        assert sum(step.metrics().apply("shuffleRecordsWritten").value() for step in by_name) == 0
+    for operator in (monthly_counts, adoption_rows, coverage):
+        assert rows(operator(ingested.first_use, ingested.predictions)) == rows(operator(*plain))
+
+
+def test_a_stream_reads_the_hot_names_too(spark, crowded, output_dir):
+    _, ingested = crowded
+    streamed = stream_adoption_match(spark, output_dir)
+    assert rows(streamed) == rows(adoption_rows(ingested.first_use, ingested.predictions), *streamed.columns)
+
+
+def test_tables_that_were_not_split_alike_are_joined_whole(crowded):
+    raw, ingested = crowded
+    expected = rows(monthly_counts(ingested.first_use, ingested.predictions))
+    for predictions in (raw.predictions, materialize(ingested.predictions)):
+        assert len(buckets.parts(ingested.first_use, predictions)) == 1
+        assert rows(monthly_counts(ingested.first_use, predictions)) == expected
 
 
 def test_writing_jobs_scan_again_only_if_there_is_something_to_name(spark, delivered, output_dir, monkeypatch):
