@@ -1,19 +1,16 @@
 """Keeping the dashboard's documents current while deliveries arrive.
 
 One query conforms the arriving files and lands each batch's best row per repository. A second keeps every
-repository's month and code in Spark's state store, and passes on to the counts only the moves that a batch causes.
+repository's month and code in Spark's state store, and lands them only when they improve. A third remembers these
+few improvements, so it knows where a repository was counted, and passes on to the counts the moves that a batch causes.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from sector_uptake.functions.codes import without_nan
 from sector_uptake.functions.dates import utc_month
@@ -28,19 +25,21 @@ from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.stored import BATCHES_PER_SNAPSHOT, Stored
 from sector_uptake.streaming import running
 from sector_uptake.streaming.arrivals import Arrivals
-from sector_uptake.streaming.running import values_of
 
 logger = logging.getLogger(__name__)
 
 _NEWS = "nwo string, agent string, first_use_date timestamp, code string, confidence double"
-# In the state a month is the number of its first day. This one comes after all others.
-_UNDATED = 2**31 - 1
+
+
+def _preference() -> Column:
+    """A row's code as a value that is smallest for the most confident one; null without a code."""
+    ranked = F.struct(F.isnull("confidence").alias("unscored"), (-F.col("confidence")).alias("doubt"), "code")
+    return F.when(F.col("code").isNotNull(), ranked)
 
 
 def _best_known(rows: DataFrame) -> DataFrame:
     """Each repository's earliest date and most confident code, whatever the order of the rows."""
-    preference = F.struct(F.isnull("confidence"), (-F.col("confidence")).alias("doubt"), "code")
-    best = F.min(F.when(F.col("code").isNotNull(), preference))
+    best = F.min(_preference())
     earliest = F.min("first_use_date").alias("first_use_date")
     return rows.groupBy(*REPO_KEY).agg(earliest, best["code"].alias("code"), (-best["doubt"]).alias("confidence"))
 
@@ -72,8 +71,9 @@ def stream_delivery_publishing(
     data, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     arrivals = Arrivals(data, deliveries.SOURCES)
     counts, quarantine = map(outputs.stored, (REPO_COUNTS, UNREADABLE_DATES))
-    running.require_checkpoint(outputs, f"{REPO_COUNTS.name}_state", counts.batches)
-    landing = Landing(outputs, REPO_COUNTS.name, _NEWS)
+    for step in ("best", "moves"):
+        running.require_checkpoint(outputs, f"{REPO_COUNTS.name}_{step}", counts.batches)
+    landing, improved = Landing(outputs, REPO_COUNTS.name, _NEWS), Landing(outputs, f"{REPO_COUNTS.name}_best", _NEWS)
     listed = data.agent_names if data.find(schemas.AGENTS) else None
 
     def land(batch: str, paths: DataFrame) -> bool:
@@ -94,7 +94,8 @@ def stream_delivery_publishing(
 
     queries = [
         running.in_batches(arrivals.stream(files_per_batch), outputs, f"{REPO_COUNTS.name}_landing", land),
-        running.in_batches(_moves(landing.stream()), outputs, f"{REPO_COUNTS.name}_state", publish),
+        running.in_batches(_improvements(landing.stream()), outputs, f"{REPO_COUNTS.name}_best", improved.apply),
+        running.in_batches(_moves(improved.stream()), outputs, f"{REPO_COUNTS.name}_moves", publish),
     ]
     running.run_in_series(spark, queries, poll_seconds)
     if not counts.batches:
@@ -108,34 +109,41 @@ def _news(uses: list[schemas.Loaded], predictions: DataFrame) -> DataFrame:
     return _best_known(dated.unionByName(coded, allowMissingColumns=True).where("nwo is not null"))
 
 
-def _moves(news: DataFrame) -> DataFrame:
-    """Minus one where each repository was counted, and plus one where it now belongs."""
-    month = F.coalesce(F.unix_date(utc_month("first_use_date")), F.lit(_UNDATED)).alias("month")
-    signed = running.with_state(
-        news.select(*REPO_KEY, month, "code", "confidence"),
-        REPO_KEY,
-        _move,
-        state="month int, code string, confidence double",
-        result="agent string, month int, code string, repo_count bigint",
+def _improvements(news: DataFrame) -> DataFrame:
+    """``_best_known`` over all batches, for the repositories that this one brings in or gives a better month or code.
+
+    Each best value is kept with the batch that first brought it, so a repeated or worse delivery passes nothing on.
+    """
+    month = utc_month("first_use_date")
+    dated = F.struct(month.isNull().alias("undated"), month.alias("month_start"), "batch", "first_use_date")
+    coded = F.struct(F.isnull("code").alias("uncoded"), _preference().alias("best"), "batch")
+    return (
+        news.withColumn("batch", F.current_timestamp())
+        .groupBy(*REPO_KEY)
+        .agg(F.min(dated).alias("dated"), F.min(coded).alias("coded"))
+        .withColumn("now", F.current_timestamp())
+        .where("now in (dated.batch, coded.batch)")
+        .selectExpr(*REPO_KEY, "dated.first_use_date", "coded.best.code", "-coded.best.doubt as confidence")
     )
-    return signed.withColumn("month_start", F.date_from_unix_date(F.nullif("month", F.lit(_UNDATED))))
 
 
-def _move(key: tuple[str, str], news: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """``_best_known`` for one repository, between its state and a batch's few rows. NaN stands for no confidence."""
+def _moves(improvements: DataFrame) -> DataFrame:
+    """Minus one where each repository was counted, and plus one where it now belongs."""
+    offer = F.struct(utc_month("first_use_date").alias("month_start"), _preference().alias("preference"), "batch")
+    state = (
+        improvements.withColumn("batch", F.current_timestamp())
+        .groupBy(*REPO_KEY)
+        .agg(F.collect_list(offer).alias("offers"))
+        .withColumn("now", F.current_timestamp())
+        .withColumn("earlier", F.filter("offers", lambda it: it["batch"] != F.col("now")))
+    )
 
-    def preference(offer: tuple) -> tuple:
-        _, code, confidence = offer
-        return code is None, math.isnan(confidence), 0 if math.isnan(confidence) else -confidence, code or ""
+    def place(offers: str, sign: int) -> Column:
+        month, code = F.array_min(f"{offers}.month_start"), F.array_min(f"{offers}.preference")["code"]
+        count = F.when(F.size(offers) > 0, sign).otherwise(0)
+        return F.struct(month.alias("month_start"), code.alias("code"), count.alias("repo_count"))
 
-    before = [tuple(state.get)] if state.exists else []
-    arrived = values_of(news, "month", "code", "confidence")
-    offers = before + [(month, None if pd.isna(code) else code, confidence) for month, code, confidence in arrived]
-    after = min(offer[0] for offer in offers), *min(offers, key=preference)[1:]
-    state.update(after)
-    if not before or before[0][:2] != after[:2]:
-        signed = [(key[1], *place[:2], sign) for place, sign in zip([after, *before], (1, -1))]
-        yield pd.DataFrame(signed, columns=["agent", "month", "code", "repo_count"])
+    return state.select("agent", F.inline(F.array(place("offers", 1), place("earlier", -1))))
 
 
 def _report_missing(counts: DataFrame, listed: list[str]) -> None:

@@ -238,6 +238,29 @@ def test_a_batch_of_a_thousand_late_keys_does_not_scan_the_state(spark, tmp_path
     assert state.customMetrics["rocksdbGetCount"] < known
 
 
+def state_operators(reports):
+    return {state.operatorName for report in reports for state in report.stateOperators}
+
+
+def test_publishing_calls_no_python_per_repository_and_remembers_only_improvements(spark, tmp_path, progress):
+    def arrive(first_use, predictions):
+        uses = [(nwo, "alfa", day and at(day)) for nwo, day in first_use]
+        codes = [dict(nwo=nwo, agent="alfa", predicted_naics=code, confidence=sure) for nwo, code, sure in predictions]
+        source = write_tables(tmp_path / "in", first_use=uses, predictions=codes)
+        result = publishing.stream_delivery_publishing(spark, source, tmp_path / "out")
+        return rows(result.where("new_repos > 0"), "month", "code", "new_repos")
+
+    uses = [("o/same", "2025-03-09"), ("o/tie", "2025-03-09"), ("o/nan", "2025-03-09"), ("o/undated", None)]
+    codes = [("o/same", "54", 0.5), ("o/tie", "54", 0.5), ("o/nan", "11", float("nan")), ("o/undated", "54", None)]
+    assert arrive(uses, codes) == [("2025-03", "11", 1), ("2025-03", "54", 2)]
+    assert state_operators(progress) == {"stateStoreSave"}
+
+    uses += [("o/same", "2025-03-01"), ("o/same", "2025-04-01"), ("o/undated", "2025-01-31")]
+    codes += [("o/same", "11", 0.4), ("o/same", None, 0.9), ("o/tie", "51", 0.5), ("o/nan", "51", 0.0)]
+    assert arrive(uses, codes) == [("2025-01", "54", 1), ("2025-03", "51", 2), ("2025-03", "54", 1)]
+    assert progress[-1].stateOperators[0].numRowsUpdated == 3
+
+
 def test_a_much_repeated_name_takes_a_row_of_state_per_batch(spark, input_dir, output_dir, progress):
     def arrive(**tables):
         result = adoption.stream_adoption_match(spark, write_tables(input_dir, **tables), output_dir)
