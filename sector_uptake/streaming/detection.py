@@ -6,12 +6,8 @@ Every job resumes from its output folder. ``files_per_batch`` limits the size of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from sector_uptake.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from sector_uptake.operators import spells
@@ -24,10 +20,6 @@ from sector_uptake.sources.outputs import OutputDir, Outputs
 from sector_uptake.sources.rules import COMMIT, PULL, dating_rules
 from sector_uptake.sources.stored import BATCHES_PER_SNAPSHOT, Stored
 from sector_uptake.streaming import running
-from sector_uptake.streaming.running import values_of
-
-# In microseconds, an instant after all others; it stands for none, since pandas has no null among integers.
-_NEVER = 2**63 - 1
 
 
 def _earliest_event(rows: DataFrame) -> DataFrame:
@@ -165,45 +157,41 @@ def stream_usage_spells(
     matches = match_rules({COMMIT: data.read_stream(schemas.COMMITS, files_per_batch)}, data.rules)
     definition = usage_spells_table(pause_hours)
     table = outputs.stored(definition)
-    running.require_checkpoint(outputs, f"{definition.name}_state", table.batches)
+    running.require_checkpoint(outputs, f"{definition.name}_tallies", table.batches)
     landing = Landing(outputs, definition.name, spells.TALLY_SCHEMA)
 
     def land(batch: str, changes: DataFrame) -> bool:
         return landing.apply(batch, spells.merge_tallies(changes))
 
-    def update(batch: str, tallies: DataFrame) -> bool:
+    def update(batch: str, parts: DataFrame) -> bool:
+        tallies = spells.merge_tallies(parts)
         return table.apply(batch, spells.from_tallies(tallies, pause_hours).withColumn("revision", F.lit(batch)))
 
     changes = _tally_changes(matches.where("ts is not null"), pause_hours)
     queries = [
         running.in_batches(changes, outputs, f"{definition.name}_landing", land),
-        running.in_batches(_current_tallies(landing.stream()), outputs, f"{definition.name}_state", update),
+        running.in_batches(_tally_parts(landing.stream()), outputs, f"{definition.name}_tallies", update),
     ]
     running.run_in_series(spark, queries, poll_seconds)
     return table.read().drop("revision")
 
 
-def _current_tallies(changes: DataFrame) -> DataFrame:
-    """All tallies of each repository that a batch changes."""
-    ends = {"first_ts": F.lit(_NEVER), "last_ts": F.lit(-_NEVER)}
-    in_micros = changes.withColumns({name: F.coalesce(F.unix_micros(name), never) for name, never in ends.items()})
-    tally = "slots array<bigint>, commits bigint, first_ts bigint, last_ts bigint"
-    state, result = f"tallies array<struct<{tally}>>", f"nwo string, agent string, {tally}"
-    merged = running.with_state(in_micros, REPO_KEY, _add_to_tallies, state, result)
-    return merged.withColumns({name: F.timestamp_micros(F.nullif(name, never)) for name, never in ends.items()})
-
-
-def _add_to_tallies(key: tuple[str, str], changes: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    columns = "slots", "commits", "first_ts", "last_ts"
-    merged: dict[tuple[int, ...], tuple[int, int, int]] = {}
-    known = state.get[0] if state.exists else []
-    for listed, commits, first, last in [*known, *values_of(changes, *columns)]:
-        slots = tuple(map(int, listed))
-        so_far, earliest, latest = merged.get(slots, (0, first, last))
-        merged[slots] = so_far + commits, min(earliest, first), max(latest, last)
-    tallies = [(list(slots), *tally) for slots, tally in merged.items() if tally != (0, _NEVER, -_NEVER)]
-    state.update((tallies,))
-    yield pd.DataFrame([(*key, *tally) for tally in tallies], columns=[*REPO_KEY, *columns])
+def _tally_parts(changes: DataFrame) -> DataFrame:
+    """The rows that add up to all tallies of each repository that a batch changes.
+
+    A slot's times are kept as a set and its counts only where they change, so the state grows by at most one of each
+    per slot and landed batch, however many commits that holds, and not at all for commits that are fetched again.
+    """
+    times = F.when(F.col("first_ts").isNotNull(), F.struct(F.col("slots")[0].alias("slot"), "first_ts", "last_ts"))
+    counts = F.when(F.col("commits") != 0, F.struct("slots", "commits"))
+    state = changes.groupBy(*REPO_KEY).agg(F.collect_set(times).alias("times"), F.collect_list(counts).alias("counts"))
+
+    def part(slots: Column, commits: Column, first: Column, last: Column) -> Column:
+        return F.struct(slots.alias("slots"), commits.alias("commits"), first.alias("first_ts"), last.alias("last_ts"))
+
+    timed = F.transform("times", lambda it: part(F.array(it["slot"]), F.lit(0), it["first_ts"], it["last_ts"]))
+    counted = F.transform("counts", lambda it: part(it["slots"], it["commits"], F.lit(None), F.lit(None)))
+    return state.select(*REPO_KEY, F.inline(F.concat(timed, counted)))
 
 
 def _tally_changes(matches: DataFrame, pause_hours: int) -> DataFrame:

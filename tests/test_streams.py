@@ -261,6 +261,27 @@ def test_publishing_calls_no_python_per_repository_and_remembers_only_improvemen
     assert progress[-1].stateOperators[0].numRowsUpdated == 3
 
 
+def test_spells_call_no_python_per_repository_and_repeated_commits_take_no_state(spark, tmp_path, progress):
+    def arrive(*commits):
+        source = write_tables(tmp_path / "in", repo_commits=commits)
+        result = detection.stream_usage_spells(spark, source, tmp_path / "out")
+        return rows(result, "spell_start", "spell_end", "commit_count")
+
+    def bytes_of_state():
+        return progress[-1].stateOperators[0].customMetrics["rocksdbTotalBytesWritten"]
+
+    write_tables(tmp_path / "in", detection_rules=RULES)
+    times = "2025-03-01", "2025-03-15", "2025-03-29T00:00:00.000001"
+    commits = [commit(time, "o/a", time) for time in times]
+    first, second, third = map(at, times)
+    assert arrive(*commits) == [(first, second, 2), (third, third, 1)]
+    assert state_operators(progress) == {"stateStoreSave"}
+
+    before = bytes_of_state()
+    assert arrive(*commits) == [(first, second, 2), (third, third, 1)]
+    assert 0 < bytes_of_state() <= before
+
+
 def test_a_much_repeated_name_takes_a_row_of_state_per_batch(spark, input_dir, output_dir, progress):
     def arrive(**tables):
         result = adoption.stream_adoption_match(spark, write_tables(input_dir, **tables), output_dir)
